@@ -10,10 +10,9 @@ from wardtally.operators.joins import Lookup
 from wardtally.operators.outliers import outliers
 from wardtally.plans.lab_distributions import letter_value_table, of_most_measured, values_by_label
 from wardtally.plans.lab_outliers import POTASSIUM, measures
-from wardtally.plans.lab_results import read_numeric
 from wardtally.sources.filesystem import Location
 from wardtally.sources.sinks import write_tables
-from wardtally.sources.tables import read_table
+from wardtally.sources.tables import read_tables
 from wardtally.workspace import materialize, scratch_folder
 
 POOL = ["scope", "label"]
@@ -26,8 +25,7 @@ def lab_anomaly_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``potassium.txt``. The results are read once; all else comes from their distinct values.
     """
     output_dir = output_dir or scratch_folder(spark)
-    tests = read_table(spark, data_dir, "d_labitems")
-    values = values_by_label(read_numeric(spark, data_dir), tests)
+    values = values_by_label(*read_tables(spark, data_dir, "labevents", "d_labitems").values())
     pools = write_tables(
         spark,
         output_dir,

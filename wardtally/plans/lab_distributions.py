@@ -10,8 +10,8 @@ from wardtally.operators.comparison import sample_distance
 from wardtally.operators.cooccurrence import pair_correlations
 from wardtally.operators.joins import lookup_join
 from wardtally.operators.ranking import top_rows, top_rows_per_group
-from wardtally.plans.lab_results import read_numeric
-from wardtally.sources.tables import read_table
+from wardtally.plans.lab_results import only_numeric
+from wardtally.sources.tables import read_table, read_tables
 
 TOP_LABELS = 5
 UNKNOWN_UNIT = "unknown"
@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 5000
 def values_by_label(results: DataFrame, tests: DataFrame) -> DataFrame:
     """The weighted values of numeric results per label; tests with equal labels are pooled."""
     labels = tests.where("label IS NOT NULL").select("itemid", "label")
-    labelled = lookup_join(results, labels, ["itemid"], "inner")
+    labelled = lookup_join(only_numeric(results), labels, ["itemid"], "inner")
     return distribution.weighted_values(labelled, ["label"], "value")
 
 
@@ -49,15 +49,15 @@ def lab_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tests' ranges differ by orders of magnitude, so the bounds also come as logarithms.
     """
-    tests = read_table(spark, data_dir, "d_labitems")
-    return letter_value_table(values_by_label(read_numeric(spark, data_dir), tests))
+    results, tests = read_tables(spark, data_dir, "labevents", "d_labitems").values()
+    return letter_value_table(values_by_label(results, tests))
 
 
 def lab_summary_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each test per reported unit, which exposes tests that mix units."""
     keys = ["itemid", "unit"]
     unit = F.coalesce("valueuom", F.lit(UNKNOWN_UNIT))
-    results = read_numeric(spark, data_dir).withColumn("unit", unit)
+    results = only_numeric(read_table(spark, data_dir, "labevents")).withColumn("unit", unit)
     values = distribution.weighted_values(results, keys, "value")
     sizes = values.groupBy(*keys).agg(F.sum("weight").alias("n"))
     main_units = top_rows_per_group(sizes, ["itemid"], [F.desc("n"), "unit"], 1).drop("n")
@@ -73,7 +73,7 @@ def lab_summary_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure from 0 to 1 how far each test's distribution moved since the year before."""
     yearly = (
-        read_numeric(spark, data_dir)
+        only_numeric(read_table(spark, data_dir, "labevents"))
         .where("charttime IS NOT NULL")
         .groupBy("itemid", F.year("charttime").alias("charted"), "value")
         .agg(F.count("*").alias("n"))
@@ -93,7 +93,7 @@ def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each test's quartiles and extreme percentiles from mergeable sketches."""
     shares = [percent / 100 for percent in PERCENTS]
     sketched = (
-        read_numeric(spark, data_dir)
+        only_numeric(read_table(spark, data_dir, "labevents"))
         .groupBy("itemid")
         .agg(
             F.count("*").alias("results"),
@@ -110,10 +110,10 @@ def lab_test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A test's value in a specimen is its greatest result there, so resends change nothing.
     """
-    sizes = read_table(spark, data_dir, "labevents").groupBy("itemid").count()
-    common = sizes.where(F.col("count") >= MIN_SHARED_SPECIMENS)
-    results = lookup_join(read_numeric(spark, data_dir), common, ["itemid"], "left_semi")
-    pairs = pair_correlations(results.withColumnRenamed("itemid", "item"), ["specimen_id"])
+    results = read_table(spark, data_dir, "labevents")
+    common = results.groupBy("itemid").count().where(F.col("count") >= MIN_SHARED_SPECIMENS)
+    entries = lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
+    pairs = pair_correlations(entries.withColumnRenamed("itemid", "item"), ["specimen_id"])
     return pairs.where(F.col("n") >= MIN_SHARED_SPECIMENS).toDF(
         "itemid_a", "itemid_b", "specimens", "pearson"
     )

@@ -9,8 +9,8 @@ from wardtally.operators.distribution import weighted_values
 from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.operators.ordered import Preceding, over_ordered_groups
 from wardtally.operators.outliers import exceeds, moments, outliers, sigma_clip
-from wardtally.plans.lab_results import only_numeric, read_numeric
-from wardtally.sources.tables import read_table
+from wardtally.plans.lab_results import only_numeric
+from wardtally.sources.tables import read_table, read_tables
 
 POTASSIUM = "Potassium"
 
@@ -31,13 +31,13 @@ def analyte_outliers(results: DataFrame, tests: DataFrame, analyte: str) -> Data
 
 def potassium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the potassium results that are over three standard deviations from their mean."""
-    results, tests = (read_table(spark, data_dir, name) for name in ("labevents", "d_labitems"))
+    results, tests = read_tables(spark, data_dir, "labevents", "d_labitems").values()
     return analyte_outliers(results, tests, POTASSIUM)
 
 
 def lab_outliers_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each test's low and high outliers and the patients that they concern."""
-    results = read_numeric(spark, data_dir)
+    results = only_numeric(read_table(spark, data_dir, "labevents"))
     baseline = Lookup(results.groupBy("itemid").agg(*moments()), ["itemid"])
     counts = {
         "low_outliers": F.expr("count_if(side = 'low')"),
@@ -56,7 +56,8 @@ def lab_outliers_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each test's outliers again and again, so that wild values cannot hide milder ones."""
-    values = weighted_values(read_numeric(spark, data_dir), ["itemid"], "value")
+    results = only_numeric(read_table(spark, data_dir, "labevents"))
+    values = weighted_values(results, ["itemid"], "value")
     sizes = values.groupBy("itemid").agg(F.sum("weight").alias("results"))
     clipped = sigma_clip(values, ["itemid"]).withColumnRenamed("passes", "rounds")
     return sizes.join(clipped, "itemid")

@@ -28,15 +28,11 @@ def only_numeric(results: DataFrame) -> DataFrame:
     return with_costly_column(reported, "value", lab_value()).where("value IS NOT NULL")
 
 
-def read_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`only_numeric` of the stored results."""
-    return only_numeric(read_table(spark, data_dir, "labevents"))
-
-
 def numeric_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numeric results with their test's name. Results of unknown tests stay."""
     tests = read_table(spark, data_dir, "d_labitems").select("itemid", "label", "fluid")
-    return lookup_join(read_numeric(spark, data_dir), tests, ["itemid"]).select(
+    results = only_numeric(read_table(spark, data_dir, "labevents"))
+    return lookup_join(results, tests, ["itemid"]).select(
         "labevent_id", "subject_id", "itemid", "charttime", "label", "fluid", "value", "valueuom"
     )
 

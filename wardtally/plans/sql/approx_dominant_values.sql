@@ -1,0 +1,10 @@
+-- Only the search for candidates is approximate; what is reported is counted exactly.
+-- with: table_cells
+SELECT table_name, column_name, value, count(*) AS approx_count,
+       (sum(count(*)) OVER (PARTITION BY table_name, column_name))::BIGINT AS non_null
+FROM table_cells
+WHERE value IS NOT NULL AND table_name || '.' || column_name IN (
+    'labevents.subject_id', 'labevents.itemid', 'labevents.order_provider_id', 'labevents.valuenum',
+    'diagnoses_icd.subject_id', 'diagnoses_icd.icd_code')
+GROUP BY table_name, column_name, value
+QUALIFY 100 * approx_count >= non_null
