@@ -1,4 +1,7 @@
-"""Splitting CSV lines and recognising missing cells."""
+"""Splitting CSV lines and recognising missing cells.
+
+``from_csv`` is of no use to a validator: it gives null both for an absent and for an empty field.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,26 +16,33 @@ _INSIDE_AND_AFTER_QUOTES = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 
 
 def csv_fields(line: Column) -> Column:
-    """Split a line into exactly the fields that it holds; an empty line holds none.
+    """The values of exactly the fields that a line holds; an empty line holds none.
 
-    ``from_csv`` cannot do this, as it gives null both for an absent and for an empty field.
     A field that starts with a double quote protects commas and doubled quotes. Text after its
     closing quote is appended as written, and without one it runs to the end of the line.
-    Most lines have no quote at all and take the cheap branch.
     """
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.transform(written_fields(line), unquoted)
+
+
+def written_fields(line: Column) -> Column:
+    """A line's fields with their quotes still on. Most lines have none and are simply split.
+
+    Taking single fields from here through :func:`unquoted` is faster than :func:`csv_fields`,
+    whose ``transform`` keeps Spark from compiling the stage.
+    """
     return (
         F.when(line == "", F.array().cast("array<string>"))
         .when(~line.contains('"'), F.split(line, ","))
-        .otherwise(F.transform(written, _unquote))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1))
     )
 
 
-def _unquote(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of one of the :func:`written_fields`."""
     inside = F.regexp_extract(field, _INSIDE_AND_AFTER_QUOTES, 1)
     after = F.regexp_extract(field, _INSIDE_AND_AFTER_QUOTES, 2)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def is_filled(cell: Column) -> Column:

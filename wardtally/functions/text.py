@@ -24,11 +24,6 @@ def digit_shape(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
-def align_right(text: Column, width: int) -> Column:
-    """Pad on the left to ``width`` characters; unlike ``lpad``, never cut a longer text."""
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), " ")
-
-
 def quoted_name(name: str) -> str:
     """A column name in the form that is safe in expressions, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

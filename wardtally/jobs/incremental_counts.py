@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.frames import union_all
-from wardtally.operators.validation import DEAD_LETTERS, validate
+from wardtally.operators.joins import lookup_join
 from wardtally.plans.feeds import DIAGNOSES
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.routed_lines import RoutedLines
@@ -18,6 +18,7 @@ COUNTS = """
     icd_code string, icd_version string, diagnoses bigint, patients bigint,
     first_file string, last_file string"""
 COUNTED_PATIENTS = "icd_code string, icd_version string, subject_id string"
+DEAD_LETTERS = "file_name string, line_no bigint, line string, error string"
 
 
 def update_diagnosis_counts(
@@ -30,7 +31,7 @@ def update_diagnosis_counts(
     wrote before that is ignored, and replaced by the next run, which takes the same number.
     """
     output_dir = output_dir or scratch_folder(spark)
-    counts = KeyedTable(spark, f"{output_dir}/diagnosis_counts", COUNTS, DIAGNOSIS, F.lit(0))
+    counts = KeyedTable(spark, f"{output_dir}/diagnosis_counts", COUNTS, DIAGNOSIS)
     loaded_files = BatchedTable(spark, f"{output_dir}/loaded_files", "file_name string")
     counted = BatchedTable(spark, f"{output_dir}/counted_patients", COUNTED_PATIENTS)
     dead_letters = BatchedTable(spark, f"{output_dir}/refused_diagnoses", DEAD_LETTERS)
@@ -40,25 +41,35 @@ def update_diagnosis_counts(
     if loaded_files.append(arrived.file_names(), run).isEmpty():
         return counts.read()
 
-    judged = validate(arrived.lines(), DIAGNOSES.layout())
+    judged = DIAGNOSES.judge(arrived.lines())
     routed = RoutedLines.write(judged, f"{scratch_folder(spark)}/{DIAGNOSES.name}")
     records = routed.valid()
-    patients = records.select(*DIAGNOSIS, "subject_id").distinct()
-    first_time = patients.join(counted.read(before=run), patients.columns, "left_anti")
     new_patients, _ = side_by_side(
         spark,
         [
-            lambda: counted.append(first_time, run),
+            lambda: counted.append(_not_yet_counted(records, counted.read(before=run)), run),
             lambda: dead_letters.append(routed.refused(), run),
         ],
     )
+    counts.replace(_added_to(counts.read(), records, new_patients))
+    return counts.read()
+
+
+def _not_yet_counted(records: DataFrame, counted: DataFrame) -> DataFrame:
+    """Of the growing history, only the part about this run's subjects takes part in the shuffle."""
+    subjects = records.select("subject_id").distinct()
+    relevant = lookup_join(counted, subjects, ["subject_id"], "left_semi")
+    return records.select(*counted.columns).distinct().join(relevant, counted.columns, "left_anti")
+
+
+def _added_to(counts: DataFrame, records: DataFrame, new_patients: DataFrame) -> DataFrame:
     per_file = records.groupBy(*DIAGNOSIS, "file_name").agg(F.count("*").alias("diagnoses"))
     additions = [
         per_file.selectExpr("*", "file_name AS first_file", "file_name AS last_file"),
         new_patients.groupBy(*DIAGNOSIS).agg(F.count("*").alias("patients")),
     ]
-    merged = (
-        union_all([counts.read(), *additions])
+    return (
+        union_all([counts, *additions])
         .groupBy(*DIAGNOSIS)
         .agg(
             F.sum("diagnoses").alias("diagnoses"),
@@ -67,5 +78,3 @@ def update_diagnosis_counts(
             F.max("last_file").alias("last_file"),
         )
     )
-    counts.replace_partitions([0], merged)
-    return counts.read()

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.operators.distribution import describe
+from wardtally.operators.distribution import describe, ranked
 from wardtally.operators.joins import Lookup
 from wardtally.operators.outliers import outliers
 from wardtally.plans.lab_distributions import letter_value_table, of_most_measured, values_by_label
 from wardtally.plans.lab_outliers import POTASSIUM, measures
-from wardtally.sources.filesystem import Location
-from wardtally.sources.sinks import write_tables
+from wardtally.sources.sinks import write_note, write_tables
 from wardtally.sources.tables import read_tables
 from wardtally.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 POOL = ["scope", "label"]
 
 
@@ -26,34 +29,38 @@ def lab_anomaly_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or scratch_folder(spark)
     values = values_by_label(*read_tables(spark, data_dir, "labevents", "d_labitems").values())
+    places = materialize(ranked(_pooled(values), POOL))
     pools = write_tables(
         spark,
         output_dir,
         {
-            "lab_pools": lambda: _summarise_pools(values),
-            "lab_letter_values": lambda: letter_value_table(values),
+            "lab_pools": lambda: _summarise(places),
+            "lab_letter_values": lambda: letter_value_table(places.where("scope = 'top'")),
         },
     )["lab_pools"]
 
     matched = pools.where("scope = 'match'").select("results", "outliers").first()
     results, found = matched or (0, 0)
-    Location(spark, f"{output_dir}/potassium.txt").write_text(
-        f"{POTASSIUM} results: {results}\nOver three standard deviations from the mean: {found}\n"
-    )
+    note = f"{POTASSIUM} results: {results}\nOver three standard deviations from the mean: {found}\n"
+    write_note(spark, note, f"{output_dir}/potassium.txt")
+    log.info("%s: %d results, %d outliers", POTASSIUM, results, found)
     return pools
 
 
-def _summarise_pools(values: DataFrame) -> DataFrame:
+def _pooled(values: DataFrame) -> DataFrame:
     matching = (
         values.where(measures(POTASSIUM))
         .groupBy("value")
         .agg(F.sum("weight").alias("weight"))
         .withColumns({"scope": F.lit("match"), "label": F.lit(POTASSIUM)})
     )
-    top = of_most_measured(values).withColumn("scope", F.lit("top"))
-    pooled = materialize(top.unionByName(matching))
-    summary = Lookup(describe(pooled, POOL), POOL)
-    counts = outliers(pooled, summary).groupBy(*POOL).agg(F.sum("weight").alias("found"))
+    return of_most_measured(values).withColumn("scope", F.lit("top")).unionByName(matching)
+
+
+def _summarise(places: DataFrame) -> DataFrame:
+    summary = Lookup(describe(places, POOL), POOL)
+    found = outliers(summary.join_to(places.select(*POOL, "value", "weight"), "inner"))
+    counts = found.groupBy(*POOL).agg(F.sum("weight").alias("found"))
     return summary.rows.join(counts, POOL, "left").selectExpr(
         *POOL, "n AS results", "mean", "stddev", "median", "nvl(found, 0) AS outliers"
     )

@@ -12,7 +12,7 @@ from wardtally.functions.text import strip
 from wardtally.functions.times import strict_time
 from wardtally.operators.frames import local_rows, union_all
 from wardtally.operators.joins import Lookup
-from wardtally.operators.validation import LINE_ID, parse_typed, validate
+from wardtally.operators.validation import LINE_ID, data_lines, parse_typed, validate
 from wardtally.plans.diagnoses import titles, with_title
 from wardtally.plans.feeds import DIAGNOSES, DROP_FOLDER, FEEDS, LOOKUP, Feed
 from wardtally.plans.folder import is_dataset
@@ -35,8 +35,14 @@ STAY_COLUMNS = {
 
 
 def land(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str) -> RoutedLines:
-    """Validate a feed into a valid table and dead letters under ``output_dir/<feed>``."""
-    return RoutedLines.write(feed.judged(spark, data_dir), f"{output_dir}/{feed.name}")
+    """Validate a feed into a valid table and dead letters under ``validated/<feed>``."""
+    return RoutedLines.write(feed.judged(spark, data_dir), f"{output_dir}/validated/{feed.name}")
+
+
+def landed(feed: Feed, spark: SparkSession, output_dir: str) -> RoutedLines:
+    """What an earlier :func:`land` stored."""
+    schema = feed.judge(local_rows(spark, [], LINES)).schema
+    return RoutedLines(spark, f"{output_dir}/validated/{feed.name}", schema)
 
 
 def validated_feeds_load(
@@ -44,14 +50,14 @@ def validated_feeds_load(
 ) -> DataFrame:
     """Land each feed as a valid table and a table of dead letters, and count what each holds."""
     output_dir = output_dir or scratch_folder(spark)
-    landed = side_by_side(spark, (partial(land, f, spark, data_dir, output_dir) for f in FEEDS))
+    stored = side_by_side(spark, (partial(land, f, spark, data_dir, output_dir) for f in FEEDS))
     return union_all(
         routed.judged().select(
             F.lit(feed.name).alias("feed"),
             F.expr("count_if(error IS NULL) AS valid_lines"),
             F.expr("count(error) AS refused_lines"),
         )
-        for feed, routed in zip(FEEDS, landed)
+        for feed, routed in zip(FEEDS, stored)
     )
 
 
@@ -81,10 +87,8 @@ def replay(feed: Feed, spark: SparkSession, output_dir: str) -> DataFrame:
     Lines that pass join the valid table, and the others stay dead letters with their new reason.
     A replay replaces the one before it, so no line is ever added twice.
     """
-    layout = feed.layout()
-    schema = validate(local_rows(spark, [], LINES), layout).schema
-    routed = RoutedLines(spark, f"{output_dir}/{feed.name}", schema)
-    routed.write_replay(validate(routed.refused().drop("error"), layout, repair=strip))
+    routed = landed(feed, spark, output_dir)
+    routed.write_replay(validate(routed.refused().drop("error"), feed.layout(), repair=strip))
     first_errors = routed.refused().select(*LINE_ID, F.col("error").alias("first_error"))
     return first_errors.join(routed.judged(REPLAY).drop("line"), LINE_ID)
 
@@ -97,6 +101,6 @@ def icu_stays_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark)
     wanted = is_dataset() & F.col("file_name").startswith(STAY_FILES)
     lines = find_deliveries(spark, data_dir, DROP_FOLDER).where(wanted).lines()
-    stays = parse_typed(lines.where("line_no != 1 AND line != ''"), STAY_COLUMNS)
+    stays = parse_typed(data_lines(lines).where("line != ''"), STAY_COLUMNS)
     stored = RoutedLines.write(stays, f"{output_dir}/icustays").judged()
     return stored.select(*LINE_ID, *STAY_COLUMNS, F.col("error").isNotNull().alias("malformed"))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import identifier
 from wardtally.functions.times import strict_date
 from wardtally.jobs.loads import land
 from wardtally.operators.frames import union_all
 from wardtally.operators.ranking import greatest_per_key
-from wardtally.operators.validation import LINE_ID, Layout, rule, validate
+from wardtally.operators.validation import LINE_ID, Layout, data_lines, rule, validate
 from wardtally.plans.diagnoses import titles
 from wardtally.plans.feeds import LOOKUP, PATIENTS
 from wardtally.sources.keyed_table import KeyedTable, id_ranges
@@ -34,7 +33,7 @@ def patient_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def code_dictionary(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`lookup_release_merge` maintains."""
     path = f"{output_dir}/code_dictionary"
-    return KeyedTable(spark, path, STORED_TABLES["d_icd_diagnoses"], DIAGNOSIS, F.lit(0))
+    return KeyedTable(spark, path, STORED_TABLES["d_icd_diagnoses"], DIAGNOSIS)
 
 
 def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         "subject_id", "gender", "anchor_age AS age", "dod"
     )
     start = greatest_per_key(registered, ["subject_id"], ["dod", "age", "gender"])
-    judged = validate(PATIENTS.deliveries(spark, data_dir).lines(), _storable_patient())
+    judged = validate(data_lines(PATIENTS.deliveries(spark, data_dir).lines()), _storable_patient())
     routed, _ = side_by_side(
         spark,
         [

@@ -7,41 +7,50 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtally.jobs.loads import land
 from wardtally.operators.frames import union_all
-from wardtally.operators.validation import dead_letter_entry, refused
+from wardtally.operators.validation import dead_letter_entry, refused, valid
 from wardtally.plans.feeds import FEEDS, Feed
 from wardtally.plans.report import render, report_figures
-from wardtally.sources.filesystem import Location
-from wardtally.sources.routed_lines import RoutedLines
-from wardtally.sources.sinks import write_table, write_text
+from wardtally.sources.sinks import write_note, write_table, write_text
 from wardtally.workspace import scratch_folder, side_by_side
 
+REPORT_FILE = "profiling_report.txt"
+
 
 def profiling_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dead letters and the six-section profiling report, and print the report.
 
-    The outputs are ``profiling_report.txt``, the same figures as the table ``report_figures``,
-    and a folder of text files per feed under ``dead_letters``, which is there even if it is empty.
+    The outputs are ``profiling_report.txt``, the same figures as the table ``report_figures``, the
+    feeds as tables under ``validated``, and a folder of text files per feed under ``dead_letters``,
+    which is there even if it is empty. Each line is parsed once.
     """
     output_dir = output_dir or scratch_folder(spark)
-    scratch = scratch_folder(spark)
 
     def valid_records(feed: Feed) -> DataFrame:
-        routed = RoutedLines.write(feed.judged(spark, data_dir), f"{scratch}/{feed.name}")
+        routed = land(feed, spark, data_dir, output_dir)
         _write_entries(routed.refused(), feed, output_dir)
         return routed.valid()
 
     records = side_by_side(spark, (partial(valid_records, feed) for feed in FEEDS))
     figures = write_table(report_figures(*records), f"{output_dir}/report_figures")
-    # The report has some forty lines, whatever the size of the feeds.
-    text = "".join(f"{row.line}\n" for row in sorted(render(figures).collect()))
-    Location(spark, f"{output_dir}/profiling_report.txt").write_text(text)
+    text = render(figures.collect())
+    write_note(spark, text, f"{output_dir}/{REPORT_FILE}")
     print(text, end="")
     return figures.select("section", "item", "figure", "title")
 
 
+def profiling_report_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write only ``profiling_report.txt``, which is quicker as nothing else is stored."""
+    output_dir = output_dir or scratch_folder(spark)
+    figures = report_figures(*(valid(feed.judged(spark, data_dir)) for feed in FEEDS))
+    return write_note(spark, render(figures.collect()), f"{output_dir}/{REPORT_FILE}")
+
+
 def dead_letter_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

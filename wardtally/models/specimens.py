@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.operators.cooccurrence import pair_correlations
+from wardtally.operators.cooccurrence import gather_baskets, pair_correlations
 from wardtally.operators.joins import Lookup
 from wardtally.operators.outliers import SIGMAS
 from wardtally.plans.lab_results import lab_value
@@ -134,11 +134,12 @@ def _fit(cells: DataFrame) -> DataFrame:
     entries = scales.join_to(observed, "inner").select(
         "specimen_id", F.xxhash64(*TEST).alias("item"), _standardised().alias("value")
     )
-    pairs = pair_correlations(entries.where("value IS NOT NULL"), ["specimen_id"])
+    baskets = gather_baskets(entries.where("value IS NOT NULL"), "specimen_id")
+    pairs = pair_correlations(baskets, MIN_SPECIMENS)
     items = scales.rows.withColumn("item", F.xxhash64(*TEST))
     # A task gets one correlation per two tests that are ordered together, and no patient data.
     loadings = (
-        pairs.where(f"pearson IS NOT NULL AND n >= {MIN_SPECIMENS}")
+        pairs.where("pearson IS NOT NULL")
         .join(items.selectExpr("item AS item_a", "half"), "item_a")
         .groupBy("half")
         .applyInArrow(fit_loadings, "item bigint, loading double")

@@ -11,8 +11,9 @@ changes no result and bounds a basket by the number of common items, however man
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +21,115 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardtally import settings
+from wardtally.workspace import materialize
+
 # Tasks receive this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ENTRIES = 1 << 20
 STEP_PRODUCTS = 1 << 21
+# With more wide baskets than this, none stands out, and they spread over tasks like any others.
+MAX_SET_ASIDE = 100
 
-_COUNTS = "item_a bigint, item_b bigint, n bigint"
-_MOMENTS = f"""{_COUNTS},
-    mean_a double, squares_a double, min_a double, max_a double,
-    mean_b double, squares_b double, min_b double, max_b double, products double"""
+# Each kind of total with its type, and its value for a single basket with the entries a and b.
+_COUNTS = {"n bigint": "1L"}
+_MOMENTS = {
+    **_COUNTS,
+    **{f"{name}_{side} double": f"{side}.value" for side in "ab" for name in ("mean", "min", "max")},
+    **{f"{name} double": "0D" for name in ("squares_a", "squares_b", "products")},
+}
 
 
-def shared_baskets(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """For each ``item_a < item_b``, the number ``n`` of baskets that hold both.
+def gather_baskets(entries: DataFrame, basket: str) -> DataFrame:
+    """One stored row per ``basket`` with its distinct ``entries``, as the other functions take it.
 
-    ``entries`` has the basket's columns and ``item``. Repeated entries count once.
+    An entry is an ``item`` and perhaps a ``value``. Of repeated items the greatest value counts.
     """
-    partial = _in_basket_order(entries, basket).mapInArrow(_count_blocks, _COUNTS)
-    return partial.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
+    fields = ["item"]
+    if "value" in entries.columns:
+        entries = entries.groupBy(basket, "item").agg(F.max("value").alias("value"))
+        fields.append("value")
+    listed = F.sort_array(F.collect_set(F.struct(*fields))).alias("entries")
+    return materialize(entries.groupBy(F.col(basket).alias("basket")).agg(listed))
+
+
+def item_counts(baskets: DataFrame) -> DataFrame:
+    """For each ``item``, the number ``n`` of baskets that hold it."""
+    return baskets.select(F.inline("entries")).groupBy("item").agg(F.count("*").alias("n"))
+
 
+def pair_counts(baskets: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``item_a < item_b`` that share at least so many baskets, with that number as ``n``."""
+    partial = _partial_totals(baskets, min_shared, _count_blocks, _COUNTS)
+    return _counted(partial, min_shared)
 
-def pair_correlations(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """As :func:`shared_baskets`, with the ``pearson`` of the items' ``value`` in those baskets.
 
-    Of repeated entries the greatest value counts. The correlation is null if a side is constant.
-    Blocks report sums around their own means, so a large mean does not swamp a small spread.
+def pair_correlations(baskets: DataFrame, min_shared: int) -> DataFrame:
+    """As :func:`pair_counts`, with the ``pearson`` of the items' values in the shared baskets.
+
+    The correlation is null if a side is constant. Blocks report sums around their own means, so a
+    large mean does not swamp a small spread.
     """
-    partial = _in_basket_order(entries, basket, "value").mapInArrow(_measure_blocks, _MOMENTS)
+    partial = _partial_totals(baskets, min_shared, _measure_blocks, _MOMENTS)
+    # The window holds one row per block.
     pair = Window.partitionBy("item_a", "item_b")
-    for side in "ab":
-        mean = F.sum(F.col("n") * F.col(f"mean_{side}")).over(pair) / F.sum("n").over(pair)
-        partial = partial.withColumn(f"shift_{side}", F.col(f"mean_{side}") - mean)
+    n = F.col("n")
+    shifts = {
+        f"shift_{side}": mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+        for side, mean in (("a", F.col("mean_a")), ("b", F.col("mean_b")))
+    }
     pearson = """
         try_divide(
             sum(products + n * shift_a * shift_b),
             sqrt(sum(squares_a + n * shift_a * shift_a))
                 * sqrt(sum(squares_b + n * shift_b * shift_b)))"""
     both_vary = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
-    return partial.groupBy("item_a", "item_b").agg(
-        F.sum("n").alias("n"), F.when(both_vary, F.expr(pearson)).alias("pearson")
+    return (
+        partial.withColumns(shifts)
+        .groupBy("item_a", "item_b")
+        .agg(F.sum(n).alias("n"), F.when(both_vary, F.expr(pearson)).alias("pearson"))
+        .where(n >= min_shared)
     )
 
 
-def _in_basket_order(entries: DataFrame, basket: Sequence[str], *values: str) -> DataFrame:
-    """One row per basket that has a pair: its distinct ``entries``, sorted by item."""
-    if values:
-        cells = entries.groupBy(*basket, "item").agg(*(F.max(name).alias(name) for name in values))
-    else:
-        cells = entries.select(*basket, "item")
-    listed = F.sort_array(F.collect_set(F.struct("item", *values))).alias("entries")
-    return cells.groupBy(*basket).agg(listed).where("size(entries) > 1").select("entries")
+def _partial_totals(
+    baskets: DataFrame, min_shared: int, multiply: Callable, totals: dict[str, str]
+) -> DataFrame:
+    """Rows that add up to the exact totals of every pair that reaches ``min_shared``.
+
+    A few very wide baskets, such as a placeholder's, are not multiplied out. They are too few to
+    make a pair frequent on their own, so they are only searched for pairs that come close without.
+    """
+    size = F.size("entries")
+    widest, set_aside = _widest_to_multiply(baskets, min_shared)
+    schema = ", ".join(["item_a bigint", "item_b bigint", *totals])
+    partial = baskets.where(size.between(2, widest)).select("entries").mapInArrow(multiply, schema)
+    if not set_aside:
+        return partial
+
+    partial = materialize(partial)
+    held = baskets.where(size > widest).select("basket", F.explode("entries").alias("entry"))
+    a, b = (held.selectExpr("basket", f"entry.item AS item_{s}", f"entry AS {s}") for s in "ab")
+    close = _counted(partial, min_shared - set_aside)
+    found = close.join(a, "item_a").join(b, ["basket", "item_b"])
+    return partial.union(found.selectExpr("item_a", "item_b", *totals.values()))
+
+
+def _widest_to_multiply(baskets: DataFrame, min_shared: int) -> tuple[int, int]:
+    """A number of entries, and how many baskets have more, which is less than ``min_shared``."""
+    widest = math.isqrt(2 * settings.hot_group_rows(baskets.sparkSession))
+    most = min(min_shared - 1, MAX_SET_ASIDE)
+    wide = baskets.select(F.size("entries").alias("size")).where(F.col("size") > widest)
+    sizes = [row.size for row in wide.orderBy(F.desc("size")).take(most + 1)]
+    if len(sizes) > most:
+        widest = sizes[-1]
+    return widest, sum(size > widest for size in sizes)
+
+
+def _counted(partial: DataFrame, at_least: int) -> DataFrame:
+    counts = partial.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= at_least)
 
 
 def _count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,15 +142,16 @@ def _measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for block in _blocks(batches):
         values = block.flatten().field("value").to_numpy()
         for cells, starts, left, right in _multiply(block):
-            product = 1.0
+            deviations = []
             for side, taken in (("a", values[left]), ("b", values[right])):
                 cells[f"mean_{side}"] = np.add.reduceat(taken, starts) / cells["n"]
-                deviation = taken - np.repeat(cells[f"mean_{side}"], cells["n"])
-                cells[f"squares_{side}"] = np.add.reduceat(deviation * deviation, starts)
                 cells[f"min_{side}"] = np.minimum.reduceat(taken, starts)
                 cells[f"max_{side}"] = np.maximum.reduceat(taken, starts)
-                product = product * deviation
-            yield pa.record_batch({**cells, "products": np.add.reduceat(product, starts)})
+                deviations.append(taken - np.repeat(cells[f"mean_{side}"], cells["n"]))
+            a, b = deviations
+            for name, terms in (("squares_a", a * a), ("squares_b", b * b), ("products", a * b)):
+                cells[name] = np.add.reduceat(terms, starts)
+            yield pa.record_batch(cells)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:

@@ -20,12 +20,14 @@ from wardtally.operators.ordered import GroupTotal, RunningTotal, over_ordered_g
 from wardtally.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# How far a box plot's whiskers may reach, in lengths of its box.
+WHISKER_REACH = 1.5
 
 
 def weighted_values(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One stored row per group and distinct ``value``, with its number of rows as ``weight``.
 
-    Nulls and NaN are left out. The other functions of this module take this form.
+    Nulls and NaN are left out. Parameters named ``weighted`` take this form.
     """
     values = frame.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
     return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
@@ -55,8 +57,8 @@ def quantile(share: Column | float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def describe(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, ``mean``, sample ``stddev``, the extremes and the quartiles."""
+def describe(places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of :func:`ranked` rows: ``n``, ``mean``, sample ``stddev``, extremes, quartiles."""
     # Equal values must give exactly their value and no spread, which sums in doubles would not.
     varies = "min(value) < max(value)"
     spread = "sqrt(try_divide(sum(weight * pow(value - mean, 2)), max(n) - 1))"
@@ -68,46 +70,57 @@ def describe(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
         **{name: quantile(share) for name, share in QUARTILES.items()},
         max_value=F.max("value"),
     )
-    return ranked(weighted, keys).groupBy(*keys).agg(*figures)
+    return places.groupBy(*keys).agg(*figures)
 
 
-def box_plot(weighted: DataFrame, keys: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """Per group: quartiles, whiskers within ``reach`` box lengths, and the outliers beyond."""
-    boxes = describe(weighted, keys).select(*keys, "n", *QUARTILES)
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    inside = value.between(q1 - (q3 - q1) * reach, q3 + (q3 - q1) * reach)
+def describe_column(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """:func:`describe` a column of ordinary rows."""
+    return describe(ranked(weighted_values(frame, keys, column), keys), keys)
+
+
+def within_fences() -> Column:
+    """Whether a ``value`` lies no further out from ``q1`` and ``q3`` than whiskers may reach."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    return F.col("value").between(q1 - (q3 - q1) * WHISKER_REACH, q3 + (q3 - q1) * WHISKER_REACH)
+
+
+def box_plot(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: quartiles, whiskers out to the last values within the fences, and outliers."""
+    boxes = describe(ranked(weighted, keys), keys).select(*keys, "n", *QUARTILES)
+    inside = F.when(within_fences(), F.col("value"))
     return (
         lookup_join(weighted, boxes, keys, "inner")
         .groupBy(*boxes.columns)
         .agg(
-            F.least(F.min(F.when(inside, value)), q1).alias("whisker_low"),
-            F.greatest(F.max(F.when(inside, value)), q3).alias("whisker_high"),
-            or_zero(F.sum(F.when(~inside, F.col("weight")))).alias("outliers"),
+            F.least(F.min(inside), "q1").alias("whisker_low"),
+            F.greatest(F.max(inside), "q3").alias("whisker_high"),
+            or_zero(F.sum(F.when(~within_fences(), F.col("weight")))).alias("outliers"),
         )
     )
 
 
-def letter_values(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and level: the quantiles that cut off a quarter, an eighth, ... of each tail.
+def letter_values(places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of :func:`ranked` rows: the quantiles that cut off a quarter, an eighth, ...
 
     Levels stop where only a handful of values lie beyond, at depth ``floor(log2 n) - 3``
     (Hofmann, Wickham and Kafadar, "Letter-Value Plots", 2017).
     """
     floor_log2 = "length(bin(n)) - 1"
+    tail = F.col("tail")
     levels = (
-        ranked(weighted, keys)
-        .withColumn("level", F.explode(F.expr(f"sequence(1, greatest(1, {floor_log2} - 3))")))
-        .withColumn("tail", F.expr("pow(2, -(level + 1))"))
+        places.withColumn("level", F.explode(F.expr(f"sequence(1, greatest(1, {floor_log2} - 3))")))
+        .withColumn("tail", F.expr("1 / shiftleft(2L, level)"))
+        .where(_is_next_to(tail) | _is_next_to(0.5) | _is_next_to(1 - tail))
     )
-    under_lower = "through <= ceil(tail * (n - 1))"
-    over_upper = "through - weight > floor((1 - tail) * (n - 1))"
+    under_lower = "min(if(through > ceil(tail * (n - 1)), through - weight, NULL))"
+    over_upper = "max(if(through > floor((1 - tail) * (n - 1)), n - through, NULL))"
     return levels.groupBy(*keys, "level").agg(
         F.max("n").alias("n"),
-        F.max("tail").alias("tail"),
-        quantile(F.col("tail")).alias("lower_value"),
-        quantile(1 - F.col("tail")).alias("upper_value"),
+        F.max(tail).alias("tail"),
+        quantile(tail).alias("lower_value"),
+        quantile(1 - tail).alias("upper_value"),
         quantile(0.5).alias("median"),
-        F.expr(f"sum(if({under_lower} OR {over_upper}, weight, 0))").alias("beyond"),
+        F.expr(f"{under_lower} + {over_upper}").alias("beyond"),
     )
 
 
@@ -159,6 +172,11 @@ def density_curve(weighted: DataFrame, points: int, bins: int) -> DataFrame:
     )
 
 
+def _is_next_to(share: Column | float) -> Column:
+    """Whether a :func:`ranked` row is one of the few that a quantile can be made of."""
+    return (F.expr("n - 1") * share).between(F.expr("through - weight - 1"), F.col("through"))
+
+
 def _extent(weighted: DataFrame) -> Row:
     """The count, range and mean of all values; zeros if there are none."""
     return weighted.selectExpr(

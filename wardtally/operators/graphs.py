@@ -1,14 +1,13 @@
-"""Connected components and shortest distances. Every step ends in a reliable checkpoint."""
+"""Connected components and shortest distances. Every step ends in a table in the shared folder."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.operators.joins import Lookup, lookup_join
-from wardtally.workspace import materialize
+from wardtally.operators.frames import union_all
+from wardtally.operators.joins import lookup_join
+from wardtally.workspace import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     never grows, and a chain takes about as many steps as its length has binary digits. A node's
     neighbours are only ever reduced to their minimum, so a hub is no burden to any one task.
     """
-    edges = materialize(_pointing_down(links, "a", "b").distinct())
+    edges = stage(_pointing_down(links, "a", "b").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
@@ -38,9 +37,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of them."""
-    least = Lookup(edges.groupBy("node").agg(F.min("root").alias("least")), ["node"])
-    moved = _pointing_down(least.join_to(edges, "inner"), "root", "least")
-    return moved.union(least.rows).distinct()
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    attached = lookup_join(edges, least, ["node"], "inner")
+    return attached.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -53,23 +52,21 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def hops_through_links(memberships: DataFrame, start_link: str) -> DataFrame:
     """Breadth-first distances among nodes that are neighbours when they share a link.
 
-    ``memberships`` has rows ``(node, link)``. Holders of ``start_link`` are 0 ``hops`` away, and
-    ``via`` is the least link that a node shares with one a hop nearer. Both are null for a node out
-    of reach. The search goes from links to nodes and back, so neighbours are never paired up.
+    ``memberships`` has rows ``(node, link)``, where a null link connects nothing. Holders of
+    ``start_link`` are 0 ``hops`` away, and ``via`` is the least link that a node shares with one a
+    hop nearer. Both are null for a node out of reach. The search goes from nodes to links and
+    back, so neighbours are never paired up.
     """
-    state = materialize(memberships.selectExpr("*", "int(NULL) AS hops", "string(NULL) AS via"))
-    touched = state.where(F.col("link") == start_link)
-    for hops in count():
-        reached = Lookup(touched.groupBy("node").agg(F.min("link").alias("entry")), ["node"])
-        if not reached.size_bytes:
-            return state.select("node", "hops", "via").distinct()
-        state = materialize(
-            reached.join_to(state).select(
-                "node",
-                "link",
-                F.when(F.col("entry").isNotNull(), hops).otherwise(F.col("hops")).alias("hops"),
-                (F.coalesce("via", "entry") if hops else F.col("via")).alias("via"),
-            )
-        )
-        frontier = state.where(F.col("hops") == hops).select("link").distinct()
-        touched = state.where("hops IS NULL").join(frontier, "link", "left_semi")
+    memberships = stage(memberships.distinct())
+    level = memberships.where(F.col("link") == start_link).selectExpr("node", "string(NULL) AS via")
+    levels = [level]
+    while not level.isEmpty():
+        links = memberships.join(level, "node", "left_semi").select("link").distinct()
+        touched = lookup_join(memberships, links, ["link"], "left_semi")
+        neighbours = touched.groupBy("node").agg(F.min("link").alias("via"))
+        # A neighbour that is not new can only be on this level or the one before.
+        level = stage(neighbours.join(union_all(levels[-2:]), "node", "left_anti"))
+        levels.append(level)
+    reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    nodes = memberships.select("node").distinct()
+    return nodes.join(reached, "node", "left").select("node", "hops", "via")

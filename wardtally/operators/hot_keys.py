@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,17 +20,28 @@ _SIGHTINGS = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` key values, and about how many rows they hold together."""
+    """At most ``MAX_HOT_KEYS`` key values, each with the number of pieces to cut its rows into.
 
+    Null is a key like any other. ``pieces`` is the number for all keys together.
+    """
+
+    keys: Sequence[str]
     values: DataFrame
-    estimated_rows: int
+    pieces: int
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Divide all rows into those with a hot key and the others. Null is a key like any."""
-        keys = self.values.columns
-        hot = F.broadcast(self.values.toDF(*(f"_hot_{key}" for key in keys)))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-        return frame.join(hot, same_key, "left_semi"), frame.join(hot, same_key, "left_anti")
+        """Divide all rows into those with a hot key and the others."""
+        return self._join(frame, "left_semi"), self._join(frame, "left_anti")
+
+    def with_pieces(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add a column with the number of pieces for each row's key, which is 1 unless it is hot."""
+        pieces = F.coalesce("_pieces", F.lit(1)).alias(name)
+        return self._join(frame, "left").select(*frame.columns, pieces)
+
+    def _join(self, frame: DataFrame, how: str) -> DataFrame:
+        hot = self.values.toDF(*(f"_hot_{key}" for key in self.keys), "_pieces")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        return frame.join(F.broadcast(hot), same_key, how)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -40,17 +52,21 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = frame.sparkSession
     limit = settings.hot_group_rows(spark)
     share = min(1.0, _SIGHTINGS / limit)
-    key_rows = frame.select(*keys)
     largest = (
-        key_rows.sample(share, seed=0)
+        frame.select(*keys)
+        .sample(share, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_seen"))
         .where(F.col("_seen") > limit * share)
         .orderBy(F.desc("_seen"))
         .limit(MAX_HOT_KEYS)
-        .collect()
     )
-    if not largest:
+    # A few pieces per shuffle partition even out the luck of hashing; more would gain nothing.
+    most = 4 * settings.shuffle_partitions(spark)
+    found = [
+        (*key, min(most, math.ceil(2 * seen / share / limit))) for *key, seen in largest.collect()
+    ]
+    if not found:
         return None
-    values = local_rows(spark, (row[:-1] for row in largest), key_rows.schema)
-    return HotKeys(values, int(sum(row[-1] for row in largest) / share))
+    pieces = min(most, sum(row[-1] for row in found))
+    return HotKeys(keys, local_rows(spark, found, largest.schema), pieces)

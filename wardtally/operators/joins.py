@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table that stay balanced whatever the two sizes are."""
+"""Joins that stay balanced whatever the sizes of the two sides and however skewed their keys."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wardtally import settings
 from wardtally.functions.text import quoted_name
-from wardtally.operators.hot_keys import find_hot_keys
+from wardtally.operators.hot_keys import HotKeys, find_hot_keys
 from wardtally.workspace import materialize
 
 
@@ -26,30 +26,68 @@ class Lookup:
         self.rows = materialize(rows)
         self.size_bytes = _measure(self.rows)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+        return self.size_bytes == 0
+
     def join_to(self, facts: DataFrame, how: str = "left", may_be_skewed: bool = True) -> DataFrame:
         """Join ``facts`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        A small table is broadcast. Of a large one only the rows of hot keys are, so the facts of
-        those keys stay where they are, and all other facts go through an ordinary shuffle.
+        A small table is broadcast. A large one is shuffled, with the facts' hot keys salted.
         """
         if self.size_bytes <= settings.broadcast_bytes(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        can_probe = may_be_skewed and not facts.isStreaming
-        hot = find_hot_keys(facts, self.keys) if can_probe else None
+        hot = find_hot_keys(facts, self.keys) if may_be_skewed and not facts.isStreaming else None
         if hot is None:
             return facts.join(self.rows, self.keys, how)
-        hot_facts, other_facts = hot.split(facts)
-        hot_rows, _ = hot.split(self.rows)
-        return hot_facts.join(F.broadcast(hot_rows), self.keys, how).unionByName(
-            other_facts.join(self.rows, self.keys, how)
-        )
+        facts, rows = _salt(hot, facts, self.rows, "_salt")
+        return facts.join(rows, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join to a :class:`Lookup` that is needed only once."""
-    return Lookup(lookup, keys).join_to(facts, how)
+    if _spark_would_broadcast(table):
+        return facts.join(table, list(keys), how)
+    return Lookup(table, keys).join_to(facts, how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    on = list(keys)
+    if _spark_would_broadcast(left) or _spark_would_broadcast(right):
+        return left.join(right, on)
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    if hot_left:
+        left, right = _salt(hot_left, left, right, "_left_salt")
+        on.append("_left_salt")
+    if hot_right:
+        right, left = _salt(hot_right, right, left, "_right_salt")
+        on.append("_right_salt")
+    return left.join(right, on).drop("_left_salt", "_right_salt")
+
+
+def _salt(
+    hot: HotKeys, skewed: DataFrame, other: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows into its pieces, and repeat their partners once for every piece.
+
+    A row's piece follows from the partition that it comes from. Unlike a hash of its values, that
+    also spreads copies of one row; unlike a random number, it is the same when a task is retried.
+    """
+    pieces = F.col(name)
+    return (
+        hot.with_pieces(skewed, name).withColumn(name, F.spark_partition_id() % pieces),
+        hot.with_pieces(other, name).withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _spark_would_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table already put it under Spark's own broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _measure(rows: DataFrame) -> int:

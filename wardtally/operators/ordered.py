@@ -7,13 +7,13 @@ per slice carries what the other slices need to know.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardtally import settings
 from wardtally.operators.hot_keys import find_hot_keys
 from wardtally.workspace import materialize
 
@@ -23,26 +23,26 @@ _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class Measure:
+class Measure(ABC):
     """A window function together with the way to put it together from slices."""
 
     value: Column
 
+    @abstractmethod
     def over_rows(self, rows: WindowSpec) -> Column:
         """The result where the window holds the whole group."""
-        raise NotImplementedError
 
     def summary(self, order: Column) -> Column:
         """An aggregate of one slice."""
         return F.sum(self.value)
 
+    @abstractmethod
     def carried(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice needs of the summaries of its group."""
-        raise NotImplementedError
 
+    @abstractmethod
     def combined(self, rows: WindowSpec, carried: Column) -> Column:
         """The result where the window holds one slice."""
-        raise NotImplementedError
 
 
 class RunningTotal(Measure):
@@ -104,13 +104,9 @@ def over_ordered_groups(
     whole = {name: measure.over_rows(group) for name, measure in measures.items()}
     if hot is None:
         return frame.withColumns(whole)
-
-    spark = frame.sparkSession
-    wanted = 2 + 2 * hot.estimated_rows // settings.hot_group_rows(spark)
-    slices = min(wanted, 4 * settings.shuffle_partitions(spark))
     hot_rows, other_rows = hot.split(frame)
     return other_rows.withColumns(whole).unionByName(
-        _over_slices(hot_rows, keys, order, measures, slices)
+        _over_slices(hot_rows, keys, order, measures, hot.pieces)
     )
 
 
@@ -121,10 +117,12 @@ def _over_slices(
     measures: dict[str, Measure],
     slices: int,
 ) -> DataFrame:
-    # Range bounds come from a random sample; the checkpoint fixes them for both readers below.
-    sliced = materialize(
-        frame.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
+    # Ordering ties by the partition that they come from lets a cut fall among copies of one row.
+    ranges = frame.withColumn("_slice", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(slices, *keys, *order, "_slice")
+    # Spark draws the cuts at random; the checkpoint fixes them for both readers below.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_group", F.struct(*keys))
 
     in_group = Window.partitionBy("_group").orderBy("_slice")
     summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -11,9 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally import settings
 from wardtally.operators.frames import named, union_all
-from wardtally.operators.joins import Lookup, lookup_join
+from wardtally.operators.hot_keys import find_hot_keys
 from wardtally.workspace import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
@@ -23,8 +23,14 @@ SIGMAS = 3.0
 # A value exactly on the limit is no outlier, whichever way the sums behind the limit were rounded.
 _TIE_MARGIN = 1 + 1e-12
 
-_CLIPPED = """
-    kept bigint, passes int, mean double, stddev double, min_value double, max_value double"""
+_CLIPPED = {
+    "kept": "bigint",
+    "passes": "int",
+    "mean": "double",
+    "stddev": "double",
+    "min_value": "double",
+    "max_value": "double",
+}
 
 
 def moments(value: str = "value") -> list[Column]:
@@ -43,64 +49,37 @@ def exceeds(difference: Column, sigmas: float = SIGMAS) -> Column:
     return (stddev > 0) & (F.abs(difference) > stddev * (sigmas * _TIE_MARGIN))
 
 
-def outliers(rows: DataFrame, baseline: Lookup, sigmas: float = SIGMAS) -> DataFrame:
-    """The rows whose ``value`` is too far from their baseline's ``mean``, with their ``side``."""
-    return (
-        baseline.join_to(rows, "inner")
-        .where(exceeds(F.expr("value - mean"), sigmas))
-        .withColumn("side", F.expr("if(value < mean, 'low', 'high')"))
-    )
+def outliers(rows: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
+    """Of rows joined to their :func:`moments`, those whose ``value`` lies out, with its ``side``."""
+    outlying = rows.where(exceeds(F.expr("value - mean"), sigmas))
+    return outlying.withColumn("side", F.expr("if(value < mean, 'low', 'high')"))
 
 
 def sigma_clip(weighted: DataFrame, keys: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
     """Per group of weighted values, remove outliers until none is left and describe the rest.
 
     ``passes`` counts the passes that removed something. A group with few enough distinct values
-    makes all its passes inside one task. A larger one makes each pass as a distributed aggregate,
-    until it is done or has become small enough.
+    makes all its passes inside one task. A larger one makes each as a distributed aggregate.
     """
-    limit = settings.hot_group_rows(weighted.sparkSession)
-    key_types = ", ".join(f"{name} {kind}" for name, kind in weighted.select(*keys).dtypes)
-
-    def clip_group(group: pa.Table) -> pa.Table:
-        return _clip_in_memory(group, keys, sigmas)
-
-    finished = []
-    kept = weighted.withColumn("passes", F.lit(0))
-    while True:
-        sizes = kept.groupBy(*keys).agg(
-            F.count("*").alias("distinct_values"),
-            F.expr("sum(weight * value) / sum(weight)").alias("mean"),
-        )
-        large = Lookup(sizes.where(F.col("distinct_values") > limit), keys)
-        small_groups = large.join_to(kept, "left_anti").groupBy(*keys)
-        finished.append(small_groups.applyInArrow(clip_group, f"{key_types}, {_CLIPPED}"))
-        if not large.size_bytes:
-            return union_all(finished)
+    hot = find_hot_keys(weighted, keys)
+    if hot is None:
+        return _clip_in_tasks(weighted, keys, sigmas)
+    large, others = hot.split(weighted)
+    return _clip_in_tasks(others, keys, sigmas).unionByName(_clip_across_tasks(large, keys, sigmas))
 
-        figures = materialize(_describe_around_mean(large.join_to(kept, "inner"), keys))
-        loses_values = exceeds(F.expr("greatest(max_value - mean, mean - min_value)"), sigmas)
-        finished = [materialize(union_all([*finished, figures.where(~loses_values)]))]
-        limits = figures.where(loses_values).select(*keys, "mean", "stddev")
-        kept = materialize(
-            lookup_join(kept, limits, keys, "inner")
-            .where(~exceeds(F.expr("value - mean"), sigmas))
-            .select(*keys, "value", "weight", (F.col("passes") + 1).alias("passes"))
-        )
 
+def _clip_in_tasks(weighted: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        figures = _clip(group["value"].to_numpy(), group["weight"].to_numpy(), sigmas)
+        return pa.table({**{key: group[key].slice(0, 1) for key in keys}, **figures})
 
-def _describe_around_mean(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "passes", "mean").agg(
-        F.sum("weight").alias("kept"),
-        F.expr("sqrt(sum(weight * pow(value - mean, 2)) / (sum(weight) - 1))").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    columns = [*weighted.select(*keys).dtypes, *_CLIPPED.items()]
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns)
+    return weighted.groupBy(*keys).applyInArrow(clip, schema)
 
 
-def _clip_in_memory(group: pa.Table, keys: Sequence[str], sigmas: float) -> pa.Table:
-    values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
-    passes = group["passes"][0].as_py()
+def _clip(values: np.ndarray, weights: np.ndarray, sigmas: float) -> dict[str, Sequence]:
+    passes = 0
     while True:
         kept = int(weights.sum())
         if len(values) == 1:
@@ -112,14 +91,64 @@ def _clip_in_memory(group: pa.Table, keys: Sequence[str], sigmas: float) -> pa.T
         if not (stddev > 0 and outlying.any()):
             break
         values, weights, passes = values[~outlying], weights[~outlying], passes + 1
-    return pa.table(
-        {
-            **{key: group[key].slice(0, 1) for key in keys},
-            "kept": [kept],
-            "passes": pa.array([passes], pa.int32()),
-            "mean": [mean],
-            "stddev": pa.array([stddev], pa.float64()),
-            "min_value": [values.min()],
-            "max_value": [values.max()],
-        }
+    return {
+        "kept": [kept],
+        "passes": pa.array([passes], pa.int32()),
+        "mean": [mean],
+        "stddev": pa.array([stddev], pa.float64()),
+        "min_value": [values.min()],
+        "max_value": [values.max()],
+    }
+
+
+def _clip_across_tasks(large: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """The values are never rewritten: a pass only narrows each group's range ``low`` to ``high``.
+
+    Sums are taken around the last pass's mean. If that turns out to be far off, as it is once a
+    wild value has gone, they have lost digits, and the pass is made again around the new mean.
+    """
+    values = materialize(large.select(F.struct(*keys).alias("group"), "value", "weight"))
+    start = named(low=F.lit(-math.inf), high=F.lit(math.inf), centre=F.lit(0.0), passes=F.lit(0))
+    ranges = values.select("group").distinct().select("group", *start)
+
+    mean, reach = F.col("mean"), F.col("stddev") * (sigmas * _TIE_MARGIN)
+    off_centre = F.expr("min_value < max_value AND total * total / kept > 0.9 * squares")
+    too_wide = (F.col("min_value") < mean - reach) | (F.col("max_value") > mean + reach)
+    narrows = ~off_centre & (reach > 0) & (reach < math.inf) & too_wide
+    goes_on = (off_centre | narrows).eqNullSafe(True)
+
+    finished = []
+    while True:
+        figures = materialize(_describe_ranges(values, ranges))
+        finished.append(figures.where(~goes_on).select("group.*", *_CLIPPED))
+        ranges = figures.where(goes_on).select(
+            "group",
+            F.greatest("low", F.when(narrows, mean - reach)).alias("low"),
+            F.least("high", F.when(narrows, mean + reach)).alias("high"),
+            mean.alias("centre"),
+            (F.col("passes") + narrows.cast("int")).alias("passes"),
+        )
+        if ranges.isEmpty():
+            return union_all(finished)
+
+
+def _describe_ranges(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    # There is at most one range per hot key.
+    sums = (
+        values.join(F.broadcast(ranges), "group")
+        .where("value BETWEEN low AND high")
+        .groupBy(*ranges.columns)
+        .agg(
+            F.expr("sum(weight) AS kept"),
+            F.expr("sum(weight * (value - centre)) AS total"),
+            F.expr("sum(weight * (value - centre) * (value - centre)) AS squares"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
+    )
+    spread = "if(min_value < max_value, greatest(squares - total * total / kept, 0), 0)"
+    return sums.selectExpr(
+        "*",
+        "if(min_value < max_value, centre + total / kept, min_value) AS mean",
+        f"sqrt(try_divide({spread}, kept - 1)) AS stddev",
     )

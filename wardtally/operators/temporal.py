@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import minutes, time_cell
 from wardtally.operators.frames import union_all
+from wardtally.operators.hot_keys import find_hot_keys
+from wardtally.operators.joins import Lookup, lookup_join, many_to_many_join
 from wardtally.operators.ordered import Preceding, over_ordered_groups
+from wardtally.workspace import materialize
+
+# Up to so many changes of a key, trying each one is cheaper than sorting the key's events.
+FEW_CHANGES = 16
 
 
 def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -25,20 +31,52 @@ def as_of_join(
     """Give every event the ``state`` of its key's latest change at or before its ``time``.
 
     Of simultaneous changes the greatest state wins. Changes with a null in them are ignored, and
-    an event with a null key or time gets a null state. Both inputs are merged into one timeline
-    along which the state is carried forward, so no event is compared with each change of its key.
+    an event with a null key or time gets a null state.
+
+    Most keys change only a few times, and their events just look up the period that they fall in.
+    For the other keys the state is carried forward along a timeline, so the work stays linear.
     """
-    placeable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, time]))
     changes = changes.select(*keys, time, state).dropna()
-    timeline = union_all([events.where(placeable), changes])
+    busy = Lookup(changes.groupBy(*keys).count().where(F.col("count") > FEW_CHANGES), keys)
+    if busy.is_empty:
+        return _as_of_by_period(events, changes, keys, time, state)
+    return union_all(
+        method(busy.join_to(events, how), busy.join_to(changes, how), keys, time, state)
+        for method, how in [(_as_of_by_period, "left_anti"), (_as_of_by_timeline, "left_semi")]
+    )
+
+
+def _as_of_by_period(
+    events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, state: str
+) -> DataFrame:
+    """Each event keeps exactly one period; the first also stands for the time before it."""
+    history = Window.partitionBy(*keys).orderBy(time, state)
+    periods = changes.select(
+        *keys,
+        state,
+        F.col(time).alias("_since"),
+        F.lead(time).over(history).alias("_until"),
+        F.lag(time).over(history).alias("_before"),
+    )
+    begun, ended = ((F.col(time) >= F.col(end)).eqNullSafe(True) for end in ("_since", "_until"))
+    return (
+        lookup_join(events, periods, keys)
+        .where((begun | F.col("_before").isNull()) & ~ended)
+        .select(*events.columns, F.when(begun, F.col(state)).alias(state))
+    )
+
+
+def _as_of_by_timeline(
+    events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, state: str
+) -> DataFrame:
+    """Only the events' distinct moments are sorted in among the changes."""
+    moments = events.select(*keys, time).dropna()
+    timeline = union_all([moments, changes]).distinct().withColumn("_asks", F.col(state).isNull())
     carried = over_ordered_groups(
-        timeline.withColumn("_is_event", F.col(state).isNull()),
-        keys,
-        [time, "_is_event", state],
-        _state=Preceding(F.col(state)),
+        materialize(timeline), keys, [time, "_asks", state], _state=Preceding(F.col(state))
     )
-    placed = carried.where("_is_event").select(*events.columns, F.col("_state").alias(state))
-    return union_all([placed, events.where(~placeable)])
+    answers = carried.where("_asks").select(*keys, time, F.col("_state").alias(state))
+    return lookup_join(events, answers, [*keys, time]).select(*events.columns, state)
 
 
 def join_within(
@@ -56,24 +94,37 @@ def join_within(
     """
     start, event = F.col(start_time), F.col(event_time)
     first_cell = time_cell(start, length_minutes)
-    return (
-        events.withColumn("_cell", time_cell(event, length_minutes))
-        .join(
-            starts.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1))),
-            [*keys, "_cell"],
-        )
-        .where((event >= start) & (event < start + minutes(length_minutes)))
-        .drop("_cell")
+    nearby = many_to_many_join(
+        events.withColumn("_cell", time_cell(event, length_minutes)),
+        starts.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1))),
+        [*keys, "_cell"],
     )
+    return nearby.where((event >= start) & (event < start + minutes(length_minutes))).drop("_cell")
 
 
 def sessions(rows: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
-    """Add ``session_start`` to rows: a pause of more than the gap starts a key's next session."""
-    lagged = over_ordered_groups(rows, [key], [time], _before=Preceding(F.col(time)))
-    continues = F.col(time) <= F.col("_before") + minutes(gap_minutes)
-    marked = lagged.withColumn("_continues", continues.eqNullSafe(True))
-    start = F.when(~F.col("_continues"), F.col(time))
-    carried = over_ordered_groups(
-        marked, [key], [time, "_continues"], sizes_from=rows, _start=Preceding(start)
+    """Add ``session_start`` to rows: a pause of more than the gap starts a key's next session.
+
+    Neither key nor time may be null. A hot key's rows are never sorted. They are summed up per
+    cell of time as long as the gap, within which no session can end, and that leaves its window
+    a number of rows that only the calendar determines.
+    """
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return _with_session_start(rows, key, time, time, gap_minutes)
+    hot_rows, other_rows = hot.split(rows)
+    placed = hot_rows.withColumn("_cell", time_cell(F.col(time), gap_minutes))
+    cells = placed.groupBy(key, "_cell").agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
+    starts = _with_session_start(cells, key, "_from", "_to", gap_minutes).drop("_from", "_to")
+    return _with_session_start(other_rows, key, time, time, gap_minutes).unionByName(
+        lookup_join(placed, starts, [key, "_cell"]).drop("_cell")
     )
-    return carried.select(*rows.columns, F.coalesce(start, "_start").alias("session_start"))
+
+
+def _with_session_start(
+    spans: DataFrame, key: str, first: str, last: str, gap_minutes: int
+) -> DataFrame:
+    so_far = Window.partitionBy(key).orderBy(first)
+    continues = F.col(first) <= F.lag(last).over(so_far) + minutes(gap_minutes)
+    openings = spans.withColumn("session_start", F.when(~continues.eqNullSafe(True), F.col(first)))
+    return openings.withColumn("session_start", F.max("session_start").over(so_far))

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions.csv_cells import csv_fields, is_filled
+from wardtally.functions.csv_cells import missing_as_null, unquoted, written_fields
 from wardtally.operators.frames import with_costly_column
 
 LINE_ID = ["file_name", "line_no"]
-DEAD_LETTERS = "file_name string, line_no bigint, line string, error string"
+
+Conversion = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,8 @@ class Layout:
 
 
 def field(position: int) -> Column:
-    """The field at a position, from 1, for use in a :class:`Layout`."""
-    return F.get("_fields", position - 1)
+    """The field at a position, from 1 to the width, for use in a :class:`Layout`."""
+    return F.col(_field_name(position))
 
 
 def rule(holds: Column, *message: Column | str) -> Column:
@@ -35,21 +36,18 @@ def rule(holds: Column, *message: Column | str) -> Column:
     return F.when(~holds.eqNullSafe(True), F.concat_ws("", *pieces))
 
 
-def validate(
-    lines: DataFrame,
-    layout: Layout,
-    repair: Callable[[Column], Column] | None = None,
-    skip_header: bool = True,
-) -> DataFrame:
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All lines but the first of each file. A header that is repeated further down stays."""
+    return lines.where("line_no != 1")
+
+
+def validate(lines: DataFrame, layout: Layout, repair: Conversion | None = None) -> DataFrame:
     """Give each ``line`` its clean values, or as ``error`` the first rule that it breaks.
 
     ``repair`` is applied to every field before the rules see it. Nothing is shuffled.
     """
-    fields = csv_fields(F.col("line"))
-    if repair is not None:
-        fields = F.transform(fields, repair)
-    wide_enough = _width_rule(F.size("_fields") >= layout.width, layout.width)
-    split = (lines.where("line_no != 1") if skip_header else lines).withColumn("_fields", fields)
+    wide_enough = _width_rule(F.col("_width") >= layout.width, layout.width)
+    split = _with_fields(lines, layout.width, repair)
     judged = with_costly_column(split, "error", F.coalesce(wide_enough, *layout.rules))
     is_valid = F.col("error").isNull()
     values = [F.when(is_valid, value).alias(name) for name, value in layout.values.items()]
@@ -71,22 +69,35 @@ def dead_letter_entry() -> Column:
     return F.concat(F.lit("Error: "), "error", F.lit(" | Line: "), "line")
 
 
-def parse_typed(lines: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def parse_typed(lines: DataFrame, parsers: Mapping[str, Conversion]) -> DataFrame:
     """Fill a column per parser from the fields in order, keeping whatever fits.
 
     A parser gives null for a text that does not fit. Such a value, or a wrong number of fields,
     gives the line an ``error``; a missing cell is merely null.
     """
     cells = {name: field(position) for position, name in enumerate(parsers, start=1)}
-    filled = {name: is_filled(cell) for name, cell in cells.items()}
-    values = {name: F.when(filled[name], parsers[name](cell)) for name, cell in cells.items()}
     rules = [
-        _width_rule(F.size("_fields") == len(parsers), len(parsers)),
-        *(rule(~filled[name] | F.col(name).isNotNull(), f"Invalid {name}") for name in parsers),
+        _width_rule(F.col("_width") == len(parsers), len(parsers)),
+        *(rule(cells[name].isNull() | F.col(name).isNotNull(), f"Invalid {name}") for name in cells),
     ]
-    parsed = lines.withColumn("_fields", csv_fields(F.col("line"))).withColumns(values)
-    return with_costly_column(parsed, "error", F.coalesce(*rules)).drop("_fields")
+    split = _with_fields(lines, len(parsers), missing_as_null)
+    parsed = split.withColumns({name: parsers[name](cell) for name, cell in cells.items()})
+    judged = with_costly_column(parsed, "error", F.coalesce(*rules))
+    return judged.select(*lines.columns, *parsers, "error")
+
+
+def _with_fields(lines: DataFrame, count: int, convert: Conversion | None) -> DataFrame:
+    """Add a line's ``_width`` and a column for each of its first fields, null if it is absent."""
+    names = [_field_name(position) for position in range(1, count + 1)]
+    fields = {name: unquoted(F.get("_written", index)) for index, name in enumerate(names)}
+    split = lines.withColumn("_written", written_fields(F.col("line")))
+    split = split.withColumns({"_width": F.size("_written"), **fields})
+    return split.withColumns({name: convert(F.col(name)) for name in names}) if convert else split
+
+
+def _field_name(position: int) -> str:
+    return f"_field{position}"
 
 
 def _width_rule(holds: Column, expected: int) -> Column:
-    return rule(holds, f"Expected {expected} columns, got ", F.size("_fields").cast("string"))
+    return rule(holds, f"Expected {expected} columns, got ", F.col("_width").cast("string"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import percent
-from wardtally.operators.cooccurrence import shared_baskets
+from wardtally.operators.cooccurrence import gather_baskets, item_counts, pair_counts
 from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.operators.ranking import top_rows, top_rows_per_group
 from wardtally.plans.patients import GROUP, demographic_group
@@ -83,13 +83,24 @@ def top_diagnoses_of_deceased(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_diagnoses_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most frequent diagnoses within each gender and age band."""
-    patients = read_table(spark, data_dir, "patients")
-    members = patients.select("subject_id", *demographic_group()).distinct()
+    """Rank the ten most frequent diagnoses within each gender and age band.
+
+    A subject whose rows disagree belongs to each of their groups. Diagnoses are counted per set of
+    groups first, so that such a subject multiplies only counts and not rows.
+    """
+    group = F.concat_ws("/", *demographic_group())
+    members = (
+        read_table(spark, data_dir, "patients")
+        .groupBy("subject_id")
+        .agg(F.concat_ws(",", F.sort_array(F.collect_set(group))).alias("groups"))
+    )
     counts = (
         lookup_join(_coded_diagnoses(spark, data_dir), members, ["subject_id"], "inner")
-        .groupBy(*GROUP, *DIAGNOSIS)
-        .agg(F.count("*").alias("frequency"))
+        .groupBy("groups", *DIAGNOSIS)
+        .agg(F.count("*").alias("n"))
+        .withColumn("group", F.explode(F.split("groups", ",")))
+        .groupBy(*(F.split("group", "/")[i].alias(name) for i, name in enumerate(GROUP)), *DIAGNOSIS)
+        .agg(F.sum("n").alias("frequency"))
     )
     top = top_rows_per_group(counts, GROUP, most_frequent_first(), TOP_COUNT)
     return _titled(top, spark, data_dir).select(*GROUP, "rank", *DIAGNOSIS, "frequency", "title")
@@ -128,21 +139,23 @@ def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find diagnoses that often share an admission; a lift over 1 is more often than by chance.
 
     A diagnosis that is too rare by itself is in no frequent pair. That leaves at most a thousand
-    times as many diagnoses as an average admission has, whatever the size of the table.
+    times as many diagnoses as an average admission has rows, whatever the size of the table.
     """
     recorded = _coded_diagnoses(spark, data_dir).where("hadm_id IS NOT NULL")
     admissions = recorded.select("hadm_id").distinct().count()
     needed = max(MIN_SHARED_ADMISSIONS, -(-admissions // ADMISSIONS_PER_SHARED))
     common = Lookup(
         recorded.groupBy(*DIAGNOSIS)
-        .agg(F.count_distinct("hadm_id").alias("admissions"))
-        .where(F.col("admissions") >= needed)
-        .withColumn("item", F.monotonically_increasing_id()),
+        .count()
+        .where(F.col("count") >= needed)
+        .select(*DIAGNOSIS, F.monotonically_increasing_id().alias("item")),
         DIAGNOSIS,
     )
-    pairs = shared_baskets(common.join_to(recorded, "inner"), ["hadm_id"])
-    pairs = pairs.where(F.col("n") >= needed)
-    described = common.rows.select("item", F.struct(*DIAGNOSIS, "admissions"))
+    baskets = gather_baskets(common.join_to(recorded, "inner"), "hadm_id")
+    described = common.rows.join(item_counts(baskets), "item").select(
+        "item", F.struct(*DIAGNOSIS, F.col("n").alias("admissions"))
+    )
+    pairs = pair_counts(baskets, needed)
     for side in "ab":
         pairs = pairs.join(described.toDF(f"item_{side}", side), f"item_{side}")
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n").selectExpr(

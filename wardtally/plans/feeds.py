@@ -12,7 +12,7 @@ from wardtally.functions.csv_cells import csv_fields
 from wardtally.functions.numbers import DIGITS, INTEGER, percent, plain_integer
 from wardtally.functions.text import matches, strip
 from wardtally.operators.frames import union_all
-from wardtally.operators.validation import LINE_ID, Layout, field, rule, validate
+from wardtally.operators.validation import LINE_ID, Layout, data_lines, field, rule, validate
 from wardtally.sources.schemas import GENDERS, ICD_VERSIONS, MAX_AGE, MIN_AGE
 from wardtally.sources.text_files import Deliveries, find_deliveries
 
@@ -31,9 +31,13 @@ class Feed:
         pattern = rf"{self.file_stem}(_\d.*)?\.csv(\.gz)?"
         return find_deliveries(spark, data_dir, self.source, pattern)
 
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Every line but the headers, with its clean values or its ``error``."""
+        return validate(data_lines(lines), self.layout())
+
     def judged(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Every data line with its clean values or its ``error``."""
-        return validate(self.deliveries(spark, data_dir).lines(), self.layout())
+        """:meth:`judge` all of the feed's files."""
+        return self.judge(self.deliveries(spark, data_dir).lines())
 
 
 def _subject_rule(subject_id: Column) -> Column:
@@ -135,7 +139,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.expr("count_if(line_no != 1) AS copies"))
         )
         counted.append(
-            validate(texts, feed.layout(), skip_header=False).select(
+            validate(texts, feed.layout()).select(
                 F.lit(feed.name).alias("feed"), "file_name", "copies", "error"
             )
         )

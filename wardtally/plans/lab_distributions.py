@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators import distribution
 from wardtally.operators.comparison import sample_distance
-from wardtally.operators.cooccurrence import pair_correlations
+from wardtally.operators.cooccurrence import gather_baskets, pair_correlations
 from wardtally.operators.joins import lookup_join
 from wardtally.operators.ranking import top_rows, top_rows_per_group
 from wardtally.plans.lab_results import only_numeric
@@ -32,13 +32,13 @@ def values_by_label(results: DataFrame, tests: DataFrame) -> DataFrame:
 def of_most_measured(values: DataFrame) -> DataFrame:
     """The part of :func:`values_by_label` that belongs to the five labels with most results."""
     sizes = values.groupBy("label").agg(F.sum("weight").alias("n"))
-    top = top_rows(sizes, [F.desc("n"), "label"], TOP_LABELS).select("label")
-    return values.join(F.broadcast(top), "label", "left_semi")
+    top = sizes.orderBy(F.desc("n"), "label").take(TOP_LABELS)
+    return values.where(F.col("label").isin([row.label for row in top]))
 
 
-def letter_value_table(values: DataFrame) -> DataFrame:
-    """:func:`lab_letter_values` of :func:`values_by_label`."""
-    levels = distribution.letter_values(of_most_measured(values), ["label"])
+def letter_value_table(places: DataFrame) -> DataFrame:
+    """:func:`lab_letter_values` of the labels' ranked values."""
+    levels = distribution.letter_values(places, ["label"])
     return levels.withColumnRenamed("n", "results").withColumns(
         {"log_lower": F.log10("lower_value"), "log_upper": F.log10("upper_value")}
     )
@@ -50,7 +50,8 @@ def lab_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     The tests' ranges differ by orders of magnitude, so the bounds also come as logarithms.
     """
     results, tests = read_tables(spark, data_dir, "labevents", "d_labitems").values()
-    return letter_value_table(values_by_label(results, tests))
+    values = of_most_measured(values_by_label(results, tests))
+    return letter_value_table(distribution.ranked(values, ["label"]))
 
 
 def lab_summary_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def lab_summary_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = values.groupBy(*keys).agg(F.sum("weight").alias("n"))
     main_units = top_rows_per_group(sizes, ["itemid"], [F.desc("n"), "unit"], 1).drop("n")
     return (
-        distribution.describe(values, keys)
+        distribution.describe(distribution.ranked(values, keys), keys)
         .join(main_units, keys, "left")
         .withColumnRenamed("n", "results")
         .withColumn("is_main_unit", F.col("rank").isNotNull())
@@ -113,7 +114,6 @@ def lab_test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     results = read_table(spark, data_dir, "labevents")
     common = results.groupBy("itemid").count().where(F.col("count") >= MIN_SHARED_SPECIMENS)
     entries = lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
-    pairs = pair_correlations(entries.withColumnRenamed("itemid", "item"), ["specimen_id"])
-    return pairs.where(F.col("n") >= MIN_SHARED_SPECIMENS).toDF(
-        "itemid_a", "itemid_b", "specimens", "pearson"
-    )
+    specimens = gather_baskets(entries.withColumnRenamed("itemid", "item"), "specimen_id")
+    pairs = pair_correlations(specimens, MIN_SHARED_SPECIMENS)
+    return pairs.toDF("itemid_a", "itemid_b", "specimens", "pearson")

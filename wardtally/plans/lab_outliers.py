@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.distribution import weighted_values
+from wardtally.operators.frames import named
 from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.operators.ordered import Preceding, over_ordered_groups
 from wardtally.operators.outliers import exceeds, moments, outliers, sigma_clip
@@ -22,10 +23,11 @@ def measures(analyte: str) -> Column:
 
 def analyte_outliers(results: DataFrame, tests: DataFrame, analyte: str) -> DataFrame:
     """The outliers of one pool of all tests that measure an analyte. Only its rows are parsed."""
-    chosen = tests.where(measures(analyte)).select("itemid", "label", F.lit(analyte).alias("pool"))
+    chosen = tests.where(measures(analyte)).select("itemid", "label")
     pool = only_numeric(lookup_join(results, chosen, ["itemid"], "inner"))
-    baseline = Lookup(pool.groupBy("pool").agg(*moments()), ["pool"])
-    found = outliers(pool, baseline)
+    baseline = pool.agg(*moments()).first()
+    limits = {name: F.lit(baseline[name]).cast("double") for name in ("mean", "stddev")}
+    found = outliers(pool.withColumns(limits))
     return found.select("labevent_id", "subject_id", "itemid", "label", "value", "side")
 
 
@@ -44,10 +46,10 @@ def lab_outliers_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
         "high_outliers": F.expr("count_if(side = 'high')"),
         "patients_affected": F.count_distinct("subject_id"),
     }
-    found = outliers(results, baseline).groupBy("itemid")
+    found = outliers(baseline.join_to(results, "inner")).groupBy("itemid").agg(*named(**counts))
     labels = read_table(spark, data_dir, "d_labitems")
     return (
-        baseline.rows.join(found.agg(*(c.alias(n) for n, c in counts.items())), "itemid", "left")
+        baseline.rows.join(found, "itemid", "left")
         .join(labels, "itemid", "left")
         .selectExpr("itemid", "label", "n AS results", "mean", "stddev", *counts)
         .fillna(0, list(counts))

@@ -13,6 +13,7 @@ from wardtally.functions.text import digit_shape
 from wardtally.operators.frames import with_costly_column
 from wardtally.operators.joins import lookup_join
 from wardtally.sources.tables import read_table
+from wardtally.workspace import materialize
 
 OPTIONAL_COLUMNS = ["hadm_id", "order_provider_id", "storetime", "valuenum", "valueuom", "comments"]
 
@@ -38,21 +39,19 @@ def numeric_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the shapes of the reported values that are no numbers, and their share of each test.
-
-    Equal texts are counted first, so each is parsed once.
-    """
-    results = read_table(spark, data_dir, "labevents")
-    texts = results.groupBy("itemid", "valuenum").agg(F.count("*").alias("n"))
-    shapes = (
-        with_costly_column(texts.where("valuenum IS NOT NULL"), "value", lab_value())
-        .where("value IS NULL")
-        .groupBy("itemid", digit_shape(F.col("valuenum")).alias("shape"))
-        .agg(F.sum("n").alias("row_count"), F.min("valuenum").alias("example"))
+    """Show the shapes of the reported values that are no numbers, and their share of each test."""
+    # Numbers and missing values are counted too, as one row without a shape per test.
+    unparsed = F.when(lab_value().isNull(), F.col("valuenum")).alias("text")
+    shapes = materialize(
+        read_table(spark, data_dir, "labevents")
+        .groupBy("itemid", unparsed)
+        .agg(F.count("*").alias("n"))
+        .groupBy("itemid", digit_shape(F.col("text")).alias("shape"))
+        .agg(F.sum("n").alias("row_count"), F.min("text").alias("example"))
     )
-    sizes = results.groupBy("itemid").agg(F.count("*").alias("test_rows"))
+    sizes = shapes.groupBy("itemid").agg(F.sum("row_count").alias("test_rows"))
     return (
-        lookup_join(shapes, sizes, ["itemid"], "inner")
+        lookup_join(shapes.where("shape IS NOT NULL"), sizes, ["itemid"], "inner")
         .withColumn("test_pct", percent(F.col("row_count"), F.col("test_rows")))
         .drop("test_rows")
     )

@@ -15,12 +15,14 @@ from wardtally.operators.frames import local_rows, named
 from wardtally.operators.joins import lookup_join
 from wardtally.sources.schemas import GENDERS, MAX_AGE, MIN_AGE
 from wardtally.sources.tables import read_table
+from wardtally.workspace import materialize
 
 AGE_BINS = 15
 CURVE_POINTS = 200
 COHORTS = ("all", "alive", "deceased")
 BURDENS = ["total_diagnoses", "total_visits"]
 MEASURES = ["anchor_age", *BURDENS]
+BOX = ["measure", "is_deceased"]
 GROUP = ["gender", "age_band"]
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -74,7 +76,7 @@ def describe_features(features: DataFrame) -> DataFrame:
     """:func:`feature_summary` of a given feature table."""
     keys = ["cohort", "measure"]
     values = _in_cohorts(features).unpivot("cohort", MEASURES, "measure", "value")
-    described = distribution.describe(distribution.weighted_values(values, keys, "value"), keys)
+    described = distribution.describe_column(values, keys, "value")
     rows = [(cohort, measure) for cohort in COHORTS for measure in MEASURES]
     every_row = local_rows(features.sparkSession, rows, "cohort string, measure string")
     return every_row.join(described, keys, "left").fillna({"n": 0})
@@ -87,9 +89,18 @@ def burden_box_by_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_burdens(features: DataFrame) -> DataFrame:
     """:func:`burden_box_by_mortality` of a given feature table."""
-    keys = ["measure", "is_deceased"]
-    values = features.unpivot("is_deceased", BURDENS, "measure", "value")
-    return distribution.box_plot(distribution.weighted_values(values, keys, "value"), keys)
+    return distribution.box_plot(distribution.weighted_values(_burdens(features), BOX, "value"), BOX)
+
+
+def burden_outlier_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the patient rows that the box plots of diagnoses and visits draw as single points."""
+    burdens = _burdens(materialize(patient_features(spark, data_dir)))
+    boxes = distribution.describe_column(burdens, BOX, "value").select(*BOX, "q1", "q3")
+    return (
+        lookup_join(burdens, boxes, BOX, "inner")
+        .where(~distribution.within_fences())
+        .selectExpr("subject_id", *BOX, "value", "if(value < q1, 'low', 'high') AS side")
+    )
 
 
 def age_diagnosis_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +174,10 @@ def mortality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.where("patients > 0").fillna("all", GROUP)
 
 
+def _burdens(features: DataFrame) -> DataFrame:
+    return features.unpivot(["subject_id", "is_deceased"], BURDENS, "measure", "value")
+
+
 def _ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.weighted_values(read_table(spark, data_dir, "patients"), [], "anchor_age")
 

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import or_zero, ratio_to_tenths
-from wardtally.functions.text import align_right
-from wardtally.operators.frames import local_rows, union_all
+from wardtally.operators.frames import union_all
 from wardtally.operators.ranking import top_rows
-from wardtally.operators.validation import valid
 from wardtally.plans.diagnoses import TOP_COUNT, UNKNOWN_TITLE, most_frequent_first, titles
-from wardtally.plans.feeds import FEEDS
 from wardtally.sources.schemas import DIAGNOSIS
 from wardtally.workspace import materialize
 
-TOP_SECTION = 4
+GENDER_SECTION, TOP_SECTION = 2, 4
+WITH_ONE_DECIMAL = ("avg_age", "avg_diagnoses", "mortality_pct")
 
-# The text of the report. A slot names a figure, with ".1f" if it shows one decimal. A line is left
-# out if its figure is absent, and the line of {top} is repeated for each of the top diagnoses.
+# The text of the report, and of the lines that it repeats.
 TEMPLATE = """\
 ============================================================
         DATA PROFILING REPORT
@@ -30,35 +29,28 @@ TEMPLATE = """\
   Unique ICD code/version pairs  : {code_pairs}
 
 2. GENDER DISTRIBUTION
-  Female  : {Female}
-  Male    : {Male}
-
+{gender_lines}
 3. AGE DISTRIBUTION
   Minimum age : {min_age}
   Maximum age : {max_age}
-  Average age : {avg_age:.1f}
+  Average age : {avg_age}
 
 4. TOP 10 DIAGNOSES
         Code  |  Version  |  Freq       |  Description
     ------------------------------------------------------------------------
-    {top}
-
+{top_lines}
 5. DIAGNOSES PER PATIENT
-  Average diagnoses per patient: {avg_diagnoses:.1f}
+  Average diagnoses per patient: {avg_diagnoses}
 
 6. MORTALITY INSIGHT
   Alive    : {alive}
   Deceased : {deceased}
-  Mortality rate: {mortality_pct:.1f}%
-
-============================================================"""
-TOP_ROW = "%s  |  ICD-%-2s  |  %4d times  |  %s"
-CODE_WIDTH = 8
-
+  Mortality rate: {mortality_pct}%
 
-def profiling_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the three feeds and render their profiling report, one row per line of text."""
-    return render(report_figures(*(valid(feed.judged(spark, data_dir)) for feed in FEEDS)))
+============================================================
+"""
+GENDER_LINE = "  {item:8}: {figure:.0f}\n"
+TOP_LINE = "    {icd_code:>8}  |  ICD-{icd_version:2}  |  {figure:4.0f} times  |  {title}\n"
 
 
 def report_figures(patients: DataFrame, diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -91,38 +83,31 @@ def report_figures(patients: DataFrame, diagnoses: DataFrame, lookup: DataFrame)
     )
     return union_all(
         [
-            patients.select(patient_figures).where("section != 2 OR figure > 0"),
+            patients.select(patient_figures).where(f"section != {GENDER_SECTION} OR figure > 0"),
             counts.select(diagnosis_figures),
             _top_diagnoses(counts.where(coded), lookup),
         ]
     )
 
 
-def render(figures: DataFrame) -> DataFrame:
-    """Fill :data:`TEMPLATE` with :func:`report_figures`, giving rows ``(line_no, line)``."""
-    slots = []
-    for place, line in enumerate(TEMPLATE.splitlines()):
-        before, _, rest = line.partition("{")
-        slot, _, after = rest.partition("}")
-        name, _, number_format = slot.partition(":")
-        slots.append((place, before, name or None, f"%{number_format or '.0f'}", after))
-    schema = "place int, before string, slot string, number_format string, after string"
-    template = local_rows(figures.sparkSession, slots, schema)
-
-    is_top = F.col("section") == TOP_SECTION
-    code = align_right(F.col("icd_code"), CODE_WIDTH)
-    top_row = F.format_string(TOP_ROW, code, "icd_version", F.expr("bigint(figure)"), "title")
-    number = F.expr("if(figure IS NULL, 'n/a', format_string(number_format, figure))")
-    filling = F.when(is_top, top_row).when(F.col("slot").isNotNull(), number)
-    # There are no more figures than slots and top diagnoses.
-    by_slot = F.broadcast(figures.withColumn("slot", F.when(is_top, "top").otherwise(F.col("item"))))
-    lines = (
-        template.join(by_slot, "slot", "left")
-        .where("slot IS NULL OR item IS NOT NULL")
-        .select("place", "rank", F.concat_ws("", "before", filling, "after").alias("line"))
+def render(figures: Sequence[Row]) -> str:
+    """The report's text from the rows of :func:`report_figures`, of which there are 22 at most."""
+
+    def lines(section: int, line: str, order: str) -> str:
+        rows = sorted((row for row in figures if row.section == section), key=lambda r: r[order])
+        return "".join(line.format(**row.asDict()) for row in rows)
+
+    return TEMPLATE.format(
+        gender_lines=lines(GENDER_SECTION, GENDER_LINE, "item"),
+        top_lines=lines(TOP_SECTION, TOP_LINE, "rank"),
+        **{row.item: _shown(row) for row in figures if row.section != TOP_SECTION},
     )
-    numbered = top_rows(lines, ["place", "rank"], len(slots) + TOP_COUNT)
-    return numbered.selectExpr("rank AS line_no", "line")
+
+
+def _shown(row: Row) -> str:
+    if row.figure is None:
+        return "n/a"
+    return format(row.figure, ".1f" if row.item in WITH_ONE_DECIMAL else ".0f")
 
 
 def _count_diagnoses(diagnoses: DataFrame) -> DataFrame:

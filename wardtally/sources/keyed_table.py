@@ -22,7 +22,7 @@ class KeyedTable:
     one writer at a time.
 
     ``partition`` is an integer expression of the key with at most some thousands of values. The
-    fewer of them an update touches, the cheaper it is.
+    fewer of them an update touches, the cheaper it is. A small table needs none.
     """
 
     def __init__(
@@ -31,13 +31,13 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        partition: Column,
+        partition: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._partition = partition.alias("part")
+        self._partition = (F.lit(0) if partition is None else partition).alias("part")
 
     def version(self) -> int:
         """The number of the latest published version, from 1; 0 before the first."""
@@ -59,7 +59,11 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Store the first version, with one row per key, unless the table already has one."""
         if not self.version():
-            self.replace_partitions([], rows)
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish a version that holds just these rows."""
+        self.replace_partitions(self._holders(self.version()), rows)
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Insert new keys and update known ones. Doing it twice gives the same table.

@@ -36,6 +36,14 @@ def write_text(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.text(literal_path(path), lineSep="\n").toDF(*lines.columns)
 
 
+def write_note(spark: SparkSession, text: str, path: str) -> DataFrame:
+    """Write a few finished lines as a single file and return them, numbered, as read back."""
+    Location(spark, path).write_text(text)
+    stored = spark.read.text(literal_path(path), wholetext=True)
+    lines = stored.selectExpr(r"posexplode(regexp_extract_all(value, '([^\n]*)\n')) AS (index, line)")
+    return lines.selectExpr("index + 1 AS line_no", "line")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write standard CSV with a header, keeping padding, commas, quotes and line breaks."""
     rows.write.options(

@@ -77,7 +77,7 @@ def find_deliveries(
     """The files delivered for one purpose, in the first of these forms that the folder holds.
 
     * ``<name>.parquet``: an archive with one row per line.
-    * ``<name>/``: a folder, all of whose files count.
+    * ``<name>/``: a folder of files. As always in Spark, ``_`` or ``.`` first hides a name.
     * The files of the data folder itself whose names fit ``pattern``.
     """
     archive = Location(spark, f"{data_dir}/{name}.parquet")
@@ -85,7 +85,8 @@ def find_deliveries(
         return ArchivedFiles(read_parquet(spark, archive.path, LINES))
     folder = Location(spark, f"{data_dir}/{name}")
     if folder.exists():
-        return TextFiles(spark, folder.path, folder.names())
+        visible = [found for found in folder.names() if not found.startswith(("_", "."))]
+        return TextFiles(spark, folder.path, visible)
     loose = [found for found in Location(spark, data_dir).names() if re.fullmatch(pattern, found)]
     if not loose:
         raise FileNotFoundError(f"{data_dir} holds no {name} and no file named like {pattern}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.numbers import percent
 from wardtally.operators.frames import union_all
 from wardtally.operators.joins import Lookup
-from wardtally.operators.validation import LINE_ID, dead_letter_entry, refused, valid, validate
+from wardtally.operators.validation import LINE_ID, dead_letter_entry, refused, valid
 from wardtally.plans.diagnoses import titles, with_title
 from wardtally.plans.feeds import DIAGNOSES, LOOKUP, PATIENTS
 from wardtally.sources.keyed_table import KeyedTable
@@ -42,7 +42,7 @@ def stream_validate_diagnoses(
         finally:
             judged.unpersist()
 
-    lines = validate(job.read(DIAGNOSES.source), DIAGNOSES.layout())
+    lines = DIAGNOSES.judge(job.read(DIAGNOSES.source))
     job.run(validate_diagnoses=job.each_batch(lines, route))
     both = union_all(
         [
@@ -59,7 +59,7 @@ def stream_patient_totals(
     """Keep the age and mortality figures per gender running over all valid patient lines so far."""
     job = StreamJob(spark, data_dir, output_dir, pace)
     totals = (
-        valid(validate(job.read(PATIENTS.source), PATIENTS.layout()))
+        valid(PATIENTS.judge(job.read(PATIENTS.source)))
         .groupBy("gender")
         .agg(
             F.count("*").alias("patients"),
@@ -71,6 +71,6 @@ def stream_patient_totals(
         )
         .withColumn("mortality_pct", percent(F.col("deceased"), F.col("patients")))
     )
-    table = KeyedTable(spark, job.path("patient_totals"), totals.schema, ["gender"], F.lit(0))
+    table = KeyedTable(spark, job.path("patient_totals"), totals.schema, ["gender"])
     job.run(patient_totals=job.keep_current(totals, table))
     return table.read()

@@ -47,7 +47,7 @@ def stream_lab_alerts(
     if history is None:
         history = read_table(spark, data_dir, "labevents")
     baselines = Lookup(monthly_baselines(history), ["itemid", "month"])
-    alerts = outliers(_by_month(job.read("labevents")), baselines).selectExpr(
+    alerts = outliers(baselines.join_to(_by_month(job.read("labevents")), "inner")).selectExpr(
         "labevent_id", "subject_id", "itemid", "charttime", "value", "side", "n AS baseline_results"
     )
     path = job.path("lab_alerts")

@@ -47,7 +47,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize` for row-level data: Parquet lets each reader prune and skip."""
+    """Compute a frame once and read it back from Parquet, so that Spark knows its true size.
+
+    Loops that join a result to itself need this. A checkpoint keeps the size estimate of its plan,
+    and every such join would square that number until planning takes longer than the work.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
