@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.sources.schemas import LINES, STORED_TABLES
 from wardtally.statements import statement
@@ -37,6 +38,22 @@ SPARK_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples, or as mappings that leave out their null columns."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
@@ -45,17 +62,19 @@ def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def add_file(folder: Path, name: str, rows: pa.Table | Iterable) -> None:
+def add_file(folder: Path, name: str, rows: Iterable) -> None:
     """Add one Parquet file to a table of a data folder."""
-    table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
+    table = arrow_table(name, rows)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
 
 
-def make_folder(folder: Path, **tables: pa.Table | Iterable) -> str:
-    """A data folder with the given tables; all the others are there but empty."""
+def make_folder(folder: Path, **tables: Iterable) -> str:
+    """A data folder with the given tables, in up to three files each; all others are empty."""
     for name in SCHEMAS:
-        add_file(folder, name, tables.get(name, []))
+        rows = list(tables.get(name, []))
+        for first in range(min(3, len(rows)) or 1):
+            add_file(folder, name, rows[first::3])
     return str(folder)
 
 

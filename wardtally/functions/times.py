@@ -1,5 +1,7 @@
 """Dates and wall-clock times. No expression here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wardtally.functions.text import matches
 
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = f"{DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+_DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
 
 
 def strict_date(text: Column) -> Column:
@@ -30,9 +33,13 @@ def clock_seconds(time: Column) -> Column:
     return days * 86400 + (time - time.cast("date").cast("timestamp_ntz")).cast("bigint")
 
 
-def as_instant(time: Column) -> Column:
-    """A wall-clock time, to the second, read as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(clock_seconds(time))
+def watermark_time(time: Column) -> Column:
+    """An instant that stands in for a wall-clock time, to the second, in a watermark.
+
+    Watermarks accept only instants, and take anything before 1970 for late. So the time is read as
+    UTC and moved ahead by whole days, which keeps the boundaries of windows in place.
+    """
+    return F.timestamp_seconds(clock_seconds(time) + _DAYS_BEFORE_1970 * 86400)
 
 
 def time_cell(time: Column, width_minutes: int) -> Column:

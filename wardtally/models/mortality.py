@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.comparison import chance_of_exceeding
 from wardtally.operators.frames import union_all
+from wardtally.plans.diagnoses import most_frequent
 from wardtally.plans.patients import burden_by_subject, plausible_age
 from wardtally.sources.schemas import DIAGNOSIS
 from wardtally.sources.sinks import write_table
@@ -22,9 +22,8 @@ from wardtally.workspace import materialize, scratch_folder, side_by_side
 log = logging.getLogger(__name__)
 
 FOLDS = 5
-# Codes are hashed, so neither the model nor a patient's list of codes grows with the data.
-CODE_HASHES = 1 << 16
-CODE_WEIGHTS = 1 << 13
+# So many diagnoses get a weight of their own. All others count towards the patient's burden.
+WEIGHTED_DIAGNOSES = 200
 # The ridge penalty as a prior: a weight is expected within about 1 / sqrt(10) of zero.
 PRIOR_PRECISION = 10.0
 
@@ -79,10 +78,11 @@ def _examples(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
         F.max(plausible_age()).alias("age"),
         F.expr("bool_or(trim(gender) IN ('M', 'm')) AS male"),
     )
+    weighted = F.broadcast(most_frequent(diagnoses, WEIGHTED_DIAGNOSES))
     codes = (
-        diagnoses.where("subject_id IS NOT NULL AND icd_code IS NOT NULL")
+        diagnoses.join(weighted, DIAGNOSIS)
         .groupBy("subject_id")
-        .agg(F.collect_set(F.pmod(F.hash(*DIAGNOSIS), F.lit(CODE_HASHES))).alias("codes"))
+        .agg(F.collect_set("rank").cast("array<string>").alias("codes"))
     )
     joined = (
         people.join(burden_by_subject(diagnoses), "subject_id", "left")
@@ -94,9 +94,10 @@ def _examples(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
             *(f"{sql} AS {name}" for name, sql in PLAIN_FEATURES.items()),
         )
     )
-    hashing = HashingTF(inputCol="codes", outputCol="coded", numFeatures=CODE_WEIGHTS, binary=True)
+    ranks = [str(rank) for rank in range(1, WEIGHTED_DIAGNOSES + 1)]
+    flags = CountVectorizerModel.from_vocabulary(ranks, inputCol="codes", outputCol="coded")
     assembler = VectorAssembler(inputCols=[*PLAIN_FEATURES, "coded"], outputCol="features")
-    return assembler.transform(hashing.transform(joined)).select(*SCORED, "features")
+    return assembler.transform(flags.transform(joined)).select(*SCORED, "features")
 
 
 def _score_fold(examples: DataFrame, fold: int, others: int, deaths: int) -> DataFrame:
@@ -105,9 +106,11 @@ def _score_fold(examples: DataFrame, fold: int, others: int, deaths: int) -> Dat
     if deaths in (0, others):
         return held_out.select(*SCORED, F.lit((deaths + 1) / (others + 2)).alias("risk"))
     training = examples.where(F.col("fold") != fold)
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / others, standardization=False, tol=1e-4
+    # Reweighted least squares needs a handful of passes where a gradient method needs a hundred.
+    # It measures its penalty against the total variance of the labels.
+    label_variance = deaths * (others - deaths) / others
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=PRIOR_PRECISION / label_variance, tol=1e-3, predictionCol="risk"
     )
     model = regression.fit(training.selectExpr("features", "double(is_deceased) AS label"))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(held_out).select(*SCORED, risk.alias("risk"))
+    return model.transform(held_out).select(*SCORED, "risk")

@@ -37,16 +37,20 @@ def most_frequent_first() -> list[Column]:
     return [F.desc(name) for name in ["frequency", *DIAGNOSIS]]
 
 
+def most_frequent(diagnoses: DataFrame, count: int) -> DataFrame:
+    """The ``count`` diagnoses that have the most rows, with their ``frequency`` and ``rank``."""
+    counts = _coded(diagnoses).groupBy(*DIAGNOSIS).agg(F.count("*").alias("frequency"))
+    return top_rows(counts, most_frequent_first(), count)
+
+
 def top_diagnoses_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most frequent diagnoses, with their titles and numbers of patients.
 
     Distinct patients are costly to count, so they are counted for the ten winners only.
     """
-    diagnoses = _coded_diagnoses(spark, data_dir)
-    counts = diagnoses.groupBy(*DIAGNOSIS).agg(F.count("*").alias("frequency"))
-    top = top_rows(counts, most_frequent_first(), TOP_COUNT)
+    diagnoses = read_table(spark, data_dir, "diagnoses_icd")
     with_patients = (
-        diagnoses.join(F.broadcast(top), DIAGNOSIS)
+        diagnoses.join(F.broadcast(most_frequent(diagnoses, TOP_COUNT)), DIAGNOSIS)
         .groupBy("rank", *DIAGNOSIS, "frequency")
         .agg(F.count_distinct("subject_id").alias("patients"))
     )
@@ -171,7 +175,10 @@ def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coded_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    diagnoses = read_table(spark, data_dir, "diagnoses_icd")
+    return _coded(read_table(spark, data_dir, "diagnoses_icd"))
+
+
+def _coded(diagnoses: DataFrame) -> DataFrame:
     return diagnoses.where("icd_code IS NOT NULL AND icd_version IS NOT NULL")
 
 

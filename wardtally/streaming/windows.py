@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardtally.functions.numbers import percent
-from wardtally.functions.times import as_instant, minutes
+from wardtally.functions.times import minutes, watermark_time
 from wardtally.operators.frames import union_all
 from wardtally.plans.lab_results import lab_value
 from wardtally.sources.keyed_table import KeyedTable
@@ -129,7 +129,7 @@ def stream_closed_lab_days(
     job = StreamJob(spark, data_dir, output_dir, pace)
     totals = (
         _timed_results(job)
-        .withColumn("drawn", as_instant(F.col("charttime")))
+        .withColumn("drawn", watermark_time(F.col("charttime")))
         .withWatermark("drawn", CLOSING_DELAY)
         .groupBy(F.window("drawn", "1 day"))
         .agg(
