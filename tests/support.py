@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardtally.operators.frames import local_rows
 from wardtally.sources.schemas import LINES, STORED_TABLES
 from wardtally.statements import statement
 
@@ -38,6 +43,26 @@ SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands in for a crash of the application."""
+
+
+def stop_once(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, call: int = 1, after: bool = False
+) -> None:
+    """Raise :class:`Stop` in place of one call of a function, or just ``after`` it."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
@@ -54,6 +79,20 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a frame of several partitions, however many cores there are."""
+    return local_rows(spark, rows, schema).repartition(8)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What a column function gives for each of the values, in their order."""
+    inputs = local_rows(spark, enumerate(values), f"place int, value {kind}")
+    results = inputs.select("place", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples, or as mappings that leave out their null columns."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
@@ -125,6 +164,19 @@ def assert_as_stated(frame: DataFrame, name: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, (int, float)):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

@@ -134,7 +134,7 @@ def _fit(cells: DataFrame) -> DataFrame:
     entries = scales.join_to(observed, "inner").select(
         "specimen_id", F.xxhash64(*TEST).alias("item"), _standardised().alias("value")
     )
-    baskets = gather_baskets(entries.where("value IS NOT NULL"), "specimen_id")
+    baskets = gather_baskets(entries.where("value IS NOT NULL"), "specimen_id", "value")
     pairs = pair_correlations(baskets, MIN_SPECIMENS)
     items = scales.rows.withColumn("item", F.xxhash64(*TEST))
     # A task gets one correlation per two tests that are ordered together, and no patient data.

@@ -41,16 +41,13 @@ _MOMENTS = {
 }
 
 
-def gather_baskets(entries: DataFrame, basket: str) -> DataFrame:
+def gather_baskets(entries: DataFrame, basket: str, *fields: str) -> DataFrame:
     """One stored row per ``basket`` with its distinct ``entries``, as the other functions take it.
 
-    An entry is an ``item`` and perhaps a ``value``. Of repeated items the greatest value counts.
+    An entry is an ``item`` and, for correlations, the field ``value``, of which an item may have
+    only one in a basket.
     """
-    fields = ["item"]
-    if "value" in entries.columns:
-        entries = entries.groupBy(basket, "item").agg(F.max("value").alias("value"))
-        fields.append("value")
-    listed = F.sort_array(F.collect_set(F.struct(*fields))).alias("entries")
+    listed = F.sort_array(F.collect_set(F.struct("item", *fields))).alias("entries")
     return materialize(entries.groupBy(F.col(basket).alias("basket")).agg(listed))
 
 

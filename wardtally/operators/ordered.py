@@ -134,6 +134,8 @@ def _over_slices(
         .select("_group", "_slice", F.struct(*carried).alias("_carried"))
     )
 
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
+    # Left to itself, Spark would merge slices of copies again, because they compress so well.
+    placed = sliced.repartitionById(slices, "_slice").join(F.broadcast(carry), ["_group", "_slice"])
+    in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
     results = [m.combined(in_slice, F.col("_carried")[n]).alias(n) for n, m in measures.items()]
-    return sliced.join(F.broadcast(carry), ["_group", "_slice"]).select(*frame.columns, *results)
+    return placed.select(*frame.columns, *results)

@@ -113,7 +113,10 @@ def lab_test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     results = read_table(spark, data_dir, "labevents")
     common = results.groupBy("itemid").count().where(F.col("count") >= MIN_SHARED_SPECIMENS)
-    entries = lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
-    specimens = gather_baskets(entries.withColumnRenamed("itemid", "item"), "specimen_id")
-    pairs = pair_correlations(specimens, MIN_SHARED_SPECIMENS)
+    entries = (
+        lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
+        .groupBy("specimen_id", F.col("itemid").alias("item"))
+        .agg(F.max("value").alias("value"))
+    )
+    pairs = pair_correlations(gather_baskets(entries, "specimen_id", "value"), MIN_SHARED_SPECIMENS)
     return pairs.toDF("itemid_a", "itemid_b", "specimens", "pearson")
