@@ -130,6 +130,12 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
+def text_lines(folder: Path) -> list[str]:
+    """The sorted lines of a text output, which must be complete."""
+    assert (folder / "_SUCCESS").exists()
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types and the rows of a statement, as DuckDB runs it."""
     with duckdb.connect() as connection:

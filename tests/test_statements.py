@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, plan_of
 from wardtally.catalog import commands
 from wardtally.statements import has_statement
 
@@ -49,7 +51,9 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_sample_records(spark, sample_dir, name):
-    assert_as_stated(STATED[name](spark, sample_dir), name, sample_dir)
+    result = STATED[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_as_stated(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)

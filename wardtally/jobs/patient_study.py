@@ -38,7 +38,7 @@ def patient_study_job(
             "age_diagnosis_scatter": partial(patients.scatter_points, features),
             "feature_means": partial(_feature_means, features),
             "quality_checks": partial(_quality_checks, *tables.values()),
-            "previews": partial(profiling.first_rows, tables, PREVIEW_ROWS),
+            "table_preview": partial(profiling.first_rows, tables, PREVIEW_ROWS),
             "column_info": partial(profiling.column_info, tables),
             "null_patterns": partial(profiling.missing_patterns, {"patients": tables["patients"]}),
             "top_diagnoses_of_deceased": partial(top_diagnoses_of_deceased, spark, data_dir),

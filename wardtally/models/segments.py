@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.plans.patients import burden_by_subject, plausible_age
@@ -36,6 +36,19 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ages.join(burden, "subject_id", "left").toDF("subject_id", *TRAITS)
     subjects = materialize(joined.fillna(0, ["diagnoses", "visits"]))
 
+    features = _standardised(subjects)
+    points = materialize(subjects.groupBy(*TRAITS).count().withColumn("features", features))
+    segments = min(SEGMENTS, points.count())
+    if segments < 2:
+        return subjects.withColumn("segment", F.lit(0))
+
+    models = side_by_side(spark, (partial(_fit, points, segments, seed) for seed in range(STARTS)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(subjects.withColumn("features", features)).drop("features")
+
+
+def _standardised(subjects: DataFrame) -> Column:
+    """A patient's coordinates, each with mean 0 and spread 1 over all patients or else constant."""
     scales = subjects.selectExpr(
         *(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), NULL))" for x in COORDINATES)
     ).first()
@@ -43,16 +56,10 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.expr(coordinate) - mean) / spread if spread else F.lit(0.0)
         for coordinate, (mean, spread) in zip(COORDINATES, scales)
     ]
-    if not any(spread for _, spread in scales):
-        return subjects.withColumn("segment", F.lit(0))
-
-    features = array_to_vector(F.array(*scaled))
-    points = materialize(subjects.groupBy(*TRAITS).count().withColumn("features", features))
-    models = side_by_side(spark, (partial(_fit, points, seed) for seed in range(STARTS)))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(subjects.withColumn("features", features)).drop("features")
+    return array_to_vector(F.array(*scaled))
 
 
-def _fit(points: DataFrame, seed: int) -> KMeansModel:
-    k_means = KMeans(k=SEGMENTS, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
-    return k_means.fit(points)
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # The default start ignores weights and favours far-off points, such as a placeholder subject.
+    k_means = KMeans(k=segments, initMode="random", seed=seed, weightCol="count", tol=0.01)
+    return k_means.setPredictionCol("segment").fit(points)
