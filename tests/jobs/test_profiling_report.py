@@ -93,5 +93,5 @@ def test_a_rerun_after_a_stop_replaces_all_outputs_and_nothing_else(spark, tmp_p
         "mine.txt",
         "profiling_report.txt",
         "report_figures",
-        "validated",
+        "report_records",
     }

@@ -6,6 +6,7 @@ from tests.support import assert_rows, frame_of, numbered
 from wardtally.operators.validation import refused, valid
 from wardtally.plans.feeds import DIAGNOSES, LOOKUP, PATIENTS
 from wardtally.sources.schemas import LINES
+from wardtally.sources.text_files import mark_headers
 
 NO_INTEGER = "invalid literal for int() with base 10: "
 
@@ -57,7 +58,7 @@ CASES = {
 @pytest.mark.parametrize("feed", CASES, ids=lambda feed: feed.name)
 def test_each_line_is_either_valid_or_refused_for_its_first_fault(spark, feed):
     lines = numbered({"delivery.csv": ["header", *CASES[feed]]})
-    judged = feed.judge(frame_of(spark, lines, LINES))
+    judged = feed.judge(mark_headers(frame_of(spark, lines, LINES)))
     outcomes = [(row, CASES[feed][row[2]]) for row in lines[1:]]
     assert_rows(refused(judged), [(*row, why) for row, why in outcomes if isinstance(why, str)])
     assert_rows(valid(judged), [row[:2] + kept for row, kept in outcomes if isinstance(kept, tuple)])

@@ -6,43 +6,62 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame_of, numbered, session_settings, write_files
+from wardtally.operators.validation import data_lines
 from wardtally.plans.feeds import PATIENTS
-from wardtally.sources.text_files import find_deliveries, read_lines
+from wardtally.sources.text_files import find_deliveries
 
 
+def assert_reads_as(spark, folder, files):
+    found = find_deliveries(spark, str(folder), "drop")
+    expected = [(name, n, line, n == 1) for name, n, line in numbered(files)]
+    assert_rows(found.numbered_lines(), expected)
+    assert_rows(found.lines(), [(name, *rest) for name, _, *rest in expected])
+
+
+@pytest.mark.usefixtures("at_any_size")
 def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
     files = {
         f"{name}.csv": ["header", *("" if n % 7 == 0 else f"{name},{n // 2}" for n in range(size))]
         for name, size in {"large": 5000, "middling": 700, "small": 3, "bare": 0}.items()
     }
-    folder = write_files(tmp_path, files)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
-    with session_settings(spark, tiny_splits):
-        lines = read_lines(spark, folder, list(files))
+    write_files(tmp_path, files)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        lines = find_deliveries(spark, str(tmp_path), "drop").lines()
         assert lines.select(F.spark_partition_id()).distinct().count() > 10
-        assert_rows(lines, numbered(files))
+        assert_reads_as(spark, tmp_path, files)
+
+
+def test_every_small_file_has_its_header_however_the_session_packs_files(spark, tmp_path):
+    files = {f"{n}.csv": ["header", str(n), "header"] for n in range(20)}
+    write_files(tmp_path, files)
+    packed = {"spark.sql.files.maxPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, packed):
+        before = spark.conf.getAll
+        assert_reads_as(spark, tmp_path, files)
+        assert spark.conf.getAll == before
 
 
 def test_line_ends_byte_order_marks_and_compression(spark, tmp_path):
-    content = "﻿head\r\n a\rb \r\n\r\nlast".encode()
+    content = "\ufeffhead\r\n a\rb \r\n\r\nlast".encode()
     (tmp_path / "plain.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
-    names = ["plain.csv", "packed.csv.gz"]
-    expected = numbered(dict.fromkeys(names, ["head", " a\rb ", "", "last"]))
-    assert_rows(read_lines(spark, str(tmp_path), names), expected)
+    lines = ["head", " a\rb ", "", "last"]
+    assert_reads_as(spark, tmp_path, {"plain.csv": lines, "packed.csv.gz": lines})
 
 
 def test_names_are_not_taken_for_patterns_or_escapes(spark, tmp_path):
-    files = {name: [name] for name in ["a b+c%20.csv", "[1]*{x}?.csv", "ü, copy.csv", "k=v.csv"]}
+    names = ["a b+c%20.csv", "a+b.csv", "[1]*{x}?.csv", "ü, copy.csv", "k=v.csv"]
+    files = {name: [name] for name in names}
     write_files(tmp_path / "in [box]" / "drop", files)
-    assert_rows(find_deliveries(spark, str(tmp_path / "in [box]"), "drop").lines(), numbered(files))
+    assert_reads_as(spark, tmp_path / "in [box]", files)
 
 
-def test_a_folder_of_parts_is_one_file_with_one_header(spark, tmp_path):
-    parts = {"part-0": ["head", "a", "b"], "part-1": ["head"], "part-2": ["head", "c"], "_SUCCESS": []}
-    write_files(tmp_path / "export.csv", parts)
-    expected = numbered({"export.csv": ["head", "a", "b", "c"]})
-    assert_rows(read_lines(spark, str(tmp_path), ["export.csv"]), expected)
+def test_a_folder_of_parts_is_one_file(spark, tmp_path):
+    parts = {"part-0": ["head", "a", "b"], "part-1": ["head"], "part-2": ["head", "c"]}
+    write_files(tmp_path / "export.csv", {**parts, "_SUCCESS": []})
+    found = find_deliveries(spark, tmp_path.as_uri(), "drop")
+    assert_rows(found.numbered_lines()["line_no", "line"], enumerate(["head", "a", "b", "c"], 1))
+    assert_rows(data_lines(found.lines()), [("export.csv", line) for line in "abc"])
 
 
 def test_files_that_are_left_out_are_never_opened(spark, tmp_path):
@@ -52,7 +71,7 @@ def test_files_that_are_left_out_are_never_opened(spark, tmp_path):
     known = frame_of(spark, [("old.gz",)], "file_name string")
     found = find_deliveries(spark, str(tmp_path), "drop")
     wanted = found.without(known).where(F.col("file_name") != "other.gz")
-    assert_rows(wanted.lines(), [("new.csv", 1, "x")])
+    assert_rows(wanted.lines(), [("new.csv", "x", True)])
 
 
 def test_a_feed_picks_its_own_loose_files(spark, tmp_path):

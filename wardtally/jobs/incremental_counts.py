@@ -41,7 +41,7 @@ def update_diagnosis_counts(
     if loaded_files.append(arrived.file_names(), run).isEmpty():
         return counts.read()
 
-    judged = DIAGNOSES.judge(arrived.lines())
+    judged = DIAGNOSES.judge(arrived.numbered_lines())
     routed = RoutedLines.write(judged, f"{scratch_folder(spark)}/{DIAGNOSES.name}")
     records = routed.valid()
     new_patients, _ = side_by_side(

@@ -41,7 +41,7 @@ def land(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str) -> Rou
 
 def landed(feed: Feed, spark: SparkSession, output_dir: str) -> RoutedLines:
     """What an earlier :func:`land` stored."""
-    schema = feed.judge(local_rows(spark, [], LINES)).schema
+    schema = validate(local_rows(spark, [], LINES), feed.layout()).schema
     return RoutedLines(spark, f"{output_dir}/validated/{feed.name}", schema)
 
 
@@ -100,7 +100,7 @@ def icu_stays_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or scratch_folder(spark)
     wanted = is_dataset() & F.col("file_name").startswith(STAY_FILES)
-    lines = find_deliveries(spark, data_dir, DROP_FOLDER).where(wanted).lines()
+    lines = find_deliveries(spark, data_dir, DROP_FOLDER).where(wanted).numbered_lines()
     stays = parse_typed(data_lines(lines).where("line != ''"), STAY_COLUMNS)
     stored = RoutedLines.write(stays, f"{output_dir}/icustays").judged()
     return stored.select(*LINE_ID, *STAY_COLUMNS, F.col("error").isNotNull().alias("malformed"))

@@ -49,7 +49,8 @@ def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         "subject_id", "gender", "anchor_age AS age", "dod"
     )
     start = greatest_per_key(registered, ["subject_id"], ["dod", "age", "gender"])
-    judged = validate(data_lines(PATIENTS.deliveries(spark, data_dir).lines()), _storable_patient())
+    lines = PATIENTS.deliveries(spark, data_dir).numbered_lines()
+    judged = validate(data_lines(lines), _storable_patient())
     routed, _ = side_by_side(
         spark,
         [

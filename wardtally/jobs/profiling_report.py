@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.jobs.loads import land
 from wardtally.operators.frames import union_all
 from wardtally.operators.validation import dead_letter_entry, refused, valid
 from wardtally.plans.feeds import FEEDS, Feed
 from wardtally.plans.report import render, report_figures
+from wardtally.sources.routed_lines import RoutedLines
 from wardtally.sources.sinks import write_note, write_table, write_text
 from wardtally.workspace import scratch_folder, side_by_side
 
@@ -24,13 +24,14 @@ def profiling_report(
     """Write the dead letters and the six-section profiling report, and print the report.
 
     The outputs are ``profiling_report.txt``, the same figures as the table ``report_figures``, the
-    feeds as tables under ``validated``, and a folder of text files per feed under ``dead_letters``,
-    which is there even if it is empty. Each line is parsed once.
+    records behind them under ``report_records``, and a folder of text files per feed under
+    ``dead_letters``, which is there even if it is empty. Each line is read and parsed once.
     """
     output_dir = output_dir or scratch_folder(spark)
 
     def valid_records(feed: Feed) -> DataFrame:
-        routed = land(feed, spark, data_dir, output_dir)
+        judged = feed.judged(spark, data_dir, numbered=False).drop("file_name")
+        routed = RoutedLines.write(judged, f"{output_dir}/report_records/{feed.name}")
         _write_entries(routed.refused(), feed, output_dir)
         return routed.valid()
 
@@ -47,7 +48,8 @@ def profiling_report_text(
 ) -> DataFrame:
     """Write only ``profiling_report.txt``, which is quicker as nothing else is stored."""
     output_dir = output_dir or scratch_folder(spark)
-    figures = report_figures(*(valid(feed.judged(spark, data_dir)) for feed in FEEDS))
+    records = [valid(feed.judged(spark, data_dir, numbered=False)) for feed in FEEDS]
+    figures = report_figures(*records)
     return write_note(spark, render(figures.collect()), f"{output_dir}/{REPORT_FILE}")
 
 
@@ -58,7 +60,8 @@ def dead_letter_files(
     output_dir = output_dir or scratch_folder(spark)
 
     def entries(feed: Feed) -> DataFrame:
-        return _write_entries(refused(feed.judged(spark, data_dir)), feed, output_dir)
+        judged = feed.judged(spark, data_dir, numbered=False)
+        return _write_entries(refused(judged), feed, output_dir)
 
     return union_all(side_by_side(spark, (partial(entries, feed) for feed in FEEDS)))
 

@@ -29,6 +29,11 @@ def local_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Another session's frame, such that all further steps run under this session's settings."""
+    return local_rows(spark, [], frame.schema).union(frame)
+
+
 def named(**columns: Column) -> list[Column]:
     """Expressions under the given names, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -87,7 +87,7 @@ def _salt(
 def _spark_would_broadcast(table: DataFrame) -> bool:
     """Whether the files behind a table already put it under Spark's own broadcast threshold."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= settings.auto_broadcast_bytes(table.sparkSession)
 
 
 def _measure(rows: DataFrame) -> int:

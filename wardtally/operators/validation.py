@@ -38,7 +38,7 @@ def rule(holds: Column, *message: Column | str) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but the first of each file. A header that is repeated further down stays."""
-    return lines.where("line_no != 1")
+    return lines.where("NOT is_header").drop("is_header")
 
 
 def validate(lines: DataFrame, layout: Layout, repair: Conversion | None = None) -> DataFrame:
@@ -61,7 +61,8 @@ def valid(judged: DataFrame) -> DataFrame:
 
 def refused(judged: DataFrame) -> DataFrame:
     """The dead letters: every other line, as delivered, with its reason."""
-    return judged.where("error IS NOT NULL").select(*LINE_ID, "line", "error")
+    origin = [name for name in LINE_ID if name in judged.columns]
+    return judged.where("error IS NOT NULL").select(*origin, "line", "error")
 
 
 def dead_letter_entry() -> Column:

@@ -35,9 +35,10 @@ class Feed:
         """Every line but the headers, with its clean values or its ``error``."""
         return validate(data_lines(lines), self.layout())
 
-    def judged(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """:meth:`judge` all of the feed's files."""
-        return self.judge(self.deliveries(spark, data_dir).lines())
+    def judged(self, spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+        """:meth:`judge` all of the feed's files. Doing without ``line_no`` can save a pass."""
+        files = self.deliveries(spark, data_dir)
+        return self.judge(files.numbered_lines() if numbered else files.lines())
 
 
 def _subject_rule(subject_id: Column) -> Column:
@@ -118,7 +119,9 @@ def csv_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the exact fields of every delivered line, to see what a validator sees."""
     sources = {feed.source: feed.deliveries(spark, data_dir) for feed in FEEDS}
     sources[DROP_FOLDER] = find_deliveries(spark, data_dir, DROP_FOLDER)
-    lines = union_all(found.lines().withColumn("source", F.lit(n)) for n, found in sources.items())
+    lines = union_all(
+        files.numbered_lines().withColumn("source", F.lit(name)) for name, files in sources.items()
+    )
     split = lines.withColumn("fields", csv_fields(F.col("line")))
     return split.select("source", *LINE_ID, F.size("fields").alias("field_count"), "fields")
 
@@ -131,12 +134,12 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = []
     for feed in FEEDS:
         # All headers collapse into one row that only keeps a file without data in the result.
-        data_line = F.expr("if(line_no = 1, NULL, line) AS line")
+        data_line = F.expr("if(is_header, NULL, line) AS line")
         texts = (
             feed.deliveries(spark, data_dir)
             .lines()
             .groupBy("file_name", data_line)
-            .agg(F.expr("count_if(line_no != 1) AS copies"))
+            .agg(F.expr("count_if(NOT is_header) AS copies"))
         )
         counted.append(
             validate(texts, feed.layout()).select(
@@ -159,7 +162,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each rule refuses in each feed, with an example to look at."""
     outcomes = union_all(
-        feed.judged(spark, data_dir).select(
+        feed.judged(spark, data_dir, numbered=False).select(
             F.lit(feed.name).alias("feed"),
             "file_name",
             F.regexp_extract("error", "[^:,]*", 0).alias("reason"),

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the command line and the tests use."""
+"""Spark sessions, and the settings that the command line and the tests start theirs with."""
 
 from __future__ import annotations
 
@@ -24,3 +24,13 @@ def build_session(
     """Start a session. Any other session gives the same results; this one is only tuned."""
     builder = SparkSession.builder.appName("wardtally").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A second session of the same application whose settings differ only by the changes."""
+    other = spark.newSession()
+    initial = other.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if initial.get(key) != value:
+            other.conf.set(key, value)
+    return other

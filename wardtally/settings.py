@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.wardtally.broadcastBytes"
 HOT_GROUP_ROWS = "spark.wardtally.hotGroupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,4 +19,19 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes, whatever unit it was given in."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def max_split_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes, whatever unit it was given in."""
+    return spark._jconf.filesMaxPartitionBytes()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class Entry(NamedTuple):
+    """A file, or a folder with the size of everything in it."""
+
+    name: str
+    size: int
+    is_folder: bool
+
+
 class Location:
     """A file or folder. Meant for listings and small control files, never for table data."""
 
@@ -30,14 +39,19 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return list(self._listing())
 
-    def depth(self) -> int:
-        """How many names the absolute path has."""
-        return self._file_system.makeQualified(self._hadoop_path).depth()
+    def entries(self, pattern: str = ".*") -> list[Entry]:
+        """The files and folders here whose names fit a pattern, with their sizes."""
+        return [
+            Entry(name, self._size(status), status.isDirectory())
+            for name, status in self._listing().items()
+            if re.fullmatch(pattern, name, re.DOTALL)
+        ]
+
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
@@ -65,6 +79,17 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def _listing(self) -> dict:
+        """As for Spark's readers, a name that starts with ``_`` or ``.`` is hidden."""
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        by_name = {status.getPath().getName(): status for status in statuses}
+        return {name: by_name[name] for name in sorted(by_name) if not name.startswith(("_", "."))}
+
+    def _size(self, status) -> int:
+        if status.isDirectory():
+            return self._file_system.getContentSummary(status.getPath()).getLength()
+        return status.getLen()
+
     def _write(self, hadoop_path, text: str) -> None:
         stream = self._file_system.create(hadoop_path, True)
         try:

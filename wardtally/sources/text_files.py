@@ -1,41 +1,67 @@
-"""Delivered text files as rows of ``(file_name, line_no, line)``.
+"""Delivered text files as rows of ``(file_name, line, is_header)``, if wanted with ``line_no``.
 
 Spark's CSV reader drops empty lines and hides the raw text, and both matter to a validator.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.operators.frames import local_rows
+from wardtally import settings
+from wardtally.operators.frames import in_session, local_rows
 from wardtally.operators.joins import Lookup, lookup_join
-from wardtally.sources.filesystem import Location, literal_path
+from wardtally.session import session_like
+from wardtally.sources.filesystem import Entry, Location, literal_path
 from wardtally.sources.schemas import LINES
 from wardtally.sources.tables import read_parquet
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+MIN_SPLIT_BYTES = 4 << 20
+
+_SPLIT = ["path", "start"]
+_SCANNED = "file_name string, path string, start bigint, place bigint, line string"
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """Deliveries that lie in a folder. Files that are left out are never opened."""
+    """Deliveries that lie in a folder. Files that are left out are never opened.
+
+    A delivery may also be a folder of parts that each start with the header, as distributed
+    writers leave them. Large files are read in parallel splits.
+    """
 
     spark: SparkSession
     folder: str
-    names: Sequence[str]
+    files: Sequence[Entry]
 
     def file_names(self) -> DataFrame:
         """One row per file, including files without a single line."""
-        return local_rows(self.spark, [(name,) for name in self.names], "file_name string")
+        return local_rows(self.spark, [(file.name,) for file in self.files], "file_name string")
 
     def lines(self) -> DataFrame:
-        """All lines of the files."""
-        return read_lines(self.spark, self.folder, self.names)
+        """All lines, from a single pass."""
+        scanned = self._scan(self.files, self._split_bytes())
+        return scanned.selectExpr("file_name", "line", "start = 0 AND place = 1 AS is_header")
+
+    def numbered_lines(self) -> DataFrame:
+        """All lines with their ``line_no``. Parts are numbered through, with only one header.
+
+        No line is sorted. Files of several splits get an extra pass that counts the lines of each,
+        and a line's number is its place in its own split plus the counts of the earlier ones.
+        """
+        split_bytes = self._split_bytes()
+        scanned = self._scan(self.files, split_bytes)
+        if divided := [file for file in self.files if file.is_folder or file.size > split_bytes]:
+            splits = Lookup(_count_splits(self._scan(divided, split_bytes)), _SPLIT)
+            scanned = (
+                splits.join_to(scanned, may_be_skewed=False)
+                .where("place > nvl(extra_headers, 0)")
+                .withColumn("place", F.expr("place + nvl(lines_before - extra_headers, 0)"))
+            )
+        return mark_headers(scanned.selectExpr("file_name", "place AS line_no", "line"))
 
     def where(self, condition: Column) -> TextFiles:
         """The files whose ``file_name`` meets a condition."""
@@ -46,7 +72,39 @@ class TextFiles:
         return self._only(self.file_names().join(known, "file_name", "left_anti"))
 
     def _only(self, part_of_listing: DataFrame) -> TextFiles:
-        return replace(self, names=[row.file_name for row in part_of_listing.collect()])
+        names = {row.file_name for row in part_of_listing.collect()}
+        return replace(self, files=[file for file in self.files if file.name in names])
+
+    def _split_bytes(self) -> int:
+        """A size of split that gives every core some work."""
+        per_core = sum(file.size for file in self.files) // settings.cores(self.spark)
+        return min(max(per_core, MIN_SPLIT_BYTES), settings.max_split_bytes(self.spark))
+
+    def _scan(self, files: Sequence[Entry], split_bytes: int) -> DataFrame:
+        """Each line with the ``path`` and ``start`` of its split, and its ``place`` there from 1."""
+        if not files:
+            return local_rows(self.spark, [], _SCANNED)
+        # If opening a file counts as much as a whole split, no partition gets more than one split.
+        # The low 33 bits of Spark's row id, which count a partition's rows, then give the place.
+        sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+        reader = session_like(self.spark, dict.fromkeys(sizes, str(split_bytes)))
+        reader.conf.unset("spark.sql.files.maxPartitionNum")
+
+        paths = [literal_path(f"{self.folder}/{file.name}") for file in files]
+        lines = reader.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS start",
+            f"monotonically_increasing_id() % {1 << 33} + 1 AS place",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+        return in_session(self.spark, lines).withColumn("file_name", self._name_in("path"))
+
+    def _name_in(self, path: str) -> Column:
+        """The name that follows the folder in a path, which Spark reports as a URL."""
+        depth = Location(self.spark, self.folder).qualified().rstrip("/").count("/") + 2
+        name = F.substring_index(F.substring_index(path, "/", depth), "/", -1)
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 @dataclass(frozen=True)
@@ -59,7 +117,10 @@ class ArchivedFiles:
         return self.rows.select("file_name").distinct()
 
     def lines(self) -> DataFrame:
-        return self.rows
+        return self.numbered_lines().drop("line_no")
+
+    def numbered_lines(self) -> DataFrame:
+        return mark_headers(self.rows)
 
     def where(self, condition: Column) -> ArchivedFiles:
         return ArchivedFiles(self.rows.where(condition))
@@ -77,7 +138,7 @@ def find_deliveries(
     """The files delivered for one purpose, in the first of these forms that the folder holds.
 
     * ``<name>.parquet``: an archive with one row per line.
-    * ``<name>/``: a folder of files. As always in Spark, ``_`` or ``.`` first hides a name.
+    * ``<name>/``: a folder, all of whose files count.
     * The files of the data folder itself whose names fit ``pattern``.
     """
     archive = Location(spark, f"{data_dir}/{name}.parquet")
@@ -85,61 +146,26 @@ def find_deliveries(
         return ArchivedFiles(read_parquet(spark, archive.path, LINES))
     folder = Location(spark, f"{data_dir}/{name}")
     if folder.exists():
-        visible = [found for found in folder.names() if not found.startswith(("_", "."))]
-        return TextFiles(spark, folder.path, visible)
-    loose = [found for found in Location(spark, data_dir).names() if re.fullmatch(pattern, found)]
+        return TextFiles(spark, folder.path, folder.entries())
+    loose = Location(spark, data_dir).entries(pattern)
     if not loose:
         raise FileNotFoundError(f"{data_dir} holds no {name} and no file named like {pattern}")
     return TextFiles(spark, data_dir, loose)
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Read and number the lines of the named files of a folder.
-
-    A name may also be a folder of parts that each start with the header, as distributed writers
-    leave them. Its parts are numbered through in order of name, with only the first header kept.
-
-    Large files are read in parallel splits. A first pass counts the lines of each split, and the
-    second adds the count of all earlier splits to a line's place in its own, so no line is sorted.
-    """
-    if not names:
-        return local_rows(spark, [], LINES)
-    # Spark sizes splits by the cores that it has at the moment. Both passes must cut alike.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-
-    paths = [literal_path(f"{folder}/{name}") for name in names]
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS serial",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
-    splits = _count_splits(lines, Location(spark, folder).depth())
-    place = F.col("serial") - F.col("first_serial") + 1
-    checked_place = F.when(place.between(1, F.col("size")), place).otherwise(
-        F.raise_error(F.concat(F.lit("File changed while it was read: "), "path"))
-    )
-    return (
-        Lookup(splits, ["path", "start"])
-        .join_to(lines, may_be_skewed=False)
-        .withColumn("place", checked_place - F.col("extra_headers"))
-        .where("place > 0")
-        .selectExpr("file_name", "lines_before + place AS line_no", "line")
-    )
+def mark_headers(numbered: DataFrame) -> DataFrame:
+    """Add ``is_header`` to lines that have their ``line_no``."""
+    return numbered.withColumn("is_header", F.col("line_no") == 1)
 
 
-def _count_splits(lines: DataFrame, folder_depth: int) -> DataFrame:
-    """One row per split, with its delivery and the number of that delivery's lines before it."""
-    below_root = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?/", "")
-    encoded_name = F.split(below_root, "/")[folder_depth]
-    in_order = Window.partitionBy("file_name").orderBy("path", "start")
+def _count_splits(scanned: DataFrame) -> DataFrame:
+    """One row per split, with the number of its delivery's lines before it."""
+    in_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
     starts_later_part = (F.col("start") == 0) & (F.row_number().over(in_order) > 1)
-    kept = F.col("size") - F.col("extra_headers")
+    kept = F.col("count") - F.col("extra_headers")
     return (
-        lines.groupBy("path", "start")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
+        scanned.groupBy("file_name", *_SPLIT)
+        .count()
         .withColumn("extra_headers", starts_later_part.cast("int"))
-        .withColumn("lines_before", F.sum(kept).over(in_order) - kept)
+        .select(*_SPLIT, "extra_headers", (F.sum(kept).over(in_order) - kept).alias("lines_before"))
     )

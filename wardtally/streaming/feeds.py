@@ -14,6 +14,7 @@ from wardtally.plans.feeds import DIAGNOSES, LOOKUP, PATIENTS
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.schemas import DIAGNOSIS
 from wardtally.sources.sinks import BatchedTable
+from wardtally.sources.text_files import mark_headers
 from wardtally.streaming.runner import CATCH_UP, Pace, StreamJob
 
 TITLED_DIAGNOSES = """
@@ -30,7 +31,7 @@ def stream_validate_diagnoses(
     The code dictionary is read once, when the stream starts. The result is both outputs together.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
-    known = Lookup(titles(valid(LOOKUP.judged(spark, data_dir))), DIAGNOSIS)
+    known = Lookup(titles(valid(LOOKUP.judged(spark, data_dir, numbered=False))), DIAGNOSIS)
     records = BatchedTable(spark, job.path("valid_diagnoses"), TITLED_DIAGNOSES)
     dead_letters = BatchedTable(spark, job.path("diagnosis_dead_letters"), DEAD_LETTER_ENTRIES)
 
@@ -42,7 +43,7 @@ def stream_validate_diagnoses(
         finally:
             judged.unpersist()
 
-    lines = DIAGNOSES.judge(job.read(DIAGNOSES.source))
+    lines = DIAGNOSES.judge(mark_headers(job.read(DIAGNOSES.source)))
     job.run(validate_diagnoses=job.each_batch(lines, route))
     both = union_all(
         [
@@ -59,7 +60,7 @@ def stream_patient_totals(
     """Keep the age and mortality figures per gender running over all valid patient lines so far."""
     job = StreamJob(spark, data_dir, output_dir, pace)
     totals = (
-        valid(PATIENTS.judge(job.read(PATIENTS.source)))
+        valid(PATIENTS.judge(mark_headers(job.read(PATIENTS.source))))
         .groupBy("gender")
         .agg(
             F.count("*").alias("patients"),

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardtally import settings
-from wardtally.operators.frames import local_rows
+from wardtally.operators.frames import in_session
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.tables import stream_table
 from wardtally.workspace import scratch_folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -59,8 +57,7 @@ class StreamJob:
         The batch is moved to the job's own session, whose shuffles are adaptive and as wide as
         configured, whereas those of the stream's session are sized for its state.
         """
-        nothing = local_rows(self.spark, [], rows.schema)
-        return rows.writeStream.foreachBatch(lambda batch, n: take(nothing.union(batch), n))
+        return rows.writeStream.foreachBatch(lambda batch, n: take(in_session(self.spark, batch), n))
 
     def keep_current(self, totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
         """A writer that stores the rows of a streaming aggregate whenever a batch changes them."""
@@ -87,9 +84,8 @@ class StreamJob:
         # A query keeps one state store per shuffle partition and commits them all in every batch.
         # State here is only totals per period, for which one store per core is plenty.
         usual = settings.shuffle_partitions(self.spark)
-        cores = self.spark.sparkContext.defaultParallelism
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, cores))
+        self.spark.conf.set(settings.SHUFFLE_PARTITIONS, min(usual, settings.cores(self.spark)))
         try:
             return paced.option("checkpointLocation", self.path(f"progress/{name}")).start()
         finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            self.spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
