@@ -5,7 +5,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_rows, frame_of, rows_of, stop_once, write_files
+from tests.support import (
+    Stop,
+    assert_rows,
+    frame_of,
+    rows_of,
+    session_settings,
+    stop_once,
+    write_files,
+)
 from wardtally.sources.filesystem import Location
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.schemas import STORED_TABLES
@@ -67,7 +75,8 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table, monkeypatch):
     with pytest.raises(Stop):
         table.upsert(frame_of(spark, [(1, 9, "lost"), (31, 9, "lost")], STOCK))
     assert_rows(table.read(), before)
-    table.upsert(frame_of(spark, [(12, 9, "later")], STOCK))
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        table.upsert(frame_of(spark, [(12, 9, "later")], STOCK))
     assert_rows(table.read(), [*before, (12, 9, "later")])
 
 

@@ -96,7 +96,8 @@ class KeyedTable:
         target = f"{self._path}/version={version}"
         placed = rows.select(*self._schema.names, self._partition)
         # Rebalancing makes few files of small partitions and still splits a large one over tasks.
-        placed.hint("rebalance", "part").write.parquet(target, "overwrite", partitionBy="part")
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
+        writer.parquet(target, mode="overwrite", partitionBy="part")
 
         holders = {p: v for p, v in self._holders(version - 1).items() if p not in parts}
         holders.update(dict.fromkeys(self._written(version), version))
