@@ -19,8 +19,8 @@ TESTS = range(1, 15)
 CODES = ["4019", "0389", "389", "E785", "e785", " E785", "", "Z79", "é1", "𝒜1", "Ａ1", "LONGCODE123"]
 TITLES = ["Alpha", "alpha", "Beta, with comma", 'Say "gamma"', "", " ", "Δέλτα", "{braces} 100%"]
 SERVICES = ["MED", "MED", "SURG", "med", "", "unassigned", None]
-NOT_NUMBERS = [None, "", " ", "NaN", "Infinity", "1e999", "<0.5", "<12.25", "4.1d", "1,4.2", "0x1p3"]
-NOT_NUMBERS += [".", "-", "1e", "\t4", "4\n", "٤", "1_0", "hemolysed"]
+NOT_NUMBERS = [None, "", " ", "NaN", "Infinity", "1e999", "<0.5", "<12.25", "4.1d"]
+NOT_NUMBERS += ["1,4.2", "0x1p3", ".", "-", "1e", "\t4", "4\n", "٤", "1_0", "hemolysed"]
 ODD_NUMBERS = ["5.", ".5", " 4.0 ", "+4", "4", "4e0", "-0", "0", "-1.5E-1", "1e-999", "004.50"]
 
 # Clocks in North America skip an hour on the second of these days.
@@ -28,8 +28,9 @@ DAYS = [datetime(2149, 12, 31), datetime(2150, 3, 8), datetime(2150, 12, 31), da
 DAYS += [datetime(2153, 6, 1), datetime(1969, 12, 31)]
 
 ID_TEXTS = ["7", "007", "8", "7000000001", "9" * 20, "", " 7", "7a", "-7", "٧", '"12"']
-AGE_TEXTS = ["0", "120", "121", "-1", "-0", "+030", " 45 ", "21.0", "", "abc", "9" * 25, "-007"]
-DOD_TEXTS = ["", "", " ", "2150-02-28", "2150-02-30", "2150-2-3", "soon", '"2151-01-01"', "0001-01-01"]
+AGE_TEXTS = ["0", "120", "121", "-1", "-0", "+030", " 45\xa0", "21.0", "", "abc", "9" * 25, "-007"]
+DOD_TEXTS = ["", "", " ", "2150-02-28", "2150-02-30", "2150-2-3", "soon"]
+DOD_TEXTS += ['"2151-01-01"', "0001-01-01"]
 STAY_HEADER = "subject_id,hadm_id,stay_id,first_careunit,last_careunit,intime,outtime,los"
 
 
@@ -64,7 +65,8 @@ class _Draw(random.Random):
 
     def time(self) -> datetime | None:
         """A time on or just beside a half hour."""
-        offset = timedelta(minutes=30 * self.randrange(60), microseconds=self.one_of(0, 0, 0, 1, -1))
+        offset = timedelta(minutes=30 * self.randrange(60))
+        offset += timedelta(microseconds=self.one_of(0, 0, 0, 1, -1))
         return self.or_null(self.skewed(DAYS[1], DAYS) + offset)
 
     def day(self) -> date:
@@ -177,7 +179,7 @@ def _diagnosis_fields(draw: _Draw) -> list[str]:
 
 def _lookup_fields(draw: _Draw) -> list[str]:
     title = draw.choice(TITLES)
-    version = draw.one_of("9", "10", "9", "10", "9", '"10"', " 9", "10 ", "", "1:1")
+    version = draw.one_of("9", "10", "9", "10", "9", '"10"', " 9", "10\xa0", "", "1:1")
     quoted = '"' + title.replace('"', '""') + '"'
     return [draw.one_of(" ", *CODES), version, draw.one_of(title, quoted)]
 
@@ -199,7 +201,7 @@ def _feed(draw: _Draw, stem: str, lines_per_file: int, fields) -> list[tuple]:
         {
             f"{stem}_21500101.csv": [header],
             f"{stem}_21500102.csv": [header, *body(), header],
-            f"{stem}_21500103 (ü, 50%+).csv": [f"﻿{header}", *body()],
+            f"{stem}_21500103 (ü, 50%+).csv": [f"\ufeff{header}", *body()],
             f"{stem}_21500104.csv": body(),
         }
     )

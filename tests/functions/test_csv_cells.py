@@ -5,7 +5,6 @@ import itertools
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from wardtally.functions.csv_cells import csv_fields, missing_as_null
@@ -20,7 +19,7 @@ def test_every_short_line_splits_as_in_python(spark):
     assert evaluate(spark, csv_fields, lines) == [python_fields(line) for line in lines]
 
 
-PIECES = st.sampled_from([",", '"', '""', "\\", " ", "\x85", "$1"]) | st.text(
+PIECES = st.sampled_from([",", '"', '""', "\\", "\u2028", "\x85", "$1"]) | st.text(
     st.characters(codec="utf-8", exclude_characters="\r\n\0"), max_size=3
 )
 
@@ -38,7 +37,7 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
 
 
 def test_absent_and_empty_fields_differ(spark):
-    assert evaluate(spark, lambda line: F.size(csv_fields(line)), ["", "a", "a,", ","]) == [0, 1, 2, 2]
+    assert evaluate(spark, csv_fields, ["", "a", "a,", ","]) == [[], ["a"], ["a", ""], ["", ""]]
 
 
 def test_only_exact_texts_stand_for_a_missing_value(spark):

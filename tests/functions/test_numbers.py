@@ -14,14 +14,14 @@ from wardtally.functions.numbers import (
     ratio_to_tenths,
 )
 
-NO_NUMBERS = ["", ".", "-", "NaN", "Infinity", "1e999", "-1e999", "4.1d", "4f", "0x1p3", "1,2", "4\n"]
+NO_NUMBERS = ["", ".", "-", "NaN", "Infinity", "1e999", "-1e999", "4.1d", "4f", "0x1p3", "1,2"]
 
 
 @pytest.mark.parametrize(
     "function, cases",
     [
         (finite_number, {"5.": 5.0, ".5": 0.5, "+4": 4.0, "-1.5E-1": -0.15, "1e-999": 0.0}),
-        (finite_number, dict.fromkeys([None, *NO_NUMBERS])),
+        (finite_number, dict.fromkeys([None, "4\n", *NO_NUMBERS])),
         (identifier, {"007": 7, str(2**63 - 1): 2**63 - 1, "0" * 30: 0}),
         (identifier, dict.fromkeys([str(2**63), "+7", " 7", "7.0", "٧", ""])),
         (plain_integer, {"+0121": "121", "-007": "-7", "000": "0", "9" * 30: "9" * 30}),

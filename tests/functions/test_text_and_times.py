@@ -12,7 +12,7 @@ def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     assert set(evaluate(spark, strip, [f"{c} f v{c}" for c in spaces])) == {"f v"}
-    assert evaluate(spark, strip, ["​x﻿", " "]) == ["​x﻿", ""]
+    assert evaluate(spark, strip, ["\u200bx\ufeff", " "]) == ["\u200bx\ufeff", ""]
 
 
 def test_a_match_covers_the_whole_text(spark):

@@ -58,7 +58,9 @@ def test_malformed_stays_are_quarantined_with_their_text(spark, tmp_path):
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_counts_are_right_wherever_a_run_stops(spark, awkward_dir, tmp_path, monkeypatch, committed):
+def test_counts_are_right_wherever_a_run_stops(
+    spark, awkward_dir, tmp_path, monkeypatch, committed
+):
     files = defaultdict(list)
     for name, _, line in awkward_records.tables()["diagnosis_lines"]:
         files[name].append(line)

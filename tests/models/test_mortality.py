@@ -40,7 +40,8 @@ def test_a_grave_diagnosis_is_learnt_without_a_folds_own_outcomes(spark, tmp_pat
 
     def score(name, died):
         patients = [(s, "F", 50, None, None, DIED if died(s) else None) for s in grave]
-        return risks(spark, make_folder(tmp_path / name, patients=patients, diagnoses_icd=diagnoses))
+        data_dir = make_folder(tmp_path / name, patients=patients, diagnoses_icd=diagnoses)
+        return risks(spark, data_dir)
 
     honest = score("honest", grave.get)
     inverted = score("inverted", lambda subject: grave[subject] != (subject % 5 == 0))
@@ -59,7 +60,9 @@ def lonely_dir(tmp_path):
 def test_every_subject_gets_one_probability(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scored = mortality_risk_model(spark, data_dir)
-    sql = "SELECT subject_id, (subject_id % 5 + 5) % 5, count(dod) > 0, true FROM patients GROUP BY 1"
+    sql = """
+        SELECT subject_id, (subject_id % 5 + 5) % 5, count(dod) > 0, true
+        FROM patients GROUP BY subject_id"""
     assert_rows(
         scored.selectExpr("subject_id", "fold", "is_deceased", "risk BETWEEN 0 AND 1"),
         run_sql(data_dir, sql)[1],

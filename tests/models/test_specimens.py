@@ -43,7 +43,8 @@ def loss_against_median(cells):
 
 
 def test_held_out_estimates_beat_the_median(spark, sample_dir):
-    assert loss_against_median(lab_value_imputation(spark, sample_dir).toArrow().to_pandas()) <= 0.96
+    cells = lab_value_imputation(spark, sample_dir).toArrow().to_pandas()
+    assert loss_against_median(cells) <= 0.96
 
 
 def test_an_estimate_follows_the_other_tests_and_ignores_its_own_result(spark, tmp_path):

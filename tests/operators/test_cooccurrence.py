@@ -1,9 +1,9 @@
 """Totals of item pairs, against listing every pair."""
 
 import random
-import statistics
 from collections import defaultdict
 from itertools import combinations
+from statistics import correlation
 
 import pytest
 
@@ -21,7 +21,7 @@ def make_baskets():
         return {CONSTANT_ITEM: 0.1, FAR_ITEM: 1e6 + draw.random()}.get(item, draw.gauss(0, 1))
 
     sizes = [40, 30, 30, 12, *(draw.randrange(1, 6) for _ in range(200))]
-    return [{item: value(item) for item in draw.sample(range(-5, size + 10), size)} for size in sizes]
+    return [{item: value(item) for item in draw.sample(range(-5, n + 10), n)} for n in sizes]
 
 
 def frequent_pairs(baskets, min_shared):
@@ -49,7 +49,8 @@ def any_step_size(request, monkeypatch):
 @pytest.mark.parametrize("min_shared", [1, 3, 8])
 def test_pair_counts(spark, min_shared):
     baskets = make_baskets()
-    expected = [(*pair, len(points)) for pair, points in frequent_pairs(baskets, min_shared).items()]
+    shared = frequent_pairs(baskets, min_shared)
+    expected = [(*pair, len(points)) for pair, points in shared.items()]
     assert_rows(pair_counts(gathered(spark, baskets), min_shared), expected)
 
 
@@ -57,7 +58,7 @@ def test_pair_counts(spark, min_shared):
 def test_pair_correlations(spark):
     baskets = make_baskets()
     expected = [
-        (*pair, len(points), None if CONSTANT_ITEM in pair else statistics.correlation(*zip(*points)))
+        (*pair, len(points), None if CONSTANT_ITEM in pair else correlation(*zip(*points)))
         for pair, points in frequent_pairs(baskets, 6).items()
     ]
     assert_rows(pair_correlations(gathered(spark, baskets, "value"), 6), expected)

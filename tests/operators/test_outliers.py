@@ -39,7 +39,7 @@ def test_clipping_goes_on_until_nothing_is_removed(spark):
         "constant": [0.1] * 3,
         "single": [5.0],
     }
-    rows = [(key, *counted) for key, values in groups.items() for counted in Counter(values).items()]
+    rows = [(key, *counted) for key, x in groups.items() for counted in Counter(x).items()]
     weighted = frame_of(spark, rows, "key string, value double, weight long")
     assert_rows(sigma_clip(weighted, ["key"]), [(key, *clipped(x)) for key, x in groups.items()])
 

@@ -9,7 +9,11 @@ import pytest
 
 from tests.support import make_folder, rows_of, run_sql
 from wardtally.plans.lab_distributions import approx_lab_quantiles
-from wardtally.plans.profiles import WATCHED_COLUMNS, approx_distinct_profile, approx_dominant_values
+from wardtally.plans.profiles import (
+    WATCHED_COLUMNS,
+    approx_distinct_profile,
+    approx_dominant_values,
+)
 from wardtally.statements import statement
 
 

@@ -60,5 +60,7 @@ def test_each_line_is_either_valid_or_refused_for_its_first_fault(spark, feed):
     lines = numbered({"delivery.csv": ["header", *CASES[feed]]})
     judged = feed.judge(mark_headers(frame_of(spark, lines, LINES)))
     outcomes = [(row, CASES[feed][row[2]]) for row in lines[1:]]
-    assert_rows(refused(judged), [(*row, why) for row, why in outcomes if isinstance(why, str)])
-    assert_rows(valid(judged), [row[:2] + kept for row, kept in outcomes if isinstance(kept, tuple)])
+    dead_letters = [(*row, reason) for row, reason in outcomes if isinstance(reason, str)]
+    records = [row[:2] + values for row, values in outcomes if isinstance(values, tuple)]
+    assert_rows(refused(judged), dead_letters)
+    assert_rows(valid(judged), records)

@@ -46,8 +46,10 @@ def test_a_value_is_parsed_once_although_it_is_filtered_on(spark, sample_dir):
 
 
 def test_rankings_are_cut_short_before_their_shuffle(spark, sample_dir):
-    assert "TakeOrderedAndProject" in operators(diagnoses.top_diagnoses_with_titles(spark, sample_dir))
-    assert operators(diagnoses.top_diagnoses_by_group(spark, sample_dir)).count("WindowGroupLimit") == 2
+    overall = diagnoses.top_diagnoses_with_titles(spark, sample_dir)
+    per_group = diagnoses.top_diagnoses_by_group(spark, sample_dir)
+    assert "TakeOrderedAndProject" in operators(overall)
+    assert operators(per_group).count("WindowGroupLimit") == 2
 
 
 def test_finding_the_service_reads_the_results_once(spark, sample_dir):

@@ -30,10 +30,8 @@ def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path):
         "NA,x,2,,forty,NULL,007",
     ]
     patients = read_table(spark, write_files(tmp_path, {"patients.csv": lines}), "patients")
-    assert_rows(
-        patients,
-        [(7000000001, "F", 40, 2150, 'a, "b"', date(2150, 1, 2)), (2, None, None, None, "007", None)],
-    )
+    complete = (7000000001, "F", 40, 2150, 'a, "b"', date(2150, 1, 2))
+    assert_rows(patients, [complete, (2, None, None, None, "007", None)])
 
 
 def test_csv_keeps_commas_quotes_padding_and_line_breaks(spark, tmp_path):

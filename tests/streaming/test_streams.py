@@ -63,7 +63,9 @@ def test_resuming_neither_loses_nor_repeats_rows(spark, arrivals, tmp_path, monk
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("stream", [sessions.stream_lab_sessions, transfers.stream_transfer_lab_join])
+@pytest.mark.parametrize(
+    "stream", [sessions.stream_lab_sessions, transfers.stream_transfer_lab_join]
+)
 def test_hot_keys_file_by_file(spark, awkward_dir, stream):
     result = stream(spark, awkward_dir, pace=Pace(files_per_batch=1))
     assert_as_stated(result, stream.__name__, awkward_dir)

@@ -85,7 +85,10 @@ def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> list:
     """What a column function gives for each of the values, in their order."""
     inputs = local_rows(spark, enumerate(values), f"place int, value {kind}")

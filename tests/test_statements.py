@@ -11,6 +11,7 @@ from wardtally.catalog import commands
 from wardtally.statements import has_statement
 
 STATED = {name: run for name, run in commands().items() if has_statement(name)}
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 # The queries that choose their method by the size of a lookup table or of a group.
 SIZE_DEPENDENT = [
@@ -52,7 +53,7 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("name", STATED)
 def test_sample_records(spark, sample_dir, name):
     result = STATED[name](spark, sample_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
     assert_as_stated(result, name, sample_dir)
 
 

@@ -27,8 +27,8 @@ def csv_fields(line: Column) -> Column:
 def written_fields(line: Column) -> Column:
     """A line's fields with their quotes still on. Most lines have none and are simply split.
 
-    Taking single fields from here through :func:`unquoted` is faster than :func:`csv_fields`,
-    whose ``transform`` keeps Spark from compiling the stage.
+    Taking single fields from here through :func:`unquoted` lets Spark compile the whole stage,
+    which the ``transform`` in :func:`csv_fields` prevents.
     """
     return (
         F.when(line == "", F.array().cast("array<string>"))

@@ -47,6 +47,11 @@ def time_cell(time: Column, width_minutes: int) -> Column:
     return F.floor(clock_seconds(time) / (width_minutes * 60))
 
 
+def month_start(time: Column) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(time.cast("date"), "month")
+
+
 def month_number(time: Column) -> Column:
     """A time's month as one integer, such as 215003."""
     return F.year(time) * 100 + F.month(time)

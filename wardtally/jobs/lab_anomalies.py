@@ -19,6 +19,7 @@ from wardtally.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 POOL = ["scope", "label"]
+NOTE = "Potassium results: {}\nOver three standard deviations from the mean: {}\n"
 
 
 def lab_anomaly_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +42,7 @@ def lab_anomaly_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     matched = pools.where("scope = 'match'").select("results", "outliers").first()
     results, found = matched or (0, 0)
-    note = f"{POTASSIUM} results: {results}\nOver three standard deviations from the mean: {found}\n"
-    write_note(spark, note, f"{output_dir}/potassium.txt")
+    write_note(spark, NOTE.format(results, found), f"{output_dir}/potassium.txt")
     log.info("%s: %d results, %d outliers", POTASSIUM, results, found)
     return pools
 

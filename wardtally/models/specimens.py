@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtally.operators.cooccurrence import gather_baskets, pair_correlations
+from wardtally.operators.distribution import describe_column
 from wardtally.operators.joins import Lookup
 from wardtally.operators.outliers import SIGMAS
 from wardtally.plans.lab_results import lab_value
@@ -118,18 +119,11 @@ def _for_other_half(models: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> DataFrame:
-    """Each test's ``centre``, ``scale`` and ``loading`` as seen in one ``half`` of the specimens."""
+    """Each test's ``centre``, ``scale`` and ``loading`` in each ``half`` of the specimens."""
     observed = cells.where("observed IS NOT NULL")
-    spread = f"nullif(q[2] - q[0], 0) / {NORMAL_IQR}"
-    scales = Lookup(
-        observed.groupBy(*TEST)
-        .agg(
-            F.percentile_approx("observed", [0.25, 0.5, 0.75], 1000).alias("q"),
-            F.count("*").alias("n"),
-        )
-        .selectExpr(*TEST, "q[1] AS centre", f"if(n >= {MIN_SPECIMENS}, {spread}, NULL) AS scale"),
-        TEST,
-    )
+    scale = f"if(n >= {MIN_SPECIMENS} AND q1 < q3, (q3 - q1) / {NORMAL_IQR}, NULL) AS scale"
+    described = describe_column(observed, TEST, "observed")
+    scales = Lookup(described.selectExpr(*TEST, "median AS centre", scale), TEST)
     # A test counts as a different item in each half, so one pass serves both models.
     entries = scales.join_to(observed, "inner").select(
         "specimen_id", F.xxhash64(*TEST).alias("item"), _standardised().alias("value")
@@ -148,7 +142,7 @@ def _fit(cells: DataFrame) -> DataFrame:
 
 
 def fit_loadings(pairs: pa.Table) -> pa.Table:
-    """The loadings whose products come closest to the tests' correlations, weighted by specimens."""
+    """The loadings whose products come closest to the correlations, weighted by specimens."""
     a, b = pairs["item_a"].to_numpy(), pairs["item_b"].to_numpy()
     items, test = np.unique(np.concatenate([a, b]), return_inverse=True)
     partner = np.roll(test, len(a))

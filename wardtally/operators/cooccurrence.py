@@ -36,8 +36,9 @@ MAX_SET_ASIDE = 100
 _COUNTS = {"n bigint": "1L"}
 _MOMENTS = {
     **_COUNTS,
-    **{f"{name}_{side} double": f"{side}.value" for side in "ab" for name in ("mean", "min", "max")},
-    **{f"{name} double": "0D" for name in ("squares_a", "squares_b", "products")},
+    **dict.fromkeys(["mean_a double", "min_a double", "max_a double"], "a.value"),
+    **dict.fromkeys(["mean_b double", "min_b double", "max_b double"], "b.value"),
+    **dict.fromkeys(["squares_a double", "squares_b double", "products double"], "0D"),
 }
 
 

@@ -34,7 +34,7 @@ class HotKeys:
         return self._join(frame, "left_semi"), self._join(frame, "left_anti")
 
     def with_pieces(self, frame: DataFrame, name: str) -> DataFrame:
-        """Add a column with the number of pieces for each row's key, which is 1 unless it is hot."""
+        """Add a column with the number of pieces for each row's key: 1 unless it is hot."""
         pieces = F.coalesce("_pieces", F.lit(1)).alias(name)
         return self._join(frame, "left").select(*frame.columns, pieces)
 

@@ -50,7 +50,7 @@ def exceeds(difference: Column, sigmas: float = SIGMAS) -> Column:
 
 
 def outliers(rows: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """Of rows joined to their :func:`moments`, those whose ``value`` lies out, with its ``side``."""
+    """Of rows that carry their :func:`moments`, the outliers in ``value``, with their ``side``."""
     outlying = rows.where(exceeds(F.expr("value - mean"), sigmas))
     return outlying.withColumn("side", F.expr("if(value < mean, 'low', 'high')"))
 

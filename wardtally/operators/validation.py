@@ -77,10 +77,9 @@ def parse_typed(lines: DataFrame, parsers: Mapping[str, Conversion]) -> DataFram
     gives the line an ``error``; a missing cell is merely null.
     """
     cells = {name: field(position) for position, name in enumerate(parsers, start=1)}
-    rules = [
-        _width_rule(F.col("_width") == len(parsers), len(parsers)),
-        *(rule(cells[name].isNull() | F.col(name).isNotNull(), f"Invalid {name}") for name in cells),
-    ]
+    rules = [_width_rule(F.col("_width") == len(parsers), len(parsers))]
+    for name, cell in cells.items():
+        rules.append(rule(cell.isNull() | F.col(name).isNotNull(), f"Invalid {name}"))
     split = _with_fields(lines, len(parsers), missing_as_null)
     parsed = split.withColumns({name: parsers[name](cell) for name, cell in cells.items()})
     judged = with_costly_column(parsed, "error", F.coalesce(*rules))

@@ -103,7 +103,8 @@ def top_diagnoses_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("groups", *DIAGNOSIS)
         .agg(F.count("*").alias("n"))
         .withColumn("group", F.explode(F.split("groups", ",")))
-        .groupBy(*(F.split("group", "/")[i].alias(name) for i, name in enumerate(GROUP)), *DIAGNOSIS)
+        .withColumns({name: F.split("group", "/")[place] for place, name in enumerate(GROUP)})
+        .groupBy(*GROUP, *DIAGNOSIS)
         .agg(F.sum("n").alias("frequency"))
     )
     top = top_rows_per_group(counts, GROUP, most_frequent_first(), TOP_COUNT)

@@ -9,7 +9,7 @@ from wardtally.operators import distribution
 from wardtally.operators.comparison import sample_distance
 from wardtally.operators.cooccurrence import gather_baskets, pair_correlations
 from wardtally.operators.joins import lookup_join
-from wardtally.operators.ranking import top_rows, top_rows_per_group
+from wardtally.operators.ranking import top_rows_per_group
 from wardtally.plans.lab_results import only_numeric
 from wardtally.sources.tables import read_table, read_tables
 

@@ -1,4 +1,4 @@
-"""Which lab results are usable numbers, and what is lost among the rest.
+"""Which lab results are usable numbers, what is lost among the rest, and how late they come.
 
 Here and in the other lab modules, resent and corrected results count like any other row.
 """
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import finite_number, percent
 from wardtally.functions.text import digit_shape
+from wardtally.functions.times import clock_seconds, month_start
+from wardtally.operators import distribution
 from wardtally.operators.frames import with_costly_column
 from wardtally.operators.joins import lookup_join
 from wardtally.sources.tables import read_table
 from wardtally.workspace import materialize
 
 OPTIONAL_COLUMNS = ["hadm_id", "order_provider_id", "storetime", "valuenum", "valueuom", "comments"]
+DELAY_QUANTILES = {"median_minutes": 0.5, "p99_minutes": 0.99, "max_minutes": 1.0}
 
 
 def lab_value() -> Column:
@@ -62,7 +65,7 @@ def lab_missingness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     months = (
         read_table(spark, data_dir, "labevents")
         .where("charttime IS NOT NULL")
-        .groupBy(F.expr("trunc(date(charttime), 'month') AS month_start"))
+        .groupBy(month_start(F.col("charttime")).alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
             *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in OPTIONAL_COLUMNS),
@@ -80,3 +83,24 @@ def lab_missingness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         percent(F.col("missing"), F.col("row_count")).alias("missing_pct"),
         overall.alias("overall_pct"),
     )
+
+
+def lab_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per month how long results take to arrive, to choose how long a stream should wait.
+
+    Delays are in whole minutes. Results stored ``before_draw`` point to a wrong clock.
+    """
+    seconds = clock_seconds(F.col("storetime")) - clock_seconds(F.col("charttime"))
+    delays = read_table(spark, data_dir, "labevents").select(
+        month_start(F.col("charttime")).alias("month_start"), F.floor(seconds / 60).alias("minutes")
+    )
+    month = ["month_start"]
+    return (
+        distribution.ranked(distribution.weighted_values(delays, month, "minutes"), month)
+        .groupBy(*month)
+        .agg(
+            F.expr("max(n) AS results"),
+            F.expr("sum(if(value < 0, weight, 0)) AS before_draw"),
+            *(distribution.quantile(share).alias(name) for name, share in DELAY_QUANTILES.items()),
+        )
+    )

@@ -89,7 +89,8 @@ def burden_box_by_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_burdens(features: DataFrame) -> DataFrame:
     """:func:`burden_box_by_mortality` of a given feature table."""
-    return distribution.box_plot(distribution.weighted_values(_burdens(features), BOX, "value"), BOX)
+    values = distribution.weighted_values(_burdens(features), BOX, "value")
+    return distribution.box_plot(values, BOX)
 
 
 def burden_outlier_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from wardtally.operators.frames import union_all
 from wardtally.operators.ranking import top_rows
 from wardtally.plans.diagnoses import TOP_COUNT, UNKNOWN_TITLE, most_frequent_first, titles
 from wardtally.sources.schemas import DIAGNOSIS
-from wardtally.workspace import materialize
+from wardtally.workspace import stage
 
 GENDER_SECTION, TOP_SECTION = 2, 4
 WITH_ONE_DECIMAL = ("avg_age", "avg_diagnoses", "mortality_pct")
@@ -112,7 +112,7 @@ def _shown(row: Row) -> str:
 
 def _count_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Each diagnosis's ``frequency``, and a row without a code whose ``groups`` counts subjects."""
-    return materialize(
+    return stage(
         diagnoses.groupingSets([DIAGNOSIS, ["subject_id"]], *DIAGNOSIS, "subject_id")
         .agg(F.count("*").alias("records"))
         .groupBy(*DIAGNOSIS)

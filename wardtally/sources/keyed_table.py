@@ -38,11 +38,14 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._partition = (F.lit(0) if partition is None else partition).alias("part")
+        manifests = [name.partition(".") for name in Location(spark, f"{path}/manifests").names()]
+        self._last_seen = max((int(n) for n, _, kind in manifests if kind == "json"), default=0)
 
     def version(self) -> int:
         """The number of the latest published version, from 1; 0 before the first."""
-        names = Location(self._spark, f"{self._path}/manifests").names()
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        while self._manifest(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of a version, by default the latest, optionally only of some partitions."""

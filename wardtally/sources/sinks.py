@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardtally.operators.frames import local_rows
@@ -40,8 +41,8 @@ def write_note(spark: SparkSession, text: str, path: str) -> DataFrame:
     """Write a few finished lines as a single file and return them, numbered, as read back."""
     Location(spark, path).write_text(text)
     stored = spark.read.text(literal_path(path), wholetext=True)
-    lines = stored.selectExpr(r"posexplode(regexp_extract_all(value, '([^\n]*)\n')) AS (index, line)")
-    return lines.selectExpr("index + 1 AS line_no", "line")
+    lines = stored.select(F.posexplode(F.regexp_extract_all("value", F.lit("([^\n]*)\n"))))
+    return lines.selectExpr("pos + 1 AS line_no", "col AS line")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -81,7 +81,7 @@ class TextFiles:
         return min(max(per_core, MIN_SPLIT_BYTES), settings.max_split_bytes(self.spark))
 
     def _scan(self, files: Sequence[Entry], split_bytes: int) -> DataFrame:
-        """Each line with the ``path`` and ``start`` of its split, and its ``place`` there from 1."""
+        """Each line with its split's ``path`` and ``start``, and its ``place`` there, from 1."""
         if not files:
             return local_rows(self.spark, [], _SCANNED)
         # If opening a file counts as much as a whole split, no partition gets more than one split.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardtally.functions.times import month_start
 from wardtally.operators.joins import Lookup
 from wardtally.operators.outliers import outliers
 from wardtally.plans.lab_results import only_numeric
@@ -96,4 +97,4 @@ def monthly_baselines(results: DataFrame) -> DataFrame:
 
 def _by_month(results: DataFrame) -> DataFrame:
     timed = only_numeric(results.where("charttime IS NOT NULL"))
-    return timed.withColumn("month", F.expr("trunc(date(charttime), 'month')"))
+    return timed.withColumn("month", month_start(F.col("charttime")))

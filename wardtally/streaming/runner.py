@@ -57,7 +57,9 @@ class StreamJob:
         The batch is moved to the job's own session, whose shuffles are adaptive and as wide as
         configured, whereas those of the stream's session are sized for its state.
         """
-        return rows.writeStream.foreachBatch(lambda batch, n: take(in_session(self.spark, batch), n))
+        return rows.writeStream.foreachBatch(
+            lambda batch, number: take(in_session(self.spark, batch), number)
+        )
 
     def keep_current(self, totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
         """A writer that stores the rows of a streaming aggregate whenever a batch changes them."""

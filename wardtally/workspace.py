@@ -47,10 +47,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back from Parquet, so that Spark knows its true size.
+    """Compute a frame once into a :func:`scratch_folder` and read it back.
 
-    Loops that join a result to itself need this. A checkpoint keeps the size estimate of its plan,
-    and every such join would square that number until planning takes longer than the work.
+    Unlike a checkpoint, it is sure to be gone when the application ends, and Spark knows its true
+    size. Loops that join a result to itself need that: a checkpoint keeps the size estimate of its
+    plan, and every such join would square it until planning takes longer than the work.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
