@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_records
-from tests.support import make_folder, session_settings
-from wardtally import settings
+from tests.support import AS_IF_LARGE, make_folder, session_settings
 from wardtally.session import build_session
 
 
@@ -33,13 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the ways of large data: no lookup is broadcast, and groups are hot."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        settings.BROADCAST_BYTES: "0",
-        settings.HOT_GROUP_ROWS: "20",
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtally import settings
 from wardtally.operators.frames import local_rows
 from wardtally.sources.schemas import LINES, STORED_TABLES
 from wardtally.statements import statement
@@ -24,6 +25,13 @@ from wardtally.statements import statement
 LINE_TABLES = ("patient_lines", "diagnosis_lines", "lookup_lines", "folder_lines")
 SCHEMAS = {**dict.fromkeys(LINE_TABLES, LINES), **STORED_TABLES}
 
+# These make small data take the ways of large data: no lookup is broadcast, and groups are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    settings.BROADCAST_BYTES: "0",
+    settings.HOT_GROUP_ROWS: "20",
+}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

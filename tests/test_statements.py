@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_as_stated, plan_of
+from tests.support import AS_IF_LARGE, assert_as_stated, plan_of
 from wardtally.catalog import commands
+from wardtally.session import session_like
 from wardtally.statements import has_statement
 
 STATED = {name: run for name, run in commands().items() if has_statement(name)}
@@ -50,27 +52,44 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_records(spark, sample_dir, name):
-    result = STATED[name](spark, sample_dir)
-    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
-    assert_as_stated(result, name, sample_dir)
+def compare(spark, data_dir, name):
+    result = STATED[name](spark, data_dir)
+    assert_as_stated(result, name, data_dir)
+    return result
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_records(spark, awkward_dir, name):
-    assert_as_stated(STATED[name](spark, awkward_dir), name, awkward_dir)
+def start_selected(request, pool, spark, data_dir):
+    """Small queries mostly wait, so those of all selected tests are started together."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def pool():
+    threads = ThreadPoolExecutor(max_workers=5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark, pool):
+    return start_selected(request, pool, spark, request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="module")
+def comparisons_as_if_large(request, spark, pool, awkward_dir):
+    return start_selected(request, pool, session_like(spark, AS_IF_LARGE), awkward_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_as_stated(STATED[name](spark, empty_dir), name, empty_dir)
+def test_result_is_as_stated(comparisons, name):
+    assert not re.search(UNSCALABLE_STEPS, plan_of(comparisons[name].result()))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_methods_for_large_data(spark, awkward_dir, name):
-    assert_as_stated(STATED[name](spark, awkward_dir), name, awkward_dir)
+def test_methods_for_large_data_agree(comparisons_as_if_large, name):
+    assert not re.search(UNSCALABLE_STEPS, plan_of(comparisons_as_if_large[name].result()))
 
 
 def test_only_estimates_and_models_lack_a_statement():

@@ -31,12 +31,17 @@ class Lookup:
         """Whether the table has no row."""
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size_bytes <= settings.broadcast_bytes(self.rows.sparkSession)
+
     def join_to(self, facts: DataFrame, how: str = "left", may_be_skewed: bool = True) -> DataFrame:
         """Join ``facts`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast. A large one is shuffled, with the facts' hot keys salted.
         """
-        if self.size_bytes <= settings.broadcast_bytes(facts.sparkSession):
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         hot = find_hot_keys(facts, self.keys) if may_be_skewed and not facts.isStreaming else None
         if hot is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators import integrity
 from wardtally.operators.frames import named, union_all
-from wardtally.operators.joins import lookup_join
+from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.sources import schemas
 from wardtally.sources.schemas import DIAGNOSIS, GENDERS, ICD_VERSIONS, MAX_AGE, MIN_AGE
 from wardtally.sources.tables import read_table, read_tables
@@ -130,23 +130,22 @@ def codes_in_both_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find patients with lab results, procedures or transfers on a day after their death."""
-    deaths = (
-        read_table(spark, data_dir, "patients")
-        .where("dod IS NOT NULL")
-        .groupBy("subject_id")
-        .agg(F.max("dod").alias("dod"))
-    )
+    deceased = read_table(spark, data_dir, "patients").where("dod IS NOT NULL")
+    deaths = Lookup(deceased.groupBy("subject_id").agg(F.max("dod").alias("dod")), ["subject_id"])
     activity = union_all(
-        read_table(spark, data_dir, name).select(
-            "subject_id", F.lit(name).alias("source"), F.col(time).cast("date").alias("day")
-        )
+        read_table(spark, data_dir, name)
+        .where(f"{time} IS NOT NULL")
+        .selectExpr("subject_id", f"'{name}' AS source", f"date({time}) AS day", "1 AS n")
         for name, time in ACTIVITY_TIMES.items()
     )
+    if not deaths.is_small:
+        # The rows would have to travel, so only their counts per day do.
+        activity = activity.groupBy("subject_id", "source", "day").agg(F.sum("n").alias("n"))
     return (
-        lookup_join(activity, deaths, ["subject_id"], "inner")
+        deaths.join_to(activity, "inner", may_be_skewed=False)
         .where("day > dod")
         .groupBy("subject_id", "source", "dod")
-        .agg(F.count("*").alias("row_count"), F.max("day").alias("last_date"))
+        .agg(F.sum("n").alias("row_count"), F.max("day").alias("last_date"))
         .withColumn("days_after", F.datediff("last_date", "dod"))
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.tables import stream_table
 from wardtally.workspace import scratch_folder
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -83,11 +87,21 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         every = self._pace.every
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A query keeps one state store per shuffle partition and commits them all in every batch.
-        # State here is only totals per period, for which one store per core is plenty.
-        usual = settings.shuffle_partitions(self.spark)
-        self.spark.conf.set(settings.SHUFFLE_PARTITIONS, min(usual, settings.cores(self.spark)))
-        try:
+        with _sized_for_state(self.spark):
             return paced.option("checkpointLocation", self.path(f"progress/{name}")).start()
+
+
+@contextmanager
+def _sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """Lower the number of shuffle partitions for the moment in which a query takes it over.
+
+    A query keeps one state store per partition and commits them all in every batch. State here is
+    only totals per period, for which one store per core is plenty.
+    """
+    with _STARTING:
+        usual = settings.shuffle_partitions(spark)
+        spark.conf.set(settings.SHUFFLE_PARTITIONS, min(usual, settings.cores(spark)))
+        try:
+            yield
         finally:
-            self.spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
+            spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
