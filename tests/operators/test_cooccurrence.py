@@ -9,7 +9,13 @@ import pytest
 
 from tests.support import assert_rows, frame_of
 from wardtally.operators import cooccurrence
-from wardtally.operators.cooccurrence import gather_baskets, pair_correlations, pair_counts
+from wardtally.operators.cooccurrence import (
+    gather_baskets,
+    gather_greatest,
+    pair_correlations,
+    pair_counts,
+)
+from wardtally.operators.hot_keys import find_hot_keys
 
 CONSTANT_ITEM, FAR_ITEM = 0, 1
 
@@ -32,10 +38,11 @@ def frequent_pairs(baskets, min_shared):
     return {pair: points for pair, points in shared.items() if len(points) >= min_shared}
 
 
-def gathered(spark, baskets, *fields):
+def entries_of(spark, baskets):
+    """The baskets' entries, some of them twice and some once more with a lesser value."""
     rows = [(number, *entry) for number, basket in enumerate(baskets) for entry in basket.items()]
-    entries = frame_of(spark, rows + rows[::3], "number int, item long, value double")
-    return gather_baskets(entries, "number", *fields)
+    lesser = [(number, item, value - 1) for number, item, value in rows[::4]]
+    return frame_of(spark, rows + rows[::3] + lesser, "number int, item long, value double")
 
 
 @pytest.fixture(params=["whole", "in small steps"])
@@ -51,7 +58,8 @@ def test_pair_counts(spark, min_shared):
     baskets = make_baskets()
     shared = frequent_pairs(baskets, min_shared)
     expected = [(*pair, len(points)) for pair, points in shared.items()]
-    assert_rows(pair_counts(gathered(spark, baskets), min_shared), expected)
+    gathered = gather_baskets(entries_of(spark, baskets), "number")
+    assert_rows(pair_counts(gathered, min_shared), expected)
 
 
 @pytest.mark.usefixtures("at_any_size", "any_step_size")
@@ -61,7 +69,9 @@ def test_pair_correlations(spark):
         (*pair, len(points), None if CONSTANT_ITEM in pair else correlation(*zip(*points)))
         for pair, points in frequent_pairs(baskets, 6).items()
     ]
-    assert_rows(pair_correlations(gathered(spark, baskets, "value"), 6), expected)
+    entries = entries_of(spark, baskets)
+    gathered = gather_greatest(entries, "number", find_hot_keys(entries, ["number"]))
+    assert_rows(pair_correlations(gathered, 6), expected)
 
 
 def test_a_basket_with_billions_of_pairs_is_not_multiplied_out(spark):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally import settings
+from wardtally.operators.hot_keys import HotKeys
 from wardtally.workspace import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
@@ -48,8 +49,21 @@ def gather_baskets(entries: DataFrame, basket: str, *fields: str) -> DataFrame:
     An entry is an ``item`` and, for correlations, the field ``value``, of which an item may have
     only one in a basket.
     """
-    listed = F.sort_array(F.collect_set(F.struct("item", *fields))).alias("entries")
-    return materialize(entries.groupBy(F.col(basket).alias("basket")).agg(listed))
+    return materialize(_listed(entries, basket, *fields))
+
+
+def gather_greatest(entries: DataFrame, basket: str, hot: HotKeys | None) -> DataFrame:
+    """:func:`gather_baskets` for items with several values in a basket; the greatest counts.
+
+    Only ``hot`` baskets need a shuffle of their own for that. The others are thinned in place.
+    """
+    entries = entries.select(basket, "item", "value")
+    if hot:
+        large, others = hot.split(entries)
+        entries = others.union(large.groupBy(basket, "item").agg(F.max("value")))
+    last_of_item = "filter(entries, (entry, i) -> NOT entry.item <=> get(entries, i + 1).item)"
+    baskets = _listed(entries, basket, "value")
+    return materialize(baskets.withColumn("entries", F.expr(last_of_item)))
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -91,6 +105,11 @@ def pair_correlations(baskets: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _listed(entries: DataFrame, basket: str, *fields: str) -> DataFrame:
+    listed = F.sort_array(F.collect_set(F.struct("item", *fields))).alias("entries")
+    return entries.groupBy(F.col(basket).alias("basket")).agg(listed)
+
+
 def _partial_totals(
     baskets: DataFrame, min_shared: int, multiply: Callable, totals: dict[str, str]
 ) -> DataFrame:

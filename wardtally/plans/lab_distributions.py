@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardtally.operators import distribution
 from wardtally.operators.comparison import sample_distance
-from wardtally.operators.cooccurrence import gather_baskets, pair_correlations
+from wardtally.operators.cooccurrence import gather_greatest, pair_correlations
+from wardtally.operators.hot_keys import find_hot_keys
 from wardtally.operators.joins import lookup_join
 from wardtally.operators.ranking import top_rows_per_group
 from wardtally.plans.lab_results import only_numeric
@@ -113,10 +114,8 @@ def lab_test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     results = read_table(spark, data_dir, "labevents")
     common = results.groupBy("itemid").count().where(F.col("count") >= MIN_SHARED_SPECIMENS)
-    entries = (
-        lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
-        .groupBy("specimen_id", F.col("itemid").alias("item"))
-        .agg(F.max("value").alias("value"))
-    )
-    pairs = pair_correlations(gather_baskets(entries, "specimen_id", "value"), MIN_SHARED_SPECIMENS)
+    entries = lookup_join(only_numeric(results), common, ["itemid"], "left_semi")
+    hot = find_hot_keys(results, ["specimen_id"])
+    specimens = gather_greatest(entries.withColumnRenamed("itemid", "item"), "specimen_id", hot)
+    pairs = pair_correlations(specimens, MIN_SHARED_SPECIMENS)
     return pairs.toDF("itemid_a", "itemid_b", "specimens", "pearson")
