@@ -1,7 +1,8 @@
 """Streams end with the same result however their input arrives and wherever they are stopped."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,6 +94,27 @@ def test_a_late_draw_merges_sessions_across_the_turn_of_a_month(spark, tmp_path)
     assert_rows(merged, [(1, before, datetime(2150, 2, 1, 1), 3, 1)])
 
 
+def test_an_endless_session_is_continued_without_sorting_its_history(spark, tmp_path, monkeypatch):
+    def draw(step, specimen):
+        time = datetime(2150, 1, 1) + timedelta(minutes=20 * step)
+        return {"subject_id": 1, "specimen_id": specimen, "charttime": time}
+
+    def run_after_arrival(draws):
+        add_file(tmp_path, "labevents", draws)
+        return sessions.stream_lab_sessions(spark, str(tmp_path), f"{tmp_path}/output")
+
+    run_after_arrival([draw(step, specimen=step) for step in range(5000)])
+    run_after_arrival([{"subject_id": 1, "specimen_id": 1}])
+    grouping = Mock(wraps=sessions.sessions)
+    monkeypatch.setattr(sessions, "sessions", grouping)
+    resent, late, next_one, redrawn = draw(7, 7), draw(9, -1), draw(5000, 5000), draw(5001, 3)
+    found = run_after_arrival([resent, late, next_one, redrawn, draw(6000, 3)])
+
+    assert_rows(found["results", "specimens"], [(5004, 5002), (1, 1)])
+    assert_as_stated(found, "stream_lab_sessions", str(tmp_path))
+    assert grouping.call_args.args[0].count() < 10
+
+
 def test_results_that_come_too_late_go_to_the_side_output(spark, tmp_path):
     day, too_late = datetime(2150, 1, 1), datetime(2150, 1, 3)
     for stored in [None, datetime(2150, 1, 2, 0, 59), datetime(2150, 1, 2, 1), too_late]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.times import minutes, month_number
-from wardtally.operators.joins import Lookup
+from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.operators.temporal import sessions, time_range
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.sinks import BatchedTable
@@ -23,7 +23,9 @@ DRAWS = "subject_id bigint, charttime timestamp_ntz, specimen_id bigint, results
 SESSIONS = """
     subject_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, results bigint,
     specimens bigint"""
-SESSION_ID = ["subject_id", "session_start"]
+PATIENT = ["subject_id"]
+SPECIMEN = ["subject_id", "specimen_id"]
+SESSION = ["subject_id", "session_start"]
 
 
 def stream_lab_sessions(
@@ -33,55 +35,94 @@ def stream_lab_sessions(
     job = StreamJob(spark, data_dir, output_dir, pace)
     draws = BatchedTable(spark, job.path("lab_draws"), DRAWS)
     by_month = month_number(F.col("session_start"))
-    table = KeyedTable(spark, job.path("lab_sessions"), SESSIONS, SESSION_ID, by_month)
+    table = KeyedTable(spark, job.path("lab_sessions"), SESSIONS, SESSION, by_month)
 
     def take(results: DataFrame, batch: int) -> None:
+        # Each batch publishes one version, which tells a replay that its work is already done.
+        if table.version() > batch:
+            return
         counted = results.groupBy(*results.columns).agg(F.count("*").alias("results"))
         new_draws = draws.append(counted, batch)
-        if table.version():
-            _revise(table, new_draws, draws.read(before=batch + 1))
+        if batch:
+            _revise(table, new_draws, draws.read(before=batch))
         else:
-            table.seed(_sessions_of(new_draws))
+            table.seed(_summed(_placed(new_draws)))
 
     timed = job.read("labevents").where("charttime IS NOT NULL")
     job.run(lab_sessions=job.each_batch(timed["subject_id", "charttime", "specimen_id"], take))
     return table.read()
 
 
-def _sessions_of(draws: DataFrame) -> DataFrame:
-    return (
-        sessions(draws, "subject_id", "charttime", GAP_MINUTES)
-        .groupBy(*SESSION_ID)
-        .agg(
-            (F.max("charttime") + minutes(GAP_MINUTES)).alias("session_end"),
-            F.sum("results").alias("results"),
-            F.count_distinct("specimen_id").alias("specimens"),
-        )
+def _placed(draws: DataFrame) -> DataFrame:
+    return sessions(draws, "subject_id", "charttime", GAP_MINUTES)
+
+
+def _summed(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(*SESSION).agg(
+        (F.max("charttime") + minutes(GAP_MINUTES)).alias("session_end"),
+        F.sum("results").alias("results"),
+        F.count_distinct("specimen_id").alias("specimens"),
     )
 
 
-def _revise(table: KeyedTable, new_draws: DataFrame, all_draws: DataFrame) -> None:
-    """Rebuild the sessions that new draws may change. Doing so twice gives the same table."""
-    first_new = _earliest(new_draws.select("subject_id", "charttime"))
-    if not first_new.size_bytes:
-        return
-    reopened = materialize(_from_then_on(table.read(), "session_end", first_new).select(SESSION_ID))
-    since = _earliest(first_new.rows.union(reopened))
-    rebuilt = materialize(_sessions_of(_from_then_on(all_draws, "charttime", since)))
+def _revise(table: KeyedTable, new_draws: DataFrame, old_draws: DataFrame) -> None:
+    """Replace the sessions that new draws may change."""
+    first_new = Lookup(new_draws.groupBy(*PATIENT).agg(F.min("charttime").alias("since")), PATIENT)
+    reopened = materialize(_from_then_on(table.read(), "session_end", first_new))
+    running = reopened.where("session_start < since").selectExpr(
+        "subject_id",
+        "session_start AS began",
+        f"session_end - INTERVAL {GAP_MINUTES} MINUTES AS latest",
+        "results AS results_so_far",
+        "specimens AS specimens_so_far",
+    )
+    patients = first_new.rows.join(running, PATIENT, "left")
+    restarts = Lookup(patients.withColumn("since", F.coalesce("latest", "since")), PATIENT)
+    rebuilt = materialize(_rebuild(restarts, new_draws, old_draws))
 
-    parts = table.partitions_of(reopened.union(rebuilt.select(SESSION_ID)))
-    untouched = table.read(parts=parts).join(reopened, SESSION_ID, "left_anti")
+    parts = table.partitions_of(reopened.select(SESSION).union(rebuilt.select(SESSION)))
+    untouched = table.read(parts=parts).join(reopened, SESSION, "left_anti")
     table.replace_partitions(parts, untouched.unionByName(rebuilt))
 
 
-def _earliest(times: DataFrame) -> Lookup:
-    """The least time per patient, as ``since``, of rows of a patient and a time."""
-    least = times.toDF("subject_id", "since").groupBy("subject_id").agg(F.expr("min(since) since"))
-    return Lookup(least, ["subject_id"])
+def _rebuild(restarts: Lookup, new_draws: DataFrame, old_draws: DataFrame) -> DataFrame:
+    """The patients' sessions from ``since`` on.
+
+    A session that was already running then may be years long, as a placeholder subject's never
+    ends. It is not read again but continued from its ``latest`` draw and its figures so far.
+    """
+    new = restarts.join_to(new_draws).withColumn("charttime", F.greatest("charttime", "latest"))
+    old = _from_then_on(old_draws, "charttime", restarts)
+    old = old.withColumn("results", F.expr("if(charttime = latest, 0, results)"))
+    draws = materialize(new.unionByName(old))
+
+    continues = "session_start = latest"
+    placed = _placed(lookup_join(draws, _already_counted(draws, old_draws), SPECIMEN))
+    uncounted = F.expr(f"if({continues} AND counted, NULL, specimen_id)")
+    return restarts.join_to(_summed(placed.withColumn("specimen_id", uncounted))).selectExpr(
+        "subject_id",
+        f"if({continues}, began, session_start) AS session_start",
+        "session_end",
+        f"results + if({continues}, results_so_far, 0) AS results",
+        f"specimens + if({continues}, specimens_so_far, 0) AS specimens",
+    )
+
+
+def _already_counted(draws: DataFrame, old_draws: DataFrame) -> DataFrame:
+    """Those of the draws' specimens that their patient's running session holds."""
+    asked = draws.where("began IS NOT NULL").select(*SPECIMEN, "began", "latest").distinct()
+    # Specimens are numbered as they come, so this bound lets the scan skip most old files.
+    least = asked.agg(F.min("specimen_id")).first()[0]
+    return (
+        lookup_join(old_draws.where(F.col("specimen_id") >= least), asked, SPECIMEN, "inner")
+        .where("charttime BETWEEN began AND latest")
+        .selectExpr(*SPECIMEN, "true AS counted")
+        .distinct()
+    )
 
 
 def _from_then_on(rows: DataFrame, time: str, since: Lookup) -> DataFrame:
     """Each patient's rows from their ``since`` on. The common bound lets scans skip old files."""
     earliest, _ = time_range(since.rows, "since")
     recent = since.join_to(rows.where(F.col(time) >= earliest), "inner")
-    return recent.where(F.col(time) >= F.col("since")).drop("since")
+    return recent.where(F.col(time) >= F.col("since"))
