@@ -16,7 +16,7 @@ from tests.support import (
     stop_once,
     write_files,
 )
-from wardtally.jobs import loads, merges
+from wardtally.jobs import loads, merges, validation
 from wardtally.jobs.incremental_counts import update_diagnosis_counts
 from wardtally.operators.validation import refused
 from wardtally.plans.feeds import DIAGNOSES
@@ -27,11 +27,11 @@ from wardtally.sources.routed_lines import REPLAY
 def test_a_line_is_recovered_once_however_often_it_is_replayed(spark, tmp_path):
     lines = ["header", "1,,,A,9", " 2 ,,,B, 10", " 3,,, ,9", "x,,,C,9"]
     output = str(tmp_path / "output")
-    loads.land(DIAGNOSES, spark, write_files(tmp_path, {"diagnoses_icd.csv": lines}), output)
+    validation.land(DIAGNOSES, spark, write_files(tmp_path, {"diagnoses_icd.csv": lines}), output)
     for _ in range(2):
-        loads.replay(DIAGNOSES, spark, output)
+        validation.replay(DIAGNOSES, spark, output)
 
-    stored = loads.landed(DIAGNOSES, spark, output)
+    stored = validation.landed(DIAGNOSES, spark, output)
     assert_rows(stored.valid().drop("file_name"), [(2, "1", "A", "9"), (3, "2", "B", "10")])
     assert_rows(
         stored.refused(REPLAY).select("line", "error"),

@@ -13,12 +13,9 @@ def operators(frame):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [feeds.validate_patient_lines, feeds.validate_diagnosis_lines, feeds.validate_lookup_lines],
-)
-def test_validation_is_one_compiled_stage(spark, sample_dir, query):
-    tree = plan_of(query(spark, sample_dir)).split("\n\n")[0].splitlines()[1:]
+@pytest.mark.parametrize("feed", feeds.FEEDS, ids=lambda feed: feed.name)
+def test_validation_is_one_compiled_stage(spark, sample_dir, feed):
+    tree = plan_of(feed.judged(spark, sample_dir)).split("\n\n")[0].splitlines()[1:]
     assert all("* " in step or "Scan parquet" in step for step in tree)
 
 

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import finite_number, identifier
-from wardtally.functions.text import strip
 from wardtally.functions.times import strict_time
-from wardtally.operators.frames import local_rows, union_all
+from wardtally.jobs.validation import land
 from wardtally.operators.joins import Lookup
-from wardtally.operators.validation import LINE_ID, data_lines, parse_typed, validate
+from wardtally.operators.validation import LINE_ID, data_lines, parse_typed
 from wardtally.plans.diagnoses import titles, with_title
-from wardtally.plans.feeds import DIAGNOSES, DROP_FOLDER, FEEDS, LOOKUP, Feed
+from wardtally.plans.feeds import DIAGNOSES, DROP_FOLDER, LOOKUP
 from wardtally.plans.folder import is_dataset
-from wardtally.sources.routed_lines import REPLAY, RoutedLines
-from wardtally.sources.schemas import DIAGNOSIS, LINES
+from wardtally.sources.routed_lines import RoutedLines
+from wardtally.sources.schemas import DIAGNOSIS
 from wardtally.sources.text_files import find_deliveries
-from wardtally.workspace import scratch_folder, side_by_side
+from wardtally.workspace import scratch_folder
 
 STAY_FILES = "icustays_"
 STAY_COLUMNS = {
@@ -34,33 +31,6 @@ STAY_COLUMNS = {
 }
 
 
-def land(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str) -> RoutedLines:
-    """Validate a feed into a valid table and dead letters under ``validated/<feed>``."""
-    return RoutedLines.write(feed.judged(spark, data_dir), f"{output_dir}/validated/{feed.name}")
-
-
-def landed(feed: Feed, spark: SparkSession, output_dir: str) -> RoutedLines:
-    """What an earlier :func:`land` stored."""
-    schema = validate(local_rows(spark, [], LINES), feed.layout()).schema
-    return RoutedLines(spark, f"{output_dir}/validated/{feed.name}", schema)
-
-
-def validated_feeds_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Land each feed as a valid table and a table of dead letters, and count what each holds."""
-    output_dir = output_dir or scratch_folder(spark)
-    stored = side_by_side(spark, (partial(land, f, spark, data_dir, output_dir) for f in FEEDS))
-    return union_all(
-        routed.judged().select(
-            F.lit(feed.name).alias("feed"),
-            F.expr("count_if(error IS NULL) AS valid_lines"),
-            F.expr("count(error) AS refused_lines"),
-        )
-        for feed, routed in zip(FEEDS, stored)
-    )
-
-
 def titled_diagnoses_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,27 +42,6 @@ def titled_diagnoses_load(
     return RoutedLines.write(titled, f"{output_dir}/titled_diagnoses").valid()
 
 
-def dead_letter_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Land the diagnosis feed, then recover the lines that were refused only for their padding."""
-    output_dir = output_dir or scratch_folder(spark)
-    land(DIAGNOSES, spark, data_dir, output_dir)
-    return replay(DIAGNOSES, spark, output_dir)
-
-
-def replay(feed: Feed, spark: SparkSession, output_dir: str) -> DataFrame:
-    """Judge a landed feed's dead letters again with every field stripped of white space.
-
-    Lines that pass join the valid table, and the others stay dead letters with their new reason.
-    A replay replaces the one before it, so no line is ever added twice.
-    """
-    routed = landed(feed, spark, output_dir)
-    routed.write_replay(validate(routed.refused().drop("error"), feed.layout(), repair=strip))
-    first_errors = routed.refused().select(*LINE_ID, F.col("error").alias("first_error"))
-    return first_errors.join(routed.judged(REPLAY).drop("line"), LINE_ID)
-
-
 def icu_stays_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a drop folder's intensive-care stays as a typed table and quarantine malformed lines.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.functions.numbers import identifier
 from wardtally.functions.times import strict_date
-from wardtally.jobs.loads import land
+from wardtally.jobs.validation import land
 from wardtally.operators.frames import union_all
 from wardtally.operators.ranking import greatest_per_key
 from wardtally.operators.validation import LINE_ID, Layout, data_lines, rule, validate

@@ -94,27 +94,6 @@ FEEDS = (PATIENTS, DIAGNOSES, LOOKUP)
 DROP_FOLDER = "folder_lines"
 
 
-def validate_patient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each patient line its clean values or the first rule that it breaks.
-
-    Ids stay text, so ``007`` is not ``7``. The date of death is passed on unchecked.
-    """
-    return PATIENTS.judged(spark, data_dir).drop("line")
-
-
-def validate_diagnosis_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each diagnosis line its clean values or the first rule that it breaks.
-
-    Rules see fields as delivered: a padded version is refused, and a blank code becomes empty.
-    """
-    return DIAGNOSES.judged(spark, data_dir).drop("line")
-
-
-def validate_lookup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each line of the code dictionary its key and title or the first rule that it breaks."""
-    return LOOKUP.judged(spark, data_dir).drop("line")
-
-
 def csv_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the exact fields of every delivered line, to see what a validator sees."""
     sources = {feed.source: feed.deliveries(spark, data_dir) for feed in FEEDS}
