@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
     Stop,
+    assert_as_stated,
     assert_rows,
     frame_of,
     rows_of,
@@ -14,6 +16,8 @@ from tests.support import (
     stop_once,
     write_files,
 )
+from wardtally.plans.feeds import DIAGNOSES
+from wardtally.plans.patients import feature_summary
 from wardtally.sources.filesystem import Location
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.schemas import STORED_TABLES
@@ -41,6 +45,16 @@ def test_csv_keeps_commas_quotes_padding_and_line_breaks(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "labevents"), rows)
 
 
+def test_one_folder_of_csv_exports_serves_both_typed_queries_and_feeds(spark, sample_dir, tmp_path):
+    for export in ["patients.csv", "diagnoses_icd.csv.gz"]:
+        stored = duckdb.read_parquet(f"{sample_dir}/{export.partition('.')[0]}.parquet")
+        stored.write_csv(str(tmp_path / export))
+
+    assert_as_stated(feature_summary(spark, str(tmp_path)), "feature_summary", sample_dir)
+    diagnoses = read_table(spark, sample_dir, "diagnoses_icd")
+    assert DIAGNOSES.judged(spark, str(tmp_path)).count() == diagnoses.count()
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="services"):
         read_table(spark, str(tmp_path), "services")
