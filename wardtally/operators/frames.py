@@ -34,6 +34,11 @@ def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return local_rows(spark, [], frame.schema).union(frame)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark assumes for a frame. For a plain scan it is that of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def named(**columns: Column) -> list[Column]:
     """Expressions under the given names, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardtally import settings
-from wardtally.operators.frames import local_rows
+from wardtally.workspace import materialize
 
-# Any key beyond the largest so many holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Hot keys are noted in so many slots, which bounds their broadcast however many there are.
+SLOTS = 1 << 20
 # The probe sees about so many rows of a key that is just large enough to be hot.
 _SIGHTINGS = 200
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` key values, each with the number of pieces to cut its rows into.
+    """The slots that hot keys hash to, each with the number of pieces to cut a key's rows into.
 
-    Null is a key like any other. ``pieces`` is the number for all keys together.
+    Null is a key like any other. An ordinary key that shares a slot with a hot one counts as hot,
+    which costs a little time and changes no result. ``pieces`` is the number for all keys together.
     """
 
-    keys: Sequence[str]
-    values: DataFrame
+    keys: StructType
+    slots: DataFrame
     pieces: int
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,9 +40,7 @@ class HotKeys:
         return self._join(frame, "left").select(*frame.columns, pieces)
 
     def _join(self, frame: DataFrame, how: str) -> DataFrame:
-        hot = self.values.toDF(*(f"_hot_{key}" for key in self.keys), "_pieces")
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return frame.join(F.broadcast(hot), same_key, how)
+        return frame.join(F.broadcast(self.slots), _slot(self.keys) == F.col("_slot"), how)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -52,21 +51,23 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = frame.sparkSession
     limit = settings.hot_group_rows(spark)
     share = min(1.0, _SIGHTINGS / limit)
-    largest = (
-        frame.select(*keys)
-        .sample(share, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_seen"))
-        .where(F.col("_seen") > limit * share)
-        .orderBy(F.desc("_seen"))
-        .limit(MAX_HOT_KEYS)
-    )
     # A few pieces per shuffle partition even out the luck of hashing; more would gain nothing.
     most = 4 * settings.shuffle_partitions(spark)
-    found = [
-        (*key, min(most, math.ceil(2 * seen / share / limit))) for *key, seen in largest.collect()
-    ]
-    if not found:
+    probed = frame.select(*keys)
+    oversized = (
+        probed.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / (limit * share)).alias("_times_limit"))
+        .where("_times_limit > 1")
+        .withColumn("_pieces", F.least(F.lit(most), F.ceil(2 * F.col("_times_limit"))))
+    )
+    pieces = oversized.agg(F.sum("_pieces")).first()[0]
+    if pieces is None:
         return None
-    pieces = min(most, sum(row[-1] for row in found))
-    return HotKeys(keys, local_rows(spark, found, largest.schema), pieces)
+    slots = oversized.groupBy(_slot(probed.schema).alias("_slot"))
+    slots = materialize(slots.agg(F.max("_pieces").alias("_pieces")))
+    return HotKeys(probed.schema, slots, min(most, pieces))
+
+
+def _slot(keys: StructType) -> Column:
+    return F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys)), F.lit(SLOTS))

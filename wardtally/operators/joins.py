@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from wardtally import settings
 from wardtally.functions.text import quoted_name
+from wardtally.operators.frames import estimated_bytes
 from wardtally.operators.hot_keys import HotKeys, find_hot_keys
 from wardtally.workspace import materialize
 
@@ -36,14 +37,22 @@ class Lookup:
         """Whether the table may be sent to every executor."""
         return self.size_bytes <= settings.broadcast_bytes(self.rows.sparkSession)
 
-    def join_to(self, facts: DataFrame, how: str = "left", may_be_skewed: bool = True) -> DataFrame:
+    def join_to(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        may_be_skewed: bool = True,
+        sizes_from: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast. A large one is shuffled, with the facts' hot keys salted.
+        ``sizes_from`` may give a frame that is cheaper to search for them than the facts.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        hot = find_hot_keys(facts, self.keys) if may_be_skewed and not facts.isStreaming else None
+        probed = facts if sizes_from is None else sizes_from
+        hot = find_hot_keys(probed, self.keys) if may_be_skewed and not facts.isStreaming else None
         if hot is None:
             return facts.join(self.rows, self.keys, how)
         facts, rows = _salt(hot, facts, self.rows, "_salt")
@@ -51,12 +60,12 @@ class Lookup:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", **hints
 ) -> DataFrame:
-    """Join to a :class:`Lookup` that is needed only once."""
+    """Join to a :class:`Lookup` that is needed only once; the hints are those of ``join_to``."""
     if _spark_would_broadcast(table):
         return facts.join(table, list(keys), how)
-    return Lookup(table, keys).join_to(facts, how)
+    return Lookup(table, keys).join_to(facts, how, **hints)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,17 +100,21 @@ def _salt(
 
 def _spark_would_broadcast(table: DataFrame) -> bool:
     """Whether the files behind a table already put it under Spark's own broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= settings.auto_broadcast_bytes(table.sparkSession)
+    return estimated_bytes(table) <= settings.auto_broadcast_bytes(table.sparkSession)
 
 
 def _measure(rows: DataFrame) -> int:
     """The bytes that rows take in a hash table: a word per cell, their texts and an overhead."""
-    sizes = [f"{8 * len(rows.columns) + 24}L"]
-    for field in rows.schema:
-        name = quoted_name(field.name)
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {name} of a lookup table")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    cells = [_cell_bytes(quoted_name(field.name), field.dataType) for field in rows.schema]
+    return rows.selectExpr(f"coalesce(sum(24L + {' + '.join(cells)}), 0)").first()[0]
+
+
+def _cell_bytes(name: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, StructType):
+        inner = (_cell_bytes(f"{name}.{quoted_name(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *inner])
+    if isinstance(kind, AtomicType):
+        return "8"
+    raise TypeError(f"Cannot measure the nested column {name} of a lookup table")

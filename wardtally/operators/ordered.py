@@ -42,7 +42,7 @@ class Measure(ABC):
 
     @abstractmethod
     def combined(self, rows: WindowSpec, carried: Column) -> Column:
-        """The result where the window holds one slice."""
+        """The result where the window holds one slice. An only slice has nothing ``carried``."""
 
 
 class RunningTotal(Measure):
@@ -52,10 +52,10 @@ class RunningTotal(Measure):
         return F.sum(self.value).over(rows.rowsBetween(*_UP_TO_HERE))
 
     def carried(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.coalesce(F.sum(summary).over(slices.rowsBetween(*_BEFORE_HERE)), F.lit(0))
+        return F.sum(summary).over(slices.rowsBetween(*_BEFORE_HERE))
 
     def combined(self, rows: WindowSpec, carried: Column) -> Column:
-        return carried + self.over_rows(rows)
+        return F.coalesce(carried, F.lit(0)) + self.over_rows(rows)
 
 
 class GroupTotal(Measure):
@@ -68,7 +68,7 @@ class GroupTotal(Measure):
         return F.sum(summary).over(slices.rowsBetween(*_EVERYWHERE))
 
     def combined(self, rows: WindowSpec, carried: Column) -> Column:
-        return carried
+        return F.coalesce(carried, self.over_rows(rows))
 
 
 class Preceding(Measure):
@@ -106,36 +106,36 @@ def over_ordered_groups(
         return frame.withColumns(whole)
     hot_rows, other_rows = hot.split(frame)
     return other_rows.withColumns(whole).unionByName(
-        _over_slices(hot_rows, keys, order, measures, hot.pieces)
+        over_slices(hot_rows, keys, order, hot.pieces, **measures)
     )
 
 
-def _over_slices(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: dict[str, Measure],
-    slices: int,
+def over_slices(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int, **measures: Measure
 ) -> DataFrame:
+    """:func:`over_ordered_groups` for groups known to be large. Without keys, all rows are one."""
     # Ordering ties by the partition that they come from lets a cut fall among copies of one row.
     ranges = frame.withColumn("_slice", F.spark_partition_id())
     ranges = ranges.repartitionByRange(slices, *keys, *order, "_slice")
     # Spark draws the cuts at random; the checkpoint fixes them for both readers below.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
+    sliced = sliced.withColumn("_group", F.struct(*keys) if keys else F.col("_slice") >= 0)
 
-    in_group = Window.partitionBy("_group").orderBy("_slice")
+    group = Window.partitionBy("_group")
     summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
-    carried = [m.carried(F.col(name), in_group).alias(name) for name, m in measures.items()]
-    # At most one row per hot key and one more per cut between slices.
+    carried = [m.carried(F.col(n), group.orderBy("_slice")).alias(n) for n, m in measures.items()]
+    # Only groups that a cut runs through need this: at most two rows per cut.
     carry = (
         sliced.groupBy("_group", "_slice")
         .agg(*summaries)
-        .select("_group", "_slice", F.struct(*carried).alias("_carried"))
+        .withColumns({"_carried": F.struct(*carried), "_slices": F.count("*").over(group)})
+        .where("_slices > 1")
+        .select("_group", "_slice", "_carried")
     )
 
     # Left to itself, Spark would merge slices of copies again, because they compress so well.
-    placed = sliced.repartitionById(slices, "_slice").join(F.broadcast(carry), ["_group", "_slice"])
+    placed = sliced.repartitionById(slices, "_slice")
+    placed = placed.join(F.broadcast(carry), ["_group", "_slice"], "left")
     in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
     results = [m.combined(in_slice, F.col("_carried")[n]).alias(n) for n, m in measures.items()]
     return placed.select(*frame.columns, *results)

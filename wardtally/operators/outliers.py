@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.frames import named, union_all
 from wardtally.operators.hot_keys import find_hot_keys
+from wardtally.operators.joins import lookup_join
 from wardtally.workspace import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
@@ -133,9 +134,8 @@ def _clip_across_tasks(large: DataFrame, keys: Sequence[str], sigmas: float) ->
 
 
 def _describe_ranges(values: DataFrame, ranges: DataFrame) -> DataFrame:
-    # There is at most one range per hot key.
     sums = (
-        values.join(F.broadcast(ranges), "group")
+        lookup_join(values, ranges, ["group"], "inner")
         .where("value BETWEEN low AND high")
         .groupBy(*ranges.columns)
         .agg(

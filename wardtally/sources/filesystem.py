@@ -79,6 +79,12 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove early what :meth:`make_temporary_folder` made. Any other path is refused."""
+        if not self._file_system.cancelDeleteOnExit(self._hadoop_path):
+            raise PermissionError(f"{self.path} is no temporary folder of this application")
+        self._file_system.delete(self._hadoop_path, True)
+
     def _listing(self) -> dict:
         """As for Spark's readers, a name that starts with ``_`` or ``.`` is hidden."""
         statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,26 +18,46 @@ from wardtally.sources.filesystem import Location
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_CHOOSING_ROOT = threading.Lock()
+
 Result = TypeVar("Result")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a folder that goes when the session ends.
+    """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(SHARED_FOLDER, None) or in_use
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="wardtally-")
-    if not in_use:
-        context.setCheckpointDir(root)
+    with _CHOOSING_ROOT:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get(SHARED_FOLDER, None) or in_use
+        if not root:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
+            root = _new_folder(spark, tempfile.gettempdir())
+        if not in_use:
+            context.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared one. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_root(spark)}/wardtally-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_root(spark))
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A :func:`scratch_folder` that is removed as soon as the block ends, also by an error."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove_temporary_folder()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = Location(spark, f"{parent}/wardtally-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
     return folder.path
 
@@ -46,15 +68,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a :func:`scratch_folder` and read it back.
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a frame once into a new :func:`scratch_folder`, or the given one, and read it back.
 
     Unlike a checkpoint, it is sure to be gone when the application ends, and Spark knows its true
     size. Loops that join a result to itself need that: a checkpoint keeps the size estimate of its
     plan, and every such join would square it until planning takes longer than the work.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
