@@ -46,6 +46,8 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The records of about a thousand invented patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -150,11 +150,10 @@ def text_lines(folder: Path) -> list[str]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types and the rows of a statement, as DuckDB runs it."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
