@@ -65,7 +65,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.sum("group_size").over(same_text).alias("size"),
         F.min("slice").over(same_text).alias("first_slice"),
     )
-    stitched = runs.join(at_edges, ["slice", "run"]).select("slice", "run", whole_group.alias("whole"))
+    edge_runs = runs.join(at_edges, ["slice", "run"])
+    stitched = edge_runs.select("slice", "run", whole_group.alias("whole"))
     return (
         rows.join(runs, ["slice", "run"])
         .join(F.broadcast(stitched), ["slice", "run"], "left")

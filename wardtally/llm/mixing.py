@@ -15,7 +15,7 @@ from wardtally.workspace import stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# Expected copies are counted in whole parts of this size, so that their sums are exact in any order.
+# A copy is counted as so many whole parts, so that sums of expected copies are exact in any order.
 _ONE_COPY = 1 << 24
 
 
@@ -51,23 +51,24 @@ def plan_mix(
 
     # In a struct, null joins like any other source.
     key = F.struct("source").alias("key")
-    rows = lookup_join(sizes.select(key, "*"), targets.select(key, "source_size", "target"), ["key"])
+    targets = targets.select(key, "source_size", "target")
+    rows = lookup_join(sizes.select(key, "*"), targets, ["key"]).drop("key")
     expected = F.expr(f"bigint(round(coalesce(try_divide(target, source_size), 0) * {_ONE_COPY}))")
     rows = rows.withColumns({"expected": expected, "lot": F.xxhash64(F.lit(seed), "row_hash")})
     slices = settings.shuffle_partitions(docs.sparkSession)
     so_far = RunningTotal(F.col("expected"))
-    summed = over_slices(rows.drop("key"), ["source"], ["size", "lot", "doc_id"], slices, sum=so_far)
+    summed = over_slices(rows, ["source"], ["size", "lot", "doc_id"], slices, sum=so_far)
 
     reached = F.col("sum") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE_COPY))
     copies = F.expr(f"reached div {_ONE_COPY} - (reached - expected) div {_ONE_COPY}")
     decided = summed.withColumn("reached", reached).withColumn("copies", copies)
-    return decided.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "row_hash"
+    return decided.withColumn("taken", F.expr("size * copies")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "row_hash"
     )
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mix itself: each row of ``docs``, with all its columns, as often as :func:`plan_mix` says."""
+    """The mix itself: each row, with all its columns, as often as :func:`plan_mix` says."""
     return take_copies(docs, plan_mix(docs, weights, **options), F.sum("copies"), ["source"])
 
 
@@ -83,11 +84,12 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
     everywhere = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     words = F.sum("source_size").over(everywhere) * float(budget)
-    words_left = words - F.coalesce(F.sum(most).over(before), F.lit(0))
-    weight_left = F.sum("weight").over(everywhere) - F.coalesce(F.sum("weight").over(before), F.lit(0))
+    words_left = words - F.zeroifnull(F.sum(most).over(before))
+    weight_left = F.sum("weight").over(everywhere) - F.zeroifnull(F.sum("weight").over(before))
     level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)).otherwise(0)
     share = F.max("level").over(everywhere) * F.col("weight")
-    return sources.withColumn("level", level).withColumn("target", F.least(most, share)).drop("level")
+    target = F.least(most, share).alias("target")
+    return sources.withColumn("level", level).select(*sources.columns, target)
 
 
 def _weight(weights: Weights) -> Column:

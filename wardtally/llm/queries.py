@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.llm.corpus import read_documents, read_pages
+from wardtally.llm.corpus import read_documents, read_labels, read_pages
 from wardtally.llm.exact_dedup import exact_duplicates
+from wardtally.llm.licenses import scan_licenses
 from wardtally.llm.mixing import plan_mix
+from wardtally.llm.near_dedup import near_duplicates
 from wardtally.llm.packing import pack_documents, pieces_of
+from wardtally.llm.quality import score_quality
 from wardtally.llm.token_store import read_token_store, write_token_store
 from wardtally.llm.tokenization import tokenizer_path
 from wardtally.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -25,8 +28,10 @@ URL_RULES = (
 )
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as range-coded token ids, and list each one as read back from the files."""
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as range-coded token ids, and list each as read back from the files."""
     store = f"{output_dir or scratch_folder(spark)}/token_store"
     docs = read_documents(spark, data_dir)
     write_token_store(docs, store, tokenizer_path(STORE_TOKENIZER), STORE_END_ID)
@@ -39,7 +44,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     pieces = pieces_of(pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +54,22 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir)).drop("row_hash")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id that it reaches through texts at least 75% alike."""
+    return near_duplicates(read_documents(spark, data_dir)).drop("row_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is to be good, as learnt from the labelled ones."""
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    return score_quality(docs, labels).drop("row_hash")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licenses that it names and where."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it a mix takes in which sources weigh 1, 2, 3 in turn."""
     return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS).drop("row_hash")

@@ -130,9 +130,9 @@ class _Model:
 
         neither, only_1, only_2, both = self._outcomes.T
         mass = len(self._id_by_slot)
+        by_state = mass * (2 * np.stack([only_1, only_2]) + both) // (2 * neither + 2)
         self._weights_1, self._weights_2 = (
-            np.minimum(mass * (2 * hits + both) // (2 * neither + 2), _MAX_WEIGHT).take(self._states)
-            for hits in (only_1, only_2)
+            own.take(self._states) for own in np.minimum(by_state, _MAX_WEIGHT)
         )
         self.total = self._weights_1 + self._weights_2 + mass
 
@@ -169,7 +169,7 @@ class _Model:
 
     def _recount(self) -> None:
         before_last, last, ids = (
-            self._history[first : first + self._steps].ravel().astype(np.int64) for first in range(3)
+            self._history[row : row + self._steps].ravel().astype(np.int64) for row in range(3)
         )
         counts = np.bincount(ids, minlength=self._alphabet)
         # While few ids have been seen, the unseen ones keep a large share.

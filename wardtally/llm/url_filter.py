@@ -26,23 +26,24 @@ def judge_urls(
 ) -> DataFrame:
     """Give each page the verdict of the rule that fits its ``url`` best, or else the default.
 
-    A rule has a ``host``, a ``path`` and a ``verdict``, "allow" or "block". It fits its host and all
-    subdomains if the URL's path starts with its own. The longest rule wins; of equally long ones
-    that with the longer host, and then "block".
+    A rule has a ``host``, a ``path`` and a ``verdict``, "allow" or "block". It fits its host and
+    all subdomains if the URL's path starts with its own. The longest rule wins; of equally long
+    ones that with the longer host, and then "block".
 
     Each URL is expanded into the host suffixes and path prefixes that a rule could name, and these
     are joined to the rules on the first ``prefix_bytes`` (1 to 7) of their SHA-256. A match counts
     once the whole digests agree. The work per URL thus does not grow with the number of rules, and
     the list is broadcast only after a check of its size; beyond it, hot sites are salted.
 
-    Each row gives a row: ``page_id``, ``host``, ``path``, the winning ``rule`` or null, ``verdict``.
-    The host reaches from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z
-    lower-cased; a port or user name is part of it. The path then reaches to ``?``, ``#`` or the end.
+    Each row gives a row: ``page_id``, ``host``, ``path``, the winning ``rule`` or null,
+    ``verdict``. The host reaches from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A
+    to Z lower-cased; a port or user name is part of it. The path then reaches to ``?``, ``#`` or
+    the end.
 
     A null URL, or one without ``://``, has an empty host and path and gets the default. A very long
     one is expanded no further than the rules reach. Null and repeated ids are judged like others. A
-    rule without a host is ignored, a null path is empty, and any other verdict is an error. No pages
-    give no rows, no rules give the default, and other columns are ignored.
+    rule without a host is ignored, a null path is empty, and any other verdict is an error. No
+    pages give no rows, no rules give the default, and other columns are ignored.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError("The default must be 'allow' or 'block', and a prefix 1 to 7 bytes long")
@@ -64,17 +65,19 @@ def judge_urls(
 
 
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
-    unknown = F.raise_error(F.concat_ws(" ", F.lit("A URL rule has the unknown verdict"), "verdict"))
+    verdict = F.col("verdict")
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("A URL rule has the unknown verdict"), verdict))
     rules = rules.where("host != ''").select(
         _ascii_lower(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
-        F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown).alias("verdict"),
+        F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(unknown).alias("verdict"),
     )
     rule, digest = F.concat("host", "path"), _digest(F.struct("host", "path"))
+    precedence = F.struct(F.length(rule), F.length("host"), rule.alias("rule"), verdict)
     return rules.distinct().select(
         _prefix(digest, prefix_bytes).alias("prefix"),
         digest.alias("rule_digest"),
-        F.struct(F.length(rule), F.length("host"), rule.alias("rule"), "verdict").alias("precedence"),
+        precedence.alias("precedence"),
         F.size(F.split("host", "[.]")).alias("host_labels"),
         F.length("path").alias("path_length"),
         F.col("path").endswith("/").alias("is_folder"),
