@@ -79,3 +79,9 @@ def test_only_oversized_keys_are_hot(spark, half_on_one_key):
         hot, others = find_hot_keys(half_on_one_key, ["key"]).split(half_on_one_key)
         assert rows_of(hot.groupBy("key").count()) == [(0, 32_000)]
         assert others.count() == 32_000
+
+
+def test_no_hot_key_is_left_out_however_many_there_are(spark, as_if_large):
+    rows = spark.range(12_000 * 21).selectExpr("id % 12000 AS key")
+    _, others = find_hot_keys(rows, ["key"]).split(rows)
+    assert others.isEmpty()

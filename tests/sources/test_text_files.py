@@ -41,6 +41,14 @@ def test_every_small_file_has_its_header_however_the_session_packs_files(spark,
         assert spark.conf.getAll == before
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    files = {f"{n}.csv": ["header", "", str(n)] for n in range(2000)}
+    lines = find_deliveries(spark, write_files(tmp_path, files), "drop").numbered_lines()
+    found = lines.select("*", F.spark_partition_id().alias("task")).drop("is_header").collect()
+    assert sorted(row[:3] for row in found) == sorted(numbered(files))
+    assert len({row.task for row in found}) < 100
+
+
 def test_line_ends_byte_order_marks_and_compression(spark, tmp_path):
     content = "\ufeffhead\r\n a\rb \r\n\r\nlast".encode()
     (tmp_path / "plain.csv").write_bytes(content)
@@ -50,7 +58,7 @@ def test_line_ends_byte_order_marks_and_compression(spark, tmp_path):
 
 
 def test_names_are_not_taken_for_patterns_or_escapes(spark, tmp_path):
-    names = ["a b+c%20.csv", "a+b.csv", "[1]*{x}?.csv", "ü, copy.csv", "k=v.csv"]
+    names = ["a b+c%20.csv", "a+b.csv", "[1]*{x}?.csv", "ü, copy.csv", "k=v.csv", "_x.csv", ".y"]
     files = {name: [name] for name in names}
     write_files(tmp_path / "in [box]" / "drop", files)
     assert_reads_as(spark, tmp_path / "in [box]", files)
@@ -66,7 +74,7 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
 
 def test_files_that_are_left_out_are_never_opened(spark, tmp_path):
     # The compressed files are damaged on purpose, so that opening one would fail.
-    files = {"new.csv": ["x"], "old.gz": ["?"], "other.gz": ["?"], ".partial.gz": ["?"]}
+    files = {"new.csv": ["x"], "old.gz": ["?"], "other.gz": ["?"], "next.gz._COPYING_": ["?"]}
     write_files(tmp_path / "drop", files)
     known = frame_of(spark, [("old.gz",)], "file_name string")
     found = find_deliveries(spark, str(tmp_path), "drop")

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import assert_rows
-from wardtally.workspace import materialize, shared_root, side_by_side, stage
+from wardtally.sources.filesystem import Location
+from wardtally.workspace import materialize, shared_root, side_by_side, stage, working_folder
 
 
 @pytest.mark.parametrize("keep", [materialize, stage])
@@ -23,6 +24,15 @@ def test_a_kept_result_outlives_its_source(spark, tmp_path, keep):
     assert any(list(folder.glob("part-*")) for folder in set(shared.glob("*/*")) - before)
 
 
+def test_a_working_folder_goes_even_after_an_error_and_no_other_can(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), working_folder(spark) as folder:
+        stage(spark.range(1), folder)
+        raise ZeroDivisionError
+    assert not Location(spark, folder).exists()
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

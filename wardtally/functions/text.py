@@ -14,6 +14,17 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_prefix(text: Column, prefix: str) -> Column:
+    """The text without this beginning, if it has it."""
+    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
+
+
+def without_suffix(text: Column, suffix: str) -> Column:
+    """The text without this ending, if it has it. It cuts bytes, to leave invalid UTF-8 alone."""
+    kept = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - len(suffix.encode()))
+    return F.when(text.endswith(suffix), kept.cast("string")).otherwise(text)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text fits the pattern. ``$`` would let a final line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

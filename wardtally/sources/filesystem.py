@@ -7,6 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What Hadoop and Spark leave beside data: markers, checksums and unfinished writes.
+BOOKKEEPING = (
+    r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_(started|committed)_\d+"
+    r"|\..*\.crc|\.spark-staging-.*|.*\._COPYING_"
+)
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
@@ -26,6 +32,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,6 +44,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         return list(self._listing())
@@ -49,6 +60,17 @@ class Location:
             if re.fullmatch(pattern, name, re.DOTALL)
         ]
 
+    def leaves(self) -> list[Entry]:
+        """The files at any depth in this folder, named by their paths within it."""
+        found = []
+        for name, status in self._listing().items():
+            if status.isDirectory():
+                inner = Location(self._spark, f"{self.path}/{name}").leaves()
+                found += [file._replace(name=f"{name}/{file.name}") for file in inner]
+            else:
+                found.append(Entry(name, status.getLen(), False))
+        return found
+
     def qualified(self) -> str:
         """The absolute path with its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -72,6 +94,12 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file or folder to a place where nothing is yet."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        source = self._file_system, self._hadoop_path
+        copy(*source, target._file_system, target._hadoop_path, False, self._file_system.getConf())
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, for the lifetime of the application."""
         if self.exists():
@@ -83,13 +111,16 @@ class Location:
         """Remove early what :meth:`make_temporary_folder` made. Any other path is refused."""
         if not self._file_system.cancelDeleteOnExit(self._hadoop_path):
             raise PermissionError(f"{self.path} is no temporary folder of this application")
+        self.remove_own_folder()
+
+    def remove_own_folder(self) -> None:
+        """Remove this folder, which the caller must have written itself in this run."""
         self._file_system.delete(self._hadoop_path, True)
 
     def _listing(self) -> dict:
-        """As for Spark's readers, a name that starts with ``_`` or ``.`` is hidden."""
         statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         by_name = {status.getPath().getName(): status for status in statuses}
-        return {name: by_name[name] for name in sorted(by_name) if not name.startswith(("_", "."))}
+        return {n: by_name[n] for n in sorted(by_name) if not re.fullmatch(BOOKKEEPING, n)}
 
     def _size(self, status) -> int:
         if status.isDirectory():

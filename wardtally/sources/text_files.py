@@ -5,24 +5,40 @@ Spark's CSV reader drops empty lines and hides the raw text, and both matter to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import TypeVar
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtally import settings
-from wardtally.operators.frames import in_session, local_rows
+from wardtally.functions.text import without_prefix, without_suffix
+from wardtally.operators.frames import in_session, local_rows, union_all
 from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.session import session_like
 from wardtally.sources.filesystem import Entry, Location, literal_path
 from wardtally.sources.schemas import LINES
-from wardtally.sources.tables import read_parquet
+from wardtally.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
 
 MIN_SPLIT_BYTES = 4 << 20
+BYTE_ORDER_MARK = "\ufeff"
 
 _SPLIT = ["path", "start"]
 _SCANNED = "file_name string, path string, start bigint, place bigint, line string"
+# Spark's readers skip names that start with these, so such files are read from renamed copies.
+_HIDING_PREFIXES = ("_", ".")
+_COPY_PREFIX = "copy-of-"
+
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -30,12 +46,14 @@ class TextFiles:
     """Deliveries that lie in a folder. Files that are left out are never opened.
 
     A delivery may also be a folder of parts that each start with the header, as distributed
-    writers leave them. Large files are read in parallel splits.
+    writers leave them. Large files are read in parallel splits, and small ones many to a task.
+    A carriage return before a line feed is dropped unless ``keep_returns`` is set.
     """
 
     spark: SparkSession
     folder: str
     files: Sequence[Entry]
+    keep_returns: bool = False
 
     def file_names(self) -> DataFrame:
         """One row per file, including files without a single line."""
@@ -82,29 +100,66 @@ class TextFiles:
 
     def _scan(self, files: Sequence[Entry], split_bytes: int) -> DataFrame:
         """Each line with its split's ``path`` and ``start``, and its ``place`` there, from 1."""
-        if not files:
-            return local_rows(self.spark, [], _SCANNED)
+        groups: dict[tuple[bool, bool], list[str]] = {}
+        for file in files:
+            is_small = file.size <= min(split_bytes, MIN_SPLIT_BYTES)
+            groups.setdefault((_is_hidden(file.name), is_small), []).append(file.name)
+
+        scans = [local_rows(self.spark, [], _SCANNED)]
+        for (is_hidden, is_small), names in groups.items():
+            folder = self._visible_copies if is_hidden else self.folder
+            paths = [literal_path(f"{folder}/{_visible(name)}") for name in names]
+            lines = self._whole(paths) if is_small else self._in_splits(paths, split_bytes)
+            scans.append(lines.withColumn("file_name", self._name_in(folder, is_hidden)))
+        line = F.col("line") if self.keep_returns else without_suffix(F.col("line"), "\r")
+        return union_all(scans).withColumn("line", line)
+
+    def _whole(self, paths: list[str]) -> DataFrame:
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        text = without_suffix(without_prefix(F.col("value"), BYTE_ORDER_MARK), "\n")
+        # Splitting would mend invalid UTF-8, which must show, so such text is split as Latin-1.
+        bytewise = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n")
+        unmended = F.transform(bytewise, lambda line: F.encode(line, "ISO-8859-1").cast("string"))
+        lines = F.when(F.is_valid_utf8("value"), F.split(text, "\n")).otherwise(unmended)
+        return (
+            files.where("value != ''")
+            .select(F.col("_metadata.file_path").alias("path"), F.posexplode(lines))
+            .selectExpr("path", "0L AS start", "pos + 1L AS place", "col AS line")
+        )
+
+    def _in_splits(self, paths: list[str], split_bytes: int) -> DataFrame:
         # If opening a file counts as much as a whole split, no partition gets more than one split.
         # The low 33 bits of Spark's row id, which count a partition's rows, then give the place.
         sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
         reader = session_like(self.spark, dict.fromkeys(sizes, str(split_bytes)))
         reader.conf.unset("spark.sql.files.maxPartitionNum")
-
-        paths = [literal_path(f"{self.folder}/{file.name}") for file in files]
-        lines = reader.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        splits = reader.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        _require_one_split_per_partition(splits)
+        lines = splits.selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS start",
             f"monotonically_increasing_id() % {1 << 33} + 1 AS place",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            "value AS line",
         )
-        return in_session(self.spark, lines).withColumn("file_name", self._name_in("path"))
-
-    def _name_in(self, path: str) -> Column:
-        """The name that follows the folder in a path, which Spark reports as a URL."""
-        depth = Location(self.spark, self.folder).qualified().rstrip("/").count("/") + 2
-        name = F.substring_index(F.substring_index(path, "/", depth), "/", -1)
+        return in_session(self.spark, lines)
+
+    @cached_property
+    def _visible_copies(self) -> str:
+        copies = scratch_folder(self.spark)
+        for name in (file.name for file in self.files if _is_hidden(file.name)):
+            original = Location(self.spark, f"{self.folder}/{name}")
+            original.copy_to(Location(self.spark, f"{copies}/{_visible(name)}"))
+        return copies
+
+    def _name_in(self, folder: str, is_copy: bool) -> Column:
+        """The name that follows a folder in ``path``, which Spark reports as a URL."""
+        depth = Location(self.spark, folder).qualified().rstrip("/").count("/") + 1
+        name = F.substr("path", F.octet_length(F.substring_index("path", "/", depth)) + 2)
+        if any(file.is_folder for file in self.files):
+            name = F.substring_index(name, "/", 1)
         decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        return F.when(name.contains("%"), decoded).otherwise(name)
+        name = F.when(name.contains("%"), decoded).otherwise(name)
+        return F.regexp_replace(name, f"(^|/){_COPY_PREFIX}(?=[_.])", "$1") if is_copy else name
 
 
 @dataclass(frozen=True)
@@ -129,35 +184,110 @@ class ArchivedFiles:
         return ArchivedFiles(lookup_join(self.rows, known, ["file_name"], "left_anti"))
 
 
-Deliveries = TextFiles | ArchivedFiles
+@dataclass(frozen=True)
+class MixedFiles:
+    """Deliveries of which some lie in a folder and the others are archived."""
+
+    parts: Sequence[TextFiles | ArchivedFiles]
+
+    def file_names(self) -> DataFrame:
+        return union_all(part.file_names() for part in self.parts)
+
+    def lines(self) -> DataFrame:
+        return union_all(part.lines() for part in self.parts)
+
+    def numbered_lines(self) -> DataFrame:
+        return union_all(part.numbered_lines() for part in self.parts)
+
+    def where(self, condition: Column) -> MixedFiles:
+        return MixedFiles([part.where(condition) for part in self.parts])
+
+    def without(self, known: DataFrame) -> MixedFiles:
+        return MixedFiles([part.without(known) for part in self.parts])
+
+
+Deliveries = TextFiles | ArchivedFiles | MixedFiles
 
 
 def find_deliveries(
     spark: SparkSession, data_dir: str, name: str, pattern: str = ".*"
 ) -> Deliveries:
-    """The files delivered for one purpose, in the first of these forms that the folder holds.
+    """The files delivered for one purpose.
 
-    * ``<name>.parquet``: an archive with one row per line.
-    * ``<name>/``: a folder, all of whose files count.
-    * The files of the data folder itself whose names fit ``pattern``.
+    They are those in ``<name>.parquet``, an archive with one row per line, and those in the folder
+    ``<name>/`` that are not archived yet. If neither exists, they are the files of the data folder
+    itself whose names fit ``pattern``.
     """
-    archive = Location(spark, f"{data_dir}/{name}.parquet")
+    archive, folder = (Location(spark, f"{data_dir}/{name}{end}") for end in (".parquet", ""))
+    in_folder = TextFiles(spark, folder.path, folder.entries()) if folder.exists() else None
     if archive.exists():
-        return ArchivedFiles(read_parquet(spark, archive.path, LINES))
-    folder = Location(spark, f"{data_dir}/{name}")
-    if folder.exists():
-        return TextFiles(spark, folder.path, folder.entries())
+        rows = spark.read.schema(LINES).parquet(literal_path(archive.path))
+        archived = ArchivedFiles(rows.select("file_name", "line_no", "line"))
+        if in_folder is None:
+            return archived
+        return MixedFiles([in_folder.without(archived.file_names()), archived])
+    if in_folder is not None:
+        return in_folder
     loose = Location(spark, data_dir).entries(pattern)
     if not loose:
         raise FileNotFoundError(f"{data_dir} holds no {name} and no file named like {pattern}")
     return TextFiles(spark, data_dir, loose)
 
 
+def past_broken_files(
+    files: Deliveries, compute: Callable[[Deliveries], Result]
+) -> tuple[Result, list[str]]:
+    """Run an action on the files, and again without each one whose bytes cannot be read.
+
+    Returns its result and the names of those files. Unlike with Spark's ``ignoreCorruptFiles``, the
+    readable first half of a file never passes for the whole.
+    """
+    broken = []
+    while True:
+        try:
+            return compute(files), broken
+        except (Py4JJavaError, PySparkException) as error:
+            name = _file_blamed(str(error), files)
+            if name is None:
+                raise
+            log.warning("Going on without %s, which cannot be read", name)
+            broken.append(name)
+            files = files.where(F.col("file_name") != name)
+
+
+def _file_blamed(message: str, files: Deliveries) -> str | None:
+    blamed = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.", message)
+    if blamed is None:
+        return None
+    path = F.lit(re.sub(f"/{_COPY_PREFIX}(?=[_.])", "/", unquote(blamed[1])) + "/")
+    on_path = files.file_names().where(path.contains(F.format_string("/%s/", "file_name")))
+    return on_path.agg(F.max("file_name")).first()[0]
+
+
 def mark_headers(numbered: DataFrame) -> DataFrame:
     """Add ``is_header`` to lines that have their ``line_no``."""
     return numbered.withColumn("is_header", F.col("line_no") == 1)
 
 
+def _is_hidden(name: str) -> bool:
+    return _visible(name) != name
+
+
+def _visible(name: str) -> str:
+    parts = name.split("/")
+    return "/".join(_COPY_PREFIX * part.startswith(_HIDING_PREFIXES) + part for part in parts)
+
+
+def _require_one_split_per_partition(scan: DataFrame) -> None:
+    """Spark packs the smallest splits last, so if it packs any together, it shows there."""
+    partitions = scan._jdf.queryExecution().toRdd().partitions()
+    last = range(max(len(partitions) - 2, 0), len(partitions))
+    if any(len(partitions[place].files()) > 1 for place in last):
+        raise RuntimeError(
+            "Spark put several splits into one partition; lines would be misnumbered"
+        )
+
+
 def _count_splits(scanned: DataFrame) -> DataFrame:
     """One row per split, with the number of its delivery's lines before it."""
     in_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
