@@ -40,13 +40,13 @@ def numbered_words(name, first, end):
 
 @pytest.fixture
 def pairs_tried(monkeypatch):
-    counts, link = [], near_dedup._Search._link
+    counts, alike = [], near_dedup._Search._alike
 
     def counting(search, pairs):
         counts.append(pairs.count())
-        link(search, pairs)
+        return alike(search, pairs)
 
-    monkeypatch.setattr(near_dedup._Search, "_link", counting)
+    monkeypatch.setattr(near_dedup._Search, "_alike", counting)
     return counts
 
 
@@ -95,10 +95,10 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, pairs_tried):
         for place in draw.sample(range(90), 4 if doc_id < 40 else draw.randint(1, 3)):
             words[place] = f"edit{doc_id}"
         rows.append((doc_id, " ".join(words)))
-    monkeypatch.setattr(near_dedup, "_FIRST_PARTNERS", 1)
+    monkeypatch.setattr(near_dedup, "_CROWDED", 1)
     groups = near_duplicates(documents(spark, rows), MinHash(bands=16, rows=1), tile=32)
     assert_rows(groups.drop("row_hash"), brute_force(rows))
-    assert len(pairs_tried) >= 4
+    assert len(pairs_tried) > 1, "a second round of pivots was expected"
 
 
 def test_a_huge_group_and_a_shared_passage_are_not_paired_out(spark, as_if_large, pairs_tried):

@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ _SHINGLES_AT_ONCE = 512
 # Comparing signatures discards a pair that is just alike enough with at most this probability.
 _SIGNATURE_RISK = 1e-7
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _SKETCHES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -58,6 +61,10 @@ class MinHash:
         chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(so_far <= _SIGNATURE_RISK for so_far in itertools.accumulate(chances))
 
+    def is_alike(self, common: Numbers, both_sizes: Numbers) -> Numbers:
+        """Whether ``100 * common >= percent * union``, given the sum of the two sets' sizes."""
+        return common * (100 + self.percent) >= both_sizes * self.percent
+
     def buckets(self) -> Column:
         """A row's bucket in each band of its ``signature``."""
         bands = (

@@ -8,8 +8,8 @@ cheap to link, drops what is settled, and spends more only on the rest:
    a group of near copies of any size.
 3. A document with too few shingles in common with all other components together can join none, and
    leaves its buckets. That clears the crowds that a shared passage causes.
-4. What is left is compared by signature in tiles of bounded size. A document's best few partners
-   are tried first, and more only while it has untried ones in other components.
+4. What is left is compared in tiles of bounded size, but never within a component. A tile gives
+   out only the links that it takes to connect its members.
 """
 
 from __future__ import annotations
@@ -18,16 +18,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardtally.llm.batches import bounds_of, places_of
 from wardtally.llm.corpus import ids_and_texts, row_hash, take_copies
 from wardtally.llm.minhash import MinHash
 from wardtally.operators.graphs import connected_components
 from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.workspace import stage, working_folder
 
-_FIRST_PARTNERS, _PARTNER_GROWTH = 8, 8
+# In a tile, a long document takes the room of one ordinary one for every so many shingles.
+_SHINGLES_PER_PLACE = 4096
+# New pivots are worth a try while the outsiders of one bucket fill more than so many tile sides.
+_CROWDED = 16
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 256) -> DataFrame:
@@ -86,38 +90,29 @@ class _Search:
         members, crowd_before = self._members, math.inf
         while True:
             stars = members.where("doc_id != pivot")
-            self._link(stars.select("doc_id", F.col("pivot").alias("partner")).distinct())
+            self._merge(self._alike(stars.selectExpr("doc_id", "pivot AS partner").distinct()))
             members = self._described(self._able_to_join(self._unsettled(stars)))
             crowd = members.agg(F.max("outsiders")).first()[0] or 0
-            # New pivots are tried for as long as that pays, in case the first were poor.
-            if crowd <= self._tile or crowd > crowd_before / 2:
+            if crowd <= _CROWDED * self._tile or crowd > crowd_before / 2:
                 break
             crowd_before = crowd
-
-        partners = _FIRST_PARTNERS
-        while crowd:
-            pairs = stage(self._best_partners(members, partners), self._folder)
-            most = pairs.agg(F.max("rank")).first()[0] or 0
-            if most:
-                self._link(pairs)
-            if most < partners:
-                break
-            members = self._described(_with_component(members.drop("component"), self._roots))
-            crowd = members.agg(F.max("outsiders")).first()[0] or 0
-            partners *= _PARTNER_GROWTH
+        if crowd:
+            links = stage(self._links_in_tiles(members), self._folder)
+            if not links.isEmpty():
+                self._merge(links)
         return self._roots
 
-    def _link(self, pairs: DataFrame) -> None:
-        """Merge the components of those pairs ``(doc_id, partner)`` that prove to be alike."""
+    def _merge(self, links: DataFrame) -> None:
+        self._roots = connected_components(self._roots.union(links).toDF("a", "b"))
+
+    def _alike(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs ``(doc_id, partner)`` that pass on their signatures and on their sets."""
         agreement = F.expr("size(filter(zip_with(own, other, (a, b) -> a = b), same -> same))")
         signed = self._with_both(pairs, "signature")
         likely = signed.where(agreement >= self._minhash.least_agreement)
-        # 100 * common >= percent * union, with the costly term on one side only.
-        percent, common = self._minhash.percent, F.size(F.array_intersect("own", "other"))
-        both = F.size("own").cast("bigint") + F.size("other")
-        alike = common.cast("bigint") * (100 + percent) >= both * percent
-        links = self._with_both(likely, "shingles").where(alike).select("doc_id", "partner")
-        self._roots = connected_components(self._roots.union(links).toDF("a", "b"))
+        common = F.size(F.array_intersect("own", "other")).cast("bigint")
+        alike = self._minhash.is_alike(common, F.size("own").cast("bigint") + F.size("other"))
+        return self._with_both(likely, "shingles").where(alike).select("doc_id", "partner")
 
     def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
         """The partner comes last: its join is the skewed one, which Spark splits by true sizes."""
@@ -143,52 +138,56 @@ class _Search:
         return members.join(able, "doc_id")
 
     def _described(self, members: DataFrame) -> DataFrame:
-        """Drop settled buckets. Add a ``pivot``, the ``size``, and the ``outsiders`` to the others.
+        """Drop settled buckets. Give the others a ``pivot``, an ``anchor`` and their ``outsiders``.
 
-        Outsiders are the members that are not in the bucket's largest component, its ``anchor``.
+        The anchor is the bucket's largest component, and outsiders are the members of all others.
         """
-        members = stage(members.drop("pivot", "size", "anchor", "outsiders"), self._folder)
-        parts = members.groupBy("bucket", "component")
+        members = stage(members, self._folder)
         buckets = (
-            parts.agg(F.count("*").alias("part"), F.min("doc_id").alias("least"))
+            members.groupBy("bucket", "component")
+            .agg(F.count("*").alias("part"), F.min("doc_id").alias("least"))
             .groupBy("bucket")
             .agg(
                 F.min("least").alias("pivot"),
-                F.sum("part").alias("size"),
-                F.max(F.struct("part", "component")).component.alias("anchor"),
+                F.min(F.struct(-F.col("part"), "component")).component.alias("anchor"),
                 (F.sum("part") - F.max("part")).alias("outsiders"),
             )
         )
         return lookup_join(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
 
-    def _best_partners(self, members: DataFrame, count: int) -> DataFrame:
-        """For each outsider, up to so many likely partners in other components, by ``rank``.
+    def _links_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Links between the components of the members, enough to connect all that are alike.
 
-        A tile holds one block of a bucket's outsiders as rows and one block of all its members as
-        columns. So a huge component with a few outsiders takes linear work.
+        Buckets with the same anchor are taken together, as they mostly hold the same documents. A
+        tile has one block of their outsiders as rows and one block of all members as columns. So a
+        huge component with a few outsiders takes linear work.
         """
-        signed = members.join(self._sets.drop("n_shingles", "shingles"), ["doc_id", "row_hash"])
-        row_blocks, column_blocks = (F.ceil(F.col(n) / self._tile) for n in ("outsiders", "size"))
-        lot = F.xxhash64("row_hash")
-
-        def placed(is_row: bool, row_block: Column, column_block: Column) -> DataFrame:
-            blocks = row_block.alias("row_block"), column_block.alias("column_block")
-            return signed.select("*", F.lit(is_row).alias("is_row"), *blocks)
-
-        def every(blocks: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-        as_rows = placed(True, F.pmod(lot, row_blocks), every(column_blocks))
-        as_columns = placed(False, every(row_blocks), F.pmod(lot, column_blocks))
-        tiles = as_rows.where("component != anchor").union(as_columns)
-        percent, least_agreement = self._minhash.percent, self._minhash.least_agreement
-        proposed = tiles.groupBy("bucket", "row_block", "column_block").applyInArrow(
-            lambda tile: _partners_in_tile(tile, percent, least_agreement, count),
-            "doc_id bigint, partner bigint, agreement bigint",
+        text = ["doc_id", "row_hash"]
+        members = members.select("anchor", *text, "component", "n_shingles", "shared").distinct()
+        members = stage(members, self._folder)
+        is_outsider = F.col("component") != F.col("anchor")
+        room = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+        grids = members.groupBy("anchor").agg(
+            F.ceil(F.sum(F.when(is_outsider, room)) / self._tile).alias("row_blocks"),
+            F.ceil(F.sum(room) / self._tile).alias("column_blocks"),
+        )
+        members = lookup_join(members, grids, ["anchor"]).join(self._sets.drop("n_shingles"), text)
+
+        def own(side: str) -> Column:
+            return F.pmod(F.xxhash64("row_hash"), F.col(f"{side}_blocks")).alias(side)
+
+        def every(side: str) -> Column:
+            return F.expr(f"explode(sequence(0, {side}_blocks - 1)) AS `{side}`")
+
+        as_rows = members.where(is_outsider).withColumn("is_row", F.lit(True))
+        as_columns = members.withColumn("is_row", F.lit(False))
+        tiles = as_rows.select("*", own("row"), every("column")).union(
+            as_columns.select("*", every("row"), own("column"))
+        )
+        minhash = self._minhash
+        return tiles.groupBy("anchor", "row", "column").applyInArrow(
+            lambda tile: _links_in_tile(tile, minhash), "a bigint, b bigint"
         )
-        best_first = Window.partitionBy("doc_id").orderBy(F.desc("agreement"), "partner")
-        ranked = proposed.distinct().withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= count)
 
 
 def _shared(rows: DataFrame, key: str, holder: str) -> DataFrame:
@@ -202,21 +201,28 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _partners_in_tile(tile: pa.Table, percent: int, least_agreement: int, count: int) -> pa.Table:
-    names = "is_row", "doc_id", "component", "anchor", "n_shingles", "shared"
-    is_row, ids, components, anchors, sizes, shared = (tile[name].to_numpy() for name in names)
-    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    columns = np.flatnonzero(~is_row)
+def _links_in_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    """Compare rows with columns, and link each component to the least one that it so reaches."""
+    names = "is_row", "component", "anchor", "n_shingles", "shared"
+    is_row, components, anchors, sizes, shared = (tile[name].to_numpy() for name in names)
+    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+    coded = tile["shingles"].combine_chunks().flatten().dictionary_encode()
+    shingles, bounds = coded.indices.to_numpy(), bounds_of(sizes)
 
-    found = []
+    reached = components.copy()
     for row in np.flatnonzero(is_row):
-        # Of two outsiders, the one in the greater component proposes.
-        others = columns[(components[columns] < components[row]) | (components == anchors)[columns]]
-        most_common = np.minimum(shared[others], shared[row])
-        others = others[(100 + percent) * most_common >= percent * (sizes[others] + sizes[row])]
+        # Of two outsiders, the one in the greater component makes the comparison.
+        due = ~is_row & ((components < components[row]) | (components == anchors))
+        could_be = minhash.is_alike(np.minimum(shared, shared[row]), sizes + sizes[row])
+        others = np.flatnonzero(due & could_be & (reached != reached[row]))
         agreements = np.count_nonzero(signatures[others] == signatures[row], axis=1)
-        likely = agreements >= least_agreement
-        best = sorted(set(zip((-agreements[likely]).tolist(), ids[others[likely]].tolist())))
-        found += [(ids[row], partner, -negated) for negated, partner in best[:count]]
-    as_columns = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.table(list(as_columns), ["doc_id", "partner", "agreement"])
+        others = others[agreements >= minhash.least_agreement]
+        if len(others):
+            is_own = np.zeros(len(coded.dictionary), bool)
+            is_own[shingles[bounds[row] : bounds[row + 1]]] = True
+            hits = is_own[shingles[places_of(bounds[others], sizes[others])]]
+            common = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
+            joined = reached[[row, *others[minhash.is_alike(common, sizes[others] + sizes[row])]]]
+            reached[np.isin(reached, joined)] = joined.min()
+    moved, first = np.unique(components[reached != components], return_index=True)
+    return pa.table({"a": moved, "b": reached[reached != components][first]})
