@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_settings
 from wardtally.llm.corpus import read_documents
 from wardtally.llm.queries import stored_token_ids
 from wardtally.llm.range_coder import MAX_ALPHABET, DamagedBlock, decode_block, encode_block
@@ -82,7 +82,8 @@ def test_an_id_beyond_the_alphabet_is_refused():
 def test_odd_rows_come_back_in_order_of_id(spark, tmp_path, vocabulary, stored_form):
     rows = [*ODD_ROWS, *((100 + n, prose(n, 5 * n)) for n in range(20))]
     docs = with_clashing_columns(documents(spark, rows))
-    write_token_store(docs, f"{tmp_path}/store", vocabulary, 2, block_tokens=300)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(docs, f"{tmp_path}/store", vocabulary, 2, block_tokens=300)
     stored = read_token_store(spark, f"{tmp_path}/store").toArrow().sort_by("start").to_pydict()
 
     assert stored["doc_id"] == [None, *sorted(i for i, _ in rows if i is not None)]
