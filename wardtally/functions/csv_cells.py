@@ -6,12 +6,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardtally.functions.text import matches
+
 # The texts that stand for a missing value in a CSV cell.
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
 
 # Possessive repeats keep the matcher iterative, so that long fields cannot overflow its stack.
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD_AFTER_COMMA = f',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_CLOSED_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _INSIDE_AND_AFTER_QUOTES = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 
 
@@ -45,6 +48,11 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that starts a record ends inside a quoted field."""
+    return ~matches(text, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
+
+
 def is_filled(cell: Column) -> Column:
     """Whether a cell exists and holds a value."""
     return cell.isNotNull() & ~cell.isin(*MISSING_TEXTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ from wardtally.operators.validation import LINE_ID, data_lines, parse_typed
 from wardtally.plans.diagnoses import titles, with_title
 from wardtally.plans.feeds import DIAGNOSES, DROP_FOLDER, LOOKUP
 from wardtally.plans.folder import is_dataset
+from wardtally.sources.csv_tables import judge_csv
 from wardtally.sources.routed_lines import RoutedLines
-from wardtally.sources.schemas import DIAGNOSIS
+from wardtally.sources.schemas import DIAGNOSIS, STORED_TABLES
 from wardtally.sources.text_files import find_deliveries
 from wardtally.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
+NUMERIC_RESULTS = STORED_TABLES["labevents"].replace("valuenum string", "valuenum double")
 STAY_FILES = "icustays_"
 STAY_COLUMNS = {
     "subject_id": identifier,
@@ -53,3 +59,29 @@ def icu_stays_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     stays = parse_typed(data_lines(lines).where("line != ''"), STAY_COLUMNS)
     stored = RoutedLines.write(stays, f"{output_dir}/icustays").judged()
     return stored.select(*LINE_ID, *STAY_COLUMNS, F.col("error").isNotNull().alias("malformed"))
+
+
+def load_csv(spark: SparkSession, path: str, schema: str, table: str) -> RoutedLines:
+    """Load a CSV file or a folder of them into a typed ``table``, and quarantine what does not fit.
+
+    A quarantined record keeps its text, its ``misfits`` and those of its values that do fit.
+    """
+    stored = RoutedLines.write(judge_csv(spark, path, schema), table)
+    log.info(
+        "%s: %d loaded, %d quarantined", path, stored.valid().count(), stored.refused().count()
+    )
+    return stored
+
+
+def lab_results_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of lab results in CSV, with their values as numbers, and quarantine the rest.
+
+    The result lists the records of both outputs. ``misfit`` is the reported text of a result that
+    was quarantined for being no number.
+    """
+    table = f"{output_dir or scratch_folder(spark)}/lab_results"
+    stored = load_csv(spark, data_dir, NUMERIC_RESULTS, table).judged()
+    with_misfit = stored.withColumn("misfit", F.try_element_at("misfits", F.lit("valuenum")))
+    return with_misfit.drop(*LINE_ID, "line", "misfits", "error")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.frames import local_rows, union_all
+from wardtally.sources.filesystem import literal_path
 from wardtally.sources.sinks import write_csv
-from wardtally.sources.tables import read_csv, read_table
+from wardtally.sources.tables import read_table
 from wardtally.workspace import scratch_folder, side_by_side
 
 SAMPLE_SIZE = 100
@@ -40,8 +41,10 @@ def patient_sample_extract(
 
     def extract(name: str) -> DataFrame:
         path = f"{output_dir}/extract/{name}.csv"
-        write_csv(read_table(spark, data_dir, name).where(is_sampled).hint("rebalance"), path)
-        written = read_csv(spark, path, "subject_id bigint", multiline=True)
+        rows = read_table(spark, data_dir, name).where(is_sampled)
+        write_csv(rows.hint("rebalance"), path)
+        reader = spark.read.schema(rows.schema).options(header=True, escape='"', multiLine=True)
+        written = reader.csv(literal_path(path)).select("subject_id")
         return written.withColumns({"table_name": F.lit(name), "n": F.lit(1)})
 
     write_csv(sample.orderBy("subject_id"), f"{output_dir}/extract/sampled_subjects.csv")

@@ -1,9 +1,12 @@
-"""Session settings that choose between execution strategies. None of them changes a result."""
+"""Session settings. All but the quarantine folder only choose between execution strategies."""
+
+from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.wardtally.broadcastBytes"
 HOT_GROUP_ROWS = "spark.wardtally.hotGroupRows"
+QUARANTINE_DIR = "spark.wardtally.quarantineDir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -17,6 +20,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "200000"))
 
 
+def quarantine_dir(spark: SparkSession) -> str | None:
+    """Where CSV records that do not fit their table are set aside. Unset, they are an error."""
+    return spark.conf.get(QUARANTINE_DIR, None)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -25,9 +25,6 @@ STORED_TABLES = {
         curr_service string""",
 }
 
-# Tables with free text that may hold line breaks. Their CSV files cannot be cut into splits.
-MULTILINE_TABLES = frozenset({"labevents"})
-
 # The same code text can name different diagnoses in the two coding versions.
 DIAGNOSIS = ["icd_code", "icd_version"]
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardtally.functions.csv_cells import missing_as_null
+from wardtally.sources.csv_tables import read_csv
 from wardtally.sources.filesystem import Location, literal_path
-from wardtally.sources.schemas import LINES, MULTILINE_TABLES, STORED_TABLES
+from wardtally.sources.schemas import LINES, STORED_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             continue
         if suffix == "parquet":
             return read_parquet(spark, path, schema)
-        return read_csv(spark, path, schema, multiline=name in MULTILINE_TABLES)
+        return read_csv(spark, path, schema)
     raise FileNotFoundError(f"{data_dir} holds no {name}.parquet, {name}.csv or {name}.csv.gz")
 
 
@@ -40,20 +40,6 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return rows.drop(*from_folder_names) if from_folder_names else rows
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Read the schema's columns from CSV by their header names; other columns are ignored.
-
-    Texts such as ``NA``, and values that do not fit their type, become null.
-    """
-    cells = spark.read.csv(literal_path(path), header=True, escape='"', multiLine=multiline)
-    return cells.select(
-        *(
-            missing_as_null(cells[field.name]).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
