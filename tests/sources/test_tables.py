@@ -11,31 +11,60 @@ from tests.support import (
     assert_as_stated,
     assert_rows,
     frame_of,
+    largest_task_share,
     rows_of,
     session_settings,
     stop_once,
     write_files,
 )
+from wardtally import settings
 from wardtally.plans.feeds import DIAGNOSES
 from wardtally.plans.patients import feature_summary
 from wardtally.sources.filesystem import Location
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.schemas import STORED_TABLES
-from wardtally.sources.sinks import BatchedTable, write_csv
+from wardtally.sources.sinks import BatchedTable, PartitionedLog, write_csv
 from wardtally.sources.tables import read_table
 
 STOCK = "id long, seen int, name string"
-
-
-def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path):
-    lines = [
-        "dod,extra,subject_id,gender,anchor_age,anchor_year,anchor_year_group",
-        '2150-01-02,x,7000000001,F,40,2150,"a, ""b"""',
-        "NA,x,2,,forty,NULL,007",
-    ]
-    patients = read_table(spark, write_files(tmp_path, {"patients.csv": lines}), "patients")
-    complete = (7000000001, "F", 40, 2150, 'a, "b"', date(2150, 1, 2))
-    assert_rows(patients, [complete, (2, None, None, None, "007", None)])
+PATIENT_HEADER = "subject_id,gender,anchor_age,anchor_year,anchor_year_group,dod"
+
+
+def test_each_csv_file_has_its_own_header_and_text_stays_as_written(spark, tmp_path):
+    files = {
+        "a.csv": [f"extra,{PATIENT_HEADER}\r", 'x,7000000001,F,150.0,2150,"a, ""b""",2150-01-02\r'],
+        "_b.csv": [",".join(reversed(PATIENT_HEADER.split(","))), 'NA,NaN,NULL,40,"",2'],
+    }
+    write_files(tmp_path / "patients.csv", files)
+    complete = (7000000001, "F", 150, 2150, 'a, "b"', date(2150, 1, 2))
+    assert_rows(
+        read_table(spark, str(tmp_path), "patients"), [complete, (2, "", 40, None, "NaN", None)]
+    )
+
+
+def test_a_record_that_does_not_fit_is_an_error_or_is_quarantined(spark, tmp_path):
+    misfits = {
+        "2,F,40,,,03/04/2150": "Invalid dod: 03/04/2150",
+        "3,F,40.5,,,": "Invalid anchor_age: 40.5",
+        "4,F": "2 fields instead of 6",
+    }
+    data_dir = write_files(tmp_path, {"patients.csv": [PATIENT_HEADER, "1,F,40,,,", *misfits]})
+    with pytest.raises(Exception, match="patients.csv, line 3: Invalid dod: 03/04/2150"):
+        read_table(spark, data_dir, "patients").count()
+
+    with session_settings(spark, {settings.QUARANTINE_DIR: f"{tmp_path}/aside"}):
+        assert_rows(read_table(spark, data_dir, "patients").select("subject_id"), [(1,)])
+    quarantine = spark.read.parquet(f"{tmp_path}/aside/patients.csv")
+    assert_rows(quarantine["line", "error"], misfits.items())
+
+
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, sample_dir, tmp_path):
+    stored = read_table(spark, sample_dir, "labevents")
+    write_csv(stored.coalesce(1), f"{tmp_path}/labevents.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        loaded = read_table(spark, str(tmp_path), "labevents")
+        assert largest_task_share(loaded) < 0.15
+        assert_rows(loaded, rows_of(stored))
 
 
 def test_csv_keeps_commas_quotes_padding_and_line_breaks(spark, tmp_path):
@@ -75,6 +104,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path,
     assert_rows(table.read(version=1), [(1, 5, "one"), (11, 5, "eleven")])
 
 
+def test_a_writer_removes_only_its_own_superseded_copies(spark, tmp_path, table):
+    table.upsert(frame_of(spark, [(1, 2, None)], STOCK))
+    next_run = KeyedTable(spark, str(tmp_path), STOCK, ["id"], F.expr("id div 10"))
+    for version in range(3, 8):
+        next_run.upsert(frame_of(spark, [(1, version, None)], STOCK))
+    copies = sorted(path.parent.name for path in tmp_path.glob("version=*/part=0"))
+    assert copies == ["version=1", "version=2", "version=6", "version=7"]
+    assert_rows(next_run.read(version=6), [(1, 6, None), (11, 5, "eleven")])
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, table):
     changes = [(1, 4, "older"), (1, None, "undated"), (11, 6, "newer"), (11, 7, "newest")]
     table.upsert(frame_of(spark, changes, STOCK), newest_by=["seen"])
@@ -99,3 +138,10 @@ def test_a_batch_written_twice_counts_once(spark, tmp_path):
         log.append(spark.range(batch, batch + 1), batch)
     assert_rows(log.read(), [(0,), (1,)])
     assert_rows(log.read(before=1), [(0,)])
+
+
+def test_a_partitioned_batch_replaces_all_of_a_stopped_attempt(spark, tmp_path):
+    log = PartitionedLog(spark, f"{tmp_path}/log", "id long", F.expr("id div 10"))
+    for batch, ids in [(0, [1, 11]), (1, [2, 22]), (1, [3]), (2, [4])]:
+        log.append(frame_of(spark, zip(ids), "id long"), batch)
+    assert_rows(log.read({0, 2, 5}, before=2), [(1,), (3,)])

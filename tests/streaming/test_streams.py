@@ -2,7 +2,6 @@
 
 import random
 from datetime import date, datetime, timedelta
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward_records
 from tests.support import add_file, assert_as_stated, assert_rows, rows_of, stop_once
 from wardtally.sources.keyed_table import KeyedTable
-from wardtally.sources.sinks import BatchedTable
+from wardtally.sources.sinks import BatchedTable, PartitionedLog
 from wardtally.sources.tables import read_table
-from wardtally.streaming import feeds, results, sessions, transfers, windows
+from wardtally.streaming import closed_days, feeds, results, sessions, transfers, windows
 from wardtally.streaming.runner import Pace
 
 # Each stream with the write after which it is stopped, before Spark has noted the batch as done.
@@ -21,7 +20,7 @@ STOPS = {
     feeds.stream_patient_totals: (KeyedTable, "replace_partitions", 1),
     results.stream_lab_upsert: (KeyedTable, "replace_partitions", 1),
     sessions.stream_lab_sessions: (KeyedTable, "replace_partitions", 1),
-    transfers.stream_transfer_lab_join: (BatchedTable, "append", 2),
+    transfers.stream_transfer_lab_join: (PartitionedLog, "append", 1),
     windows.stream_lab_daily: (KeyedTable, "replace_partitions", 1),
     windows.stream_lab_sliding: (KeyedTable, "replace_partitions", 1),
     windows.stream_late_lab_results: (KeyedTable, "replace_partitions", 1),
@@ -84,6 +83,28 @@ def drawn_at(*times, **columns):
     return [{"subject_id": 1, "specimen_id": 1, "charttime": time, **columns} for time in times]
 
 
+def test_the_last_baseline_holds_after_the_history_ends(spark, tmp_path):
+    def measured(month, value):
+        return drawn_at(datetime(2150, month, 1), itemid=1, labevent_id=month, valuenum=str(value))
+
+    # The mean is 5 and the standard deviation exactly 1.
+    add_file(
+        tmp_path / "past",
+        "labevents",
+        [*measured(1, 4) * 15, *measured(1, 6) * 15, *measured(1, 5)],
+    )
+    add_file(
+        tmp_path,
+        "labevents",
+        [*measured(1, 99), *measured(2, 8), *measured(3, 1.9), *measured(9, 99)],
+    )
+    history = read_table(spark, f"{tmp_path}/past", "labevents")
+    alerts = results.stream_lab_alerts(spark, str(tmp_path), history=history)
+    assert_rows(
+        alerts["labevent_id", "side", "baseline_results"], [(3, "low", 31), (9, "high", 31)]
+    )
+
+
 def test_a_late_draw_merges_sessions_across_the_turn_of_a_month(spark, tmp_path):
     before, after = datetime(2150, 1, 31, 23, 30), datetime(2150, 2, 1, 0, 30)
     add_file(tmp_path, "labevents", drawn_at(before, after))
@@ -105,14 +126,19 @@ def test_an_endless_session_is_continued_without_sorting_its_history(spark, tmp_
 
     run_after_arrival([draw(step, specimen=step) for step in range(5000)])
     run_after_arrival([{"subject_id": 1, "specimen_id": 1}])
-    grouping = Mock(wraps=sessions.sessions)
-    monkeypatch.setattr(sessions, "sessions", grouping)
+    sizes, grouping = [], sessions.sessions
+
+    def counting(rows, *options):
+        sizes.append(rows.count())
+        return grouping(rows, *options)
+
+    monkeypatch.setattr(sessions, "sessions", counting)
     resent, late, next_one, redrawn = draw(7, 7), draw(9, -1), draw(5000, 5000), draw(5001, 3)
     found = run_after_arrival([resent, late, next_one, redrawn, draw(6000, 3)])
 
     assert_rows(found["results", "specimens"], [(5004, 5002), (1, 1)])
     assert_as_stated(found, "stream_lab_sessions", str(tmp_path))
-    assert grouping.call_args.args[0].count() < 10
+    assert max(sizes) < 10
 
 
 def test_results_that_come_too_late_go_to_the_side_output(spark, tmp_path):
@@ -129,5 +155,19 @@ def test_a_closed_day_is_never_revised(spark, tmp_path):
     closed, still_open = datetime(2150, 1, 1), datetime(2150, 1, 20)
     for newest in (datetime(2150, 2, 1), datetime(2150, 2, 15)):
         add_file(tmp_path, "labevents", drawn_at(closed, still_open, newest, valuenum="1"))
-        days = windows.stream_closed_lab_days(spark, str(tmp_path), f"{tmp_path}/output")
+        days = closed_days.stream_closed_lab_days(spark, str(tmp_path), f"{tmp_path}/output")
     assert_rows(days, [(date(2150, 1, 1), 1, 1), (date(2150, 1, 20), 2, 2)])
+
+
+def test_a_time_far_ahead_costs_no_later_rows_and_all_rows_are_accounted_for(spark, tmp_path):
+    january, february = datetime(2150, 1, 1), datetime(2150, 2, 1)
+    for times in ([datetime(2250, 1, 1)], [january] * 100 + [february], [february, january, None]):
+        add_file(tmp_path, "labevents", drawn_at(*times))
+        days = closed_days.stream_closed_lab_days(spark, str(tmp_path), f"{tmp_path}/output")
+
+    assert_rows(days, [(date(2150, 1, 1), 100, 0)])
+    stored = KeyedTable(spark, f"{tmp_path}/output/lab_days", closed_days.ALL_DAYS, ["day"]).read()
+    still_open = stored.where("NOT is_closed").select("day", "results")
+    assert_rows(still_open, [(date(2150, 2, 1), 2), (date(2250, 1, 1), 1)])
+    uncounted = spark.read.parquet(f"{tmp_path}/output/uncounted_results")
+    assert_rows(uncounted.select("charttime"), [(january,), (None,)])

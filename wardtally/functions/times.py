@@ -1,7 +1,5 @@
 """Dates and wall-clock times. No expression here depends on the session's time zone."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from wardtally.functions.text import matches
 
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = f"{DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
-_DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
+DAY_MINUTES = 24 * 60
 
 
 def strict_date(text: Column) -> Column:
@@ -33,15 +31,6 @@ def clock_seconds(time: Column) -> Column:
     return days * 86400 + (time - time.cast("date").cast("timestamp_ntz")).cast("bigint")
 
 
-def watermark_time(time: Column) -> Column:
-    """An instant that stands in for a wall-clock time, to the second, in a watermark.
-
-    Watermarks accept only instants, and take anything before 1970 for late. So the time is read as
-    UTC and moved ahead by whole days, which keeps the boundaries of windows in place.
-    """
-    return F.timestamp_seconds(clock_seconds(time) + _DAYS_BEFORE_1970 * 86400)
-
-
 def time_cell(time: Column, width_minutes: int) -> Column:
     """The number of the fixed-width stretch of the time axis that holds a time."""
     return F.floor(clock_seconds(time) / (width_minutes * 60))
@@ -52,6 +41,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def month_number(time: Column) -> Column:
-    """A time's month as one integer, such as 215003."""
-    return F.year(time) * 100 + F.month(time)
+def week_number(time: Column) -> Column:
+    """The number of the seven-day stretch that holds a time."""
+    return time_cell(time, 7 * DAY_MINUTES)

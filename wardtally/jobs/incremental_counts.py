@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wardtally.operators.frames import union_all
 from wardtally.operators.joins import lookup_join
 from wardtally.plans.feeds import DIAGNOSES
-from wardtally.sources.keyed_table import KeyedTable
+from wardtally.sources.keyed_table import KeyedTable, id_ranges
 from wardtally.sources.routed_lines import RoutedLines
 from wardtally.sources.schemas import DIAGNOSIS
-from wardtally.sources.sinks import BatchedTable
-from wardtally.workspace import scratch_folder, side_by_side
+from wardtally.sources.sinks import BatchedTable, PartitionedLog
+from wardtally.workspace import scratch_folder, side_by_side, stage, working_folder
 
 COUNTS = """
     icd_code string, icd_version string, diagnoses bigint, patients bigint,
@@ -27,13 +27,15 @@ def update_diagnosis_counts(
     """Add the diagnosis files that no earlier run loaded to the stored counts per diagnosis.
 
     Distinct patients do not add up across runs, so the job also stores which patients it has
-    counted. Publishing the counts is a run's last step and its commit: whatever a stopped run
-    wrote before that is ignored, and replaced by the next run, which takes the same number.
+    counted, by ranges of their ids, and a run reads only the ranges of its own subjects. Publishing
+    the counts is a run's last step and its commit: whatever a stopped run wrote before that is
+    ignored, and replaced by the next run, which takes the same number.
     """
     output_dir = output_dir or scratch_folder(spark)
     counts = KeyedTable(spark, f"{output_dir}/diagnosis_counts", COUNTS, DIAGNOSIS)
     loaded_files = BatchedTable(spark, f"{output_dir}/loaded_files", "file_name string")
-    counted = BatchedTable(spark, f"{output_dir}/counted_patients", COUNTED_PATIENTS)
+    by_subject = id_ranges(F.col("subject_id").try_cast("bigint"))
+    counted = PartitionedLog(spark, f"{output_dir}/counted_patients", COUNTED_PATIENTS, by_subject)
     dead_letters = BatchedTable(spark, f"{output_dir}/refused_diagnoses", DEAD_LETTERS)
 
     run = counts.version()
@@ -42,21 +44,24 @@ def update_diagnosis_counts(
         return counts.read()
 
     judged = DIAGNOSES.judge(arrived.numbered_lines())
-    routed = RoutedLines.write(judged, f"{scratch_folder(spark)}/{DIAGNOSES.name}")
-    records = routed.valid()
-    new_patients, _ = side_by_side(
-        spark,
-        [
-            lambda: counted.append(_not_yet_counted(records, counted.read(before=run)), run),
-            lambda: dead_letters.append(routed.refused(), run),
-        ],
-    )
-    counts.replace(_added_to(counts.read(), records, new_patients))
+    with working_folder(spark) as work:
+        routed = RoutedLines.write(judged, f"{work}/{DIAGNOSES.name}")
+        records = routed.valid()
+        history = counted.read(counted.partitions_of(records), before=run)
+        new_patients = stage(_not_yet_counted(records, history), work)
+        side_by_side(
+            spark,
+            [
+                lambda: counted.append(new_patients, run),
+                lambda: dead_letters.append(routed.refused(), run),
+            ],
+        )
+        counts.replace(_added_to(counts.read(), records, new_patients))
     return counts.read()
 
 
 def _not_yet_counted(records: DataFrame, counted: DataFrame) -> DataFrame:
-    """Of the growing history, only the part about this run's subjects takes part in the shuffle."""
+    """Of the history, only the part about this run's subjects takes part in the shuffle."""
     subjects = records.select("subject_id").distinct()
     relevant = lookup_join(counted, subjects, ["subject_id"], "left_semi")
     return records.select(*counted.columns).distinct().join(relevant, counted.columns, "left_anti")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardtally.functions.times import minutes, time_cell
+from wardtally.functions.times import minutes, time_cell, week_number
 from wardtally.operators.frames import union_all
 from wardtally.operators.hot_keys import find_hot_keys
 from wardtally.operators.joins import Lookup, lookup_join, many_to_many_join
@@ -18,11 +18,11 @@ from wardtally.workspace import materialize
 FEW_CHANGES = 16
 
 
-def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The least and greatest of a wall-clock time as literals, which filters can push to a scan."""
-    ends = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-    return first, last
+def weeks_near(rows: DataFrame, time: str, minutes_before: int, minutes_after: int) -> set[int]:
+    """The weeks within reach of any row's time. Both reaches together must be under a week."""
+    ends = F.expr(time) - minutes(minutes_before), F.expr(time) + minutes(minutes_after)
+    weeks = rows.select(F.explode(F.array(*map(week_number, ends)))).distinct()
+    return {week for (week,) in weeks.collect()}
 
 
 def as_of_join(

@@ -21,8 +21,11 @@ class KeyedTable:
     which version holds each partition; until then readers see the table as it was. There must be
     one writer at a time.
 
-    ``partition`` is an integer expression of the key with at most some thousands of values. The
-    fewer of them an update touches, the cheaper it is. A small table needs none.
+    ``partition`` is an integer expression of the key. The fewer of its values an update touches,
+    the cheaper it is. A small table needs none.
+
+    The first version and the last two stay readable. A writer removes the folders that it wrote
+    itself once none of these needs them; :meth:`superseded_folders` lists those of earlier runs.
     """
 
     def __init__(
@@ -40,6 +43,7 @@ class KeyedTable:
         self._partition = (F.lit(0) if partition is None else partition).alias("part")
         manifests = [name.partition(".") for name in Location(spark, f"{path}/manifests").names()]
         self._last_seen = max((int(n) for n, _, kind in manifests if kind == "json"), default=0)
+        self._own_versions: set[int] = set()
 
     def version(self) -> int:
         """The number of the latest published version, from 1; 0 before the first."""
@@ -105,6 +109,8 @@ class KeyedTable:
         holders = {p: v for p, v in self._holders(version - 1).items() if p not in parts}
         holders.update(dict.fromkeys(self._written(version), version))
         self._manifest(version).publish_text(json.dumps(holders, sort_keys=True))
+        self._own_versions.add(version)
+        self._retire(version - 2)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions use. They are left for a retention policy to remove."""
@@ -117,6 +123,14 @@ class KeyedTable:
             if holders.get(part) != version
         ]
 
+    def _retire(self, version: int) -> None:
+        if version <= 1:
+            return
+        successors = self._holders(version + 1)
+        for part, holder in self._holders(version).items():
+            if holder > 1 and holder in self._own_versions and successors.get(part) != holder:
+                Location(self._spark, self._folder(holder, part)).remove_own_folder()
+
     def _holders(self, version: int) -> dict[int, int]:
         """For each partition of a version, the version whose folder holds its rows."""
         listed = json.loads(self._manifest(version).read_text()) if version else {}
@@ -133,6 +147,11 @@ class KeyedTable:
         return f"{self._path}/version={version}/part={part}"
 
 
-def id_ranges(column: str, range_bits: int = 22, partitions: int = 1024) -> Column:
-    """A partitioning that keeps ids issued together in one place, however widely ids spread."""
-    return F.pmod(F.xxhash64(F.shiftright(column, range_bits)), F.lit(partitions))
+def id_ranges(ids: Column | str, range_bits: int = 22) -> Column:
+    """A partitioning by ranges of four million ids, so that new ids never land among old ones.
+
+    Ids beyond 42 bits are not issued in sequence; they share about a thousand coarse ranges.
+    """
+    place = F.shiftright(F.coalesce(ids, F.lit(0)), range_bits)
+    coarse = F.shiftright(place, 54 - range_bits) + (1 << 32)
+    return F.when(F.abs(place) < 1 << (42 - range_bits), place).otherwise(coarse)

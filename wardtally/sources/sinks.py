@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,3 +81,48 @@ class BatchedTable:
         with_batch = StructType(list(self._schema)).add("batch", "long")
         rows = read_parquet(self._spark, self._path, with_batch)
         return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
+
+
+class PartitionedLog:
+    """An append-only table from which single partitions are read without listing the others.
+
+    It has a folder per partition, and in it one per numbered batch. ``partition`` is an integer
+    expression. Writing a batch again replaces it, so a replay after a stop adds no row twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._partition = partition.alias("part")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that rows belong to."""
+        return {row.part for row in rows.select(self._partition).distinct().collect()}
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch. They are evaluated twice."""
+        parts = self.partitions_of(rows)
+        # A stopped attempt may have had other rows. Its note tells which folders to empty.
+        note = Location(self._spark, f"{self._path}/_batches/{batch}.json")
+        tried = json.loads(note.read_text() or "[]") if note.exists() else []
+        for part in set(tried) - parts:
+            write_table(self._no_rows(), f"{self._path}/part={part}/batch={batch}")
+        note.write_text(json.dumps(sorted(parts)))
+
+        placed = rows.select(*self._schema.names, self._partition, F.lit(batch).alias("batch"))
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=["part", "batch"])
+
+    def read(self, parts: Collection[int], before: int) -> DataFrame:
+        """The rows that batches numbered below ``before`` left in some partitions."""
+        folders = (f"{self._path}/part={part}" for part in parts)
+        found = [literal_path(path) for path in folders if Location(self._spark, path).exists()]
+        if not found or not before:
+            return self._no_rows()
+        with_batch = StructType(list(self._schema)).add("batch", "long")
+        rows = self._spark.read.schema(with_batch).option("basePath", self._path).parquet(*found)
+        return rows.where(rows["batch"] < before).select(*self._schema.names)
+
+    def _no_rows(self) -> DataFrame:
+        return local_rows(self._spark, [], self._schema)

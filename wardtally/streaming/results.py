@@ -43,12 +43,15 @@ def stream_lab_alerts(
     """Raise an alert for each result over three standard deviations from its test's earlier months.
 
     The baselines are made at the start, from ``history`` or else from the results stored by then.
+    A test's last baseline holds for all months after its history ends.
     """
     job = StreamJob(spark, data_dir, output_dir, pace)
     if history is None:
         history = read_table(spark, data_dir, "labevents")
-    baselines = Lookup(monthly_baselines(history), ["itemid", "month"])
-    alerts = outliers(baselines.join_to(_by_month(job.read("labevents")), "inner")).selectExpr(
+    baselines = Lookup(monthly_baselines(history), ["itemid"])
+    compared = baselines.join_to(_by_month(job.read("labevents")), "inner")
+    in_force = compared.where("month > last_month AND (month <= next_month OR next_month IS NULL)")
+    alerts = outliers(in_force).selectExpr(
         "labevent_id", "subject_id", "itemid", "charttime", "value", "side", "n AS baseline_results"
     )
     path = job.path("lab_alerts")
@@ -57,10 +60,10 @@ def stream_lab_alerts(
 
 
 def monthly_baselines(results: DataFrame) -> DataFrame:
-    """Per test and ``month``: the ``n``, ``mean`` and ``stddev`` of all its results before then.
+    """Per test: the ``n``, ``mean`` and ``stddev`` of all its results up to each ``last_month``.
 
-    The months are those in which the test has results, and the one after the last of them. Monthly
-    moments are accumulated around the first month's mean, which keeps the sums of squares small.
+    ``next_month`` is the test's next with results, if any. Monthly moments are accumulated around
+    the first month's mean, which keeps the sums of squares small.
     """
     months = (
         _by_month(results)
@@ -79,7 +82,8 @@ def monthly_baselines(results: DataFrame) -> DataFrame:
     offset = F.col("centre") - origin
     totals = months.withColumn("origin", F.first("centre").over(so_far)).select(
         "itemid",
-        F.coalesce(F.lead("month").over(so_far), F.add_months("month", 1)).alias("month"),
+        F.col("month").alias("last_month"),
+        F.lead("month").over(so_far).alias("next_month"),
         origin,
         F.sum(size).over(so_far).alias("n"),
         F.sum(size * offset).over(so_far).alias("total"),
@@ -88,7 +92,8 @@ def monthly_baselines(results: DataFrame) -> DataFrame:
     )
     return totals.where(f"varies AND n >= {MIN_BASELINE_RESULTS}").selectExpr(
         "itemid",
-        "month",
+        "last_month",
+        "next_month",
         "n",
         "origin + total / n AS mean",
         "sqrt((squares - total * total / n) / (n - 1)) AS stddev",

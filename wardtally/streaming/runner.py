@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardtally import settings
 from wardtally.operators.frames import in_session
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.tables import stream_table
 from wardtally.workspace import scratch_folder
 
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,8 +53,8 @@ class StreamJob:
     ) -> DataStreamWriter:
         """A writer that hands over each batch with its number, perhaps twice after a stop.
 
-        The batch is moved to the job's own session, whose shuffles are adaptive and as wide as
-        configured, whereas those of the stream's session are sized for its state.
+        The batch is moved to the job's own session, because a stream that keeps state turns
+        adaptive execution off in its own.
         """
         return rows.writeStream.foreachBatch(
             lambda batch, number: take(in_session(self.spark, batch), number)
@@ -87,21 +82,4 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         every = self._pace.every
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _sized_for_state(self.spark):
-            return paced.option("checkpointLocation", self.path(f"progress/{name}")).start()
-
-
-@contextmanager
-def _sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """Lower the number of shuffle partitions for the moment in which a query takes it over.
-
-    A query keeps one state store per partition and commits them all in every batch. State here is
-    only totals per period, for which one store per core is plenty.
-    """
-    with _STARTING:
-        usual = settings.shuffle_partitions(spark)
-        spark.conf.set(settings.SHUFFLE_PARTITIONS, min(usual, settings.cores(spark)))
-        try:
-            yield
-        finally:
-            spark.conf.set(settings.SHUFFLE_PARTITIONS, usual)
+        return paced.option("checkpointLocation", self.path(f"progress/{name}")).start()

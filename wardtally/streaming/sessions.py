@@ -1,31 +1,33 @@
 """Sessions of closely spaced lab draws, kept exact however late results arrive.
 
 Spark's session windows need a watermark, which loses late rows, and hold all sessions of a patient
-in one task. Here the draws and the sessions are tables. A batch reopens, for each patient that it
-mentions, only the sessions from its earliest new draw on.
+in one task. Here sessions are a table by week, and draws are a table by range of specimen ids. A
+batch reads and rewrites only the weeks around its own draws, and reads only the ranges that it
+needs to count specimens once. So its cost does not grow with the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.functions.times import minutes, month_number
-from wardtally.operators.joins import Lookup, lookup_join
-from wardtally.operators.temporal import sessions, time_range
-from wardtally.sources.keyed_table import KeyedTable
-from wardtally.sources.sinks import BatchedTable
+from wardtally.functions.times import DAY_MINUTES, minutes, time_cell, week_number
+from wardtally.operators.frames import union_all
+from wardtally.operators.joins import lookup_join
+from wardtally.operators.temporal import sessions, weeks_near
+from wardtally.sources.keyed_table import KeyedTable, id_ranges
+from wardtally.sources.sinks import PartitionedLog
 from wardtally.streaming.runner import CATCH_UP, Pace, StreamJob
-from wardtally.workspace import materialize
+from wardtally.workspace import stage, working_folder
 
 GAP_MINUTES = 30
 DRAWS = "subject_id bigint, charttime timestamp_ntz, specimen_id bigint, results bigint"
 SESSIONS = """
     subject_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, results bigint,
-    specimens bigint"""
-PATIENT = ["subject_id"]
-SPECIMEN = ["subject_id", "specimen_id"]
+    specimens bigint, specimen_ranges array<bigint>"""
 SESSION = ["subject_id", "session_start"]
+# The few sessions that last over a day, such as a placeholder subject's, have their own partition.
+LONG_SESSIONS = 1 << 32
 
 
 def stream_lab_sessions(
@@ -33,96 +35,115 @@ def stream_lab_sessions(
 ) -> DataFrame:
     """Group each patient's lab results into sessions that end after a pause of over 30 minutes."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    draws = BatchedTable(spark, job.path("lab_draws"), DRAWS)
-    by_month = month_number(F.col("session_start"))
-    table = KeyedTable(spark, job.path("lab_sessions"), SESSIONS, SESSION, by_month)
+    draws = PartitionedLog(spark, job.path("lab_draws"), DRAWS, id_ranges("specimen_id"))
+    table = KeyedTable(spark, job.path("lab_sessions"), SESSIONS, SESSION, _partition())
 
     def take(results: DataFrame, batch: int) -> None:
         # Each batch publishes one version, which tells a replay that its work is already done.
         if table.version() > batch:
             return
-        counted = results.groupBy(*results.columns).agg(F.count("*").alias("results"))
-        new_draws = draws.append(counted, batch)
-        if batch:
-            _revise(table, new_draws, draws.read(before=batch))
-        else:
-            table.seed(_summed(_placed(new_draws)))
+        with working_folder(spark) as work:
+            new = stage(results.groupBy(*results.columns).agg(F.count("*").alias("results")), work)
+            revised = _revised(table, draws, new, batch, work) if batch else ((), _sessions_of(new))
+            draws.append(new, batch)
+            table.replace_partitions(*revised)
 
     timed = job.read("labevents").where("charttime IS NOT NULL")
     job.run(lab_sessions=job.each_batch(timed["subject_id", "charttime", "specimen_id"], take))
-    return table.read()
+    return table.read().drop("specimen_ranges")
 
 
-def _placed(draws: DataFrame) -> DataFrame:
-    return sessions(draws, "subject_id", "charttime", GAP_MINUTES)
+def _partition() -> Column:
+    start = F.col("session_start")
+    is_long = F.col("session_end") > start + minutes(DAY_MINUTES)
+    return F.when(is_long, LONG_SESSIONS).otherwise(week_number(start))
 
 
-def _summed(placed: DataFrame) -> DataFrame:
+def _sessions_of(draws: DataFrame) -> DataFrame:
+    placed = sessions(draws, "subject_id", "charttime", GAP_MINUTES)
     return placed.groupBy(*SESSION).agg(
         (F.max("charttime") + minutes(GAP_MINUTES)).alias("session_end"),
         F.sum("results").alias("results"),
         F.count_distinct("specimen_id").alias("specimens"),
+        F.collect_set(id_ranges("specimen_id")).alias("specimen_ranges"),
     )
 
 
-def _revise(table: KeyedTable, new_draws: DataFrame, old_draws: DataFrame) -> None:
-    """Replace the sessions that new draws may change."""
-    first_new = Lookup(new_draws.groupBy(*PATIENT).agg(F.min("charttime").alias("since")), PATIENT)
-    reopened = materialize(_from_then_on(table.read(), "session_end", first_new))
-    running = reopened.where("session_start < since").selectExpr(
-        "subject_id",
-        "session_start AS began",
-        f"session_end - INTERVAL {GAP_MINUTES} MINUTES AS latest",
-        "results AS results_so_far",
-        "specimens AS specimens_so_far",
-    )
-    patients = first_new.rows.join(running, PATIENT, "left")
-    restarts = Lookup(patients.withColumn("since", F.coalesce("latest", "since")), PATIENT)
-    rebuilt = materialize(_rebuild(restarts, new_draws, old_draws))
+def _revised(
+    table: KeyedTable, draws: PartitionedLog, new: DataFrame, batch: int, work: str
+) -> tuple[set[int], DataFrame]:
+    """The partitions that the new draws change, and all sessions that these then hold."""
+    parts = weeks_near(new, "charttime", DAY_MINUTES, GAP_MINUTES) | {LONG_SESSIONS}
+    stored = table.read(parts=parts)
+    nearby = stored.join(new.select("subject_id").distinct(), "subject_id", "left_semi")
+    spans = stage(_chained(nearby, _sessions_of(new)), work)
+
+    needed = spans.where("NOT is_base").select(F.explode("specimen_ranges")).distinct()
+    old = draws.read({part for (part,) in needed.collect()}, before=batch)
+    rebuilt = _merged(spans, old, new)
 
-    parts = table.partitions_of(reopened.select(SESSION).union(rebuilt.select(SESSION)))
-    untouched = table.read(parts=parts).join(reopened, SESSION, "left_anti")
-    table.replace_partitions(parts, untouched.unionByName(rebuilt))
+    replaced = spans.where("is_stored").select(*SESSION, "session_end")
+    touched = table.partitions_of(replaced.union(_outlines(spans).select(*replaced.columns)))
+    untouched = table.read(parts=touched).join(replaced, SESSION, "left_anti")
+    return touched, untouched.unionByName(rebuilt)
 
 
-def _rebuild(restarts: Lookup, new_draws: DataFrame, old_draws: DataFrame) -> DataFrame:
-    """The patients' sessions from ``since`` on.
+def _chained(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The sessions that overlap in a chain with a new one, each with the chain's ``start``.
 
-    A session that was already running then may be years long, as a placeholder subject's never
-    ends. It is not read again but continued from its ``latest`` draw and its figures so far.
+    A chain's largest stored session ``is_base``. The window holds sessions, never single draws.
     """
-    new = restarts.join_to(new_draws).withColumn("charttime", F.greatest("charttime", "latest"))
-    old = _from_then_on(old_draws, "charttime", restarts)
-    old = old.withColumn("results", F.expr("if(charttime = latest, 0, results)"))
-    draws = materialize(new.unionByName(old))
-
-    continues = "session_start = latest"
-    placed = _placed(lookup_join(draws, _already_counted(draws, old_draws), SPECIMEN))
-    uncounted = F.expr(f"if({continues} AND counted, NULL, specimen_id)")
-    return restarts.join_to(_summed(placed.withColumn("specimen_id", uncounted))).selectExpr(
-        "subject_id",
-        f"if({continues}, began, session_start) AS session_start",
-        "session_end",
-        f"results + if({continues}, results_so_far, 0) AS results",
-        f"specimens + if({continues}, specimens_so_far, 0) AS specimens",
+    spans = union_all(part.withColumn("is_stored", F.lit(part is stored)) for part in (stored, new))
+    so_far = Window.partitionBy("subject_id").orderBy("session_start", "is_stored")
+    reached = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(~(F.col("session_start") <= reached).eqNullSafe(True), F.col("session_start"))
+    spans = spans.withColumn("start", opens).withColumn("start", F.max("start").over(so_far))
+
+    chain = Window.partitionBy("subject_id", "start")
+    largest_first = chain.orderBy(F.desc("is_stored"), F.desc("specimens"), "session_start")
+    roles = {
+        "is_base": F.col("is_stored") & (F.row_number().over(largest_first) == 1),
+        "is_unchanged": F.bool_and("is_stored").over(chain),
+    }
+    return spans.withColumns(roles).where("NOT is_unchanged")
+
+
+def _outlines(spans: DataFrame) -> DataFrame:
+    """One row per chain, with all figures of its session but for the specimens beyond its base."""
+    outlines = spans.groupBy("subject_id", "start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("results").alias("results"),
+        F.expr("sum(if(is_base, specimens, 0)) AS specimens"),
+        F.array_distinct(F.flatten(F.collect_set("specimen_ranges"))).alias("specimen_ranges"),
+        F.expr("max(if(is_base, session_start, NULL)) AS base_start"),
+        F.expr("max(if(is_base, session_end, NULL)) AS base_end"),
     )
+    return outlines.withColumnRenamed("start", "session_start")
 
 
-def _already_counted(draws: DataFrame, old_draws: DataFrame) -> DataFrame:
-    """Those of the draws' specimens that their patient's running session holds."""
-    asked = draws.where("began IS NOT NULL").select(*SPECIMEN, "began", "latest").distinct()
-    # Specimens are numbered as they come, so this bound lets the scan skip most old files.
-    least = asked.agg(F.min("specimen_id")).first()[0]
-    return (
-        lookup_join(old_draws.where(F.col("specimen_id") >= least), asked, SPECIMEN, "inner")
-        .where("charttime BETWEEN began AND latest")
-        .selectExpr(*SPECIMEN, "true AS counted")
-        .distinct()
-    )
-
+def _merged(spans: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each chain as one session. A base may be years long, so its own specimens are not recounted.
 
-def _from_then_on(rows: DataFrame, time: str, since: Lookup) -> DataFrame:
-    """Each patient's rows from their ``since`` on. The common bound lets scans skip old files."""
-    earliest, _ = time_range(since.rows, "since")
-    recent = since.join_to(rows.where(F.col(time) >= earliest), "inner")
-    return recent.where(F.col(time) >= F.col("since"))
+    ``old`` must hold all earlier draws of the specimens that the chains have outside their bases.
+    """
+    outlines = _outlines(spans)
+    first_day, last_day, day = (
+        time_cell(F.col(time), DAY_MINUTES) for time in (
+            "session_start", "session_end", "charttime"
+        )
+    )
+    by_day = outlines.select(*SESSION, "session_end", "base_start", "base_end").withColumn(
+        "day", F.explode(F.sequence(first_day, last_day))
+    )
+    draws = union_all([old.withColumn("is_old", F.lit(True)), new]).withColumn("day", day)
+    further = (
+        lookup_join(draws.where("specimen_id IS NOT NULL"), by_day, ["subject_id", "day"], "inner")
+        .where("charttime BETWEEN session_start AND session_end")
+        .groupBy(*SESSION, "specimen_id")
+        .agg(F.expr("bool_or(is_old AND charttime BETWEEN base_start AND base_end) AS in_base"))
+        .groupBy(*SESSION)
+        .agg(F.expr("count_if(in_base IS NOT TRUE) AS further"))
+    )
+    counted = outlines.join(further, SESSION, "left")
+    counted = counted.withColumn("specimens", F.expr("specimens + nvl(further, 0)"))
+    return counted.drop("base_start", "base_end", "further")

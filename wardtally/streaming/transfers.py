@@ -1,8 +1,8 @@
 """A join of two streams that loses no pair, however late either side arrives.
 
 Such a join has to remember all rows of both sides. Spark's own stream join would hold them in its
-state store, which suits hours of data but not years, so here they are kept as Parquet. A batch
-joins its new rows with those stored rows that are close to them in time.
+state store, which suits hours of data but not years, so here they are kept as Parquet, by week.
+A batch reads only the weeks that its own rows fall in, and of those only its own admissions.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtally.functions.times import minutes
+from wardtally.functions.times import week_number
 from wardtally.operators.frames import union_all
-from wardtally.operators.temporal import join_within, time_range
-from wardtally.sources.sinks import BatchedTable
+from wardtally.operators.joins import lookup_join
+from wardtally.operators.temporal import join_within, weeks_near
+from wardtally.sources.sinks import BatchedTable, PartitionedLog
 from wardtally.streaming.runner import CATCH_UP, Pace, StreamJob
+from wardtally.workspace import stage, working_folder
 
 FOLLOW_UP_MINUTES = 6 * 60
+EVENT_TIME = "coalesce(transfertime, charttime)"
 TRANSFER = ["hadm_id", "transfertime", "curr_service"]
 RESULT = ["hadm_id", "labevent_id", "itemid", "charttime"]
 MATCH = """
@@ -29,11 +32,17 @@ def stream_transfer_lab_join(
 ) -> DataFrame:
     """Pair each service transfer with the admission's lab results of the next six hours."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    seen = BatchedTable(spark, job.path("transfers_and_results"), MATCH)
+    by_week = week_number(F.expr(EVENT_TIME))
+    seen = PartitionedLog(spark, job.path("transfers_and_results"), MATCH, by_week)
     matches = BatchedTable(spark, job.path("results_after_transfer"), MATCH)
 
     def take(arrivals: DataFrame, batch: int) -> None:
-        matches.append(_new_pairs(seen.append(arrivals, batch), seen.read(before=batch)), batch)
+        with working_folder(spark) as work:
+            new = stage(arrivals, work)
+            reach = FOLLOW_UP_MINUTES
+            earlier = seen.read(weeks_near(new, EVENT_TIME, reach, reach) if batch else (), batch)
+            matches.append(_new_pairs(new, earlier), batch)
+            seen.append(new, batch)
 
     both = union_all([_transfers(job.read("services")), _results(job.read("labevents"))])
     job.run(results_after_transfer=job.each_batch(both, take))
@@ -42,11 +51,11 @@ def stream_transfer_lab_join(
 
 def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs with at least one new side. Each is found once, by the batch of its later side."""
-    reach = minutes(FOLLOW_UP_MINUTES)
-    first, last = time_range(new, "coalesce(transfertime, charttime)")
-    old_results = _results(earlier).where(F.col("charttime").between(first, last + reach))
-    old_transfers = _transfers(earlier).where(F.col("transfertime").between(first - reach, last))
-    sides = [(_transfers(new), _results(new).union(old_results)), (old_transfers, _results(new))]
+    old = lookup_join(earlier, new.select("hadm_id").distinct(), ["hadm_id"], "left_semi")
+    sides = [
+        (_transfers(new), _results(new).union(_results(old))),
+        (_transfers(old), _results(new)),
+    ]
     return union_all(
         join_within(transfers, results, ["hadm_id"], "transfertime", "charttime", FOLLOW_UP_MINUTES)
         for transfers, results in sides

@@ -2,7 +2,7 @@
 
 Lab results arrive up to weeks late and must still count. These streams therefore keep every window
 open and revise it, which is affordable because their state grows with the calendar and not with
-the number of rows. :func:`stream_closed_lab_days` makes the other choice and uses a watermark.
+the number of rows. :mod:`closed_days` makes the other choice and uses a watermark.
 """
 
 from __future__ import annotations
@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardtally.functions.numbers import percent
-from wardtally.functions.times import minutes, watermark_time
+from wardtally.functions.times import DAY_MINUTES, minutes
 from wardtally.operators.frames import union_all
 from wardtally.plans.lab_results import lab_value
 from wardtally.sources.keyed_table import KeyedTable
-from wardtally.sources.tables import read_parquet
 from wardtally.streaming.runner import CATCH_UP, Pace, StreamJob
 
-DAY_MINUTES = 24 * 60
 # After a day has ended, its results are on time for an hour and accepted for a day.
 GRACE_MINUTES = 60
 ALLOWED_LATENESS_MINUTES = DAY_MINUTES
-CLOSING_DELAY = "21 days"
 
 
 def stream_lab_daily(
@@ -118,32 +115,6 @@ def stream_activity_union(
     return _maintain(job, "daily_activity", totals)
 
 
-def stream_closed_lab_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Publish each day's lab counts once and for all, when the watermark has passed the day.
-
-    This suits readers that cannot take revisions. A day closes once a specimen drawn three weeks
-    after its end has been seen; its state is then freed, and rows that still come are ignored.
-    """
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    totals = (
-        _timed_results(job)
-        .withColumn("drawn", watermark_time(F.col("charttime")))
-        .withWatermark("drawn", CLOSING_DELAY)
-        .groupBy(F.window("drawn", "1 day"))
-        .agg(
-            F.min(F.col("charttime").cast("date")).alias("day"),
-            F.count("*").alias("results"),
-            F.count("value").alias("numeric_results"),
-        )
-        .drop("window")
-    )
-    path = job.path("closed_lab_days")
-    job.run(closed_lab_days=totals.writeStream.format("parquet").option("path", path))
-    return read_parquet(spark, path, totals.schema)
-
-
 def _timed_results(job: StreamJob) -> DataFrame:
     return job.read("labevents").where("charttime IS NOT NULL").withColumn("value", lab_value())
 
