@@ -20,6 +20,8 @@ SIZE_DEPENDENT = [
     "activity_after_death",
     "age_diagnosis_correlation",
     "burden_box_by_mortality",
+    "csv_record_fields",
+    "delivery_drift",
     "diagnosis_pairs",
     "feature_summary",
     "folder_join_distance",
@@ -30,6 +32,7 @@ SIZE_DEPENDENT = [
     "lab_distribution_drift",
     "lab_letter_values",
     "lab_outliers_by_test",
+    "lab_outlying_results",
     "lab_results_by_service",
     "lab_sigma_clipping",
     "lab_summary_by_unit",
@@ -92,11 +95,12 @@ def test_methods_for_large_data_agree(comparisons_as_if_large, name):
     assert not re.search(UNSCALABLE_STEPS, plan_of(comparisons_as_if_large[name].result()))
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_the_csv_load_lack_a_statement():
     assert set(commands()) - set(STATED) == {
         "approx_distinct_profile",
         "approx_dominant_values",
         "approx_lab_quantiles",
+        "lab_results_load",
         "lab_value_imputation",
         "mortality_risk_model",
         "patient_segments",

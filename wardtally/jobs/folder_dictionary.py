@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardtally.plans import folder
 from wardtally.plans.feeds import DROP_FOLDER
 from wardtally.sources.sinks import write_tables
-from wardtally.sources.text_files import find_deliveries
+from wardtally.sources.text_files import Deliveries, find_deliveries, past_broken_files
 from wardtally.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -26,8 +26,8 @@ def folder_dictionary(
     """
     output_dir = output_dir or scratch_folder(spark)
     datasets = find_deliveries(spark, data_dir, DROP_FOLDER).where(folder.is_dataset())
-    scanned = materialize(folder.scan_columns(datasets.lines()).drop("inferred_type"))
-    described = materialize(folder.dataset_dictionary(scanned, datasets.file_names()))
+    scanned, broken = past_broken_files(datasets, _scan)
+    described = folder.dataset_dictionary(scanned, datasets.file_names(), broken)
     columns = folder.readable_columns(scanned).select("dataset", "position", "column_name")
     written = write_tables(
         spark,
@@ -42,3 +42,7 @@ def folder_dictionary(
     if unreadable := written["unreadable"].count():
         log.warning("%d files are unreadable; see %s/unreadable", unreadable, output_dir)
     return written["dictionary"]
+
+
+def _scan(files: Deliveries) -> DataFrame:
+    return materialize(folder.scan_columns(files.lines()).drop("inferred_type", "data_type"))

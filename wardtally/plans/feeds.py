@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardtally.functions.csv_cells import csv_fields
 from wardtally.functions.numbers import DIGITS, INTEGER, percent, plain_integer
 from wardtally.functions.text import matches, strip
+from wardtally.operators.csv_records import csv_records
 from wardtally.operators.frames import union_all
 from wardtally.operators.validation import LINE_ID, Layout, data_lines, field, rule, validate
 from wardtally.sources.schemas import GENDERS, ICD_VERSIONS, MAX_AGE, MIN_AGE
@@ -94,17 +95,34 @@ FEEDS = (PATIENTS, DIAGNOSES, LOOKUP)
 DROP_FOLDER = "folder_lines"
 
 
+def all_deliveries(spark: SparkSession, folder: str) -> dict[str, Deliveries]:
+    """The files of the three feeds and of the drop folder, by their source."""
+    feeds = {feed.source: feed.deliveries(spark, folder) for feed in FEEDS}
+    return {**feeds, DROP_FOLDER: find_deliveries(spark, folder, DROP_FOLDER)}
+
+
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(
+        files.numbered_lines().withColumn("source", F.lit(source))
+        for source, files in all_deliveries(spark, data_dir).items()
+    )
+
+
 def csv_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the exact fields of every delivered line, to see what a validator sees."""
-    sources = {feed.source: feed.deliveries(spark, data_dir) for feed in FEEDS}
-    sources[DROP_FOLDER] = find_deliveries(spark, data_dir, DROP_FOLDER)
-    lines = union_all(
-        files.numbered_lines().withColumn("source", F.lit(name)) for name, files in sources.items()
-    )
-    split = lines.withColumn("fields", csv_fields(F.col("line")))
+    split = _all_lines(spark, data_dir).withColumn("fields", csv_fields(F.col("line")))
     return split.select("source", *LINE_ID, F.size("fields").alias("field_count"), "fields")
 
 
+def csv_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the exact fields of every delivered record, in which quotes may span several lines."""
+    file = ["source", "file_name"]
+    records = csv_records(_all_lines(spark, data_dir), file)
+    return records.withColumn("fields", csv_fields(F.col("record"))).selectExpr(
+        *file, "first_line", "last_line", "size(fields) AS field_count", "fields", "unclosed"
+    )
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each delivered file's lines as valid or refused, and count the repeated ones.
 

@@ -55,6 +55,24 @@ def lab_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return letter_value_table(distribution.ranked(values, ["label"]))
 
 
+def lab_outlying_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the results of the five most measured tests that lie beyond their last letter values."""
+    results, tests = read_tables(spark, data_dir, "labevents", "d_labitems").values()
+    outermost = F.max_by(F.struct("lower_value", "upper_value"), "level").alias("bounds")
+    # There is one row for each of the five labels.
+    bounds = lab_letter_values(spark, data_dir).groupBy("label").agg(outermost)
+    of_tests = tests.join(F.broadcast(bounds), "label").select("itemid", "label", "bounds.*")
+    return (
+        lookup_join(only_numeric(results), of_tests, ["itemid"], "inner", sizes_from=results)
+        .where("value NOT BETWEEN lower_value AND upper_value")
+        .selectExpr(
+            *("labevent_id", "subject_id", "itemid", "charttime", "label", "value"),
+            "if(value < lower_value, 'low', 'high') AS side",
+            "if(value < lower_value, lower_value, upper_value) AS bound",
+        )
+    )
+
+
 def lab_summary_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each test per reported unit, which exposes tests that mix units."""
     keys = ["itemid", "unit"]
