@@ -21,7 +21,6 @@ from wardtally.jobs.incremental_counts import update_diagnosis_counts
 from wardtally.operators.validation import refused
 from wardtally.plans.feeds import DIAGNOSES
 from wardtally.sources.filesystem import Location
-from wardtally.sources.routed_lines import REPLAY
 
 
 def test_a_line_is_recovered_once_however_often_it_is_replayed(spark, tmp_path):
@@ -29,12 +28,12 @@ def test_a_line_is_recovered_once_however_often_it_is_replayed(spark, tmp_path):
     output = str(tmp_path / "output")
     validation.land(DIAGNOSES, spark, write_files(tmp_path, {"diagnoses_icd.csv": lines}), output)
     for _ in range(2):
-        validation.replay(DIAGNOSES, spark, output)
+        assert validation.dead_letter_replay(spark, f"{tmp_path}/no feed here", output).count() == 3
 
     stored = validation.landed(DIAGNOSES, spark, output)
     assert_rows(stored.valid().drop("file_name"), [(2, "1", "A", "9"), (3, "2", "B", "10")])
     assert_rows(
-        stored.refused(REPLAY).select("line", "error"),
+        spark.read.parquet(f"{output}/validated/diagnoses/outcome=refused").select("line", "error"),
         [(lines[3], "Missing icd_code"), (lines[4], "Invalid subject_id")],
     )
 
@@ -109,11 +108,20 @@ def test_a_delivery_that_comes_late_does_not_undo_a_newer_one(spark, tmp_path):
 
 def test_merging_a_release_again_changes_nothing(spark, awkward_dir, tmp_path):
     report = merges.lookup_release_merge(spark, awkward_dir, str(tmp_path))
-    merged = rows_of(report["icd_code", "icd_version", "long_title"])
+    changes, merged = rows_of(report), rows_of(report["icd_code", "icd_version", "long_title"])
+    assert {"added", "retitled"} <= {status for *_, status in changes}
     dictionary = merges.code_dictionary(spark, str(tmp_path))
     version = dictionary.version()
 
     again = merges.lookup_release_merge(spark, awkward_dir, str(tmp_path))
-    assert_rows(again.select("status").distinct(), [("retired",), ("unchanged",)])
+    assert_rows(again, changes)
     assert dictionary.version() == version
     assert_rows(dictionary.read(), merged)
+
+
+def test_the_next_release_is_compared_with_the_merged_dictionary(spark, tmp_path):
+    for title in ("first", "second"):
+        release = numbered({"release.csv": ["header", f"A,9,{title}"]})
+        inbox = make_folder(tmp_path / title, lookup_lines=release)
+        report = merges.lookup_release_merge(spark, inbox, str(tmp_path))
+    assert_rows(report, [("A", "9", "first", "second", "second", "retitled")])

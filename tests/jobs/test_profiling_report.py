@@ -1,10 +1,14 @@
 """The report job on real text files. All lines are made up, some of them faulty."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.support import Stop, stop_once, text_lines, write_files
 from wardtally.jobs import profiling_report as job
 from wardtally.jobs.profiling_report import profiling_report
+from wardtally.workspace import shared_root
 
 FEEDS = {
     "patients.csv": [
@@ -60,8 +64,10 @@ REPORT = """\
 
 
 def test_the_report_is_written_and_printed_and_bad_lines_are_kept(spark, tmp_path, capsys):
-    output = tmp_path / "output"
+    output, shared = tmp_path / "output", Path(urlparse(shared_root(spark)).path)
+    staged_before = set(shared.iterdir())
     profiling_report(spark, write_files(tmp_path / "inbox", FEEDS), str(output))
+    assert set(shared.iterdir()) <= staged_before
 
     assert (output / "profiling_report.txt").read_text() == capsys.readouterr().out == REPORT
     assert text_lines(output / "dead_letters" / "patients") == [
@@ -93,5 +99,4 @@ def test_a_rerun_after_a_stop_replaces_all_outputs_and_nothing_else(spark, tmp_p
         "mine.txt",
         "profiling_report.txt",
         "report_figures",
-        "report_records",
     }

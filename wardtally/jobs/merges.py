@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import identifier
 from wardtally.functions.times import strict_date
@@ -12,6 +15,7 @@ from wardtally.operators.ranking import greatest_per_key
 from wardtally.operators.validation import LINE_ID, Layout, data_lines, rule, validate
 from wardtally.plans.diagnoses import titles
 from wardtally.plans.feeds import LOOKUP, PATIENTS
+from wardtally.sources.filesystem import Location
 from wardtally.sources.keyed_table import KeyedTable, id_ranges
 from wardtally.sources.routed_lines import RoutedLines
 from wardtally.sources.schemas import DIAGNOSIS, STORED_TABLES
@@ -76,7 +80,7 @@ def lookup_release_merge(
     """Merge a new release into the stored code dictionary and report what it changes.
 
     The dictionary starts from ``d_icd_diagnoses``. Retired codes stay in it, so that old diagnoses
-    keep their names.
+    keep their names. Merging the same release again gives the same report.
     """
     output_dir = output_dir or scratch_folder(spark)
     dictionary = code_dictionary(spark, output_dir)
@@ -84,8 +88,11 @@ def lookup_release_merge(
     routed, _ = side_by_side(
         spark, [lambda: land(LOOKUP, spark, data_dir, output_dir), lambda: dictionary.seed(start)]
     )
-    stored = dictionary.read().selectExpr(*DIAGNOSIS, "long_title AS old_title", "true AS stored")
     release = titles(routed.valid()).withColumnRenamed("title", "new_title")
+    before = _version_before(release, dictionary, f"{output_dir}/last_release.json")
+    stored = dictionary.read(before).selectExpr(
+        *DIAGNOSIS, "long_title AS old_title", "true AS stored"
+    )
     status = """
         CASE WHEN stored IS NULL THEN 'added'
              WHEN new_title IS NULL THEN 'retired'
@@ -95,10 +102,22 @@ def lookup_release_merge(
         *DIAGNOSIS, "old_title", "new_title", "nvl(new_title, old_title) AS long_title", status
     )
     report = write_table(compared, f"{output_dir}/release_changes")
-    dictionary.upsert(report.where("status IN ('added', 'retitled')"))
+    if dictionary.version() == before:
+        dictionary.upsert(report.where("status IN ('added', 'retitled')"))
     return report
 
 
+def _version_before(release: DataFrame, dictionary: KeyedTable, note_path: str) -> int:
+    """The dictionary's version when this release was first seen, which a note remembers."""
+    digest = release.agg(F.bit_xor(F.xxhash64(*release.columns))).first()[0]
+    note = Location(release.sparkSession, note_path)
+    last = json.loads(note.read_text() or "null") if note.exists() else None
+    if last is None or last["digest"] != digest:
+        last = {"digest": digest, "version": dictionary.version()}
+        note.write_text(json.dumps(last))
+    return last["version"]
+
+
 def _storable_patient() -> Layout:
     """The feed's rules, and two more because the table holds ids as numbers and deaths as dates."""
     feed = PATIENTS.layout()

@@ -11,7 +11,6 @@ from wardtally.operators.frames import union_all
 from wardtally.operators.validation import dead_letter_entry, refused, valid
 from wardtally.plans.feeds import FEEDS, Feed
 from wardtally.plans.report import render, report_figures
-from wardtally.sources.routed_lines import RoutedLines
 from wardtally.sources.sinks import write_note, write_table, write_text
 from wardtally.workspace import scratch_folder, side_by_side
 
@@ -23,20 +22,16 @@ def profiling_report(
 ) -> DataFrame:
     """Write the dead letters and the six-section profiling report, and print the report.
 
-    The outputs are ``profiling_report.txt``, the same figures as the table ``report_figures``, the
-    records behind them under ``report_records``, and a folder of text files per feed under
-    ``dead_letters``, which is there even if it is empty. Each line is read and parsed once.
+    The outputs are ``profiling_report.txt``, the same figures as the table ``report_figures``, and
+    a folder of text files per feed under ``dead_letters``, which is there even if it is empty.
+    Valid records are only counted; ``validated_feeds_load`` is the job that stores them.
     """
     output_dir = output_dir or scratch_folder(spark)
-
-    def valid_records(feed: Feed) -> DataFrame:
-        judged = feed.judged(spark, data_dir, numbered=False).drop("file_name")
-        routed = RoutedLines.write(judged, f"{output_dir}/report_records/{feed.name}")
-        _write_entries(routed.refused(), feed, output_dir)
-        return routed.valid()
-
-    records = side_by_side(spark, (partial(valid_records, feed) for feed in FEEDS))
-    figures = write_table(report_figures(*records), f"{output_dir}/report_figures")
+    judged = {feed: feed.judged(spark, data_dir, numbered=False) for feed in FEEDS}
+    count = partial(report_figures, *map(valid, judged.values()))
+    set_aside = (partial(_write_entries, refused(judged[f]), f, output_dir) for f in FEEDS)
+    figures, *_ = side_by_side(spark, [count, *set_aside])
+    write_table(figures.coalesce(1), f"{output_dir}/report_figures")
     text = render(figures.collect())
     write_note(spark, text, f"{output_dir}/{REPORT_FILE}")
     print(text, end="")

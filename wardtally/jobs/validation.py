@@ -73,9 +73,13 @@ def validated_feeds_load(
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the diagnosis feed, then recover the lines that were refused only for their padding."""
+    """Recover the stored dead letters of the diagnosis feed that were refused only for padding.
+
+    The feed itself is read only if it has not been validated into the output folder yet.
+    """
     output_dir = output_dir or scratch_folder(spark)
-    land(DIAGNOSES, spark, data_dir, output_dir)
+    if not landed(DIAGNOSES, spark, output_dir).exists():
+        land(DIAGNOSES, spark, data_dir, output_dir)
     return replay(DIAGNOSES, spark, output_dir)
 
 
@@ -86,6 +90,7 @@ def replay(feed: Feed, spark: SparkSession, output_dir: str) -> DataFrame:
     A replay replaces the one before it, so no line is ever added twice.
     """
     routed = landed(feed, spark, output_dir)
-    routed.write_replay(validate(routed.refused().drop("error"), feed.layout(), repair=strip))
-    first_errors = routed.refused().select(*LINE_ID, F.col("error").alias("first_error"))
+    letters = routed.first_refusals()
+    routed.write_replay(validate(letters.drop("error"), feed.layout(), repair=strip))
+    first_errors = letters.select(*LINE_ID, F.col("error").alias("first_error"))
     return first_errors.join(routed.judged(REPLAY).drop("line"), LINE_ID)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardtally.functions.numbers import or_zero, ratio_to_tenths
-from wardtally.operators.frames import union_all
+from wardtally.operators.frames import local_rows, union_all
 from wardtally.operators.ranking import top_rows
 from wardtally.plans.diagnoses import TOP_COUNT, UNKNOWN_TITLE, most_frequent_first, titles
 from wardtally.sources.schemas import DIAGNOSIS
-from wardtally.workspace import stage
 
 GENDER_SECTION, TOP_SECTION = 2, 4
 WITH_ONE_DECIMAL = ("avg_age", "avg_diagnoses", "mortality_pct")
@@ -57,9 +56,17 @@ def report_figures(patients: DataFrame, diagnoses: DataFrame, lookup: DataFrame)
     """One row per ``section`` and ``item`` with its ``figure``, from the feeds' valid records.
 
     Rows of the top diagnoses also have their ``rank``, code, version and ``title``. Each input is
-    read once.
+    read once, right away, and nothing is written on the way.
     """
-    counts = _count_diagnoses(diagnoses)
+    counts = _count_diagnoses(diagnoses).persist()
+    try:
+        figures = _all_figures(patients, counts, lookup)
+        return local_rows(patients.sparkSession, figures.collect(), figures.schema.toNullable())
+    finally:
+        counts.unpersist()
+
+
+def _all_figures(patients: DataFrame, counts: DataFrame, lookup: DataFrame) -> DataFrame:
     coded, n = F.col("icd_code").isNotNull(), F.col("frequency")
     records = or_zero(F.sum(F.when(coded, n)))
     subjects = or_zero(F.sum(F.when(~coded, F.col("groups"))))
@@ -112,7 +119,7 @@ def _shown(row: Row) -> str:
 
 def _count_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Each diagnosis's ``frequency``, and a row without a code whose ``groups`` counts subjects."""
-    return stage(
+    return (
         diagnoses.groupingSets([DIAGNOSIS, ["subject_id"]], *DIAGNOSIS, "subject_id")
         .agg(F.count("*").alias("records"))
         .groupBy(*DIAGNOSIS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardtally.operators import validation
+from wardtally.sources.filesystem import Location
 from wardtally.sources.tables import read_parquet
 
 DELIVERY, REPLAY = 1, 2
@@ -15,8 +16,8 @@ DELIVERY, REPLAY = 1, 2
 class RoutedLines:
     """Judged lines under ``outcome=valid`` and ``outcome=refused``, by ``attempt``.
 
-    One write fills both outputs, so each line is parsed once and lands in exactly one of them.
-    Only refused lines keep their raw text.
+    One write fills both outputs, so each line is parsed once. It lies in exactly one of them, also
+    after a replay. Only refused lines keep their raw text.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -27,37 +28,54 @@ class RoutedLines:
     @classmethod
     def write(cls, judged: DataFrame, path: str) -> RoutedLines:
         """Store a delivery's judged lines in place of anything that earlier runs stored."""
-        routed = cls(judged.sparkSession, path, judged.schema)
-        routed._store(judged, DELIVERY, "static")
-        return routed
+        _replace(_placed(judged, DELIVERY), path, "outcome", "attempt")
+        return cls(judged.sparkSession, path, judged.schema)
+
+    def exists(self) -> bool:
+        """Whether a delivery has been stored completely."""
+        return Location(self._spark, f"{self._path}/_SUCCESS").exists()
+
+    def first_refusals(self) -> DataFrame:
+        """The dead letters as the delivery left them, from a copy that replays do not change."""
+        path, current = f"{self._path}/_first_refusals/lines", self.refused()
+        if not Location(self._spark, f"{path}/_SUCCESS").exists():
+            _replace(current, path)
+        return read_parquet(self._spark, path, current.schema)
 
     def write_replay(self, judged: DataFrame) -> None:
-        """Store a second judgement of the dead letters in place of any earlier replay."""
-        self._store(judged, REPLAY, "dynamic")
+        """Store a new judgement of the :meth:`first_refusals` in place of any earlier one."""
+        placed = _placed(judged, REPLAY).drop("outcome")
+        recovered = placed.where("error IS NULL").drop("attempt")
+        _replace(recovered, f"{self._path}/outcome=valid/attempt={REPLAY}")
+        _replace(placed.where("error IS NOT NULL"), f"{self._path}/outcome=refused", "attempt")
 
     def judged(self, attempt: int = DELIVERY) -> DataFrame:
-        """The lines of both outputs that one attempt wrote."""
+        """The lines of both outputs that one attempt judged last."""
         return self._read(f"attempt = {attempt}")
 
     def valid(self) -> DataFrame:
         """The valid table, including lines that a replay recovered."""
         return validation.valid(self._read("outcome = 'valid'"))
 
-    def refused(self, attempt: int = DELIVERY) -> DataFrame:
-        """The dead letters that an attempt left."""
-        return validation.refused(self._read(f"outcome = 'refused' AND attempt = {attempt}"))
+    def refused(self) -> DataFrame:
+        """The lines that are still refused, with their latest reason."""
+        return validation.refused(self._read("outcome = 'refused'"))
 
     def _read(self, condition: str) -> DataFrame:
         stored = read_parquet(self._spark, self._path, self._schema)
         return stored.where(condition).drop("outcome", "attempt")
 
-    def _store(self, judged: DataFrame, attempt: int, overwrite_mode: str) -> None:
-        placed = judged.withColumns(
-            {
-                "line": F.expr("if(error IS NULL, NULL, line)"),
-                "outcome": F.expr("if(error IS NULL, 'valid', 'refused')"),
-                "attempt": F.lit(attempt),
-            }
-        )
-        writer = placed.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._path, mode="overwrite", partitionBy=["outcome", "attempt"])
+
+def _placed(judged: DataFrame, attempt: int) -> DataFrame:
+    return judged.withColumns(
+        {
+            "line": F.expr("if(error IS NULL, NULL, line)"),
+            "outcome": F.expr("if(error IS NULL, 'valid', 'refused')"),
+            "attempt": F.lit(attempt),
+        }
+    )
+
+
+def _replace(rows: DataFrame, path: str, *partition_by: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, mode="overwrite")
