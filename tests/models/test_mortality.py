@@ -50,6 +50,16 @@ def test_a_grave_diagnosis_is_learnt_without_a_folds_own_outcomes(spark, tmp_pat
     assert list(inverted.risk[in_fold]) == pytest.approx(list(honest.risk[in_fold]))
 
 
+def test_a_grave_diagnosis_counts_however_many_others_are_more_common(spark, tmp_path):
+    # Each of 300 harmless codes has 40 patients, and the two rare ones 30 each.
+    rare = {s: "GRAVE" if s < 30 else "MILD" for s in range(60)}
+    codes = [(s, str((s + 30 * n) % 300)) for s in range(1200) for n in range(10)]
+    diagnoses = [(s, s, 1, code, "10") for s, code in [*codes, *rare.items()]]
+    patients = [(s, "F", 50, None, None, DIED if s < 30 or s >= 900 else None) for s in range(1200)]
+    risk = risks(spark, make_folder(tmp_path, patients=patients, diagnoses_icd=diagnoses)).risk
+    assert risk[:30].min() > risk[30:60].max() + 0.1
+
+
 @pytest.fixture
 def lonely_dir(tmp_path):
     """Too few patients for most folds to see both outcomes."""

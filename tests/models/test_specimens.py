@@ -85,12 +85,15 @@ def test_two_mixed_tubes_score_highest_and_a_lone_outlier_does_not(spark, tmp_pa
     scores = run(specimen_anomaly_scores, spark, tmp_path, results).set_index("specimen_id")
     assert scores.score.idxmax() == mixed and scores.is_unusual[mixed]
     assert not scores.is_unusual[[sick, mistyped]].any()
-    assert scores.single_outliers[mistyped] == 1 and lone not in scores.index
+    assert scores.single_outliers[mistyped] == 1
+    assert np.isnan(scores.score[lone]) and scores.reason[lone] == "fewer than two numeric values"
     assert scores.is_unusual.mean() < 0.02
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_scores_are_finite_and_one_per_specimen(spark, request, folder):
-    scores = specimen_anomaly_scores(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
-    assert scores.specimen_id.is_unique and np.isfinite(scores.score).all()
-    assert scores.empty == (folder == "empty_dir")
+def test_every_specimen_has_a_finite_score_or_a_reason(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scores = specimen_anomaly_scores(spark, data_dir).toArrow().to_pandas()
+    _, specimens = run_sql(data_dir, "SELECT DISTINCT specimen_id FROM labevents")
+    assert sorted(zip(scores.specimen_id)) == sorted(specimens)
+    assert (np.isfinite(scores.score) == scores.reason.isna()).all()

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.comparison import chance_of_exceeding
 from wardtally.operators.frames import union_all
-from wardtally.plans.diagnoses import most_frequent
 from wardtally.plans.patients import burden_by_subject, plausible_age
 from wardtally.sources.schemas import DIAGNOSIS
 from wardtally.sources.sinks import write_table
@@ -22,8 +22,8 @@ from wardtally.workspace import materialize, scratch_folder, side_by_side
 log = logging.getLogger(__name__)
 
 FOLDS = 5
-# So many diagnoses get a weight of their own. All others count towards the patient's burden.
-WEIGHTED_DIAGNOSES = 200
+# Every diagnosis gets a weight of its own. This is only the most that a sparse vector can hold.
+_EVERY_CODE = 2**31 - 1
 # The ridge penalty as a prior: a weight is expected within about 1 / sqrt(10) of zero.
 PRIOR_PRECISION = 10.0
 
@@ -45,7 +45,8 @@ def mortality_risk_model(
     """Score every patient's risk of death with a model that has not seen their outcome.
 
     Patients fall into five folds by id, and each fold is scored by a logistic regression fitted
-    on the other four. The outputs are the tables ``mortality_risk`` and ``mortality_risk_auc``.
+    on the other four, with a weight for every diagnosis, however rare. The outputs are the tables
+    ``mortality_risk`` and ``mortality_risk_auc``.
     """
     output_dir = output_dir or scratch_folder(spark)
     patients = read_table(spark, data_dir, "patients")
@@ -78,13 +79,12 @@ def _examples(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
         F.max(plausible_age()).alias("age"),
         F.expr("bool_or(trim(gender) IN ('M', 'm')) AS male"),
     )
-    weighted = F.broadcast(most_frequent(diagnoses, WEIGHTED_DIAGNOSES))
     codes = (
-        diagnoses.join(weighted, DIAGNOSIS)
+        diagnoses.dropna(subset=DIAGNOSIS)
         .groupBy("subject_id")
-        .agg(F.collect_set("rank").cast("array<string>").alias("codes"))
+        .agg(F.collect_set(F.concat_ws("/", *DIAGNOSIS)).alias("codes"))
     )
-    joined = (
+    joined = materialize(
         people.join(burden_by_subject(diagnoses), "subject_id", "left")
         .join(codes, "subject_id", "left")
         .withColumn("fold", F.pmod("subject_id", F.lit(FOLDS)).cast("int"))
@@ -94,8 +94,7 @@ def _examples(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
             *(f"{sql} AS {name}" for name, sql in PLAIN_FEATURES.items()),
         )
     )
-    ranks = [str(rank) for rank in range(1, WEIGHTED_DIAGNOSES + 1)]
-    flags = CountVectorizerModel.from_vocabulary(ranks, inputCol="codes", outputCol="coded")
+    flags = CountVectorizer(vocabSize=_EVERY_CODE, inputCol="codes", outputCol="coded").fit(joined)
     assembler = VectorAssembler(inputCols=[*PLAIN_FEATURES, "coded"], outputCol="features")
     return assembler.transform(flags.transform(joined)).select(*SCORED, "features")
 
@@ -106,11 +105,10 @@ def _score_fold(examples: DataFrame, fold: int, others: int, deaths: int) -> Dat
     if deaths in (0, others):
         return held_out.select(*SCORED, F.lit((deaths + 1) / (others + 2)).alias("risk"))
     training = examples.where(F.col("fold") != fold)
-    # Reweighted least squares needs a handful of passes where a gradient method needs a hundred.
-    # It measures its penalty against the total variance of the labels.
-    label_variance = deaths * (others - deaths) / others
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=PRIOR_PRECISION / label_variance, tol=1e-3, predictionCol="risk"
+    regression = LogisticRegression(
+        regParam=PRIOR_PRECISION / others, standardization=False, tol=1e-3
     )
     model = regression.fit(training.selectExpr("features", "double(is_deceased) AS label"))
-    return model.transform(held_out).select(*SCORED, "risk")
+    return model.transform(held_out).select(
+        *SCORED, vector_to_array("probability")[1].alias("risk")
+    )

@@ -66,24 +66,36 @@ def specimen_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``misfit`` is the squared distance of the others from the best-fitting state, in units of each
     test's noise. ``score`` puts it on a standard normal scale, so that specimens with few and many
     ``tests`` compare. A specimen ``is_unusual`` if its score is over 3 without any single outlier,
-    as happens when the results of two tubes are mixed. It takes two usable values to get a row.
+    as happens when the results of two tubes are mixed.
+
+    Every specimen gets a row. ``unscaled`` counts its numeric values whose test is too rare or too
+    constant to have a scale. If it cannot be scored, its score is null and ``reason`` says why.
     """
     cells = _cells(spark, data_dir)
-    models = _for_other_half(_fit(cells)).where("scale IS NOT NULL AND loading != 0")
-    scored = _weigh(Lookup(models, TEST).join_to(cells.where("observed IS NOT NULL"), "inner"))
-    misfit = "sum(z * z / noise) - try_divide(pow(sum(evidence), 2), sum(precision))"
+    models = _for_other_half(_fit(cells)).where("scale IS NOT NULL")
+    scored = _weigh(Lookup(models, TEST).join_to(cells))
+    explained = "nvl(try_divide(pow(sum(evidence), 2), sum(precision)), 0)"
     specimens = scored.groupBy("specimen_id").agg(
         F.expr("count(z) AS tests"),
-        F.expr("count(*) - count(z) AS single_outliers"),
-        F.expr(f"greatest({misfit}, 0) AS misfit"),
+        F.expr("count(observed + scale) - count(z) AS single_outliers"),
+        F.expr("count(observed) - count(observed + scale) AS unscaled"),
+        F.expr(f"if(count(z) = 0, NULL, greatest(sum(z * z / noise) - {explained}, 0)) AS misfit"),
+        # Fitting the state takes one value's worth, unless no test of the specimen follows it.
+        F.expr("count(z) - int(sum(precision) > 0) AS freedom"),
     )
     # The misfit is about chi-squared, whose cube root is about normal (Wilson and Hilferty, 1931).
-    freedom = F.col("tests") - 1
+    freedom = F.expr("if(tests >= 2, freedom, NULL)")
     variance = 2 / (9 * freedom)
+    score = (F.cbrt(F.col("misfit") / freedom) - 1 + variance) / F.sqrt(variance)
+    reason = """
+        CASE WHEN tests + single_outliers + unscaled < 2 THEN 'fewer than two numeric values'
+             WHEN tests + single_outliers < 2 THEN 'its tests have no scale'
+             WHEN tests < 2 THEN 'its values are outliers by themselves' END"""
     return (
-        specimens.where("tests >= 2")
-        .withColumn("score", (F.cbrt(F.col("misfit") / freedom) - 1 + variance) / F.sqrt(variance))
-        .withColumn("is_unusual", (F.col("score") > SIGMAS) & (F.col("single_outliers") == 0))
+        specimens.withColumn("score", score)
+        .withColumn("is_unusual", F.expr(f"(score > {SIGMAS} AND single_outliers = 0) IS TRUE"))
+        .withColumn("reason", F.expr(reason))
+        .drop("freedom")
     )
 
 
