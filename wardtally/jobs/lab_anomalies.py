@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.operators.distribution import describe, ranked
-from wardtally.operators.joins import Lookup
+from wardtally.operators.frames import local_rows
 from wardtally.operators.outliers import outliers
 from wardtally.plans.lab_distributions import letter_value_table, of_most_measured, values_by_label
 from wardtally.plans.lab_outliers import POTASSIUM, measures
@@ -58,9 +58,11 @@ def _pooled(values: DataFrame) -> DataFrame:
 
 
 def _summarise(places: DataFrame) -> DataFrame:
-    summary = Lookup(describe(places, POOL), POOL)
-    found = outliers(summary.join_to(places.select(*POOL, "value", "weight"), "inner"))
+    # There are six pools at most.
+    described = describe(places, POOL)
+    summary = local_rows(places.sparkSession, described.collect(), described.schema)
+    found = outliers(places.select(*POOL, "value", "weight").join(F.broadcast(summary), POOL))
     counts = found.groupBy(*POOL).agg(F.sum("weight").alias("found"))
-    return summary.rows.join(counts, POOL, "left").selectExpr(
+    return summary.join(F.broadcast(counts), POOL, "left").selectExpr(
         *POOL, "n AS results", "mean", "stddev", "median", "nvl(found, 0) AS outliers"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtally.operators import integrity, profiling
 from wardtally.operators.frames import union_all
 from wardtally.plans import patients
-from wardtally.plans.diagnoses import top_diagnoses_of_deceased
+from wardtally.plans.diagnoses import rank_titles_of_deceased
 from wardtally.plans.profiles import PREVIEW_ROWS, STUDY_TABLES
 from wardtally.plans.quality import patient_faults
 from wardtally.sources.sinks import write_table, write_tables
@@ -29,6 +29,8 @@ def patient_study_job(
     features = write_table(
         patients.patient_features(spark, data_dir), f"{output_dir}/patient_features"
     )
+    _, diagnoses, dictionary = tables.values()
+    ages = patients.count_ages(features)
     written = write_tables(
         spark,
         output_dir,
@@ -41,10 +43,12 @@ def patient_study_job(
             "table_preview": partial(profiling.first_rows, tables, PREVIEW_ROWS),
             "column_info": partial(profiling.column_info, tables),
             "null_patterns": partial(profiling.missing_patterns, {"patients": tables["patients"]}),
-            "top_diagnoses_of_deceased": partial(top_diagnoses_of_deceased, spark, data_dir),
-            "age_histogram": partial(patients.age_histogram, spark, data_dir),
-            "age_density_curve": partial(patients.age_density_curve, spark, data_dir),
-            "deaths_by_month": partial(patients.deaths_by_month, spark, data_dir),
+            "top_diagnoses_of_deceased": partial(
+                rank_titles_of_deceased, features, diagnoses, dictionary
+            ),
+            "age_histogram": partial(patients.bin_ages, ages),
+            "age_density_curve": partial(patients.smooth_ages, ages),
+            "deaths_by_month": partial(patients.count_deaths, features),
         },
     )
     return written["quality_checks"].union(written["feature_means"])

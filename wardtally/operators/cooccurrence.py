@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ENTRIES = 1 << 20
 STEP_PRODUCTS = 1 << 21
-# With more wide baskets than this, none stands out, and they spread over tasks like any others.
+# So many wide baskets at most are searched instead of multiplied.
 MAX_SET_ASIDE = 100
 
 # Each kind of total with its type, and its value for a single basket with the entries a and b.
@@ -117,11 +117,17 @@ def _partial_totals(
 
     A few very wide baskets, such as a placeholder's, are not multiplied out. They are too few to
     make a pair frequent on their own, so they are only searched for pairs that come close without.
+    Any further wide ones are multiplied in strips, which are dealt out over tasks.
     """
-    size = F.size("entries")
-    widest, set_aside = _widest_to_multiply(baskets, min_shared)
+    spark, size = baskets.sparkSession, F.size("entries")
+    ordinary = math.isqrt(2 * settings.hot_group_rows(spark))
+    widest, set_aside = _widest_to_multiply(baskets, ordinary, min_shared)
     schema = ", ".join(["item_a bigint", "item_b bigint", *totals])
-    partial = baskets.where(size.between(2, widest)).select("entries").mapInArrow(multiply, schema)
+    whole = baskets.where(size.between(2, ordinary)).select("entries")
+    partial = whole.mapInArrow(multiply, schema)
+    if widest > ordinary:
+        strips = _strips(baskets.where(size.between(ordinary + 1, widest)), ordinary)
+        partial = partial.union(strips.mapInArrow(multiply, schema))
     if not set_aside:
         return partial
 
@@ -133,9 +139,19 @@ def _partial_totals(
     return partial.union(found.selectExpr("item_a", "item_b", *totals.values()))
 
 
-def _widest_to_multiply(baskets: DataFrame, min_shared: int) -> tuple[int, int]:
+def _strips(wide: DataFrame, height: int) -> DataFrame:
+    """Tails of each basket, in which only the first so many entries ``lead`` pairs with others."""
+    tails = wide.selectExpr(
+        "entries", f"explode(sequence(1, size(entries) - 1, {height})) AS first"
+    )
+    tail = F.slice("entries", "first", F.size("entries"))
+    strip = F.transform(tail, lambda entry, place: entry.withField("lead", place < height))
+    tasks = settings.shuffle_partitions(wide.sparkSession)
+    return tails.select(strip.alias("entries")).repartition(tasks)
+
+
+def _widest_to_multiply(baskets: DataFrame, widest: int, min_shared: int) -> tuple[int, int]:
     """A number of entries, and how many baskets have more, which is less than ``min_shared``."""
-    widest = math.isqrt(2 * settings.hot_group_rows(baskets.sparkSession))
     most = min(min_shared - 1, MAX_SET_ASIDE)
     wide = baskets.select(F.size("entries").alias("size")).where(F.col("size") > widest)
     sizes = [row.size for row in wide.orderBy(F.desc("size")).take(most + 1)]
@@ -193,6 +209,8 @@ def _multiply(block: pa.ListArray) -> Iterator[tuple[dict, np.ndarray, np.ndarra
     catalogue, codes = np.unique(block.flatten().field("item").to_numpy(), return_inverse=True)
     sizes = block.value_lengths().to_numpy()
     later_in_basket = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
+    if block.type.value_type.get_field_index("lead") >= 0:
+        later_in_basket *= block.flatten().field("lead").to_numpy(zero_copy_only=False)
     by_item = np.argsort(codes, kind="stable")
     by_item = by_item[later_in_basket[by_item] > 0]
     step_of = np.cumsum(later_in_basket[by_item]) // STEP_PRODUCTS

@@ -11,7 +11,7 @@ from wardtally.operators.joins import Lookup, lookup_join
 from wardtally.operators.ranking import top_rows, top_rows_per_group
 from wardtally.plans.patients import GROUP, demographic_group
 from wardtally.sources.schemas import DIAGNOSIS
-from wardtally.sources.tables import read_table
+from wardtally.sources.tables import read_table, read_tables
 from wardtally.workspace import materialize
 
 TOP_COUNT = 10
@@ -64,16 +64,22 @@ def top_diagnoses_of_deceased(spark: SparkSession, data_dir: str) -> DataFrame:
     A diagnosis counts once for each dictionary row that names it, as in a plain join. Both sides
     are counted first and the counts multiplied, so that join is never made.
     """
-    deceased = read_table(spark, data_dir, "patients").where("dod IS NOT NULL").select("subject_id")
-    diagnoses = _coded_diagnoses(spark, data_dir)
+    tables = read_tables(spark, data_dir, "patients", "diagnoses_icd", "d_icd_diagnoses")
+    return rank_titles_of_deceased(*tables.values())
+
+
+def rank_titles_of_deceased(
+    patients: DataFrame, diagnoses: DataFrame, dictionary: DataFrame
+) -> DataFrame:
+    """:func:`top_diagnoses_of_deceased` of given tables."""
+    deceased = patients.where("dod IS NOT NULL").select("subject_id")
     recorded = (
-        lookup_join(diagnoses, deceased.distinct(), ["subject_id"], "left_semi")
+        lookup_join(_coded(diagnoses), deceased.distinct(), ["subject_id"], "left_semi")
         .groupBy(*DIAGNOSIS)
         .agg(F.count("*").alias("records"))
     )
     listed = (
-        read_table(spark, data_dir, "d_icd_diagnoses")
-        .where("long_title IS NOT NULL")
+        dictionary.where("long_title IS NOT NULL")
         .groupBy(*DIAGNOSIS, "long_title")
         .agg(F.count("*").alias("listings"))
     )

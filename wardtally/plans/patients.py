@@ -129,21 +129,41 @@ def age_diagnosis_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients in fifteen age bins of equal width, and give their mean age."""
-    bins = distribution.histogram(_ages(spark, data_dir), AGE_BINS)
+    return bin_ages(count_ages(read_table(spark, data_dir, "patients")))
+
+
+def count_ages(patients: DataFrame) -> DataFrame:
+    """The number of patient rows of each age, from which the histogram and the curve are made."""
+    return distribution.weighted_values(patients, [], "anchor_age")
+
+
+def bin_ages(ages: DataFrame) -> DataFrame:
+    """:func:`age_histogram` of the result of :func:`count_ages`."""
+    bins = distribution.histogram(ages, AGE_BINS)
     return bins.withColumnsRenamed({"n": "patients", "mean": "mean_age"})
 
 
 def age_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the smooth curve to draw over the age histogram."""
-    curve = distribution.density_curve(_ages(spark, data_dir), CURVE_POINTS, AGE_BINS)
+    return smooth_ages(count_ages(read_table(spark, data_dir, "patients")))
+
+
+def smooth_ages(ages: DataFrame) -> DataFrame:
+    """:func:`age_density_curve` of the result of :func:`count_ages`."""
+    curve = distribution.density_curve(ages, CURVE_POINTS, AGE_BINS)
     return curve.withColumnRenamed("value", "age")
 
 
 def deaths_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count deaths by month of the year, with a row for each month even if nobody died."""
+    return count_deaths(read_table(spark, data_dir, "patients"))
+
+
+def count_deaths(patients: DataFrame) -> DataFrame:
+    """:func:`deaths_by_month` of given patient rows."""
+    spark = patients.sparkSession
     deaths = (
-        read_table(spark, data_dir, "patients")
-        .where("dod IS NOT NULL")
+        patients.where("dod IS NOT NULL")
         .groupBy(F.month("dod").alias("month"))
         .agg(F.count("*").alias("deaths"))
     )
@@ -179,10 +199,6 @@ def _burdens(features: DataFrame) -> DataFrame:
     return features.unpivot(["subject_id", "is_deceased"], BURDENS, "measure", "value")
 
 
-def _ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution.weighted_values(read_table(spark, data_dir, "patients"), [], "anchor_age")
-
-
 def _in_cohorts(rows: DataFrame) -> DataFrame:
     """Each row twice: among all patients, and among the living or the deceased."""
     cohorts = F.expr("array('all', if(is_deceased, 'deceased', 'alive'))")
