@@ -100,7 +100,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every match, from word ``start`` up to ``end``, once for a row and its ``repeats``."""
     # The Kelvin sign is the one other character that lower-casing would turn into one of a to z.
-    lowered = F.lower(F.replace("text", F.lit("K"), F.lit("�")))
+    lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("\N{DEGREE SIGN}")))
     words = F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
     rows = with_costly_column(ids_and_texts(docs).select("*", row_hash()), "words", words)
     rows = with_costly_column(rows, "gated", _rules_behind_keywords(F.col("words"), rules))
@@ -124,14 +124,9 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     distinct = strided.groupBy(*strided.columns).agg(F.count("*").alias("repeats"))
     in_turn = Window.partitionBy(*_DOCUMENT, "rule").orderBy("place")
     end = F.sum(F.expr("skipped + length")).over(in_turn)
-    details = _literal(
-        [
-            rule._asdict() for rule in rules
-        ], "array<struct<label string, priority int, is_base boolean>>"
-    )
-    placed = distinct.repartition(*_DOCUMENT).withColumns(
-        {"end": end, "of": F.get(details, "rule")}
-    )
+    detail = "struct<label string, priority int, is_base boolean>"
+    of_rule = F.get(_literal([rule._asdict() for rule in rules], f"array<{detail}>"), "rule")
+    placed = distinct.repartition(*_DOCUMENT).withColumns({"end": end, "of": of_rule})
     return placed.selectExpr(
         *_DOCUMENT, "repeats", "n_words", "rule", "end - length AS start", "end", "of.*"
     )
