@@ -65,7 +65,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_folder(spark) as folder:
         for _, apply in filters:
             docs = stage(apply(spark, docs, data_dir), folder)
-        return stage(pack(spark, docs, data_dir))
+        # Packing stores its own result, which therefore outlives this folder.
+        return pack(spark, docs, data_dir)
 
 
 def main() -> None:
