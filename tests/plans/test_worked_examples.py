@@ -216,7 +216,7 @@ def test_results_on_a_bound_are_not_outlying(run):
 def test_a_delivery_is_compared_only_with_earlier_ones_of_its_kind(run):
     files = {
         "a1.csv": ["x", "1", "NA", "1", "2"],
-        "a2.csv": ['﻿"x"', "2", "2.5,ignored"],
+        "a2.csv": ['\ufeff"x"', "2", "2.5,ignored"],
         "a3.csv": ["x", ""],
         "b.csv": ["y", "2"],
         "headless.csv": ["", "2"],
