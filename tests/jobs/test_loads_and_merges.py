@@ -89,6 +89,7 @@ def test_an_upsert_that_is_stopped_and_repeated_gives_the_same_table(
     for _ in range(2):
         merged = merges.patient_upsert(spark, awkward_dir, str(tmp_path))
         assert_as_stated(merged, "patient_upsert", awkward_dir)
+    assert merges.patient_table(spark, str(tmp_path)).version() == 2
 
 
 def test_a_delivery_that_comes_late_does_not_undo_a_newer_one(spark, tmp_path):

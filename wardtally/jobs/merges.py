@@ -62,7 +62,7 @@ def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
             lambda: table.seed(union_all([start, table.read(version=0)])),
         ],
     )
-    table.upsert(routed.valid(), newest_by=LINE_ID)
+    table.upsert(_newer_than_stored(routed.valid(), table))
 
     before = table.read(version=1).selectExpr("subject_id", "struct(gender, age, dod) AS before")
     action = """
@@ -107,6 +107,15 @@ def lookup_release_merge(
     return report
 
 
+def _newer_than_stored(lines: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each subject's latest line unless it is merged already, so old deliveries rewrite nothing."""
+    latest = greatest_per_key(lines, ["subject_id"], LINE_ID)
+    stored = table.read(parts=table.partitions_of(lines))
+    merged = stored.select("subject_id", F.struct(*LINE_ID).alias("merged"))
+    is_newer = F.col("merged").isNull() | (F.struct(*LINE_ID) > F.col("merged"))
+    return latest.join(merged, "subject_id", "left").where(is_newer)
+
+
 def _version_before(release: DataFrame, dictionary: KeyedTable, note_path: str) -> int:
     """The dictionary's version when this release was first seen, which a note remembers."""
     digest = release.agg(F.bit_xor(F.xxhash64(*release.columns))).first()[0]
