@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +14,23 @@ from wardtally import jobs, models, plans, streaming
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions whose parameters start with ``(spark, data_dir)``."""
+    """The commands on hospital records."""
     found = {}
     for package in (jobs, plans, models, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                if not name.startswith("_") and _is_command(member, listed.name):
-                    found[name] = member
+            found.update(commands_in(importlib.import_module(listed.name)))
     return found
 
 
+def commands_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions whose parameters start with ``(spark, data_dir)``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_command(member, module.__name__)
+    }
+
+
 def _is_command(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module:
         return False

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from wardtally.catalog import commands
 from wardtally.session import build_session
@@ -13,9 +13,11 @@ from wardtally.sources.sinks import write_table
 from wardtally.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the command that the arguments name, by default one of those on hospital records."""
+    options = _parser(offered or commands()).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardtally").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
@@ -32,12 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show or 20, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardtally", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, run in commands().items():
+    for name, run in offered.items():
         about = inspect.getdoc(run)
-        command = choices.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = choices.add_parser(name, help=summary, description=about)
         command.set_defaults(run=run)
         command.add_argument("--input", required=True, help="the folder of records")
         command.add_argument(
