@@ -89,13 +89,10 @@ def _publish(judged: DataFrame, name: str, output_dir: str) -> DataFrame:
     firsts = judged.drop("copies")
     clean = firsts.where(F.col("outcome") == CLEAN).drop("outcome")
     others = firsts.where(F.col("outcome") != CLEAN).unionByName(_further_copies(judged))
-    written = [
-        write_table(clean, f"{output_dir}/clean/{name}.parquet").withColumn(
-            "outcome", F.lit(CLEAN)
-        ),
-        write_table(others, f"{output_dir}/quarantine/{name}.parquet"),
-    ]
-    return union_all(written).select(F.lit(name).alias("table_name"), "outcome", "subject_id")
+    clean = write_table(clean, f"{output_dir}/clean/{name}.parquet")
+    others = write_table(others, f"{output_dir}/quarantine/{name}.parquet")
+    written = others.unionByName(clean.withColumn("outcome", F.lit(CLEAN)))
+    return written.select(F.lit(name).alias("table_name"), "outcome", "subject_id")
 
 
 def _further_copies(judged: DataFrame) -> DataFrame:

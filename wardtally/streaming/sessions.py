@@ -127,15 +127,9 @@ def _merged(spans: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     ``old`` must hold all earlier draws of the specimens that the chains have outside their bases.
     """
     outlines = _outlines(spans)
-    first_day, last_day, day = (
-        time_cell(F.col(time), DAY_MINUTES) for time in (
-            "session_start", "session_end", "charttime"
-        )
-    )
-    by_day = outlines.select(*SESSION, "session_end", "base_start", "base_end").withColumn(
-        "day", F.explode(F.sequence(first_day, last_day))
-    )
-    draws = union_all([old.withColumn("is_old", F.lit(True)), new]).withColumn("day", day)
+    days = F.explode(F.sequence(_day("session_start"), _day("session_end"))).alias("day")
+    by_day = outlines.select(*SESSION, "session_end", "base_start", "base_end", days)
+    draws = union_all([old.withColumn("is_old", F.lit(True)), new]).select("*", _day("charttime"))
     further = (
         lookup_join(draws.where("specimen_id IS NOT NULL"), by_day, ["subject_id", "day"], "inner")
         .where("charttime BETWEEN session_start AND session_end")
@@ -147,3 +141,7 @@ def _merged(spans: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     counted = outlines.join(further, SESSION, "left")
     counted = counted.withColumn("specimens", F.expr("specimens + nvl(further, 0)"))
     return counted.drop("base_start", "base_end", "further")
+
+
+def _day(time: str) -> Column:
+    return time_cell(F.col(time), DAY_MINUTES).alias("day")
