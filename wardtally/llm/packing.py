@@ -20,7 +20,7 @@ from wardtally.llm.tokenization import ID_TYPE, broadcast_encoder
 from wardtally.workspace import scratch_folder
 
 # One task merges the leftovers of so many partitions.
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 _WINDOWS_PER_BATCH = 1024
 # A sequence's id is the number of the task that emitted it, followed by a counter of so many bits.
 _COUNTER_BITS = 32
@@ -143,7 +143,7 @@ def pack_documents(
     Each partition is packed by itself as it streams by: a piece goes into the open window that it
     fits best, and if it fits none, the fullest is emitted. Only the windows still open at the end
     are shuffled, to be merged with those of other partitions. So no text moves, memory is fixed,
-    and at most one sequence per 64 partitions has more padding than the slack.
+    and at most one sequence per eight partitions has more padding than the slack.
 
     A row is a sequence: its unique ``sequence_id``, ``n_tokens``, ``padding``, the padded ``ids``
     as little-endian unsigned 32-bit integers, and its ``pieces``, whose ``doc_ids`` are also listed
