@@ -5,6 +5,7 @@ import hashlib
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_as_stated, assert_rows, rows_of, session_settings
 from wardtally.llm import exact_dedup
+from wardtally.llm.batches import map_to_table
 from wardtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from wardtally.llm.queries import exact_duplicate_groups
 
@@ -41,8 +42,13 @@ def test_odd_rows(spark):
 def test_a_huge_group_is_spread_over_slices_and_put_together_again(spark, monkeypatch):
     hot = [(n, "the same") for n in range(10, 1010)] + [(10, "the same")] * 1000
     others = [(2000 + n, f"text {n // 2}") for n in range(400)]
-    staged, stage = [], exact_dedup.stage
-    monkeypatch.setattr(exact_dedup, "stage", lambda rows: staged.append(stage(rows)) or staged[0])
+    staged = []
+
+    def keeping(*arguments):
+        staged.append(map_to_table(*arguments))
+        return staged[0]
+
+    monkeypatch.setattr(exact_dedup, "map_to_table", keeping)
     with session_settings(
         spark,
         {

@@ -59,14 +59,15 @@ def test_hashed_shingles_behave_like_the_words(texts):
     assert len(hashed[0] & hashed[1]) == len(plain[0] & plain[1])
 
 
-def test_signatures_agree_like_independent_draws(spark):
+def test_signatures_agree_like_independent_draws(spark, tmp_path):
     # Each pair has 60 of its 80 shingles in common.
     rows = [
         (2 * n + k, numbered_words(f"p{n}w", 10 * k, 74 + 10 * k))
         for n in range(300)
         for k in (0, 1)
     ]
-    sketches = MinHash().sketch(documents(spark, rows).select("*", row_hash())).toArrow()
+    texts = documents(spark, rows).select("*", row_hash())
+    sketches = MinHash().sketch(texts, f"{tmp_path}/sketches").toArrow()
     signatures = np.array(sketches.sort_by("doc_id")["signature"].to_pylist())
     agreements = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert agreements.mean() == pytest.approx(96, abs=1)

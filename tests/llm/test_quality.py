@@ -12,7 +12,6 @@ from wardtally.llm.corpus import read_documents, read_labels
 from wardtally.llm.logistic import fit_classifier, probability
 from wardtally.llm.quality import CoTraining, co_train, drop_low_quality, score_quality
 from wardtally.llm.quality_views import describe_documents
-from wardtally.workspace import stage
 
 LABELS = "doc_id bigint, quality int"
 
@@ -33,17 +32,18 @@ def test_probabilities_are_calibrated_on_unseen_rows():
         assert scores[band].mean() == pytest.approx(truth[band].mean(), abs=0.06)
 
 
-def test_one_view_teaches_the_other_a_kind_of_junk_without_labels(spark):
+def test_one_view_teaches_the_other_a_kind_of_junk_without_labels(spark, tmp_path):
     rows = [(n, prose(n, 60), "press") for n in range(300)]
     rows += [(n, prose(n, 60).swapcase(), "spam") for n in range(300, 500)]
-    # Only its source gives this kind away at first, and the last fifty hide behind a good source.
+    # Only its source gives this kind away. The last fifty come after training, from a good source.
     scrambled = {n: codecs.encode(prose(n, 60), "rot13") for n in range(500, 750)}
     rows += [(n, text, "spam" if n < 700 else "press") for n, text in scrambled.items()]
     labels = frame_of(spark, [(n, int(n < 300)) for n in range(100, 500)], LABELS)
-    described = stage(describe_documents(documents(spark, rows), ["source"]))
+    described = describe_documents(documents(spark, rows), ["source"], f"{tmp_path}/views")
 
     def hidden_junk_caught(rounds):
-        model = co_train(described, labels, CoTraining(rounds=rounds, confidence=0.7))
+        training = CoTraining(rounds=rounds, confidence=0.7)
+        model = co_train(described.where("doc_id < 700"), labels, training)
         scores = model.scores(described)
         assert scores.where("doc_id < 100 AND content_score < 0.5").isEmpty()
         return scores.where("doc_id >= 700 AND content_score < 0.5").count()

@@ -1,13 +1,43 @@
-"""Working on Arrow batches of text inside a task, in pieces of bounded size."""
+"""Working on Arrow batches of text inside tasks, in pieces of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from wardtally.operators.frames import in_session
+from wardtally.session import session_like
+from wardtally.sources.tables import read_parquet
+
+# Spark's own limit is 64 MB, and both the JVM and the worker hold a batch several times over.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_to_table(
+    rows: DataFrame, kernel: Kernel, schema: pa.Schema, path: str, **options: str
+) -> DataFrame:
+    """Run a kernel over rows of text in small batches, store its result and read that back.
+
+    The options are the Parquet writer's. The caller's session is left as it is.
+    """
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        # The worker lives on for later jobs, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
+
+    spark, columns = rows.sparkSession, from_arrow_schema(schema)
+    rows = in_session(session_like(spark, _SMALL_BATCHES), rows)
+    rows.mapInArrow(run_and_release, columns).write.options(**options).parquet(path)
+    return read_parquet(spark, path, columns)
 
 
 def in_pieces(

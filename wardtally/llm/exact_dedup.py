@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardtally.llm.batches import map_to_table
 from wardtally.llm.corpus import ids_and_texts, row_hash, take_copies
-from wardtally.workspace import stage
+from wardtally.workspace import scratch_folder
 
 # A splitter holds so many bytes of a text. The text's digest stands in for the others, so that the
 # sample is small and texts with a long common beginning can still be told apart.
@@ -53,7 +53,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     group is kept, also if the smallest id is repeated. A null id is kept only if the group has no
     other. No documents give no rows, and other columns are ignored.
     """
-    rows = stage(_in_content_order(docs).mapInArrow(_mark_runs, from_arrow_schema(_SORTED_ROWS)))
+    path = f"{scratch_folder(docs.sparkSession)}/sorted"
+    rows = map_to_table(_in_content_order(docs), _mark_runs, _SORTED_ROWS, path)
     runs = rows.groupBy("slice", "run").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )

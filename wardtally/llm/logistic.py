@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _CALIBRATION_RIDGE = 1e-3
 _TOLERANCE = 1e-3
+# Products are taken over so many rows at a time, so that the sample is never copied whole.
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,10 @@ def fit_classifier(
     weights, hessian = _newton(features, labels, ridge, start.weights if start else None)
 
     rows, labels = features[:trusted], labels[:trusted]
-    margins = (rows @ weights.astype(rows.dtype)).astype(np.float64)
+    margins = _margins(rows, weights)
     fitted = probability(margins)
-    leverage = np.einsum("ij,ij->i", rows @ np.linalg.inv(hessian).astype(rows.dtype), rows)
+    inverse = np.linalg.inv(hessian).astype(np.float32)
+    leverage = np.concatenate([(block @ inverse * block).sum(axis=1) for block in _blocks(rows)])
     damping = np.maximum(1 - fitted * (1 - fitted) * leverage, _TOLERANCE)
     left_out = margins + (fitted - labels) * leverage / damping
 
@@ -70,24 +74,33 @@ def fit_combination(evidence: np.ndarray, labels: np.ndarray) -> Classifier:
     return Classifier(weights[:-1], 1.0, weights[-1])
 
 
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        yield rows[first : first + _ROWS_AT_ONCE].astype(np.float32)
+
+
+def _margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    parts = [block @ weights.astype(np.float32) for block in _blocks(features)]
+    return np.concatenate(parts, dtype=np.float64)
+
+
 def _newton(
     features: np.ndarray, targets: np.ndarray, ridge: float, start: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights with the least penalised log loss, and the Hessian there."""
 
-    def margins_of(weights: np.ndarray) -> np.ndarray:
-        return (features @ weights.astype(features.dtype)).astype(np.float64)
-
     def loss_of(weights: np.ndarray) -> float:
-        margins = margins_of(weights)
+        margins = _margins(features, weights)
         return np.sum(np.logaddexp(0, margins) - targets * margins) + ridge / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1]) if start is None else start
     while True:
-        loss, fitted = loss_of(weights), probability(margins_of(weights))
-        gradient = (fitted - targets).astype(features.dtype) @ features + ridge * weights
-        scaled = features * np.sqrt(fitted * (1 - fitted)).astype(features.dtype)[:, None]
-        hessian = scaled.T @ scaled + ridge * np.eye(len(weights))
+        loss, gradient, hessian = loss_of(weights), ridge * weights, ridge * np.eye(len(weights))
+        for block, wanted in zip(_blocks(features), _blocks(targets)):
+            fitted = probability(block @ weights.astype(np.float32))
+            scaled = block * np.sqrt(fitted * (1 - fitted))[:, None]
+            gradient += (fitted - wanted) @ block
+            hessian += scaled.T @ scaled
         step = np.linalg.solve(hessian, gradient)
         while gradient @ step > _TOLERANCE and loss_of(weights - step) > loss - gradient @ step / 4:
             step /= 2

@@ -13,9 +13,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardtally.llm.batches import as_lists, bounds_of, in_pieces, run_starts, word_hashes
+from wardtally.llm.batches import (
+    as_lists,
+    bounds_of,
+    in_pieces,
+    map_to_table,
+    run_starts,
+    word_hashes,
+)
 
 _PIECE_BYTES = 2 << 20
 _SHINGLES_AT_ONCE = 512
@@ -73,8 +79,8 @@ class MinHash:
         )
         return F.expr(f"array({', '.join(bands)})")
 
-    def sketch(self, rows: DataFrame, with_shingles: bool = False) -> DataFrame:
-        """Replace the ``text`` of rows that have a ``doc_id`` and a ``row_hash`` by its sketch.
+    def sketch(self, rows: DataFrame, path: str, with_shingles: bool = False) -> DataFrame:
+        """Store the ``doc_id`` and ``row_hash`` of rows with the sketch of their ``text``.
 
         That is ``n_shingles``, a 128-bit ``set_digest``, the ``signature``, and if asked for the
         whole set as ``shingles``, each a 64-bit hash.
@@ -99,7 +105,7 @@ class MinHash:
                     columns.append(as_lists(np.concatenate(sets).view(np.int64), bounds_of(sizes)))
                 yield pa.record_batch(columns, schema)
 
-        return rows.mapInArrow(sketch_batches, from_arrow_schema(schema))
+        return map_to_table(rows, sketch_batches, schema, path)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

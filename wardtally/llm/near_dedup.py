@@ -51,7 +51,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 2
     """
     rows = ids_and_texts(docs).select("*", row_hash())
     with working_folder(docs.sparkSession) as folder:
-        sketches = stage(minhash.sketch(rows), folder)
+        sketches = minhash.sketch(rows, f"{folder}/sketches")
         roots = _Search(rows, sketches, minhash, tile, folder).roots()
         labelled = _with_component(sketches.select("doc_id", "n_shingles", "row_hash"), roots)
         kept = F.expr("doc_id <=> component AS kept")
@@ -83,7 +83,7 @@ class _Search:
         candidates = self._members.select("doc_id").distinct()
         texts = lookup_join(rows, candidates, ["doc_id"], "left_semi", sizes_from=sketches)
         texts = texts.dropDuplicates(["doc_id", "row_hash"])
-        self._sets = stage(minhash.sketch(texts, with_shingles=True), folder)
+        self._sets = minhash.sketch(texts, f"{folder}/sets", with_shingles=True)
 
     def roots(self) -> DataFrame:
         """Each linked ``node`` with the smallest id of its component as ``root``."""

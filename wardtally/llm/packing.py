@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardtally.llm.batches import map_to_table
 from wardtally.llm.corpus import ids_and_texts
 from wardtally.llm.tokenization import ID_TYPE, broadcast_encoder
 from wardtally.workspace import scratch_folder
 
 # One task merges the leftovers of so many partitions.
 _PARTITIONS_PER_MERGE = 8
-_WINDOWS_PER_BATCH = 1024
+_WINDOWS_PER_BATCH = 512
+_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
 # A sequence's id is the number of the task that emitted it, followed by a counter of so many bits.
 _COUNTER_BITS = 32
 
@@ -174,14 +175,12 @@ def pack_documents(
         sequence_ids = _sequence_ids(2 * key[0].as_py() + 1)
         return pa.Table.from_batches(_as_batches(windows, sequence_ids, is_open=False), _WINDOWS)
 
-    schema, path = from_arrow_schema(_WINDOWS), f"{scratch_folder(spark)}/windows"
-    first_pass = ids_and_texts(docs).mapInArrow(pack_partition, schema)
-    first_pass.write.option("parquet.block.size", 16 << 20).parquet(path)
-    windows = spark.read.schema(schema).parquet(path)
+    path = f"{scratch_folder(spark)}/windows"
+    windows = map_to_table(ids_and_texts(docs), pack_partition, _WINDOWS, path, **_ROW_GROUPS)
 
     group = F.expr(f"shiftright(sequence_id, {_COUNTER_BITS + 1}) div {_PARTITIONS_PER_MERGE}")
     leftovers = windows.where("is_open").withColumn("group", group)
-    merged = leftovers.groupBy("group").applyInArrow(merge_leftovers, schema)
+    merged = leftovers.groupBy("group").applyInArrow(merge_leftovers, windows.schema)
     return _padded(windows.where("NOT is_open").union(merged), packing.length, pad_id)
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from wardtally.llm.corpus import take_copies
 from wardtally.llm.logistic import Classifier, fit_classifier, fit_combination, probability
-from wardtally.llm.quality_views import VIEWS, as_matrix, describe_documents
+from wardtally.llm.quality_views import FULL, VIEWS, as_matrix, describe_documents
 from wardtally.workspace import stage, working_folder
 
 _ROWS_AT_ONCE = 2048
 # Content is told in small shares and metadata in whole marks, so the latter needs more restraint.
-_RIDGES = {"content": 0.01, "metadata": 1.0}
+_RIDGES = {"content": 0.01 * FULL**2, "metadata": 1.0 * FULL**2}
 _SCORES = "doc_id long, row_hash long, content_score double, metadata_score double, score double"
 
 
@@ -95,7 +95,7 @@ def score_quality(
     No documents give no rows, and other columns are ignored.
     """
     with working_folder(docs.sparkSession) as folder:
-        described = stage(describe_documents(docs, training.fields), folder)
+        described = describe_documents(docs, training.fields, f"{folder}/views")
         scores = co_train(described, labels, training).scores(described)
         kept = (F.col("score") >= threshold).alias("kept")
         by_view = (f"{view}_score" for view in VIEWS)
@@ -111,7 +111,7 @@ def drop_low_quality(
 
 
 def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> QualityModel:
-    """Train both classifiers on the stored result of :func:`describe_documents`."""
+    """Train both classifiers on the result of :func:`describe_documents`."""
     usable = described.where("has_words AND doc_id IS NOT NULL")
     agreed = (
         labels.where("quality IN (0, 1)")
@@ -142,6 +142,8 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> Q
 def _fit(
     lessons: Mapping[str, pa.Table], truth: np.ndarray, before: Mapping[str, Classifier]
 ) -> QualityModel:
+    # Drawing the lessons has left Arrow with several times their size.
+    pa.default_memory_pool().release_unused()
     classifiers, held_out = {}, {}
     for view, rows in lessons.items():
         features, labels = as_matrix(rows["features"].combine_chunks()), rows["label"].to_numpy()

@@ -11,12 +11,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardtally.llm.batches import in_pieces, raw_bytes, run_starts, word_hashes
+from wardtally.llm.batches import in_pieces, map_to_table, raw_bytes, run_starts, word_hashes
 from wardtally.llm.corpus import row_hash, text_or_empty
 
 VIEWS = ("content", "metadata")
+# A feature is one byte, and this stands for 1.
+FULL = 255
 
 _PIECE_BYTES = 2 << 20
 _WORD_BUCKETS = 512
@@ -42,8 +43,8 @@ _DESCRIBED = pa.schema(
 )
 
 
-def describe_documents(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each row's ``doc_id``, ``row_hash``, ``has_words`` and its two views.
+def describe_documents(docs: DataFrame, fields: Sequence[str], path: str) -> DataFrame:
+    """Store each row's ``doc_id``, ``row_hash``, ``has_words`` and its two views.
 
     ``content`` is what the text says: its hashed words, its characters and how it repeats itself.
     ``metadata`` is what an index knows of a page without reading it: the values of ``fields``, its
@@ -56,12 +57,12 @@ def describe_documents(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
         text_or_empty().alias("text"),
         F.array(*values).cast("array<bigint>").alias("fields"),
     )
-    return rows.mapInArrow(_describe, from_arrow_schema(_DESCRIBED))
+    return map_to_table(rows, _describe, _DESCRIBED, path)
 
 
 def as_matrix(view: pa.Array) -> np.ndarray:
-    """One or more documents' view as rows of features between 0 and 1."""
-    return raw_bytes(view)[0].reshape(len(view), -1) * np.float32(1 / 255)
+    """One or more documents' view as rows of features from 0 to ``FULL``."""
+    return raw_bytes(view)[0].reshape(len(view), -1)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +91,7 @@ def _content(text: np.ndarray, words: np.ndarray) -> bytes:
     word_counts = np.concatenate([buckets, repeats, [max(buckets.max() - 1, 0)]])
     kinds = [characters[kind].sum() for kind in _CHARACTER_KINDS]
     shares = np.concatenate([[1], word_counts / max(len(words), 1), characters, kinds])
-    return np.rint(255 * np.sqrt(shares)).astype(np.uint8).tobytes()
+    return np.rint(FULL * np.sqrt(shares)).astype(np.uint8).tobytes()
 
 
 def _metadata(text: np.ndarray, compressed_size: int, fields: list[int]) -> bytes:
@@ -108,8 +109,8 @@ def _metadata(text: np.ndarray, compressed_size: int, fields: list[int]) -> byte
     ]
     marks = bytearray(_FIELD_BUCKETS)
     for value in fields:
-        marks[value % _FIELD_BUCKETS] = 255
+        marks[value % _FIELD_BUCKETS] = FULL
     for value, bins in measures:
         marks += bytes(bins)
-        marks[min(int(value), bins - 1) - bins] = 255
+        marks[min(int(value), bins - 1) - bins] = FULL
     return bytes(marks)

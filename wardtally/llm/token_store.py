@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardtally.llm.batches import bounds_of
+from wardtally.llm.batches import bounds_of, map_to_table
 from wardtally.llm.corpus import ids_and_texts
 from wardtally.llm.range_coder import DamagedBlock, decode_block, encode_block
 from wardtally.llm.tokenization import ID_TYPE, broadcast_encoder
@@ -82,8 +82,7 @@ def write_token_store(
     order = F.col("doc_id"), F.xxhash64("text"), F.col("origin")
     rows = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = shards.mapInArrow(code_shard, from_arrow_schema(_BLOCKS))
-    blocks.write.options(**_CONTAINER).parquet(path)
+    map_to_table(shards, code_shard, _BLOCKS, path, **_CONTAINER)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
