@@ -113,6 +113,15 @@ def test_a_huge_group_and_a_shared_passage_are_not_paired_out(spark, as_if_large
     assert sum(pairs_tried) < 8 * len(rows)
 
 
+def test_pages_of_one_template_are_settled_without_tiles(spark, monkeypatch):
+    """Those with few words of their own are alike; the others come close and are not."""
+    template = numbered_words("t", 0, 100)
+    rows = [(n, f"{template} {numbered_words(f'own{n}-', 0, 31 - n // 8)}") for n in range(200)]
+    monkeypatch.delattr(near_dedup._Search, "_links_in_tiles")
+    groups = near_duplicates(documents(spark, rows), tile=4)
+    assert_rows(groups.drop("row_hash"), brute_force(rows))
+
+
 def test_odd_rows(spark):
     more = [(20, ODD_ROWS[5][1] + " and more"), (21, prose(80, 30)), (22, prose(9, 30))]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *more]))

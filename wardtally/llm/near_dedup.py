@@ -7,7 +7,8 @@ cheap to link, drops what is settled, and spends more only on the rest:
 2. Every member of a bucket is compared with the bucket's smallest id. That is linear, and settles
    a group of near copies of any size.
 3. A document with too few shingles in common with all other components together can join none, and
-   leaves its buckets. That clears the crowds that a shared passage causes.
+   leaves its buckets. That clears the crowds that a shared passage or a template causes. While a
+   crowd remains, steps 2 and 3 are repeated around the member that has least text of its own.
 4. What is left is compared in tiles of bounded size, but never within a component. A tile gives
    out only the links that it takes to connect its members.
 """
@@ -31,7 +32,7 @@ from wardtally.workspace import stage, working_folder
 # In a tile, a long document takes the room of one ordinary one for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
 # New pivots are worth a try while the outsiders of one bucket fill more than so many tile sides.
-_CROWDED = 16
+_CROWDED = 4
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 256) -> DataFrame:
@@ -120,6 +121,10 @@ class _Search:
         other = own.toDF("partner", "other")
         return pairs.select("doc_id", "partner").join(own, "doc_id").join(other, "partner")
 
+    def _sets_of(self, few: DataFrame, keys: list[str]) -> DataFrame:
+        """Add their sets to some candidates, without moving those of the others if it can be."""
+        return lookup_join(self._sets, few, keys, "inner", may_be_skewed=False)
+
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members, with their ``component``, of the buckets that hold more than one."""
         labelled = _with_component(members.select("bucket", "doc_id"), self._roots)
@@ -127,28 +132,36 @@ class _Search:
         return stage(lookup_join(labelled, mixed, ["bucket"], "left_semi").distinct(), self._folder)
 
     def _able_to_join(self, members: DataFrame) -> DataFrame:
-        """The members of whose ``n_shingles`` enough are ``shared`` with other components."""
-        sets = self._sets.join(members.select("doc_id", "component").distinct(), "doc_id")
+        """The members of whose ``n_shingles`` enough are ``shared`` with other components.
+
+        A pair has only shared shingles in common, and its union also holds the partner's own ones.
+        """
+        sets = self._sets_of(members.select("doc_id", "component").distinct(), ["doc_id"])
         text = ["doc_id", "row_hash", "n_shingles"]
         shingles = sets.select(*text, "component", F.explode("shingles").alias("shingle"))
         crossing = Lookup(_shared(shingles, "shingle", "component").select("shingle"), ["shingle"])
         counts = crossing.join_to(shingles, "left_semi").groupBy(*text)
         counts = counts.agg(F.count("*").alias("shared"))
-        able = counts.where(f"100 * shared >= {self._minhash.percent} * n_shingles")
-        return members.join(able, "doc_id")
+        percent = self._minhash.percent
+        hopeful = counts.where(f"100 * shared >= {percent} * n_shingles")
+        members = stage(members.join(hopeful, "doc_id"), self._folder)
+
+        least_own = members.groupBy("bucket").agg(F.expr("min(n_shingles - shared) AS least_own"))
+        members = lookup_join(members, least_own, ["bucket"], "inner")
+        return members.where(f"100 * shared >= {percent} * (n_shingles + least_own)")
 
     def _described(self, members: DataFrame) -> DataFrame:
         """Drop settled buckets. Give the others a ``pivot``, an ``anchor`` and their ``outsiders``.
 
         The anchor is the bucket's largest component, and outsiders are the members of all others.
         """
-        members = stage(members, self._folder)
+        plainest = F.min(F.struct(F.expr("n_shingles - shared"), "doc_id")).alias("plainest")
         buckets = (
             members.groupBy("bucket", "component")
-            .agg(F.count("*").alias("part"), F.min("doc_id").alias("least"))
+            .agg(F.count("*").alias("part"), plainest)
             .groupBy("bucket")
             .agg(
-                F.min("least").alias("pivot"),
+                F.min("plainest").doc_id.alias("pivot"),
                 F.min(F.struct(-F.col("part"), "component")).component.alias("anchor"),
                 (F.sum("part") - F.max("part")).alias("outsiders"),
             )
@@ -171,7 +184,7 @@ class _Search:
             F.ceil(F.sum(F.when(is_outsider, room)) / self._tile).alias("row_blocks"),
             F.ceil(F.sum(room) / self._tile).alias("column_blocks"),
         )
-        members = lookup_join(members, grids, ["anchor"]).join(self._sets.drop("n_shingles"), text)
+        members = self._sets_of(lookup_join(members, grids, ["anchor"]), [*text, "n_shingles"])
 
         def own(side: str) -> Column:
             return F.pmod(F.xxhash64("row_hash"), F.col(f"{side}_blocks")).alias(side)
