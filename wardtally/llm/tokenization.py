@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from wardtally.llm.batches import bounds_of, in_pieces, places_of, raw_bytes
 from wardtally.sources.filesystem import Location
@@ -20,7 +22,8 @@ from wardtally.sources.filesystem import Location
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_BYTES = 4 << 20
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_WORDS_PER_LOOKUP = 1 << 16
 
 # Under these steps before the model, a token never reaches from a word into the white space, full
 # stop or comma after it, and what follows is tokenized the same whatever came before.
@@ -93,39 +96,60 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, end to end, and the bounds between the texts."""
         if not self.is_wordwise:
-            return self._ask_library(texts)
+            parts = [np.array(encoding.ids, ID_TYPE) for encoding in self._ask_library(texts)]
+            return np.concatenate(parts), bounds_of(np.array([len(part) for part in parts]))
         words, first_words = _cut_into_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_bounds = self._ask_library(coded.dictionary[known:])
+        numbers, new_words = self._number(words)
+        new_ids, new_bounds = self._encode_words(new_words)
         all_ids = np.concatenate([self._ids, new_ids])
         all_bounds = np.concatenate([self._bounds, new_bounds[1:] + len(self._ids)])
 
-        codes = coded.indices.to_numpy()[known:]
-        lengths = np.diff(all_bounds)[codes]
-        ids = all_ids[places_of(all_bounds[codes], lengths)]
-
         # The words that were met first are mostly the common ones, so those are the ones to keep.
-        kept = min(len(coded.dictionary), self._remembered_words)
-        self._words, self._bounds = coded.dictionary[:kept], all_bounds[: kept + 1]
-        self._ids = all_ids[: all_bounds[kept]]
-        return ids, bounds_of(lengths)[first_words]
-
-    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if room := self._remembered_words - len(self._words):
+            self._words = pa.concat_arrays([self._words, new_words[:room]])
+            self._bounds = all_bounds[: len(self._words) + 1]
+            self._ids = all_ids[: self._bounds[-1]]
+
+        lengths = np.diff(all_bounds).astype(np.int32)
+        lookups = np.split(numbers, range(_WORDS_PER_LOOKUP, len(numbers), _WORDS_PER_LOOKUP))
+        ids = [all_ids[places_of(all_bounds[some], lengths[some])] for some in lookups]
+        return np.concatenate(ids), bounds_of(lengths[numbers])[first_words]
+
+    def _number(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place among the remembered words followed by the new ones, and those."""
+        coded = words.dictionary_encode()
+        # Searching this way round builds a hash table of the few words, not of the many.
+        found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        return numbers[coded.indices.to_numpy()], coded.dictionary.take(new)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so words go in runs and are told apart by offsets."""
+        data, bounds = raw_bytes(words)
+        starts_run = ~_safe_cuts(data)[bounds]
+        starts_run[::_WORDS_PER_CALL] = True
+        chars = bounds_of(pc.utf8_length(words).to_numpy())
+
+        ids, offsets, counts = array("q"), array("q"), []
+        for encoding in self._ask_library(_cut_at(data, bounds[starts_run])):
+            ids.fromlist(encoding.ids)
+            offsets.extend(map(itemgetter(0), encoding.offsets))
+            counts.append(len(encoding))
+        run_starts, run_ends = chars[starts_run][:-1], chars[starts_run][1:]
+        places = np.minimum(
+            np.repeat(run_starts, counts) + offsets, np.repeat(run_ends - 1, counts)
+        )
+        return np.array(ids, ID_TYPE), places.searchsorted(chars)
+
+    def _ask_library(self, texts: pa.Array) -> Iterator[Encoding]:
         if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        parts, lengths = [np.zeros(0, ID_TYPE)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            id_lists = [encoding.ids for encoding in encoded]
-            parts.append(np.fromiter(itertools.chain.from_iterable(id_lists), ID_TYPE))
-            lengths.extend(map(len, id_lists))
-        return np.concatenate(parts), bounds_of(np.array(lengths, np.int64))
+        return (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -150,8 +174,16 @@ def _is_one_of(step: dict, kinds: list[dict]) -> bool:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where no token can reach across; also give the number of each text's first word."""
+    """The words of all texts, and the number of each text's first word."""
     data, bounds = raw_bytes(texts)
+    cuts = _safe_cuts(data)
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    return _cut_at(data, offsets), offsets.searchsorted(bounds)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether no token can reach across. The two ends are false."""
     cuts = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
     # A character ends before this byte, and its UTF-8 form shows that it is no white space.
@@ -161,8 +193,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_letter = (before >= ord("a")) & (before <= ord("z"))
     cuts[1:-1] = after_ink & ((after == ord(" ")) | (after == ord("\n")))
     cuts[1:-1] |= after_letter & ((after == ord(".")) | (after == ord(",")))
-    cuts[bounds] = True
-    offsets = np.flatnonzero(cuts)
+    return cuts
+
+
+def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = pa.py_buffer(offsets), pa.py_buffer(data)
-    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
-    return words, offsets.searchsorted(bounds)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
