@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from wardtally.operators.frames import union_all
 from wardtally.operators.joins import lookup_join
-from wardtally.workspace import stage
+from wardtally.workspace import stage, working_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """For links ``(a, b)``, each ``node`` with the least node of its component as ``root``.
 
     Roots get no row of their own. The method is the alternating large-star and small-star of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links
     never grows, and a chain takes about as many steps as its length has binary digits. A node's
     neighbours are only ever reduced to their minimum, so a hub is no burden to any one task.
+    The steps and the result are stored in ``folder``, or else until the application ends.
     """
-    edges = stage(_pointing_down(links, "a", "b").distinct())
+    edges = stage(_pointing_down(links, "a", "b").distinct(), folder)
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        with working_folder(links.sparkSession) as half_step:
+            edges = stage(_small_star(stage(_large_star(edges), half_step)), folder)
     return edges
 
 
