@@ -104,7 +104,7 @@ class _Search:
         return self._roots
 
     def _merge(self, links: DataFrame) -> None:
-        self._roots = connected_components(self._roots.union(links).toDF("a", "b"))
+        self._roots = connected_components(self._roots.union(links).toDF("a", "b"), self._folder)
 
     def _alike(self, pairs: DataFrame) -> DataFrame:
         """Those pairs ``(doc_id, partner)`` that pass on their signatures and on their sets."""
