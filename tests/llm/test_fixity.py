@@ -9,7 +9,7 @@ import random
 import pytest
 
 from tests.support import assert_rows, rows_of
-from wardtally.llm.fixity import build_trees
+from wardtally.llm.fixity import build_trees, load_trees
 from wardtally.llm.warc import read_records
 
 
@@ -70,6 +70,18 @@ def test_a_record_that_holds_an_archive_and_outgrows_the_buffer_is_one_record(tm
     assert found == (0, len(outer), "<urn:test:1>", True, hashlib.sha256(outer).hexdigest())
 
 
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_an_archive_in_a_payload_adds_no_leaves_wherever_the_file_is_split(spark, tmp_path, name):
+    zipped = name.endswith(".gz")
+    noise = (random.Random(n).randbytes(20_000) for n in range(10, 16))
+    inner = b"".join(record(10 + n, block, zipped) for n, block in enumerate(noise))
+    records = [record(1, zipped=zipped), record(2, inner, zipped), record(3, zipped=zipped)]
+    replicas = write_replicas(tmp_path, one={name: records})
+    whole, split = (rows_of(build_trees(spark, replicas, size).roots()) for size in (10**9, 9000))
+    assert split == whole
+    assert whole[0][2:] == (3, offsets_of(records)[-1])
+
+
 def test_equal_replicas_have_equal_roots_and_no_findings(spark, tmp_path):
     files = {
         "_a b%20.warc": [record(1), record(1), record(2)],
@@ -131,6 +143,32 @@ def test_each_kind_of_finding(spark, tmp_path):
     )
 
 
+def test_saved_trees_show_what_has_happened_to_a_replica_since(spark, tmp_path, at_any_size):
+    records = [record(n) for n in range(3)]
+    folder = write_replicas(tmp_path, only={"a.warc": records})["only"]
+    build_trees(spark, {"then": folder}, split_bytes=700).save(f"{tmp_path}/trees")
+    (tmp_path / "only" / "a.warc").write_bytes(records[0] + flipped(records[1]))
+
+    then = load_trees(spark, f"{tmp_path}/trees")
+    findings = build_trees(spark, {"now": folder}).beside(then).findings()
+    assert_rows(
+        findings.select("replica", "record_id", "finding"),
+        [("now", "<urn:test:1>", "corrupt"), ("now", "<urn:test:2>", "missing")],
+    )
+    with pytest.raises(ValueError, match="then"):
+        then.beside(then)
+
+
+def test_damage_that_was_copied_to_every_replica_is_listed_as_unreadable(spark, tmp_path):
+    files = {"a.warc": [record(1), flipped(record(2))]}
+    trees = build_trees(spark, write_replicas(tmp_path, one=files, two=files))
+    assert_rows(trees.findings(), [])
+    assert_rows(
+        trees.unreadable().select("replica", "record_id"),
+        [("one", "<urn:test:2>"), ("two", "<urn:test:2>")],
+    )
+
+
 def test_empty_and_absent_replicas(spark, tmp_path):
     replicas = write_replicas(tmp_path, one={}, two={})
     assert_rows(build_trees(spark, replicas).findings(), [])

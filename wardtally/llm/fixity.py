@@ -7,6 +7,7 @@ order. So the trees of all replicas have the same shape, and a node can be looke
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -20,18 +21,20 @@ from wardtally import settings
 from wardtally.llm.warc import list_archives, read_records
 from wardtally.operators.frames import local_rows
 from wardtally.operators.joins import Lookup
-from wardtally.sources.filesystem import Location
+from wardtally.sources.filesystem import Location, literal_path
 from wardtally.workspace import scratch_folder, stage
 
 # The address lengths of: the root, 4,096 shelves of files, files, their ranges of 16 MiB and of
 # 64 KiB, and records.
 _LEVELS = (0, 3, 32, 38, 40, 44)
 _RECORDS_PER_BATCH = 4096
+_NAMES_FILE = "replicas.json"
 
 _RECORDS = pa.schema(
     [
         ("replica", pa.string()),
         ("file", pa.string()),
+        ("split", pa.int64()),
         ("offset", pa.int64()),
         ("length", pa.int64()),
         ("record_id", pa.string()),
@@ -52,6 +55,25 @@ class ReplicaTrees:
         """The ``digest``, ``records`` and ``length`` of each ``replica`` that has any bytes."""
         return self.levels[0].drop("address")
 
+    def beside(self, other: ReplicaTrees) -> ReplicaTrees:
+        """These trees and those of other replicas, hashed elsewhere or earlier, as one audit."""
+        if twice := set(self.names) & set(other.names):
+            raise ValueError(f"Both audits have replicas named {sorted(twice)}")
+        levels = [own.unionByName(theirs) for own, theirs in zip(self.levels, other.levels)]
+        return ReplicaTrees([*self.names, *other.names], levels)
+
+    def save(self, path: str) -> None:
+        """Keep the trees in a new folder for :func:`load_trees`, which refuses a partial one."""
+        for length, nodes in zip(_LEVELS, self.levels):
+            nodes.write.parquet(f"{path}/level-{length}")
+        names = Location(self.levels[0].sparkSession, f"{path}/{_NAMES_FILE}")
+        names.publish_text(json.dumps(list(self.names)))
+
+    def unreadable(self) -> DataFrame:
+        """The records that fail their own checks, also where every replica has the same damage."""
+        damaged = self.levels[-1].where("NOT intact")
+        return damaged.select("replica", "file", "offset", "length", "record_id")
+
     def suspects(self) -> DataFrame:
         """The records at whose addresses the replicas differ, found by descent from the roots."""
         nodes = self.levels[0]
@@ -109,7 +131,8 @@ def build_trees(
     """Hash the ``.warc`` and ``.warc.gz`` files under each named folder into a Merkle tree.
 
     Files are read in ranges of ``split_bytes``, by default Spark's own split size, so a huge file
-    is shared among tasks. Every byte is read once, and only digests are shuffled.
+    is shared among tasks. Every byte is read once, and only digests are shuffled. An archive in a
+    record's payload is part of that record, wherever the file is split.
 
     A record of any length is hashed in fixed memory. One without an id is known by its offset, and
     repeated records are each a leaf. An empty file counts as absent, an empty folder lacks every
@@ -121,7 +144,8 @@ def build_trees(
     ranges = _ranges(spark, replicas, split_bytes or settings.max_split_bytes(spark))
     address = F.concat(F.substring(F.sha2("file", 256), 1, 32), F.format_string("%012x", "offset"))
     records = ranges.mapInArrow(_hash_records, from_arrow_schema(_RECORDS))
-    levels = [stage(records.withColumns({"address": address, "records": F.lit(1)}), folder)]
+    found = stage(records.withColumns({"address": address, "records": F.lit(1)}), folder)
+    levels = [_outermost(found)]
 
     in_order = F.sort_array(F.collect_list(F.concat("address", "digest")))
     for length in reversed(_LEVELS[:-1]):
@@ -132,6 +156,26 @@ def build_trees(
     return ReplicaTrees(list(replicas), levels)
 
 
+def load_trees(spark: SparkSession, path: str) -> ReplicaTrees:
+    """Saved trees. They stand in for their replicas, whose files need not be within reach."""
+    names = json.loads(Location(spark, f"{path}/{_NAMES_FILE}").read_text())
+    levels = [spark.read.parquet(literal_path(f"{path}/level-{length}")) for length in _LEVELS]
+    return ReplicaTrees(names, levels)
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Drop what a split took for records within the payload of one that began before it."""
+    keys = ["replica", "file", "split"]
+    in_file = Window.partitionBy("replica", "file").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.expr("max(offset + length)")).over(earlier).alias("covered")
+    splits = found.groupBy(*keys).agg(F.min("offset").alias("first"), covered)
+    overlaps = Lookup(splits.where("first < covered").drop("first"), keys)
+    if not overlaps.is_empty:
+        found = overlaps.join_to(found, may_be_skewed=False).where("offset >= coalesce(covered, 0)")
+    return found.drop("split", "covered")
+
+
 def _ranges(spark: SparkSession, replicas: Mapping[str, str], split_bytes: int) -> DataFrame:
     """The ranges of all files, dealt out so that a task gets about one split's worth of bytes."""
     folders = {name: Location(spark, folder).qualified() for name, folder in replicas.items()}
@@ -150,7 +194,7 @@ def _ranges(spark: SparkSession, replicas: Mapping[str, str], split_bytes: int)
 
 def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
-        (part["replica"], part["file"], *record)
+        (part["replica"], part["file"], part["start"], *record)
         for batch in batches
         for part in batch.to_pylist()
         for record in read_records(part["uri"], part["start"], part["end"])
