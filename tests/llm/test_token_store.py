@@ -14,7 +14,7 @@ from tests.support import assert_rows, rows_of, session_settings
 from wardtally.llm.corpus import read_documents
 from wardtally.llm.queries import stored_token_ids
 from wardtally.llm.range_coder import MAX_ALPHABET, DamagedBlock, decode_block, encode_block
-from wardtally.llm.token_store import read_blocks, read_token_store, write_token_store
+from wardtally.llm.token_store import find_damage, read_blocks, read_token_store, write_token_store
 from wardtally.llm.tokenization import tokenizer_path
 
 
@@ -95,15 +95,40 @@ def test_odd_rows_come_back_in_order_of_id(spark, tmp_path, vocabulary, stored_f
     assert 1 < blocks.select("shard").distinct().count() < blocks.count()
 
 
+def store_with(spark, folder, blocks):
+    """A store with the index of the good one in the folder, but with these blocks."""
+    blocks.write.parquet(f"{folder}/bad/blocks")
+    spark.read.parquet(f"{folder}/good/index").write.parquet(f"{folder}/bad/index")
+    return f"{folder}/bad"
+
+
 def test_a_damaged_store_fails_the_job(spark, tmp_path, vocabulary):
     write_token_store(documents(spark, [(1, prose(1, 50))]), f"{tmp_path}/good", vocabulary, 2)
+    assert_rows(find_damage(spark, f"{tmp_path}/good"), [])
     # The payload is cut short on purpose.
     cut = read_blocks(spark, f"{tmp_path}/good").withColumn(
         "payload", F.substring("payload", 1, 40)
     )
-    cut.write.parquet(f"{tmp_path}/bad")
+    bad = store_with(spark, tmp_path, cut)
     with pytest.raises(Exception, match="do not match their checksum"):
-        read_token_store(spark, f"{tmp_path}/bad").collect()
+        read_token_store(spark, bad).collect()
+    assert_rows(
+        find_damage(spark, bad).select("doc_ids", "problem"),
+        [([1], "The block's bytes do not match their checksum")],
+    )
+
+
+@pytest.mark.parametrize("lost", ["array_contains(doc_ids, 39)", "shard = 0"])
+def test_a_lost_block_or_shard_is_noticed(spark, tmp_path, vocabulary, lost):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(40)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(docs, f"{tmp_path}/good", vocabulary, 2, block_tokens=1)
+    blocks = read_blocks(spark, f"{tmp_path}/good")
+    bad = store_with(spark, tmp_path, blocks.where(f"NOT {lost}"))
+    with pytest.raises(DamagedBlock, match="instead of"):
+        read_token_store(spark, bad)
+    missing = rows_of(blocks.where(lost).groupBy("shard").sum("n_tokens"))
+    assert_rows(find_damage(spark, bad).select("shard", "n_tokens"), missing)
 
 
 def test_no_documents_give_an_empty_store(spark, tmp_path, vocabulary):

@@ -1,7 +1,7 @@
 """Storing a corpus as compressed token ids, and reading it back.
 
-A store is a folder of Parquet files whose rows are the blocks of :mod:`range_coder`. Parquet is
-only the container: it lets Spark commit the files on any file system and read them in splits.
+A store's folder ``blocks`` has Parquet files whose rows are the blocks of :mod:`range_coder`.
+Parquet is only the container: it lets Spark commit the files anywhere and read them in splits.
 
     shard           the part of the corpus; documents ascend by ``doc_id`` within and across shards
     shard_offset    the number of ids in the shard's earlier blocks
@@ -9,6 +9,9 @@ only the container: it lets Spark commit the files on any file system and read t
     doc_ids         its documents, each of them whole
     lengths         the number of ids of each
     payload         the coded ids
+
+The folder ``index`` is written last, and tells where each shard starts and how many ids it holds.
+Checksums vouch for the blocks that are there; the index shows whether all of them are.
 """
 
 from __future__ import annotations
@@ -44,6 +47,15 @@ _BLOCKS = pa.schema(
 _DOCUMENTS = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]
 )
+_DAMAGE = pa.schema(
+    [
+        ("shard", pa.int32()),
+        ("n_tokens", pa.int64()),
+        ("doc_ids", pa.list_(pa.int64())),
+        ("problem", pa.string()),
+    ]
+)
+_INDEX = "shard int, shard_start bigint, shard_tokens bigint"
 # A few blocks per row group bound the memory of writers and readers. Coded ids shrink no further.
 _CONTAINER = {
     "compression": "none",
@@ -82,27 +94,51 @@ def write_token_store(
     order = F.col("doc_id"), F.xxhash64("text"), F.col("origin")
     rows = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    map_to_table(shards, code_shard, _BLOCKS, path, **_CONTAINER)
+    blocks = map_to_table(shards, code_shard, _BLOCKS, f"{path}/blocks", **_CONTAINER)
+
+    # This window holds one row per shard, that is per task of the job above.
+    shards_before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    tokens = F.sum("n_tokens")
+    start = F.zeroifnull(F.sum(tokens).over(shards_before)).alias("shard_start")
+    blocks.groupBy("shard").agg(start, tokens.alias("shard_tokens")).write.parquet(f"{path}/index")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """A row per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
     ``start`` counts the ids of all documents before it, and ``ids`` holds its own as little-endian
-    unsigned 32-bit integers. A block that fails its checksums fails the job.
+    unsigned 32-bit integers. A block that is lost, doubled or fails its checksums is an error.
     """
-    blocks = read_blocks(spark, path)
-    # This window holds one row per shard, that is per task of the job that wrote the store.
-    shards_before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    tokens_before = F.coalesce(F.sum(F.sum("n_tokens")).over(shards_before), F.lit(0))
-    shard_starts = blocks.groupBy("shard").agg(tokens_before.alias("shard_start"))
-    placed = lookup_join(blocks, shard_starts, ["shard"], may_be_skewed=False)
+    if incomplete := _shards_unlike_index(spark, path).first():
+        raise DamagedBlock(incomplete.problem)
+    index = read_parquet(spark, f"{path}/index", _INDEX).drop("shard_tokens")
+    placed = lookup_join(read_blocks(spark, path), index, ["shard"], may_be_skewed=False)
     return placed.mapInArrow(_decode, from_arrow_schema(_DOCUMENTS))
 
 
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """Decode a whole store and list all that is wrong with it. A sound store gives no rows.
+
+    A row has the ``shard``, the ``n_tokens`` concerned and the ``problem``. For a damaged block it
+    also has the ``doc_ids`` to encode again; those of a lost block are not known, and null.
+    """
+    damaged = read_blocks(spark, path).mapInArrow(_damaged_blocks, from_arrow_schema(_DAMAGE))
+    return damaged.unionByName(_shards_unlike_index(spark, path), allowMissingColumns=True)
+
+
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks of a store as they are, for sizing it or for picking some to decode."""
-    return read_parquet(spark, path, from_arrow_schema(_BLOCKS))
+    return read_parquet(spark, f"{path}/blocks", from_arrow_schema(_BLOCKS))
+
+
+def _shards_unlike_index(spark: SparkSession, path: str) -> DataFrame:
+    held = read_blocks(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("held"))
+    shards = read_parquet(spark, f"{path}/index", _INDEX).join(held, "shard", "full").fillna(0)
+    return shards.where("held != shard_tokens").selectExpr(
+        "shard",
+        "abs(shard_tokens - held) AS n_tokens",
+        "printf('Shard %d holds %d ids instead of %d', shard, held, shard_tokens) AS problem",
+    )
 
 
 def _in_blocks(documents: Iterable[tuple], block_tokens: int) -> Iterator[list[tuple]]:
@@ -117,14 +153,31 @@ def _in_blocks(documents: Iterable[tuple], block_tokens: int) -> Iterator[list[t
         yield block
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for place in range(batch.num_rows):
-            block = batch.slice(place, 1).to_pylist()[0]
-            ids, lengths = decode_block(block["payload"]), np.array(block["lengths"])
-            bounds = bounds_of(lengths)
-            if bounds[-1] != len(ids):
-                raise DamagedBlock("The documents' lengths do not add up to the block's")
-            starts = block["shard_start"] + block["shard_offset"] + bounds[:-1]
-            own_ids = [own.tobytes() for own in np.split(ids, bounds[1:-1])]
-            yield pa.record_batch([block["doc_ids"], starts, lengths, own_ids], _DOCUMENTS)
+            yield batch.slice(place, 1).to_pylist()[0]
+
+
+def _ids_in(block: dict) -> np.ndarray:
+    ids = decode_block(block["payload"])
+    if sum(block["lengths"]) != len(ids):
+        raise DamagedBlock("The documents' lengths do not add up to the block's")
+    return ids
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _one_by_one(batches):
+        lengths = np.array(block["lengths"])
+        bounds = bounds_of(lengths)
+        starts = block["shard_start"] + block["shard_offset"] + bounds[:-1]
+        own_ids = [own.tobytes() for own in np.split(_ids_in(block), bounds[1:-1])]
+        yield pa.record_batch([block["doc_ids"], starts, lengths, own_ids], _DOCUMENTS)
+
+
+def _damaged_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _one_by_one(batches):
+        try:
+            _ids_in(block)
+        except DamagedBlock as damage:
+            yield pa.RecordBatch.from_pylist([{**block, "problem": str(damage)}], _DAMAGE)
