@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_native, documents, with_clashing_columns
-from tests.support import assert_rows, largest_task_share, rows_of
-from wardtally.llm.mixing import mix_sources, plan_mix
+from tests.support import assert_rows, frame_of, largest_task_share, rows_of
+from wardtally.llm.mixing import mix_sources, plan_mix, source_targets
 from wardtally.llm.queries import source_mix
 
 
@@ -67,6 +67,33 @@ def test_a_hot_source_is_spread_and_any_partitioning_gives_the_same_mix(spark, a
     assert rows_of(plan) == rows_of(plan_mix(documents(spark, rows[::-1], 7), (1, 2, 3)))
 
 
+def test_very_many_sources_are_spread_over_tasks_and_get_the_same_targets(spark, as_if_large):
+    draw = random.Random(1)
+    names = [*(f"host{n:04d}" for n in range(3000)), None]
+    sizes = {name: int(draw.paretovariate(0.7)) - 1 for name in names}
+    sources = frame_of(spark, sizes.items(), "source string, source_size bigint")
+    targets = source_targets(sources, (1, 2, 3))
+
+    weights = {name: place % 3 + 1 for place, name in enumerate(names)}
+    expected = shared_out(sizes, weights, sum(sizes.values()))
+    assert_rows(targets.select("source", "target"), expected.items())
+    assert largest_task_share(targets.where("target >= 0")) < 0.25
+    assert rows_of(targets) == rows_of(source_targets(sources.repartition(3), (1, 2, 3)))
+
+
+def test_a_budget_beyond_the_weighted_sources_takes_all_that_they_may_give(spark):
+    sources = frame_of(spark, [("a", 10), ("b", 0), ("c", 500)], "source string, source_size long")
+    targets = source_targets(sources, {"a": 0.1, "b": 0.9}).select("source", "target")
+    assert_rows(targets, [("a", 30.0), ("b", 0.0), ("c", 0.0)])
+    assert_rows(source_targets(sources, [0]).select("target").distinct(), [(0.0,)])
+
+
+@pytest.mark.parametrize("weights", [[], [1, -1], {"a": float("nan")}, [float("inf")]])
+def test_impossible_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weights"):
+        source_targets(frame_of(spark, [], "source string, source_size long"), weights)
+
+
 def test_the_random_offset_gives_each_document_its_expected_copies(spark):
     rows = [(n, words(1 + n % 2), f"s{n // 2}") for n in range(2000)]
     plans = [plan_mix(documents(spark, rows), [1], budget=0.3, seed=seed) for seed in (0, 1)]

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally import settings
 from wardtally.llm.corpus import row_hash, take_copies, text_or_empty
+from wardtally.operators.frames import local_rows
 from wardtally.operators.joins import lookup_join
-from wardtally.operators.ordered import RunningTotal, over_slices
+from wardtally.operators.ordered import GroupTotal, RunningTotal, over_ordered_groups, over_slices
 from wardtally.workspace import stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # A copy is counted as so many whole parts, so that sums of expected copies are exact in any order.
 _ONE_COPY = 1 << 24
+# For the same reason weights are scaled to whole numbers, the largest to one of so many bits.
+_WEIGHT_BITS = 32
 
 
 def plan_mix(
@@ -33,8 +37,8 @@ def plan_mix(
     source, one random offset is added, and a document gets a copy for each whole number that the
     sum passes on its way over it. So it gets its expectation rounded up or down, and is unbiased.
     The sum goes by ascending size, which keeps a source's words within one document of its target.
-    It runs in slices, so a source of any size is spread over tasks. Reruns agree, however the input
-    is partitioned.
+    It runs in slices, so a source of any size is spread over tasks, and so are the sources if they
+    are as many as the hosts of a crawl. Reruns agree, however the input is partitioned.
 
     Each row gives a row: ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``,
     ``taken`` (size times copies), ``source``, ``copies`` and ``row_hash``.
@@ -47,7 +51,7 @@ def plan_mix(
     doc_id = F.col("doc_id").cast("bigint")
     sizes = stage(docs.select(doc_id, row_hash("source"), "source", words.alias("size")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources.withColumn("weight", _weight(weights)), budget, max_epochs)
+    targets = source_targets(sources, weights, budget, max_epochs)
 
     # In a struct, null joins like any other source.
     key = F.struct("source").alias("key")
@@ -72,37 +76,52 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return take_copies(docs, plan_mix(docs, weights, **options), F.sum("copies"), ["source"])
 
 
-def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Add the ``target`` in words to one row per source with its ``source_size`` and ``weight``.
+def source_targets(
+    sources: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 3
+) -> DataFrame:
+    """Add the ``target`` in words to one row per ``source`` with its ``source_size``.
 
     Sources run dry in the order of their words per weight. Supposing that all before a source have
     done so gives a level of words per weight for the rest, and the true level is the highest one.
     """
-    most = F.col("source_size") * float(max_epochs)
-    in_turn = Window.orderBy(F.try_divide(most, F.col("weight")).asc_nulls_last(), "source")
-    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    everywhere = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    words = F.sum("source_size").over(everywhere) * float(budget)
-    words_left = words - F.zeroifnull(F.sum(most).over(before))
-    weight_left = F.sum("weight").over(everywhere) - F.zeroifnull(F.sum("weight").over(before))
-    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)).otherwise(0)
-    share = F.max("level").over(everywhere) * F.col("weight")
-    target = F.least(most, share).alias("target")
-    return sources.withColumn("level", level).select(*sources.columns, target)
+    # All sources are one ordered group, the mix, which is cut into slices if it is large.
+    sources = stage(sources.select("source", "source_size", F.lit(0).alias("mix")))
+    weighed = _with_weight(sources, weights)
+    drawn_on = F.expr("if(weight > 0, source_size, 0)")
+    last_to_dry_first = over_ordered_groups(
+        weighed.withColumn("demand", F.expr("weight / greatest(source_size, 1e-30)")),
+        ["mix"],
+        ["demand", "source"],
+        sizes_from=sources,
+        corpus_size=GroupTotal(F.col("source_size")),
+        drawn_size=GroupTotal(drawn_on),
+        size_left=RunningTotal(drawn_on),
+        weight_left=RunningTotal(F.col("weight")),
+    )
+    from_dry_sources = F.expr("drawn_size - size_left") * float(max_epochs)
+    words_left = F.col("corpus_size") * float(budget) - from_dry_sources
+    (level,) = last_to_dry_first.agg(F.max(F.try_divide(words_left, "weight_left"))).first()
+    target = F.least(F.col("source_size") * float(max_epochs), F.col("weight") * (level or 0.0))
+    return weighed.select("source", "source_size", target.alias("target"))
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
     by_name = isinstance(weights, Mapping)
-    values = [float(weight) for weight in (weights.values() if by_name else weights)]
-    if not values or min(values) < 0:
-        raise ValueError("A mix needs weights, and none may be negative")
-    if not by_name:
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.get(F.lit(values), turn % len(values))
-    named = {source: float(weight) for source, weight in weights.items() if source is not None}
-    table = F.map_from_arrays(
-        F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
-    )
-    unnamed = F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(0.0)
-    return F.coalesce(F.try_element_at(table, F.col("source")), unnamed)
+    whole = _as_whole_numbers(list(weights.values() if by_name else weights))
+    if by_name:
+        listed = local_rows(sources.sparkSession, zip(weights, whole), "source string, weight long")
+        keyed = sources.withColumn("key", F.struct("source"))
+        table = listed.select(F.struct("source").alias("key"), "weight")
+        return lookup_join(keyed, table, ["key"], may_be_skewed=False).fillna({"weight": 0})
+    flagged = sources.withColumn("is_null", F.isnull("source"))
+    counted = RunningTotal(F.lit(1))
+    turns = over_ordered_groups(flagged, ["mix"], ["is_null", "source"], turn=counted)
+    dealt = F.lit(whole).cast("array<bigint>")
+    return turns.withColumn("weight", F.get(dealt, ((F.col("turn") - 1) % len(whole)).cast("int")))
+
+
+def _as_whole_numbers(weights: Sequence[float]) -> list[int]:
+    if not weights or not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("A mix needs finite weights, and none may be negative")
+    _, bits = math.frexp(max(weights))
+    return [math.ceil(math.ldexp(weight, _WEIGHT_BITS - bits)) for weight in weights]
