@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame_of, numbered
+from tests.support import assert_rows, frame_of, numbered, plan_of, session_settings
+from wardtally import settings
 from wardtally.functions.csv_cells import csv_fields
 from wardtally.operators import csv_records as records_module
 from wardtally.operators.csv_records import csv_records
@@ -50,3 +51,36 @@ def test_records_that_cross_blocks_match_a_sequential_reader(spark, monkeypatch)
 
     records = csv_records(frame_of(spark, numbered(files), LINES))
     assert_rows(records.select(*records.columns[:3], csv_fields(F.col("record"))), expected)
+
+
+@pytest.mark.usefixtures("at_any_size")
+@pytest.mark.parametrize("block_lines", [20, records_module.BLOCK_LINES])
+def test_records_of_any_length_find_their_first_line(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(records_module, "BLOCK_LINES", block_lines)
+    lengths = [4094, 2, 4095, 9000, *random.Random(3).choices([1, 1, 2, 3, 7, 8, 9, 17, 40], k=600)]
+    lines, expected = [], []
+    for length in lengths:
+        record = ['a,"b', *["c"] * (length - 2), 'd",e'] if length > 1 else ["c"]
+        expected.append(("f", len(lines) + 1, len(lines) + length, "\n".join(record), False))
+        lines += record
+    assert_rows(csv_records(frame_of(spark, numbered({"f": lines}), LINES)), expected)
+
+
+def test_whole_lines_are_not_shuffled_although_many_records_span_several(spark):
+    lines = spark.range(0, 40_000, numPartitions=4).selectExpr(
+        "'f' AS file_name",
+        "id + 1 AS line_no",
+        """element_at(array('a,"b', 'c', 'd",e', 'whole'), int(id % 4) + 1) AS line""",
+    )
+    limits = {settings.BROADCAST_BYTES: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        found = csv_records(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(row.record == 'a,"b\nc\nd",e' for row in found) == 10_000
+    tasks = {row.first_line: row.task for row in found if row.record == "whole"}
+    assert tasks == {n + 1: n // 10_000 for n in range(3, 40_000, 4)}
+
+
+def test_lines_that_had_to_be_shuffled_are_not_joined_again_by_each_reader(spark, as_if_large):
+    records = csv_records(frame_of(spark, numbered({"f": ["a", '"b', 'c"']}), LINES))
+    assert "Join" not in plan_of(records)
+    assert_rows(records, [("f", 1, 1, "a", False), ("f", 2, 3, '"b\nc"', False)])
