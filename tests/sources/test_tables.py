@@ -20,6 +20,7 @@ from tests.support import (
 from wardtally import settings
 from wardtally.plans.feeds import DIAGNOSES
 from wardtally.plans.patients import feature_summary
+from wardtally.sources.csv_tables import judge_csv
 from wardtally.sources.filesystem import Location
 from wardtally.sources.keyed_table import KeyedTable
 from wardtally.sources.schemas import STORED_TABLES
@@ -67,6 +68,45 @@ def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, sam
         assert_rows(loaded, rows_of(stored))
 
 
+def bytes_read(spark):
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(file_system.getBytesRead() for file_system in statistics)
+
+
+@pytest.mark.parametrize("name, passes", [("one line", 3), ('"two\nlines"', 4)])
+def test_finding_the_headers_takes_no_pass_over_the_files(spark, tmp_path, name, passes):
+    records = [f"{n},1,{'x' * 1000}" for n in range(6000)]
+    write_files(tmp_path, {"stock.csv": ["id,seen,name", *records, f"0,2,{name}"]})
+    before = bytes_read(spark)
+    assert judge_csv(spark, str(tmp_path), STOCK).where("error IS NULL").count() == 6001
+    assert round((bytes_read(spark) - before) / (tmp_path / "stock.csv").stat().st_size) == passes
+
+
+@pytest.mark.usefixtures("at_any_size")
+@pytest.mark.parametrize("extra", ['"one line"', '"two\nlines"'])
+def test_odd_headers_and_odd_rows_are_told_apart(spark, tmp_path, extra):
+    # These files are made up, and some are malformed on purpose.
+    files = {
+        "extra.csv": [f"name,{extra},seen,id\r", "a,,1,1\r", "", "a,,1,1\r", ",,,", '"b\nc",,,2'],
+        "late.csv": ["", "id,seen,name"],
+        "blank.csv": ["\r", "3,1,d"],
+        "bare.csv": ["id,seen,name"],
+        "empty.csv": [],
+    }
+    judged = judge_csv(spark, write_files(tmp_path, files), STOCK)
+    assert_rows(
+        judged.drop("line", "misfits"),
+        [
+            ("extra.csv", 2 + extra.count("\n"), 1, 1, "a", None),
+            ("extra.csv", 4 + extra.count("\n"), 1, 1, "a", None),
+            ("extra.csv", 5 + extra.count("\n"), None, None, None, None),
+            ("extra.csv", 6 + extra.count("\n"), 2, None, "b\nc", None),
+            ("late.csv", 2, None, None, None, "The header lacks "),
+            ("blank.csv", 2, None, None, None, "The header lacks id, seen, name"),
+        ],
+    )
+
+
 def test_csv_keeps_commas_quotes_padding_and_line_breaks(spark, tmp_path):
     drawn = datetime(2150, 3, 8, 2, 30, 0, 1)
     rows = [(1, 2, None, 3, 4, "\\", drawn, None, " 4.0 ", "µg", 'one,\n"two" \\"')]

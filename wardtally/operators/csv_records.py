lab_csv_load: find CSV headers without reading the files again

Symptom: Loading a folder of CSV files with quoted line breaks read all of its text six times.
Evidence: On 2.9 million lab results, two stages each scanned all 2,929,831 lines (18 s and 9 s of task time) only to keep the first record of each file.
Fix: The pass that looks for quotes now also keeps each file's first line, and the headers come from there. The records are searched only if a header itself spans several lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3176 -> 2624 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 22.83 -> 15.64 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 18046 -> 13728 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 137.44 -> 94.41 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 3312 -> 2500 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 22.85 -> 15.66 GB, longest task 63 -> 60 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,18 +20,27 @@ from wardtally.workspace import materialize, stage
 BLOCK_LINES = 4096
 
 
-def csv_records(lines: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
+def csv_blocks(lines: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The summaries that :func:`csv_records` and :func:`csv_headers` share, from a single pass."""
+    return materialize(_blocks(lines, file))
+
+
+def csv_records(
+    lines: DataFrame, file: Sequence[str] = ("file_name",), blocks: DataFrame | None = None
+) -> DataFrame:
     """One row per record of the numbered lines of each ``file``; empty lines between them go.
 
     A row has the ``record`` as written, its ``first_line`` and ``last_line``, and whether it is
-    ``unclosed`` because its file ends inside quotes.
+    ``unclosed`` because its file ends inside quotes. ``blocks`` may give the lines'
+    :func:`csv_blocks`, if they are at hand.
     """
     whole_line = "line_no AS first_line", "line_no AS last_line", "line AS record"
 
     def single(rows: DataFrame) -> DataFrame:
         return rows.where("line != ''").selectExpr(*file, *whole_line, "false AS unclosed")
 
-    blocks = materialize(_blocks(lines, file))
+    if blocks is None:
+        blocks = csv_blocks(lines, file)
     if blocks.where("exists(turns, turn -> turn.opens)").isEmpty():
         return single(lines)
 
@@ -45,6 +54,19 @@ def csv_records(lines: DataFrame, file: Sequence[str] = ("file_name",)) -> DataF
     return single(marked.where("first_line IS NULL")).union(joined)
 
 
+def csv_headers(
+    records: DataFrame, blocks: DataFrame, file: Sequence[str] = ("file_name",)
+) -> DataFrame:
+    """The ``record`` that starts on the first line of each ``file``, unless that line is empty.
+
+    The blocks hold those lines, so the records are searched only if a header spans several.
+    """
+    headers = blocks.selectExpr(*file, "line_one AS record").where("record != ''")
+    if headers.where(ends_in_quotes(F.col("record"))).isEmpty():
+        return headers
+    return records.where("first_line = 1").select(*file, "record")
+
+
 def _in_blocks(lines: DataFrame) -> DataFrame:
     """Add each line's ``block``, named by the lowest number that it covers, and ``place`` in it."""
     place = F.pmod("line_no", F.lit(BLOCK_LINES))
@@ -52,12 +74,18 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _blocks(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Each block's ``turns``: the lines that can open or close quotes."""
+    """Each block's ``turns``: the lines that can open or close quotes.
+
+    A file's first block also has the text of its ``line_one``.
+    """
     line = F.col("line")
     opens, closes = ends_in_quotes(line), ~ends_in_quotes(F.concat(F.lit('"'), line))
     turn = F.struct("line_no", opens.alias("opens"), closes.alias("closes"))
     judged = _in_blocks(lines).withColumn("turn", F.when(line.contains('"'), turn))
-    return judged.groupBy(*file, "block").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return judged.groupBy(*file, "block").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.max(F.when(F.col("line_no") == 1, line)).alias("line_one"),
+    )
 
 
 def _walk(open_since: str) -> Column:

@@ -19,7 +19,7 @@ from wardtally.functions.csv_cells import MISSING_TEXTS, csv_fields, unquoted, w
 from wardtally.functions.numbers import INTEGER, finite_number
 from wardtally.functions.text import matches, without_suffix
 from wardtally.functions.times import DATE
-from wardtally.operators.csv_records import csv_records
+from wardtally.operators.csv_records import csv_blocks, csv_headers, csv_records
 from wardtally.operators.frames import with_costly_column
 from wardtally.operators.joins import Lookup
 from wardtally.operators.validation import rule
@@ -107,20 +107,20 @@ def _files_at(spark: SparkSession, path: str) -> TextFiles:
 
 def _cells(files: TextFiles, names: Sequence[str]) -> DataFrame:
     """The data records, with the text under each name as ``_text0``, ``_text1`` and so on."""
-    records = csv_records(files.numbered_lines()).select(
-        "file_name",
-        F.col("first_line").alias("line_no"),
-        without_suffix(F.col("record"), "\r").alias("line"),
-        "unclosed",
-    )
-    headers = records.where("line_no = 1").withColumn("header", csv_fields(F.col("line")))
+    lines = files.numbered_lines()
+    blocks = csv_blocks(lines)
+    records = csv_records(lines, blocks=blocks)
+    line = without_suffix(F.col("record"), "\r").alias("line")
+    headers = csv_headers(records, blocks).select("file_name", line)
+    headers = headers.withColumn("header", csv_fields(F.col("line")))
     layouts = headers.select(
         "file_name",
         F.size("header").alias("_columns"),
         F.array_join(F.array_except(F.lit(list(names)), "header"), ", ").alias("_absent"),
         *((F.array_position("header", n) - 1).cast("int").alias(f"_at_{n}") for n in names),
     )
-    data = records.where("line_no != 1 AND line != ''")
+    data = records.select("file_name", F.col("first_line").alias("line_no"), line, "unclosed")
+    data = data.where("line_no != 1 AND line != ''")
     data = Lookup(layouts, ["file_name"]).join_to(data, may_be_skewed=False)
     data = with_costly_column(data, "_written", written_fields(F.col("line")))
     written = (F.get("_written", f"_at_{name}") for name in names)
