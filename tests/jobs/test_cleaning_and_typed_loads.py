@@ -2,13 +2,16 @@
 
 from datetime import datetime
 
-from tests.support import assert_rows, frame_of, make_folder, rows_of, write_files
+import pytest
+
+from tests.support import assert_rows, frame_of, make_folder, rows_of, session_settings, write_files
+from wardtally.jobs import cleaning
 from wardtally.jobs.cleaning import clean_tables_job
 from wardtally.jobs.folder_dictionary import folder_dictionary
 from wardtally.jobs.folder_load import folder_typed_load
 from wardtally.jobs.loads import lab_results_load
 from wardtally.sources.schemas import STORED_TABLES
-from wardtally.sources.sinks import write_csv
+from wardtally.sources.sinks import write_csv, write_table
 
 
 def test_each_row_gets_its_first_outcome_and_clean_tables_stay_clean(spark, tmp_path, as_if_large):
@@ -43,6 +46,48 @@ def test_each_row_gets_its_first_outcome_and_clean_tables_stay_clean(spark, tmp_
     assert_rows(clean_tables_job(spark, f"{tmp_path}/out/clean"), clean)
 
 
+def rows_scanned(frame):
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_each_output_reads_only_the_rows_that_it_holds(spark, tmp_path, monkeypatch):
+    results = [(n, 1 if n % 10 else 9, None, 1, 7) for n in [*range(200), 1, 2, 3]]
+    inbox = make_folder(tmp_path / "in", patients=[(1, "F")], labevents=results, d_labitems=[(7,)])
+    scanned = {}
+
+    def counting(rows, path):
+        scanned[path.removeprefix(f"{tmp_path}/out/")] = rows_scanned(rows)
+        return write_table(rows, path)
+
+    monkeypatch.setattr(cleaning, "write_table", counting)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        clean_tables_job(spark, inbox, f"{tmp_path}/out")
+    assert scanned["clean/labevents.parquet"] == 180
+    assert scanned["quarantine/labevents.parquet"] == 23
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_outputs_keep_rows_with_nulls_whole_and_exist_when_empty(spark, tmp_path):
+    sound, nameless, blank = (1, None, 1, "", None), (None, 5, 1, "a", "9"), (None,) * 5
+    diagnoses = [sound, sound, nameless, blank, blank, blank]
+    inbox = make_folder(tmp_path / "in", patients=[(1, "F")], diagnoses_icd=diagnoses)
+    clean_tables_job(spark, inbox, f"{tmp_path}/out")
+
+    def table(folder, name):
+        return spark.read.parquet(f"{tmp_path}/{folder}/{name}.parquet")
+
+    assert_rows(table("out/clean", "diagnoses_icd"), [sound])
+    repeats = [(*row, "duplicate") for row in (sound, blank, blank)]
+    orphans = [(*row, "orphan") for row in (nameless, blank)]
+    assert_rows(table("out/quarantine", "diagnoses_icd"), repeats + orphans)
+    for name in ("patients", "diagnoses_icd", "services"):
+        columns = table("in", name).dtypes
+        assert table("out/clean", name).dtypes == columns
+        assert table("out/quarantine", name).dtypes == [*columns, ("outcome", "string")]
+
+
 def test_lab_results_survive_csv_and_misfits_keep_their_text(spark, tmp_path):
     texts = [
         None,

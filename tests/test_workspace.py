@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, frame_of
 from wardtally.sources.filesystem import Location
 from wardtally.workspace import materialize, shared_root, side_by_side, stage, working_folder
 
@@ -24,6 +24,15 @@ def test_a_kept_result_outlives_its_source(spark, tmp_path, keep):
     assert any(list(folder.glob("part-*")) for folder in set(shared.glob("*/*")) - before)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, True), (1, True), (2, False), (3, None)]])
+def test_staging_by_flags_keeps_every_row_and_the_settings(spark, rows):
+    before = spark.conf.getAll
+    staged = stage(frame_of(spark, rows, "id long, wanted boolean"), flags=["wanted"])
+    assert_rows(staged, rows)
+    assert_rows(staged.where("wanted"), rows[:2])
+    assert spark.conf.getAll == before
+
+
 def test_a_working_folder_goes_even_after_an_error_and_no_other_can(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), working_folder(spark) as folder:
         stage(spark.range(1), folder)

@@ -34,15 +34,15 @@ def clean_tables_job(
     tests = read_table(spark, data_dir, "d_labitems")
     write_table(tests, f"{output_dir}/clean/d_labitems.parquet")
     with working_folder(spark) as work:
-        patients = stage(_judge_patients(read_table(spark, data_dir, "patients")), work)
-        is_clean = F.bool_or(F.col("outcome") == CLEAN).alias("is_clean")
+        patients = _stage_apart(_judge_patients(read_table(spark, data_dir, "patients")), work)
+        is_clean = F.bool_or("is_clean").alias("is_clean")
         subjects = Lookup(patients.groupBy("subject_id").agg(is_clean), ["subject_id"])
 
         def publish(name: str) -> DataFrame:
             if name == "patients":
                 return _publish(patients, name, output_dir)
             judged = _judge_records(read_table(spark, data_dir, name), subjects, tests)
-            return _publish(stage(judged, work), name, output_dir)
+            return _publish(_stage_apart(judged, work), name, output_dir)
 
         written = side_by_side(spark, (partial(publish, n) for n in ["patients", *CLINICAL_TABLES]))
     return (
@@ -84,24 +84,32 @@ def _judge_records(records: DataFrame, subjects: Lookup, tests: DataFrame) -> Da
     return rows.select(*records.columns, "copies", _first_that_applies(**faults))
 
 
-def _publish(judged: DataFrame, name: str, output_dir: str) -> DataFrame:
+def _stage_apart(judged: DataFrame, work: str) -> DataFrame:
+    """Store judged rows so that the clean, the refused or the repeated ones can be read alone."""
+    flags = {"is_clean": F.col("outcome") == CLEAN, "is_repeated": F.col("copies") > 1}
+    return stage(judged.withColumns(flags), work, list(flags))
+
+
+def _publish(staged: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Write a table's two outputs, and return each row's subject and outcome as read back."""
-    firsts = judged.drop("copies")
-    clean = firsts.where(F.col("outcome") == CLEAN).drop("outcome")
-    others = firsts.where(F.col("outcome") != CLEAN).unionByName(_further_copies(judged))
+
+    def share(condition: str) -> DataFrame:
+        return staged.where(condition).drop("is_clean", "is_repeated")
+
+    clean = share("is_clean").drop("copies", "outcome")
+    others = share("NOT is_clean").drop("copies").unionByName(_further_copies(share("is_repeated")))
     clean = write_table(clean, f"{output_dir}/clean/{name}.parquet")
     others = write_table(others, f"{output_dir}/quarantine/{name}.parquet")
     written = others.unionByName(clean.withColumn("outcome", F.lit(CLEAN)))
     return written.select(F.lit(name).alias("table_name"), "outcome", "subject_id")
 
 
-def _further_copies(judged: DataFrame) -> DataFrame:
+def _further_copies(repeated: DataFrame) -> DataFrame:
     """All copies but one of each row. Those of a much repeated row are made in many tasks."""
-    spark = judged.sparkSession
+    spark = repeated.sparkSession
     step = settings.hot_group_rows(spark)
     return (
-        judged.where("copies > 1")
-        .withColumn("first", F.expr(f"explode(sequence(2, copies, {step}))"))
+        repeated.withColumn("first", F.expr(f"explode(sequence(2, copies, {step}))"))
         .repartition(settings.shuffle_partitions(spark))
         .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {step - 1}, copies)))"))
         .withColumn("outcome", F.lit("duplicate"))
