candidate_key_check: compare a key's rows after one shuffle

Symptom: Testing the keys of 0.05 GB of tables wrote and read 246 MB of shuffle.
Evidence: Each table was shuffled by all its columns and then again by its key (labevents: 151 MB and 17 MB). The aggregate before the first shuffle held 101 MB in a task to cut 2,864,224 rows to 2,853,726.
Fix: Rows are shuffled once, with neighbouring ids together so that they compress better, and a key conflicts if its least and greatest row differ. Hot keys are found first and keep the two shuffles that spread them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 420 s, shuffle 2.73 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.64 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 2343 -> 1515 s, shuffle 16.59 -> 9.65 GB, spill 8.27 -> 0.00 GB, read 3.14 -> 4.30 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 493 -> 429 s, shuffle 2.68 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -1,4 +1,4 @@
-"""Duplicates, keys and relationships. Rows are counted per value first, so hot keys cost little."""
+"""Duplicates, keys and relationships. A hot key's rows are counted before they meet in one task."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardtally.functions.text import quoted_name
+from wardtally.operators.hot_keys import find_hot_keys
 from wardtally.operators.profiling import Tables, aggregate_columns, cells, columns_of
 from wardtally.workspace import materialize
 
 _WORD_BITS = 64
+# So many consecutive ids go to one task. Their rows tend to be alike, and compress well together.
+_RANGE_IDS = 1024
 
 
 def duplicate_summary(frame: DataFrame) -> DataFrame:
@@ -31,17 +35,12 @@ def key_summary(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     has_key = F.expr(_all_present(key))
     others = [F.col(quoted_name(name)) for name in frame.columns if name not in key]
     needed = frame.select(*key, *(F.when(has_key, c).alias(f"_{i}") for i, c in enumerate(others)))
-    per_key = (
-        _copies(needed)
-        .groupBy(*key)
-        .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
-        .select("_rows", "_variants", has_key.alias("has_key"))
-    )
+    per_key = _per_key(needed, key).select("_rows", "_differ", has_key.alias("has_key"))
     return per_key.selectExpr(
         "nvl(sum(if(has_key, 0, _rows)), 0) AS null_key_rows",
         "count_if(has_key) AS distinct_keys",
         "count_if(has_key AND _rows > 1) AS repeated_keys",
-        "count_if(has_key AND _variants > 1) AS conflicting_keys",
+        "count_if(has_key AND _differ) AS conflicting_keys",
     ).withColumn("is_key", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
 
 
@@ -129,6 +128,44 @@ def contained_columns(tables: Tables, data_type: str, min_containment: float) ->
     )
 
 
+def _per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with its number of ``_rows``, and whether they ``_differ`` in any value."""
+    # Spark can group by maps, but cannot order them.
+    if any("map<" in kind for _, kind in rows.dtypes):
+        return _by_variants(rows, key)
+    first = quoted_name(key[0])
+    is_id = isinstance(rows.schema[key[0]].dataType, IntegralType)
+    rows = rows.withColumn("_range", F.expr(f"{first} div {_RANGE_IDS}" if is_id else first))
+    hot = find_hot_keys(rows, ["_range"])
+    if hot is None:
+        return _by_extremes(rows, key)
+    hot_rows, other_rows = hot.split(rows)
+    return _by_extremes(other_rows, key).union(_by_variants(hot_rows, key))
+
+
+def _by_extremes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Compare each key's least and greatest row, after one shuffle that keeps ranges whole.
+
+    That shuffle comes first, because partial aggregates would carry nearly every row twice.
+    """
+    values = F.struct(*rows.drop(*key, "_range").columns)
+    return (
+        rows.repartition("_range")
+        .groupBy(*key, "_range")
+        .agg(F.count("*").alias("_rows"), (F.min(values) != F.max(values)).alias("_differ"))
+        .drop("_range")
+    )
+
+
+def _by_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count each key's distinct rows, which takes two shuffles but spreads a key over all tasks."""
+    return (
+        _copies(rows)
+        .groupBy(*key)
+        .agg(F.sum("_copies").alias("_rows"), (F.count("*") > 1).alias("_differ"))
+    )
+
+
 def _copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*map(quoted_name, frame.columns)).agg(F.count("*").alias("_copies"))
 

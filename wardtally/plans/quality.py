@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,13 @@ def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each table's intended key, and tell harmless resends from rows that conflict."""
-    return union_all(
-        _labelled(integrity.key_summary(table, schemas.INTENDED_KEYS[name]), table_name=name)
-        for name, table in read_tables(spark, data_dir).items()
-    )
+    tables = read_tables(spark, data_dir)
+
+    def summary(name: str) -> DataFrame:
+        found = integrity.key_summary(tables[name], schemas.INTENDED_KEYS[name])
+        return _labelled(found, table_name=name)
+
+    return union_all(side_by_side(spark, (partial(summary, name) for name in tables)))
 
 
 def relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
